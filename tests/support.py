@@ -13,9 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.schemas import DELIVERED_LINE
 
+# Under these settings a few rows are handled like billions: no table is small and no tasks are merged.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: 0,
+    HOT_KEY_ROWS: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def at(text: str) -> datetime:
     """A UTC time from its ISO text."""

@@ -57,7 +57,8 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005, tolerance: flo
             F.count("*").alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row without sales, where a plain aggregate fails on the empty sketch.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"), F.sum("lines").alias("total_lines")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})")).alias("stock_code", "estimated_lines")

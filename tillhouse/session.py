@@ -29,6 +29,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -16,7 +16,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into bronze as they land, each exactly once."""
     warehouse = Warehouse.in_work_folder(spark, "stream")
     replay_files(read_input(spark, data_dir, "invoice_csv"), partial(loads.ingest_files, warehouse))
-    return warehouse.read(loads.LIVE_BRONZE)
+    return warehouse.table(loads.LIVE_BRONZE).read_or_empty()
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
