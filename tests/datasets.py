@@ -2,7 +2,6 @@
 
 import random
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -50,7 +49,14 @@ RAW_FIELDS = [
     ["A", "B", " B", '"N,1"', "\U0001f600", ""],
     ["Mug", '"Frame 7"", wide"', '""', "back\\slash", '"ends in \\"', " ", "null", ""],
     ["1", "-2", "2147483647", "2147483648", "1.5", "two", '"3"', ""],
-    ["2021-02-03 23:27:00", "2021-04-04 02:30:00", "2019-09-01 00:00:00", "2021-02-30 10:15:00", "17/03/2021 09:40", ""],
+    [
+        "2021-02-03 23:27:00",
+        "2021-04-04 02:30:00",
+        "2019-09-01 00:00:00",
+        "2021-02-30 10:15:00",
+        "17/03/2021 09:40",
+        "",
+    ],
     ["2.50", "0.0049", "-1", "free", '"2,50"', "3.2.5", ""],
     ["7.0", "7", "16777217.0", "9007199254740993.0", "99", "10.5", "guest", ""],
     ["France", "Spain", '"Korea, South"', "France ", ""],
@@ -68,6 +74,7 @@ def write(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """All input tables, drawn from pools small enough that every kind of tie occurs."""
     draw = _Draw(seed)
+    stored_codes = [*CODES[:7], *"UVWXYZ"]
 
     def date_parts() -> tuple:
         day = draw.or_null(DAYS)
@@ -81,7 +88,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "invoice_csv": _raw_lines(draw),
         "prior_fact": _fact(draw),
         "prior_dim_customer": _versions(draw, 90, lambda: (draw.skewed(CUSTOMERS[:16]), draw.or_null(COUNTRIES))),
-        "prior_dim_product": _versions(draw, 50, lambda: (draw.skewed([*CODES[:7], *"UVWXYZ"]), draw.skewed(DESCRIPTIONS))),
+        "prior_dim_product": _versions(draw, 50, lambda: (draw.skewed(stored_codes), draw.skewed(DESCRIPTIONS))),
         "prior_dim_country": _versions(draw, 12, lambda: (draw.skewed([*COUNTRIES[:4], "Peru"]),)),
         "prior_dim_date": _versions(draw, 30, date_parts),
     }

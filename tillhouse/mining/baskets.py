@@ -8,27 +8,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales
 from tillhouse.functions.money import ratio
-from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
+from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets, gather_baskets, item_counts
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup_each
 from tillhouse.session import materialize
 
 
-def basket_items(sold: DataFrame) -> DataFrame:
-    """Each ``basket`` with each ``item`` once, materialized."""
-    return materialize(sold.select("invoice", "stock_code").distinct().toDF("basket", "item"))
-
-
 def pairs_with_totals(items: DataFrame, min_baskets: int) -> DataFrame:
     """The frequent pairs, with ``baskets_a`` and ``baskets_b``: all baskets that hold the one or the other item."""
-    holders = materialize(items.groupBy("item").count())
-    totals = {f"item_{side}": holders.toDF(f"item_{side}", f"baskets_{side}") for side in "ab"}
-    return lookup_each(materialize(frequent_pairs(items, min_baskets)), totals)
+    baskets = gather_baskets(items, min_baskets)
+    holders = materialize(item_counts(baskets))
+    totals = {"item_a": holders.toDF("item_a", "baskets_a"), "item_b": holders.toDF("item_b", "baskets_b")}
+    return lookup_each(materialize(frequent_pairs(baskets)), totals)
 
 
 def bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Product pairs with the ``confidence`` that the first brings the second, and their ``lift`` over chance."""
-    items = basket_items(sales(lines, "stock_code"))
+    items = _basket_items(lines)
     confidence = ratio("baskets", "baskets_a")
     measures = {"confidence": confidence, "lift": confidence * _count_baskets(items) / F.col("baskets_b")}
     pairs = pairs_with_totals(items, min_baskets).withColumns(measures)
@@ -37,22 +33,26 @@ def bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 def bundles(lines: DataFrame, min_baskets: int = 10, min_support: float = 0.002) -> DataFrame:
     """All sets of two or more products in at least ``min_baskets`` and at least ``min_support`` of all baskets."""
-    items = basket_items(sales(lines, "stock_code"))
-    baskets = _count_baskets(items)
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets))
-    return frequent_sets(items, needed).select(
+    items = _basket_items(lines)
+    all_baskets = _count_baskets(items)
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
+    return frequent_sets(gather_baskets(items, needed)).select(
         F.col("items").alias("stock_codes"),
         F.size("items").alias("set_size"),
         "baskets",
-        ratio("baskets", F.lit(baskets)).alias("support"),
+        ratio("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 
 def central_products(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Each product's PageRank in the network whose links are weighted by shared baskets."""
-    links = frequent_pairs(basket_items(sales(lines, "stock_code")), min_baskets).toDF("a", "b", "weight")
+    links = frequent_pairs(gather_baskets(_basket_items(lines), min_baskets)).toDF("a", "b", "weight")
     return page_rank(links).withColumnRenamed("node", "stock_code")
 
 
+def _basket_items(lines: DataFrame) -> DataFrame:
+    return sales(lines, "stock_code").select(F.col("invoice").alias("basket"), F.col("stock_code").alias("item"))
+
+
 def _count_baskets(items: DataFrame) -> int:
     return items.select("basket").distinct().count()

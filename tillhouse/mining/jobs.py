@@ -11,7 +11,9 @@ def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> D
     return baskets.bought_together(read_lines(spark, data_dir), min_baskets)
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, min_baskets: int = 10, min_support: float = 0.002) -> DataFrame:
+def frequent_itemsets(
+    spark: SparkSession, data_dir: str, min_baskets: int = 10, min_support: float = 0.002
+) -> DataFrame:
     """All sets of products that are often ordered together, as candidates for bundles."""
     return baskets.bundles(read_lines(spark, data_dir), min_baskets, min_support)
 

@@ -30,7 +30,8 @@ def score_invoices(lines: DataFrame, review_above: float = 4.0) -> DataFrame:
     strangest = F.greatest(
         *[F.struct(F.abs(_z_score(trait, population)).alias("score"), F.lit(trait).alias("trait")) for trait in TRAITS]
     )
-    return lookup(invoices, profiles, ["customer_id"]).withColumn("strangest", strangest).select(
+    compared = lookup(invoices, profiles, ["customer_id"]).withColumn("strangest", strangest)
+    return compared.select(
         *invoices.drop(*TRAITS).columns,
         F.col("strangest.score").alias("anomaly_score"),
         F.col("strangest.trait").alias("reason"),

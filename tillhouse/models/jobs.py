@@ -9,7 +9,7 @@ from tillhouse.functions.dates import moment
 from tillhouse.functions.lines import sales
 from tillhouse.functions.money import to_cents
 from tillhouse.models import anomalies, churn, clusters, features, forecast, recommendations, value
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.workspace import empty_warehouse
 from tillhouse.session import materialize, new_work_folder
 from tillhouse.sources.inputs import read_lines
 
@@ -51,7 +51,7 @@ def product_recommendations(
     sold = sales(read_lines(spark, data_dir), "customer_id", "stock_code", "invoice_date")
     is_history = F.col("invoice_date") < moment(cutoff)
     recommended = recommendations.recommend(sold.where(is_history), count)
-    stored = Warehouse.in_work_folder(spark, "recommendations").store(recommendations.RECOMMENDATIONS, recommended)
+    stored = empty_warehouse(spark).store(recommendations.RECOMMENDATIONS, recommended)
     later = sold.where(~is_history).select("customer_id", "stock_code").distinct()
     marked = stored.join(later.withColumn("bought_later", F.lit(True)), later.columns, "left")
     return marked.select(*stored.columns, "bought_later").fillna({"bought_later": False})

@@ -1,6 +1,6 @@
 """New products for each customer, from rules of the form "baskets with this product often hold that one"."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
@@ -22,16 +22,16 @@ def recommend(
     number of buyers. Every product competes, also where no rule names it. A product has at most its mean basket
     size over ``min_confidence`` rules, so the work grows in step with the purchases.
     """
-    bought = sold.groupBy("customer_id", "stock_code").agg(F.count_distinct("invoice").alias("times"))
-    bought = materialize(bought)
+    bought = materialize(sold.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times")))
     # Products go by their place in popularity from here on; the best sellers take the places up to 0.
-    places = number_rows(bought.groupBy("stock_code").count(), [F.desc("count"), "stock_code"], "item", 1 - best_sellers)
+    buyers = bought.groupBy("stock_code").count()
+    places = number_rows(buyers, [F.desc("count"), "stock_code"], "item", 1 - best_sellers)
     catalogue = places.where(F.col("item") > 0).select("stock_code", "item")
     owned = materialize(lookup(bought, catalogue, ["stock_code"], "inner").drop("stock_code"))
 
-    items = lookup(sold.select("invoice", "stock_code"), catalogue, ["stock_code"], "inner")
-    items = materialize(items.select(F.col("invoice").alias("basket"), "item").distinct())
-    suggested = lookup(owned, _rules(items, min_baskets, min_confidence), ["item"], "inner").select(
+    items = lookup(sold.select(F.col("invoice").alias("basket"), "stock_code"), catalogue, ["stock_code"], "inner")
+    rules = _rules(materialize(items.drop("stock_code")), min_baskets, min_confidence)
+    suggested = lookup(owned, rules, ["item"], "inner").select(
         "customer_id",
         F.col("suggests").alias("item"),
         # A decimal sums to the same value in any order, which keeps ties and so the ranking repeatable.
@@ -45,20 +45,18 @@ def recommend(
         .where(F.col("owned") == 0)
     )
     best = materialize(top_per_group(candidates, ["customer_id"], [F.desc("evidence"), "item"], count))
-    return lookup(best, catalogue, ["item"], "inner").select(RECOMMENDATIONS.schema.names)
+    return lookup(best, catalogue, ["item"], "inner").select(RECOMMENDATIONS.columns)
 
 
 def _rules(items: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Both directions of each frequent pair: an ``item``, what it ``suggests``, and with what ``confidence``."""
-    directions = [
-        F.struct(
-            F.col(f"item_{given}").alias("item"),
-            F.col(f"item_{other}").alias("suggests"),
-            ratio("baskets", f"baskets_{given}").alias("confidence"),
-        )
-        for given, other in ("ab", "ba")
-    ]
-    rules = pairs_with_totals(items, min_baskets).select(F.inline(F.array(directions)))
+
+    def rule(given: str, suggested: str, baskets_with_given: str) -> Column:
+        confidence = ratio("baskets", baskets_with_given).alias("confidence")
+        return F.struct(F.col(given).alias("item"), F.col(suggested).alias("suggests"), confidence)
+
+    both = F.array(rule("item_a", "item_b", "baskets_a"), rule("item_b", "item_a", "baskets_b"))
+    rules = pairs_with_totals(items, min_baskets).select(F.inline(both))
     return rules.where(F.col("confidence") >= min_confidence)
 
 

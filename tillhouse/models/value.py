@@ -35,7 +35,8 @@ def _at_usual_pace() -> Column:
 
 def _estimates() -> list[Column]:
     still_buying = 1 / (1 + F.col("missed_visits"))
-    return [_at_usual_pace(), _at_usual_pace() * still_buying, F.col("spend_90d"), F.col("spend_per_visit") * still_buying]
+    usual = _at_usual_pace()
+    return [usual, usual * still_buying, F.col("spend_90d"), F.col("spend_per_visit") * still_buying]
 
 
 def _features() -> Column:

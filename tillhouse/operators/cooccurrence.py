@@ -1,55 +1,98 @@
 """Exact counts of the items that share baskets: frequent pairs and frequent sets of any size.
 
-Both operators take distinct (``basket``, ``item``) rows and read them several times, so materialize those.
+No basket is cut short or left out. The work is kept down by pruning only what provably cannot be frequent.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, lookup_each, union_all
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import materialize, shuffle_partitions
+from tillhouse.session import concurrently, materialize, shuffle_partitions
 
 _PAIR = ["item_a", "item_b"]
-# Every basket that an item skips costs each of its candidate pairs one probe.
+# Every basket that an item skips costs each of its candidate pairs one probe. That pays only for a few baskets
+# per item, and only for giant ones, of more than this many blocks.
 _MOST_SKIPPED = 8
+_GIANT_BLOCKS = 4
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 512) -> DataFrame:
-    """Each ``item_a`` < ``item_b`` that share at least ``min_baskets``, with their number of ``baskets``.
+class Baskets(NamedTuple):
+    """Baskets prepared for finding what at least ``min_baskets`` of them share.
 
-    A basket of up to ``block_size`` items is paired where it lies, at a bounded cost per item. Larger ones get
-    the prefix filter of set-similarity joins: each item skips its ``min_baskets - 1`` largest baskets. A frequent
-    pair still meets in the smallest basket that it shares, and its count is completed by probing the skipped
-    ones. A few giant baskets are thus never paired at all; what remains of them is paired block by block.
+    ``ordinary`` has one sorted array of at most ``block_size`` ``items`` per basket. Longer baskets, if there are
+    any, stay in ``large`` as one row per ``basket`` and ``item``, with the basket's ``size``.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-    if large.isEmpty():
-        counts = _count(_pair_whole(items))
-    else:
-        in_large = materialize(lookup(items, large, ["basket"], "inner"))
-        skipped = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min(min_baskets - 1, _MOST_SKIPPED))
-        skipped = materialize(skipped.select("basket", "item"))
-        met = _pair_whole(lookup(items, large, ["basket"], "anti")).unionByName(
-            _pair_in_blocks(in_large.join(skipped, ["basket", "item"], "anti"), block_size)
-        )
-        counts = _add_skipped(_count(met), skipped, in_large, min_baskets)
-    return counts.where(F.col("baskets") >= min_baskets)
+
+    ordinary: DataFrame
+    large: DataFrame | None
+    min_baskets: int
+    block_size: int
+
+
+def gather_baskets(rows: DataFrame, min_baskets: int, block_size: int = 512) -> Baskets:
+    """Group (``basket``, ``item``) rows, which may repeat, leaving out the items that are too rare to matter."""
+    if min_baskets < 1:
+        raise ValueError("A frequent set is in at least one basket.")
+    rare = rows.groupBy("item").count().where(F.col("count") < min_baskets).select("item")
+    long = rows.groupBy("basket").count().where(F.col("count") > block_size).select("basket")
+    rare, long = concurrently(rows.sparkSession, materialize, [rare, long])
+    rows, large = lookup(rows, rare, ["item"], "anti"), None
+    if not long.isEmpty():
+        # Many rows need not be many items, so the long baskets are counted again without repeats.
+        members = materialize(lookup(rows, long, ["basket"], "semi").distinct())
+        sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
+        if not sizes.isEmpty():
+            large = materialize(lookup(members, sizes, ["basket"], "inner"))
+            rows = lookup(rows, sizes, ["basket"], "anti")
+    return Baskets(materialize(_as_arrays(rows).drop("basket")), large, min_baskets, block_size)
+
+
+def item_counts(baskets: Baskets) -> DataFrame:
+    """Each ``item`` with the number of ``baskets`` that hold it."""
+    held = baskets.ordinary.select(F.explode("items").alias("item"))
+    if baskets.large is not None:
+        held = held.unionByName(baskets.large.select("item"))
+    return held.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def frequent_pairs(baskets: Baskets) -> DataFrame:
+    """Each frequent ``item_a`` < ``item_b`` with the number of ``baskets`` that hold both.
+
+    An ordinary basket is paired where it lies, at a bounded cost per item, and a large one block by block in many
+    tasks. Giant ones get the prefix filter of set-similarity joins: each item skips up to ``min_baskets - 1`` of
+    them. A frequent pair still meets in the smallest basket that it shares, and its count is completed by probing
+    the skipped ones. A few giant baskets are thus never paired at all.
+    """
+    met, large, is_frequent = _pair_within(baskets.ordinary), baskets.large, F.col("baskets") >= baskets.min_baskets
+    if large is None:
+        return _count(met).where(is_frequent)
+
+    giant = large.where(F.col("size") > _GIANT_BLOCKS * baskets.block_size)
+    skipped = top_per_group(giant, ["item"], [F.desc("size"), "basket"], min(baskets.min_baskets - 1, _MOST_SKIPPED))
+    skipped = materialize(skipped.select("basket", "item"))
+    remaining = large.join(skipped, ["basket", "item"], "anti")
+    counts = _count(met.unionByName(_pair_in_blocks(remaining, baskets.block_size)))
+    return (counts if skipped.isEmpty() else _add_skipped(counts, skipped, baskets)).where(is_frequent)
 
 
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Each sorted array of two or more ``items`` that at least ``min_baskets`` hold, with its ``baskets``.
+def frequent_sets(baskets: Baskets) -> DataFrame:
+    """Each frequent set of two or more ``items``, sorted, with the number of ``baskets`` that hold all of them.
 
     Sets grow one item per pass. For each frequent prefix a basket keeps only the later items that are known to
     extend that prefix, and baskets that then look alike are merged, so each pass reads less than the one before.
-    No array is longer than the number of frequent items.
+    No array is longer than the number of items in frequent pairs.
     """
-    common = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets).select("item"))
-    items = lookup(items, common, ["item"], "semi")
-    levels = [materialize(frequent_pairs(items, min_baskets).select(F.array(_PAIR).alias("items"), "baskets"))]
-    nothing = F.slice("tail", 1, 0)
-    baskets = _sorted_baskets(items).select(nothing.alias("prefix"), "tail", F.lit(1).alias("baskets"))
+    levels = [materialize(frequent_pairs(baskets).select(F.array(_PAIR).alias("items"), "baskets"))]
+    remainders = baskets.ordinary
+    if baskets.large is not None:
+        paired = levels[0].select(F.explode("items").alias("item")).distinct()
+        remainders = union_all([remainders, _as_arrays(lookup(baskets.large, paired, ["item"], "semi"))])
+    remainders = remainders.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("baskets"))
+
+    weight = F.sum("baskets").alias("baskets")
     while True:
         families = materialize(
             levels[-1]
@@ -59,48 +102,48 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         )
         if families.isEmpty():
             return union_all(levels)
-        baskets = materialize(
-            lookup(_extend_prefixes(baskets), families, ["prefix"], "inner")
-            .withColumn("tail", F.sort_array(F.array_intersect("tail", "extensions")))
-            .where(F.size("tail") > 1)
-            .groupBy("prefix", "tail")
-            .agg(F.sum("baskets").alias("baskets"))
+        remainders = materialize(
+            lookup(_extend_prefixes(remainders), families, ["prefix"], "inner")
+            .withColumn("items", F.sort_array(F.array_intersect("items", "extensions")))
+            .where(F.size("items") > 1)
+            .groupBy("prefix", "items")
+            .agg(weight)
         )
-        grown = _extend_prefixes(baskets).withColumn("item", F.explode("tail"))
-        counts = grown.groupBy(F.array_append("prefix", F.col("item")).alias("items")).agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        grown = _extend_prefixes(remainders).withColumn("item", F.explode("items"))
+        counts = grown.groupBy(F.array_append("prefix", F.col("item")).alias("items")).agg(weight)
+        levels.append(materialize(counts.where(F.col("baskets") >= baskets.min_baskets)))
 
 
-def _sorted_baskets(items: DataFrame, *within: str) -> DataFrame:
-    return items.groupBy("basket", *within).agg(F.sort_array(F.collect_list("item")).alias("tail"))
+def _as_arrays(rows: DataFrame, *within: str) -> DataFrame:
+    return rows.groupBy("basket", *within).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _after(position: str) -> Column:
-    return F.slice("tail", F.col(position) + 2, F.size("tail"))
+def _items_after(position: str) -> Column:
+    return F.slice("items", F.col(position) + 2, F.size("items"))
 
 
-def _extend_prefixes(baskets: DataFrame) -> DataFrame:
-    """Move each item of the tail in turn to the prefix, keeping the items after it as the new tail."""
-    return baskets.select("*", F.posexplode("tail").alias("at", "item")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"), _after("at").alias("tail"), "baskets"
+def _extend_prefixes(remainders: DataFrame) -> DataFrame:
+    """Move each item in turn to the prefix, keeping only the items after it."""
+    return remainders.select("*", F.posexplode("items").alias("at", "item")).select(
+        F.array_append("prefix", F.col("item")).alias("prefix"), _items_after("at").alias("items"), "baskets"
     )
 
 
-def _pair_whole(items: DataFrame) -> DataFrame:
-    firsts = _sorted_baskets(items).select("tail", F.posexplode("tail").alias("at", "item_a"))
-    return firsts.select("item_a", F.explode(_after("at")).alias("item_b"))
+def _pair_within(arrays: DataFrame) -> DataFrame:
+    firsts = arrays.select("items", F.posexplode("items").alias("at", "item_a"))
+    return firsts.select("item_a", F.explode(_items_after("at")).alias("item_b"))
 
 
-def _pair_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
+def _pair_in_blocks(large: DataFrame, block_size: int) -> DataFrame:
     """Hash each basket's items into blocks, and pair every two blocks in a task of their own."""
-    hashed = items.withColumn("blocks", F.ceil(F.col("size") / block_size))
-    blocks = _sorted_baskets(hashed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")), "blocks", "block")
+    hashed = large.withColumn("blocks", F.ceil(F.col("size") / block_size))
+    blocks = _as_arrays(hashed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")), "blocks", "block")
     copies = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = (
         copies.withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .repartition(shuffle_partitions(items.sparkSession), "basket", "tile")
+        .repartition(shuffle_partitions(large.sparkSession), "basket", "tile")
         .groupBy("basket", "tile")
-        .agg(F.min_by("tail", "block").alias("lower"), F.max_by("tail", "block").alias("upper"))
+        .agg(F.min_by("items", "block").alias("lower"), F.max_by("items", "block").alias("upper"))
     )
     pairs = tiles.withColumn("x", F.explode("lower")).withColumn("y", F.explode("upper"))
     once = pairs.where((F.col("tile")[0] != F.col("tile")[1]) | (F.col("x") < F.col("y")))
@@ -111,15 +154,16 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _add_skipped(counts: DataFrame, skipped: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+def _add_skipped(counts: DataFrame, skipped: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the skipped baskets that hold both items, for the pairs that could be frequent with them."""
-    lists = skipped.groupBy("item").agg(F.collect_list("basket"))
+    lists = materialize(skipped.groupBy("item").agg(F.collect_list("basket")))
     listed = lookup_each(counts, {side: lists.toDF(side, f"skipped_by_{side}") for side in _PAIR})
-    either = F.array_distinct(F.flatten(F.array_compact(F.array(*[f"skipped_by_{side}" for side in _PAIR]))))
-    hopeful = listed.select(*_PAIR, "baskets", either.alias("unseen"))
-    hopeful = materialize(hopeful.where(F.col("baskets") + F.size("unseen") >= min_baskets))
+    by_a, by_b = F.col("skipped_by_item_a"), F.col("skipped_by_item_b")
+    unseen = F.coalesce(F.array_union(by_a, by_b), by_a, by_b, F.array())
+    hopeful = listed.select(*_PAIR, "baskets", unseen.alias("unseen"))
+    hopeful = materialize(hopeful.where(F.col("baskets") + F.size("unseen") >= baskets.min_baskets))
 
     shared = hopeful.select(*_PAIR, F.explode("unseen").alias("basket"))
     for side in _PAIR:
-        shared = shared.join(members.withColumnRenamed("item", side), ["basket", side], "semi")
+        shared = shared.join(baskets.large.withColumnRenamed("item", side), ["basket", side], "semi")
     return union_all([hopeful, _count(shared)]).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))

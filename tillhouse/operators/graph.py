@@ -6,13 +6,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, lookup_each, union_all
+from tillhouse.operators.joins import Lookup, lookup, lookup_each
 from tillhouse.session import materialize
 
-# A hub's links are joined in pieces of about this many.
-_LINKS_PER_PIECE = 10_000
-_STEPS_PER_CHECKPOINT = 6
-_MOST_CHECKPOINTS = 200
+_STEPS_PER_TEST = 3
+_MOST_STEPS = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(_draw("node", len(merges)), _draw("other", len(merges))))
         leaders = materialize(_both_ways(edges).groupBy("node").agg(lowest["id"].alias("component")))
         merges.append(leaders)
-        ends = lookup_each(edges, {end: leaders.toDF(end, f"merged_{end}") for end in ("a", "b")})
+        ends = lookup_each(edges, {"a": leaders.toDF("a", "merged_a"), "b": leaders.toDF("b", "merged_b")})
         edges = _distinct_edges(ends.select("merged_a", "merged_b").toDF("a", "b"))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
@@ -41,49 +39,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbours`` and its PageRank ``score``; scores add up to 1.
 
-    ``links`` has each link once, with a positive ``weight``. Undirected links allow Chebyshev acceleration, which
-    needs about a third of the steps of power iteration. It stops once no node would move by more than
-    ``tolerance`` times the teleport share, which puts every score within ``tolerance`` of its true value.
+    ``links`` has each link once, with a positive ``weight``. Every score ends within a share ``tolerance`` of its
+    true value. Undirected links allow Chebyshev acceleration, which needs about a third of the steps of power
+    iteration.
     """
+    # With each node's incoming arcs side by side, most sums are complete before the shuffle. A hub's span tasks.
     arcs = _both_ways(materialize(links), "weight")
-    nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
-    shares = lookup(arcs, nodes, ["node"], "inner").select(
-        "node",
-        F.pmod(F.xxhash64("other"), _pieces()).alias("piece"),
-        "other",
-        (F.col("weight") / F.col("strength")).alias("share"),
-    )
-    # A node's own state travels along a loop without a share, so a step needs no second join.
-    loops = nodes.select("node", F.lit(0).alias("piece"), F.col("node").alias("other"))
-    routes = materialize(union_all([shares, loops]))
-
-    # Scores average 1 while they are iterated.
-    state = nodes.select("node", "neighbours", F.lit(1.0).alias("score"), F.lit(1.0).alias("former"))
-    boosts = _chebyshev_boosts(damping)
-    for _ in range(_MOST_CHECKPOINTS):
-        for boost in islice(boosts, _STEPS_PER_CHECKPOINT):
-            state = _step(state, routes, damping, boost)
-        state = materialize(state)
-        [(movement, whole)] = state.agg(F.max(F.abs(F.col("plain") - F.col("former"))), F.sum("plain")).collect()
-        if movement is None or movement <= tolerance * (1 - damping):
-            return state.select("node", "neighbours", (F.col("plain") / F.lit(whole)).alias("score"))
+    arcs = materialize(arcs.repartitionByRange("other", "node").sortWithinPartitions("other"))
+    receiver = F.col("other").alias("node")
+    nodes = materialize(arcs.groupBy(receiver).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
+
+    # Scores average 1 while they are iterated. An undamped walk would end in proportion to strength.
+    guess = (1 - damping) + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
+    state = materialize(nodes.withColumn("score", guess).withColumn("former", F.col("score")))
+    by_node = Lookup.measure(arcs, state, ["node"])
+    plain_step = (1 - damping) + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    for step, boost in enumerate(islice(_chebyshev_boosts(damping), _MOST_STEPS), start=1):
+        received = by_node.join(arcs, state, "inner").groupBy(receiver).agg(plain_step.alias("plain"))
+        overshoot = {"score": boost * F.col("plain") + (1 - boost) * F.col("former"), "former": F.col("score")}
+        state = materialize(by_node.join(received, state.drop("plain"), "inner").withColumns(overshoot))
+        if step % _STEPS_PER_TEST == 0 and _has_settled(state, damping, tolerance):
+            return state.select("node", "neighbours", (F.col("plain") / nodes.count()).alias("score"))
     raise ArithmeticError(f"PageRank has not come within {tolerance} at a damping of {damping}.")
 
 
-def _step(state: DataFrame, routes: DataFrame, damping: float, boost: float) -> DataFrame:
-    """One step: ``plain`` is that of power iteration, and ``score`` overshoots it by ``boost``."""
+def _has_settled(state: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether the step from ``former`` to ``plain`` is small enough to bound every score's relative error.
 
-    def own(column: str) -> Column:
-        return F.max(F.when(F.isnull("share"), F.col(column)))
-
-    plain = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
-    sent = state.withColumn("piece", F.explode(F.sequence(F.lit(0), _pieces() - 1))).join(routes, ["node", "piece"])
-    return sent.groupBy(F.col("other").alias("node")).agg(
-        own("neighbours").alias("neighbours"),
-        (boost * plain + (1 - boost) * own("former")).alias("score"),
-        own("score").alias("former"),
-        plain.alias("plain"),
-    )
+    Residuals in proportion to the teleport share leave errors in that proportion to the scores, and residuals in
+    proportion to strength leave errors in proportion to strength. Each kind may use half of the tolerance.
+    """
+    score_per_strength = state.agg(F.min(F.col("plain") / F.col("strength"))).scalar()
+    allowed = (1 - damping) * tolerance / 2 * (1 + F.col("strength") * score_per_strength)
+    return state.where(F.abs(F.col("plain") - F.col("former")) > allowed).isEmpty()
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
@@ -94,17 +82,14 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
         yield boost
 
 
-def _pieces() -> Column:
-    return F.ceil(F.col("neighbours") / _LINKS_PER_PIECE)
-
-
 def _draw(node: str, seed: int) -> Column:
     return F.struct((F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)).alias("lot"), F.col(node).alias("id"))
 
 
 def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
-    arcs = [F.struct(F.col(start).alias("node"), F.col(end).alias("other")) for start, end in ("ab", "ba")]
-    return edges.select(F.inline(F.array(arcs)), *kept)
+    forth = F.struct(F.col("a").alias("node"), F.col("b").alias("other"))
+    back = F.struct(F.col("b").alias("node"), F.col("a").alias("other"))
+    return edges.select(F.inline(F.array(forth, back)), *kept)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A version is valid from ``start_date`` up to, but not including, ``end_date``. E
 next state of a history, so that closing old versions and adding new ones is stored by a single write.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
-from tillhouse.operators.joins import join_on, lookup, union_all
+from tillhouse.operators.joins import join_on, lookup, lookup_each, union_all
 from tillhouse.operators.ranking import first_per_group, next_key, number_rows
 from tillhouse.operators.sequences import Sequences
 from tillhouse.session import materialize
@@ -150,9 +150,11 @@ def compact(history: DataFrame, shape: Versioned) -> tuple[DataFrame, DataFrame]
     return compacted.select(*shape.columns, "versions"), versions.where(~survives).select(shape.key, "surviving_key")
 
 
-def repoint(facts: DataFrame, merged_keys: DataFrame, key: str) -> DataFrame:
-    """Replace the keys that :func:`compact` merged away. Other keys, null and unknown ones too, stay."""
-    return lookup(facts, merged_keys, [key]).withColumn(key, F.coalesce("surviving_key", key)).select(facts.columns)
+def repoint(facts: DataFrame, replacements: Mapping[str, DataFrame]) -> DataFrame:
+    """Swap keys for their ``surviving_key``, given in one table per key column. All other keys stay as they are."""
+    tables = {key: table.withColumnRenamed("surviving_key", f"_new_{key}") for key, table in replacements.items()}
+    swapped = lookup_each(facts, tables).withColumns({key: F.coalesce(f"_new_{key}", key) for key in tables})
+    return swapped.select(facts.columns)
 
 
 def _settled(history: DataFrame, shape: Versioned) -> DataFrame:

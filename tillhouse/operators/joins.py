@@ -1,14 +1,16 @@
 """Combining tables, above all a large, skewed one with one of unknown size."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillhouse.operators.skew import find_hot_keys, row_salt
-from tillhouse.session import BROADCAST_BYTES, limit
+from tillhouse.operators.skew import HotKeys, find_hot_keys, row_salt
+from tillhouse.session import BROADCAST_BYTES, concurrently, limit
 
 _PIECE = "_piece"
 # Room for any fixed-width value, or for the offset and padding of a variable-width one.
@@ -32,29 +34,66 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The way to join many rows, where one key may dominate, to a table that has few rows per key.
+
+    A table that was measured to be small is broadcast. Otherwise the join shuffles: the rows of each hot key are
+    salted over several tasks, and only those keys' rows of the table are copied.
+    """
+
+    keys: Sequence[str]
+    broadcast: bool
+    hot: HotKeys | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Look at both sides once. The result can be reused for as long as they keep their size."""
+        if fits_broadcast(table):
+            return cls(keys, broadcast=True, hot=None)
+        return cls(keys, broadcast=False, hot=find_hot_keys(rows, keys))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "left", match_nulls: bool = False) -> DataFrame:
+        """``how`` is ``left``, ``inner``, ``semi`` or ``anti``: other joins would show the table's copies."""
+        if how not in ("left", "inner", "semi", "anti"):
+            raise ValueError(f"A lookup is a left, inner, semi or anti join, not {how!r}.")
+        if self.broadcast:
+            return join_on(rows, F.broadcast(table), self.keys, how, match_nulls)
+        if not self.hot:
+            return join_on(rows, table.hint("merge"), self.keys, how, match_nulls)
+        pieces = self.hot.pieces()
+        salted = rows.withColumn(_PIECE, F.pmod(row_salt(rows), pieces).cast("int"))
+        copies = table.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return join_on(salted, copies.hint("merge"), [*self.keys, _PIECE], how, match_nulls).drop(_PIECE)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows``, where one key may dominate, to ``table``, which has few rows per key.
-
-    ``table`` is measured and broadcast if it is small. Otherwise the join shuffles: the rows of each hot key
-    are salted over several tasks, and only those keys' rows of ``table`` are copied. ``how`` is ``left``,
-    ``inner``, ``semi`` or ``anti``. Both sides can be evaluated twice, so materialize costly ones.
-    """
-    return _lookup(rows, table, keys, how, match_nulls, key_source=rows)
+    """Measure and run a :class:`Lookup`. Both sides can be evaluated twice, so materialize costly ones."""
+    return Lookup.measure(rows, table, keys).join(rows, table, how, match_nulls)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left :func:`lookup` in several tables, each given under its key column.
 
-    Hot keys are found in the original rows, so that no join runs again to plan the next.
+    All are measured against the original rows, so that no join runs again to prepare the next.
     """
+    ways = concurrently(rows.sparkSession, lambda key: Lookup.measure(rows, tables[key], [key]), tables)
     joined = rows
-    for key, table in tables.items():
-        joined = _lookup(joined, table, [key], "left", match_nulls=False, key_source=rows)
+    for way, table in zip(ways, tables.values(), strict=True):
+        joined = way.join(joined, table)
     return joined
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop rows whose values are not among the ``wanted`` ones, if those are few enough to broadcast.
+
+    Otherwise all rows are returned. Use it to lighten a later shuffle whose result does not depend on it.
+    """
+    return join_on(rows, F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit. Sessions that turn broadcasts off are respected."""
     spark = table.sparkSession
@@ -79,18 +118,3 @@ def _bytes(value: Column, kind: DataType) -> Column:
     else:
         return F.lit(_BYTES_PER_VALUE)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE
-
-
-def _lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, key_source: DataFrame
-) -> DataFrame:
-    if how not in ("left", "inner", "semi", "anti"):
-        raise ValueError(f"A lookup is a left, inner, semi or anti join, not {how!r}.")
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how, match_nulls)
-    hot = find_hot_keys(key_source, keys)
-    if not hot:
-        return join_on(rows, table.hint("merge"), keys, how, match_nulls)
-    salted = rows.withColumn(_PIECE, F.pmod(row_salt(rows), hot.pieces()).cast("int"))
-    copies = table.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return join_on(salted, copies.hint("merge"), [*keys, _PIECE], how, match_nulls).drop(_PIECE)

@@ -68,7 +68,9 @@ def _latest(lines: DataFrame, member: str, attribute: str) -> DataFrame:
 
 _CALENDAR_PARTS = ("year", "month", "day", "day_of_week", "week_of_year", "quarter")
 
-CUSTOMER = Dimension("customer", tables.DIM_CUSTOMER, Versioned("customer_key", "customer_id", ("country_name",)), customers)
+CUSTOMER = Dimension(
+    "customer", tables.DIM_CUSTOMER, Versioned("customer_key", "customer_id", ("country_name",)), customers
+)
 PRODUCT = Dimension("product", tables.DIM_PRODUCT, Versioned("product_key", "stock_code", ("description",)), products)
 COUNTRY = Dimension("country", tables.DIM_COUNTRY, Versioned("country_key", "country_name"), countries)
 DATE = Dimension("date", tables.DIM_DATE, Versioned("date_key", "date", _CALENDAR_PARTS), dates)

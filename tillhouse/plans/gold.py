@@ -1,13 +1,14 @@
 """Gold: three revenue marts and the customer segments, recomputed in full from the star schema."""
 
 from tillhouse.plans import marts, rfm, tables
-from tillhouse.plans.silver import Star
+from tillhouse.plans.silver import read_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
 
 
-def load_gold(warehouse: Warehouse, star: Star) -> None:
+def load_gold(warehouse: Warehouse) -> None:
     """Replace the four marts, side by side, and publish them once all are stored."""
+    star = read_star(warehouse)
     scoring = rfm.DOCUMENTED if warehouse.settings.documented_segments else rfm.PUBLISHED
     builders = {
         tables.REVENUE_MONTHLY: lambda: marts.monthly_revenue(star.fact, star.dates),

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import moment, month_of, utc_day
 from tillhouse.functions.lines import is_sale, known, sales
 from tillhouse.functions.money import AMOUNT, EXACT_SUM, to_cents, total
 from tillhouse.operators import history
-from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.pruning import distinct_dates, on_dates
 from tillhouse.operators.ranking import next_key
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
@@ -37,25 +37,24 @@ def append_to_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime)
     fact, tag = warehouse.table(FACT), load_tag(load_time)
     if tag in fact.tags():
         return
-    sold = lines.where(is_sale())
-    histories = concurrently(warehouse.spark, lambda d: _add_unknown(warehouse, d, sold, load_time), DIMENSIONS)
-    fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
 
+    def with_unknown_members(dimension: Dimension) -> DataFrame:
+        table, shape = warehouse.table(dimension.table), dimension.shape
+        if tag not in table.tags():
+            stored = table.read_or_empty()
+            members = dimension.members(lines.where(is_sale())).where(known(shape.member))
+            unknown = members.join(history.current_keys(stored, shape), shape.member, "anti")
+            table.append(history.open_versions(unknown, shape, load_time, next_key(stored, shape.key)), tag)
+        return table.read()
 
-def _add_unknown(warehouse: Warehouse, dimension: Dimension, lines: DataFrame, load_time: datetime) -> DataFrame:
-    table, tag, shape = warehouse.table(dimension.table), load_tag(load_time), dimension.shape
-    if tag not in table.tags():
-        stored = table.read_or_empty()
-        members = dimension.members(lines).where(known(shape.member))
-        unknown = members.join(history.current_keys(stored, shape), shape.member, "anti")
-        table.append(history.open_versions(unknown, shape, load_time, next_key(stored, shape.key)), tag)
-    return table.read()
+    histories = concurrently(warehouse.spark, with_unknown_members, DIMENSIONS)
+    fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """The sold lines as the rows of ``DAILY_SALES``."""
     sold = sales(lines).withColumns({INVOICE_DAY: F.col("day"), "revenue": F.col("revenue").cast(AMOUNT)})
-    return sold.select(DAILY_SALES.schema.names)
+    return sold.select(DAILY_SALES.columns)
 
 
 def reload_days(table: StoredTable, lines: DataFrame, since: datetime) -> None:
@@ -70,41 +69,55 @@ def reload_days(table: StoredTable, lines: DataFrame, since: datetime) -> None:
         table.replace_partitions(table.read().where(on_dates(INVOICE_DAY, days) & ~is_new).unionByName(new))
 
 
-def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
-    """Merge whole deliveries into a ``LATEST_LINES`` table, which holds each invoice as it was last sent.
+def reloaded_days(stored_sales: DataFrame, since: datetime) -> DataFrame:
+    """Each day's lines and revenue, and whether :func:`reload_days` has kept, added or rewritten it."""
+    days = stored_sales.groupBy(INVOICE_DAY).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("ingestion_time") >= moment(since)).alias("new_lines"),
+        to_cents(F.sum("revenue")).alias("total_revenue"),
+    )
+    action = F.when(F.col("new_lines") == 0, "kept").when(F.col("new_lines") == F.col("lines"), "added")
+    return days.withColumn("action", action.otherwise("rewritten"))
 
-    Lines without an invoice are all kept, once per delivery. Only load months that gain or lose lines are
-    rewritten.
-    """
-    arrived = lines.select(*LINE_COLUMNS, "ingestion_time", month_of(utc_day("ingestion_time")).alias("load_month"))
-    arrived, stored = _with_unit(arrived), _with_unit(table.read_or_empty())
-    unit = ["invoice", "_loose_delivery"]
 
-    def last_sent(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(unit).agg(F.max("ingestion_time").alias(name))
+def resent_invoices(lines: DataFrame) -> DataFrame:
+    """The invoices that came in several deliveries, with when they were ``first_sent`` and ``last_sent``."""
+    sendings = lines.where(known("invoice")).groupBy("invoice")
+    spans = sendings.agg(F.min("ingestion_time").alias("first_sent"), F.max("ingestion_time").alias("last_sent"))
+    return materialize(spans.where(F.col("first_sent") < F.col("last_sent")))
 
-    sendings = join_on(last_sent(arrived, "ingestion_time"), last_sent(stored, "replaces"), unit, "left", match_nulls=True)
-    winners = materialize(sendings.where(F.isnull("replaces") | (F.col("replaces") < F.col("ingestion_time"))))
-    gaining = distinct_dates(winners, month_of(utc_day("ingestion_time")))
-    losing = distinct_dates(winners.where(known("replaces")), month_of(utc_day("replaces")))
 
-    added = lookup(arrived, winners.drop("replaces"), [*unit, "ingestion_time"], "semi", match_nulls=True)
+def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
+    """Merge whole deliveries into a ``LATEST_LINES`` table, which holds each invoice as it was last sent.
+
+    A delivery that is merged again replaces itself, so lines without an invoice are kept exactly once. Only
+    load months that gain or lose lines are rewritten.
+    """
+    load_month = month_of(utc_day("ingestion_time")).alias("load_month")
+    arrived = lines.select(*LINE_COLUMNS, "ingestion_time", load_month)
     if not table.exists():
-        table.replace(added.drop("_loose_delivery"))
-    elif gaining:
-        touched = on_dates("load_month", gaining | losing)
-        kept = lookup(stored.where(touched), winners.where(known("replaces")).select("invoice"), ["invoice"], "anti")
-        months = kept.unionByName(added)
+        table.replace(_with_is_latest(arrived).where("is_latest").select(LATEST_LINES.columns))
+        return
+
+    deliveries = materialize(arrived.select("ingestion_time", "load_month").distinct())
+    others = lookup(table.read(), deliveries.drop("load_month"), ["ingestion_time"], "anti")
+    merged = _with_is_latest(others.unionByName(arrived))
+    latest = merged.where("is_latest").select(LATEST_LINES.columns)
+
+    months = merged.groupBy("load_month").agg(F.every("is_latest").alias("whole"), F.some("is_latest").alias("filled"))
+    shrinking = months.where(~F.col("whole")).collect()
+    touched = distinct_dates(deliveries, "load_month") | {month.load_month for month in shrinking}
+    if all(month.filled for month in shrinking):
+        table.replace_partitions(latest.where(on_dates("load_month", touched)))
+    else:
         # A partition overwrite cannot empty a month, so in that rare case the whole table is replaced.
-        if losing - gaining - distinct_dates(kept, "load_month"):
-            table.replace(months.unionByName(stored.where(~touched)).drop("_loose_delivery"))
-        else:
-            table.replace_partitions(months.drop("_loose_delivery"))
+        table.replace(latest)
 
 
-def _with_unit(lines: DataFrame) -> DataFrame:
-    """Lines without an invoice are told apart by their delivery, so that none replaces another."""
-    return lines.withColumn("_loose_delivery", F.when(F.isnull("invoice"), F.col("ingestion_time")))
+def _with_is_latest(lines: DataFrame) -> DataFrame:
+    """Mark the lines that no later delivery replaces. Few invoices come twice, so only those are looked up."""
+    compared = lookup(lines, resent_invoices(lines).drop("first_sent"), ["invoice"])
+    return compared.withColumn("is_latest", F.isnull("last_sent") | (F.col("ingestion_time") == F.col("last_sent")))
 
 
 def restate_monthly_revenue(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

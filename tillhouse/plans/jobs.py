@@ -11,138 +11,80 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.functions.lines import sales
-from tillhouse.functions.money import CENTS, to_cents
+from tillhouse.functions.money import to_cents
 from tillhouse.operators import history
-from tillhouse.operators.joins import union_all
-from tillhouse.plans import incremental, maintenance, marts, rfm, tables
+from tillhouse.plans import incremental, inventory, maintenance, marts, rfm, tables
 from tillhouse.plans.bronze import load_bronze
-from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, DATE, DIMENSIONS, PRODUCT, Dimension, load_dimension, sightings
+from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, DATE, PRODUCT, Dimension, load_dimension, sightings
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
-from tillhouse.plans.silver import Star, load_dimensions, load_fact, load_silver
+from tillhouse.plans.silver import load_dimensions, load_fact, load_silver
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently, materialize, new_work_folder
-from tillhouse.sources.inputs import read_input, read_lines
+from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
+from tillhouse.session import materialize, new_work_folder
+from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.invoice_csv import restore_files
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.sources.serving import describe
 
 # The default load times: the night after the last typed delivery, and after the last raw file.
 LINES_LOADED_AT = datetime(2021, 2, 2, tzinfo=UTC)
 FILES_LOADED_AT = datetime(2021, 5, 2, tzinfo=UTC)
 
-_PRIOR_TABLES = {
-    tables.DIM_CUSTOMER: "prior_dim_customer",
-    tables.DIM_PRODUCT: "prior_dim_product",
-    tables.DIM_COUNTRY: "prior_dim_country",
-    tables.DIM_DATE: "prior_dim_date",
-    tables.FACT: "prior_fact",
-}
-
 
 # Whole layers
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
     """Load the raw files into the day-partitioned bronze table and publish it."""
-    warehouse = Warehouse.in_work_folder(spark, "bronze")
+    warehouse = empty_warehouse(spark)
     load_bronze(warehouse, _raw_files(spark, data_dir), load_time)
     return warehouse.read(tables.BRONZE)
 
 
 def silver_load(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Load the lines into the existing star schema, publish it, and return the new fact."""
-    warehouse = _existing_warehouse(spark, data_dir, *tables.SILVER)
+    warehouse = existing_warehouse(spark, data_dir)
     load_silver(warehouse, read_lines(spark, data_dir), load_time)
     return warehouse.read(tables.FACT)
 
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the four marts from the existing star schema, and list their rows together."""
-    warehouse = Warehouse.in_work_folder(spark, "gold")
-    load_gold(warehouse, Star(*(_prior(spark, data_dir, spec) for spec in tables.SILVER)))
-    amounts = {"total_revenue": "amount", "monetary": "amount"}
-    listed = [warehouse.read(spec).withColumnsRenamed(amounts).withColumn("mart", F.lit(spec.name)) for spec in tables.GOLD]
-    return union_all(listed).select(
-        "mart", "year", "month", "stock_code", "description", "country_name", "customer_id", "segment", "amount"
-    )
+    warehouse = existing_warehouse(spark, data_dir)
+    load_gold(warehouse)
+    return inventory.mart_rows(warehouse)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
     """Take the raw files through all three layers of an empty warehouse; return the published segments."""
-    warehouse = refresh(spark, _raw_files(spark, data_dir), new_work_folder(spark, "warehouse"), load_time)
+    warehouse = refresh(spark, _raw_files(spark, data_dir), empty_warehouse(spark).root, load_time)
     return spark.table(warehouse.served_name(tables.RFM_ANALYSIS))
 
 
 def full_refresh_rerun(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
     """Refresh one warehouse on two nights running, and report the size of each published table."""
-    files, root = _raw_files(spark, data_dir), new_work_folder(spark, "warehouse")
+    files, root = _raw_files(spark, data_dir), empty_warehouse(spark).root
     refresh(spark, files, root, load_time)
-    warehouse = refresh(spark, files, root, load_time + timedelta(days=1))
-
-    def figures(spec: TableSpec) -> DataFrame:
-        served = spark.table(warehouse.served_name(spec))
-        money = next((name for name in ("revenue", "total_revenue", "monetary") if name in served.columns), None)
-        return served.agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count_if("is_current") if "is_current" in served.columns else F.lit(None)).alias("current_rows"),
-            (F.max(served.columns[0]) if spec in tables.SILVER else F.lit(None)).alias("max_key"),
-            (to_cents(F.sum(money)) if money else F.lit(None).cast(CENTS)).alias("total_revenue"),
-        )
-
-    return materialize(union_all([figures(spec) for spec in tables.LOAD_ORDER]))
+    return inventory.served_sizes(refresh(spark, files, root, load_time + timedelta(days=1)))
 
 
 def full_refresh_restart(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
     """Finish a refresh that stopped after the customer dimension; list all versions with their fact rows."""
-    files = _raw_files(spark, data_dir)
-    interrupted = _existing_warehouse(spark, data_dir, *tables.SILVER)
+    files, interrupted = _raw_files(spark, data_dir), existing_warehouse(spark, data_dir)
     load_bronze(interrupted, files, load_time)
     load_dimension(interrupted, CUSTOMER, interrupted.read(tables.BRONZE), load_time)
-
-    warehouse = refresh(spark, files, interrupted.root, load_time)
-    fact = warehouse.read(tables.FACT)
-    return union_all(
-        [
-            maintenance.with_fact_rows(warehouse.read(dimension.table), fact, dimension.shape.key).select(
-                F.lit(dimension.name).alias("dimension"),
-                F.col(dimension.shape.key).alias("surrogate_key"),
-                F.col(dimension.shape.member).cast("string").alias("member"),
-                "is_current",
-                "start_date",
-                "end_date",
-                "fact_rows",
-            )
-            for dimension in DIMENSIONS
-        ]
-    )
+    return inventory.dimension_versions(refresh(spark, files, interrupted.root, load_time, interrupted.settings))
 
 
 def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the existing star schema, publish it again over that, and describe what is served."""
-    warehouse = Warehouse.in_work_folder(spark, "serving")
+    warehouse = existing_warehouse(spark, data_dir)
+    star = {spec: warehouse.read(spec) for spec in tables.SILVER}
     for _ in range(2):
-        warehouse.store_all({spec: _prior(spark, data_dir, spec) for spec in tables.SILVER})
-        warehouse.publish(*tables.SILVER)
-
-    def description(spec: TableSpec) -> DataFrame:
-        name = warehouse.served_name(spec)
-        served = describe(spark, name)
-        facts = {
-            "column_names": ",".join(served.columns),
-            "partitioned_by": ",".join(served.partitioned_by) or None,
-            "clustered_by": ",".join(served.clustered_by) or None,
-            **{label: served.labels[label] for label in ("layer", "table_type", "entity")},
-        }
-        return spark.table(name).agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *[F.lit(value).cast("string").alias(fact) for fact, value in facts.items()],
-        )
-
-    return materialize(union_all(concurrently(spark, description, tables.SILVER)))
+        warehouse.store_all(star)
+        warehouse.publish(*star)
+    return inventory.served_layouts(warehouse)
 
 
 # First loads of single tables
@@ -150,27 +92,27 @@ def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the customer dimension: each customer with its latest country, keyed in id order."""
-    return _load(Warehouse.in_work_folder(spark, "dimension"), CUSTOMER, data_dir, load_time)
+    return _load(empty_warehouse(spark), CUSTOMER, data_dir, load_time)
 
 
 def dim_product(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the product dimension: each stock code with its latest description, keyed in code order."""
-    return _load(Warehouse.in_work_folder(spark, "dimension"), PRODUCT, data_dir, load_time)
+    return _load(empty_warehouse(spark), PRODUCT, data_dir, load_time)
 
 
 def dim_country(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the country dimension, keyed in name order."""
-    return _load(Warehouse.in_work_folder(spark, "dimension"), COUNTRY, data_dir, load_time)
+    return _load(empty_warehouse(spark), COUNTRY, data_dir, load_time)
 
 
 def dim_date(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the calendar dimension from the observed invoice days, keyed in date order."""
-    return _load(Warehouse.in_work_folder(spark, "dimension"), DATE, data_dir, load_time)
+    return _load(empty_warehouse(spark), DATE, data_dir, load_time)
 
 
 def fact_transaction(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the four dimensions and the fact: every sold line with its keys, revenue and running number."""
-    warehouse, lines = Warehouse.in_work_folder(spark, "fact"), read_lines(spark, data_dir)
+    warehouse, lines = empty_warehouse(spark), read_lines(spark, data_dir)
     load_dimensions(warehouse, lines, load_time)
     load_fact(warehouse, lines, load_time)
     return warehouse.read(tables.FACT)
@@ -181,26 +123,30 @@ def fact_transaction(spark: SparkSession, data_dir: str, load_time: datetime = L
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the revenue of each calendar month, newest first."""
-    fact, dates = _prior(spark, data_dir, tables.FACT), _prior(spark, data_dir, tables.DIM_DATE)
-    return _store_mart(tables.REVENUE_MONTHLY, marts.monthly_revenue(fact, dates))
+    warehouse = existing_warehouse(spark, data_dir)
+    mart = marts.monthly_revenue(warehouse.read(tables.FACT), warehouse.read(tables.DIM_DATE))
+    return _store_mart(warehouse, tables.REVENUE_MONTHLY, mart)
 
 
 def product_revenue_performance(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Store and return the products with the highest revenue."""
-    fact, products = _prior(spark, data_dir, tables.FACT), _prior(spark, data_dir, tables.DIM_PRODUCT)
-    return _store_mart(tables.TOP_PRODUCTS, marts.top_products(fact, products, count))
+    warehouse = existing_warehouse(spark, data_dir)
+    mart = marts.top_products(warehouse.read(tables.FACT), warehouse.read(tables.DIM_PRODUCT), count)
+    return _store_mart(warehouse, tables.TOP_PRODUCTS, mart)
 
 
 def revenue_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the revenue of each country of sale, highest first."""
-    fact, countries = _prior(spark, data_dir, tables.FACT), _prior(spark, data_dir, tables.DIM_COUNTRY)
-    return _store_mart(tables.REVENUE_COUNTRY, marts.country_revenue(fact, countries))
+    warehouse = existing_warehouse(spark, data_dir)
+    mart = marts.country_revenue(warehouse.read(tables.FACT), warehouse.read(tables.DIM_COUNTRY))
+    return _store_mart(warehouse, tables.REVENUE_COUNTRY, mart)
 
 
 def rfm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every customer's recency, frequency and spend, their quintiles and the segment."""
-    star = (_prior(spark, data_dir, spec) for spec in (tables.FACT, tables.DIM_CUSTOMER, tables.DIM_DATE))
-    return Warehouse.in_work_folder(spark, "mart").store(tables.RFM_ANALYSIS, rfm.segments(rfm.purchases(*star)))
+    warehouse = existing_warehouse(spark, data_dir)
+    fact, customers, dates = map(warehouse.read, (tables.FACT, tables.DIM_CUSTOMER, tables.DIM_DATE))
+    return warehouse.store(tables.RFM_ANALYSIS, rfm.segments(rfm.purchases(fact, customers, dates)))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,35 +164,34 @@ def rfm_segments_documented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_customer_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Merge the lines into the customer history, with a new version for every loaded customer."""
-    return _load(_existing_warehouse(spark, data_dir, CUSTOMER.table), CUSTOMER, data_dir, load_time)
+    return _load(existing_warehouse(spark, data_dir), CUSTOMER, data_dir, load_time)
 
 
 def scd2_product_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Merge the lines into the product history, with a new version for every loaded stock code."""
-    return _load(_existing_warehouse(spark, data_dir, PRODUCT.table), PRODUCT, data_dir, load_time)
+    return _load(existing_warehouse(spark, data_dir), PRODUCT, data_dir, load_time)
 
 
 def scd2_country_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Merge the lines into the country history, with a new version for every loaded country."""
-    return _load(_existing_warehouse(spark, data_dir, COUNTRY.table), COUNTRY, data_dir, load_time)
+    return _load(existing_warehouse(spark, data_dir), COUNTRY, data_dir, load_time)
 
 
 def scd2_date_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Merge the lines into the calendar history, leaving every loaded day with exactly one open version."""
-    return _load(_existing_warehouse(spark, data_dir, DATE.table), DATE, data_dir, load_time)
+    return _load(existing_warehouse(spark, data_dir), DATE, data_dir, load_time)
 
 
 def scd2_changed_only(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Merge the lines into the customer history, with new versions only for new customers and those who moved."""
-    root = _existing_warehouse(spark, data_dir, CUSTOMER.table).root
-    return _load(Warehouse(spark, root, Settings(changed_only=True)), CUSTOMER, data_dir, load_time)
+    return _load(existing_warehouse(spark, data_dir, Settings(changed_only=True)), CUSTOMER, data_dir, load_time)
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customers' country history from all past deliveries in one pass."""
     seen = sightings(read_lines(spark, data_dir), "customer_id", "country").withColumnRenamed("country", "country_name")
     versions = history.extend(CUSTOMER.table.empty(spark), seen, CUSTOMER.shape)
-    return Warehouse.in_work_folder(spark, "backfill").store(CUSTOMER.table, versions)
+    return empty_warehouse(spark).store(CUSTOMER.table, versions)
 
 
 def scd2_snapshot_diff(
@@ -256,33 +201,32 @@ def scd2_snapshot_diff(
     new: datetime = datetime(2019, 12, 2, tzinfo=UTC),
 ) -> DataFrame:
     """Compare the product dimension as it stood at two moments."""
-    return maintenance.snapshot_diff(_prior(spark, data_dir, PRODUCT.table), PRODUCT.shape, old, new)
+    return maintenance.snapshot_diff(existing_warehouse(spark, data_dir).read(PRODUCT.table), PRODUCT.shape, old, new)
 
 
 def scd2_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer versions that change nothing, and point the fact at the ones that remain."""
-    versions, fact = _prior(spark, data_dir, CUSTOMER.table), _prior(spark, data_dir, tables.FACT)
-    return maintenance.store_compacted(Warehouse.in_work_folder(spark, "compact"), CUSTOMER, versions, fact)
+    return maintenance.compact_dimension(existing_warehouse(spark, data_dir), CUSTOMER)
 
 
 def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the product history, so that each code has one open version and no gaps or overlaps."""
-    versions = _prior(spark, data_dir, PRODUCT.table)
-    return maintenance.store_repaired(Warehouse.in_work_folder(spark, "repair"), PRODUCT, versions)
+    return maintenance.repair_dimension(existing_warehouse(spark, data_dir), PRODUCT)
 
 
 def revenue_by_home_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the country that each customer had on the day of the sale."""
-    fact, customers = _prior(spark, data_dir, tables.FACT), _prior(spark, data_dir, CUSTOMER.table)
-    return maintenance.revenue_by_home_country(fact, customers)
+    warehouse = existing_warehouse(spark, data_dir)
+    return maintenance.revenue_by_home_country(warehouse.read(tables.FACT), warehouse.read(CUSTOMER.table))
 
 
 # Incremental loads
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
-    """Append the lines to the existing fact without a rebuild, and return the whole fact."""
-    warehouse = _existing_warehouse(spark, data_dir, *tables.SILVER)
+    """Store the existing fact by day, append the lines to it without a rebuild, and return the whole fact."""
+    warehouse = existing_warehouse(spark, data_dir)
+    warehouse.table(tables.FACT).consolidate()
     incremental.append_to_fact(warehouse, read_lines(spark, data_dir), load_time)
     return warehouse.read(tables.FACT)
 
@@ -291,16 +235,10 @@ def fact_late_day_reload(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2021, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Store the sales loaded before ``since``, reload the days that later ones touch, and report on each day."""
-    lines, is_new = read_lines(spark, data_dir), F.col("ingestion_time") >= moment(since)
-    table = Warehouse.in_work_folder(spark, "reload").table(incremental.DAILY_SALES)
-    table.replace(incremental.daily_sales(lines.where(~is_new)))
+    lines, table = read_lines(spark, data_dir), empty_warehouse(spark).table(incremental.DAILY_SALES)
+    table.replace(incremental.daily_sales(lines.where(F.col("ingestion_time") < moment(since))))
     incremental.reload_days(table, lines, since)
-
-    days = table.read().groupBy(tables.INVOICE_DAY)
-    action = F.when(F.col("new_lines") == 0, "kept").when(F.col("new_lines") == F.col("lines"), "added")
-    return days.agg(
-        F.count("*").alias("lines"), F.count_if(is_new).alias("new_lines"), to_cents(F.sum("revenue")).alias("total_revenue")
-    ).withColumn("action", action.otherwise("rewritten"))
+    return incremental.reloaded_days(table.read(), since)
 
 
 def invoice_resend_merge(
@@ -308,7 +246,7 @@ def invoice_resend_merge(
 ) -> DataFrame:
     """Store the lines loaded before ``since``, then merge in the rest; a re-sent invoice replaces its old lines."""
     lines, is_new = read_lines(spark, data_dir), F.col("ingestion_time") >= moment(since)
-    table = Warehouse.in_work_folder(spark, "resend").table(incremental.LATEST_LINES)
+    table = empty_warehouse(spark).table(incremental.LATEST_LINES)
     incremental.merge_resent_invoices(table, lines.where(~is_new))
     incremental.merge_resent_invoices(table, lines.where(is_new))
     return table.read().drop("load_month")
@@ -316,25 +254,14 @@ def invoice_resend_merge(
 
 def revenue_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the monthly mart from the deliveries, and show how late lines restated closed months."""
-    warehouse = Warehouse.in_work_folder(spark, "restatement")
-    return incremental.restatements(incremental.restate_monthly_revenue(warehouse, read_lines(spark, data_dir)))
-
-
-def _prior(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return read_input(spark, data_dir, _PRIOR_TABLES[spec])
-
-
-def _existing_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    """A warehouse that starts with a copy of the given prior tables."""
-    warehouse = Warehouse.in_work_folder(spark, "warehouse")
-    warehouse.store_all({spec: _prior(spark, data_dir, spec) for spec in specs})
-    return warehouse
+    ledger = incremental.restate_monthly_revenue(empty_warehouse(spark), read_lines(spark, data_dir))
+    return incremental.restatements(ledger)
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived CSV files."""
     folder = new_work_folder(spark, "files")
-    restore_files(read_input(spark, data_dir, "invoice_csv"), folder)
+    restore_files(read_archive(spark, data_dir), folder)
     return folder
 
 
@@ -343,8 +270,8 @@ def _load(warehouse: Warehouse, dimension: Dimension, data_dir: str, load_time:
     return warehouse.read(dimension.table)
 
 
-def _store_mart(spec: TableSpec, report: DataFrame) -> DataFrame:
+def _store_mart(warehouse: Warehouse, spec: TableSpec, report: DataFrame) -> DataFrame:
     """Store a mart, and return it in its report order, which the stored layout does not keep."""
     report = materialize(report)
-    Warehouse.in_work_folder(report.sparkSession, "mart").table(spec).replace(report)
+    warehouse.table(spec).replace(report)
     return report

@@ -17,24 +17,25 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import materialize
 
 
-def store_compacted(warehouse: Warehouse, dimension: Dimension, versions: DataFrame, fact: DataFrame) -> DataFrame:
+def compact_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Store the dimension without its needless versions, and the fact pointed at the surviving ones.
 
     The fact goes first: surviving keys exist in the old dimension too, so a stop in between breaks no join.
     Returns the new dimension with the ``versions`` and ``fact_rows`` behind each row.
     """
     key = dimension.shape.key
-    compacted, merged_keys = history.compact(versions, dimension.shape)
-    repointed = warehouse.store(FACT, history.repoint(fact, merged_keys, key))
+    compacted, merged_keys = history.compact(warehouse.read(dimension.table), dimension.shape)
+    fact = warehouse.store(FACT, history.repoint(warehouse.read(FACT), {key: merged_keys}))
     compacted = materialize(compacted)
     warehouse.table(dimension.table).replace(compacted.drop("versions"))
-    return with_fact_rows(compacted, repointed, key)
+    return with_fact_rows(compacted, fact, key)
 
 
-def store_repaired(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> DataFrame:
+def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Store the dimension without gaps, overlaps or stray open versions; return it with ``repaired`` marks."""
-    repaired = materialize(history.repair(versions, dimension.shape))
-    warehouse.table(dimension.table).replace(repaired.drop("repaired"))
+    table = warehouse.table(dimension.table)
+    repaired = materialize(history.repair(table.read(), dimension.shape))
+    table.replace(repaired.drop("repaired"))
     return repaired
 
 
@@ -69,11 +70,12 @@ def revenue_by_home_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     before a customer's first version, take that first version. Daily sales and versions are sorted into one
     timeline per customer, instead of joining every sale to every version.
     """
-    daily = fact.groupBy("customer_key", INVOICE_DAY).agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
     daily = materialize(
-        daily.join(customers.select("customer_key", "customer_id"), "customer_key", "left").select(
-            "customer_id", midnight(INVOICE_DAY).alias("time"), month_of(INVOICE_DAY).alias("month_start"), "lines", "revenue"
-        )
+        fact.groupBy("customer_key", INVOICE_DAY)
+        .agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+        .join(customers.select("customer_key", "customer_id"), "customer_key", "left")
+        .withColumns({"time": midnight(INVOICE_DAY), "month_start": month_of(INVOICE_DAY)})
+        .drop("customer_key", INVOICE_DAY)
     )
     moves = customers.select(
         "customer_id", F.col("start_date").alias("time"), "customer_key", F.struct("country_name").alias("home")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.settings import Settings
-from tillhouse.plans.silver import load_silver, read_star
+from tillhouse.plans.silver import load_silver
 from tillhouse.plans.tables import BRONZE, SILVER
 from tillhouse.plans.warehouse import Warehouse, load_tag
 
@@ -34,5 +34,5 @@ def refresh(
     log.info("Loading %s into %s as of %s", input_path, warehouse_path, load_time.isoformat())
     load_bronze(warehouse, input_path, load_time)
     load_silver(warehouse, warehouse.read(BRONZE), load_time)
-    load_gold(warehouse, read_star(warehouse))
+    load_gold(warehouse)
     return warehouse

@@ -14,7 +14,8 @@ from tillhouse.sources.serving import CatalogPublisher, ConnectorPublisher, Publ
 class Settings:
     """Departures from the defaults in :mod:`tillhouse.plans.tables`.
 
-    ``databases`` is keyed by layer; ``names``, ``folders`` and ``labels`` are keyed by a table's default name.
+    ``databases`` is keyed by layer. ``names``, ``folders``, ``labels`` and ``inherited`` are keyed by a table's
+    default name; ``inherited`` gives the Parquet data of an earlier system with which a table starts.
     ``changed_only`` gives new versions only to new or changed members, instead of to every loaded one.
     ``documented_segments`` scores customers by :data:`tillhouse.plans.rfm.DOCUMENTED`.
     """
@@ -23,14 +24,15 @@ class Settings:
     names: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
     labels: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    inherited: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, str] = field(default_factory=dict)
     publisher: Publisher = field(default_factory=CatalogPublisher)
     changed_only: bool = False
     documented_segments: bool = False
 
     def __post_init__(self) -> None:
-        tables = {spec.name for spec in LOAD_ORDER}
-        unknown = ({*self.names, *self.folders, *self.labels} - tables) | (self.databases.keys() - DATABASES.keys())
+        unknown = {*self.names, *self.folders, *self.labels, *self.inherited} - {spec.name for spec in LOAD_ORDER}
+        unknown |= self.databases.keys() - DATABASES.keys()
         if unknown:
             raise ValueError(f"The settings name unknown tables or layers: {sorted(unknown)}.")
 

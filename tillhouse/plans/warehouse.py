@@ -4,13 +4,12 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import as_utc
 from tillhouse.plans.settings import Settings
-from tillhouse.session import concurrently, new_work_folder
+from tillhouse.session import concurrently
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.stored import StoredTable
 
@@ -34,14 +33,10 @@ class Warehouse:
         if not (self.root or "").strip(" /"):
             raise ValueError("The warehouse path is empty.")
 
-    @classmethod
-    def in_work_folder(cls, spark: SparkSession, purpose: str) -> Self:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_work_folder(spark, purpose))
-
     def table(self, spec: TableSpec) -> StoredTable:
         """The stored table, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.root.rstrip('/')}/{self.settings.folder_of(spec)}", spec)
+        path = f"{self.root.rstrip('/')}/{self.settings.folder_of(spec)}"
+        return StoredTable(self.spark, path, spec, self.settings.inherited.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows."""
@@ -58,7 +53,7 @@ class Warehouse:
         return table.read()
 
     def store_all(self, contents: Mapping[TableSpec, DataFrame]) -> None:
-        """Replace several tables at once, for instance to take over those of another system."""
+        """Replace several tables side by side."""
         concurrently(self.spark, lambda spec: self.table(spec).replace(contents[spec]), contents)
 
     def publish(self, *specs: TableSpec) -> None:
@@ -70,6 +65,6 @@ class Warehouse:
         return f"{self.settings.database_of(spec)}.{self.settings.name_of(spec)}"
 
     def _publish(self, spec: TableSpec) -> None:
-        chosen = self.settings
-        chosen.publisher.publish(self.table(spec), chosen.database_of(spec), chosen.name_of(spec), chosen.labels_of(spec))
-        log.info("Published %s", self.served_name(spec))
+        database, name = self.settings.database_of(spec), self.settings.name_of(spec)
+        self.settings.publisher.publish(self.table(spec), database, name, self.settings.labels_of(spec))
+        log.info("Published %s.%s", database, name)

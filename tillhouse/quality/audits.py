@@ -33,13 +33,22 @@ def key_statuses(fact: DataFrame, versions: DataFrame, dimension: Dimension) ->
     """The fact rows and revenue whose key for the dimension is null, unknown, current or closed; four rows."""
     key = dimension.shape.key
     uses = fact.groupBy(key).agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
-    status = F.when(F.isnull(key), "no_key").when(F.isnull("is_current"), "missing").when(F.col("is_current"), "current")
-    rated = uses.join(versions, key, "left").withColumn("status", status.otherwise("closed"))
+    status = (
+        F.when(F.isnull(key), "no_key")
+        .when(F.isnull("is_current"), "missing")
+        .when(F.col("is_current"), "current")
+        .otherwise("closed")
+    )
+    rated = uses.join(versions, key, "left").withColumn("status", status)
     unused = fact.sparkSession.range(1).select(F.explode(F.lit(list(KEY_STATUSES))).alias("status"))
     return (
         union_all([rated, unused])
         .groupBy(F.lit(dimension.name).alias("dimension"), "status")
-        .agg(total("rows").alias("fact_rows"), F.count(key).alias("distinct_keys"), to_cents(total("revenue")).alias("total_revenue"))
+        .agg(
+            total("rows").alias("fact_rows"),
+            F.count(key).alias("distinct_keys"),
+            to_cents(total("revenue")).alias("total_revenue"),
+        )
     )
 
 
@@ -77,4 +86,5 @@ def reconcile(lines: DataFrame, fact: DataFrame, monthly_mart: DataFrame) -> Dat
         & (amount("revenue", "sold") == amount("revenue", "fact"))
         & (mart_revenue == to_cents(amount("revenue", "fact")))
     )
-    return entries.groupBy("year", "month").agg(*figures, mart_revenue.alias("mart_revenue"), balanced.alias("balanced"))
+    months = entries.groupBy("year", "month")
+    return months.agg(*figures, mart_revenue.alias("mart_revenue"), balanced.alias("balanced"))

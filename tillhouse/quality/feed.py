@@ -22,11 +22,12 @@ ACCEPTED = TableSpec("accepted_lines", f"file_name string, line_no bigint, {LINE
 
 def validate_files(warehouse: Warehouse, archive: DataFrame) -> None:
     """Store each data line either in ``QUARANTINE``, as it came and with its faults, or typed in ``ACCEPTED``."""
-    checked, is_clean = check_lines(archive), F.col("faults") == ""
+    is_clean = F.col("faults") == ""
+    checked = materialize(check_lines(archive).withColumn("raw_line", F.when(~is_clean, F.col("raw_line"))))
     warehouse.store_all(
         {
-            QUARANTINE: checked.where(~is_clean).select(QUARANTINE.schema.names),
-            ACCEPTED: checked.where(is_clean).select(ACCEPTED.schema.names),
+            QUARANTINE: checked.where(~is_clean).select(QUARANTINE.columns).hint("rebalance"),
+            ACCEPTED: checked.where(is_clean).select(ACCEPTED.columns),
         }
     )
 
@@ -78,8 +79,14 @@ def delivery_counts(lines: DataFrame, allowed_delay_days: int = 7) -> DataFrame:
 
 
 def duplicates(lines: DataFrame) -> DataFrame:
-    """Lines that were loaded more than once, and the revenue that the extra copies add to the marts."""
-    groups = lines.groupBy(*LINE_COLUMNS).agg(
+    """Lines that were loaded more than once, and the revenue that the extra copies add to the marts.
+
+    Hashes are counted first, so that only the few lines whose hash repeats are grouped by their full values.
+    """
+    hashed = lines.withColumn("hash", F.xxhash64(*LINE_COLUMNS))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = lookup(hashed, repeated, ["hash"], "semi")
+    groups = suspects.groupBy(*LINE_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.count_distinct("ingestion_time").alias("deliveries"),
         F.min("ingestion_time").alias("first_seen"),

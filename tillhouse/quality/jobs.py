@@ -8,18 +8,18 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.marts import monthly_revenue
 from tillhouse.plans.silver import load_dimensions, load_fact, read_star
-from tillhouse.plans.tables import REVENUE_MONTHLY
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.tables import FACT, REVENUE_MONTHLY
+from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
 from tillhouse.quality import audits, feed
 from tillhouse.session import concurrently
-from tillhouse.sources.inputs import read_input, read_lines
+from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.schemas import LINE_COLUMNS
 
 
 def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw lines that a lenient load would silently damage, and store the others typed."""
-    warehouse = Warehouse.in_work_folder(spark, "validation")
-    feed.validate_files(warehouse, read_input(spark, data_dir, "invoice_csv"))
+    warehouse = empty_warehouse(spark)
+    feed.validate_files(warehouse, read_archive(spark, data_dir))
     return warehouse.read(feed.QUARANTINE)
 
 
@@ -45,24 +45,26 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataF
 
 def scd2_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members of all four dimensions whose history is broken."""
-    return union_all(concurrently(spark, lambda d: audits.broken_histories(_versions(spark, data_dir, d), d), DIMENSIONS))
+    warehouse = existing_warehouse(spark, data_dir)
+
+    def findings(dimension: Dimension) -> DataFrame:
+        return audits.broken_histories(warehouse.read(dimension.table), dimension)
+
+    return union_all(concurrently(spark, findings, DIMENSIONS))
 
 
 def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the fact hangs on null, unknown or closed dimension versions."""
-    fact = read_input(spark, data_dir, "prior_fact")
-    return union_all(audits.key_statuses(fact, _versions(spark, data_dir, d), d) for d in DIMENSIONS)
+    warehouse = existing_warehouse(spark, data_dir)
+    fact = warehouse.read(FACT)
+    return union_all(audits.key_statuses(fact, warehouse.read(dimension.table), dimension) for dimension in DIMENSIONS)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact and the monthly mart, then account for every line and its money, month by month."""
-    warehouse, lines = Warehouse.in_work_folder(spark, "reconciliation"), read_lines(spark, data_dir)
+    warehouse, lines = empty_warehouse(spark), read_lines(spark, data_dir)
     load_time = datetime.now(UTC)
     load_dimensions(warehouse, lines, load_time)
     load_fact(warehouse, lines, load_time)
     star = read_star(warehouse)
     return audits.reconcile(lines, star.fact, warehouse.store(REVENUE_MONTHLY, monthly_revenue(star.fact, star.dates)))
-
-
-def _versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return read_input(spark, data_dir, f"prior_{dimension.table.name}")

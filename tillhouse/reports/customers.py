@@ -34,7 +34,8 @@ def cohorts(lines: DataFrame) -> DataFrame:
 
 def monthly_flows(lines: DataFrame) -> DataFrame:
     """New, retained, returned and lapsed customers for every month from the first sale to the last."""
-    active = sales(lines, "customer_id", "invoice_date").select("customer_id", month_of("day").alias("month")).distinct()
+    sold = sales(lines, "customer_id", "invoice_date")
+    active = sold.select("customer_id", month_of("day").alias("month")).distinct()
     previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
     pause = F.col("pause")
     months = materialize(
@@ -49,15 +50,22 @@ def monthly_flows(lines: DataFrame) -> DataFrame:
     )
     calendar = months.agg(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month")).alias("all"))
     carried_over = months.select(F.add_months("month", 1).alias("month"), F.col("active_customers").alias("before"))
-    flows = calendar.select(F.explode("all").alias("month")).join(months, "month", "left").join(carried_over, "month", "left")
-    flows = flows.fillna(0).withColumn("lapsed", F.col("before") - F.col("retained"))
-    return flows.drop("before").withColumnRenamed("month", "month_start")
+    return (
+        calendar.select(F.explode("all").alias("month"))
+        .join(months, "month", "left")
+        .join(carried_over, "month", "left")
+        .fillna(0)
+        .withColumn("lapsed", F.col("before") - F.col("retained"))
+        .drop("before")
+        .withColumnRenamed("month", "month_start")
+    )
 
 
 def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Each repeat customer's days between purchases. One is ``overdue`` after twice its median gap."""
     days = sales(lines, "customer_id", "invoice_date").select("customer_id", "day").distinct()
-    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))))
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff("day", previous))
     habits = materialize(
         gaps.groupBy("customer_id").agg(
             F.count("*").alias("purchase_days"),

@@ -59,9 +59,11 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005, tolerance: flo
     )
     # Grouping by a constant gives no row without sales, where a plain aggregate fails on the empty sketch.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"), F.sum("lines").alias("total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"),
+        F.sum("lines").alias("total_lines"),
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})")).alias("stock_code", "estimated_lines")
+    tracked = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})")
+    top = F.inline(tracked).alias("stock_code", "estimated_lines")
     threshold = F.col("total_lines") * (min_share - tolerance / 2)
     return merged.select(top, "total_lines").where(F.col("estimated_lines") > threshold)
 

@@ -5,24 +5,25 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import rfm
-from tillhouse.plans.tables import FACT
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.tables import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, FACT
+from tillhouse.plans.workspace import existing_warehouse
 from tillhouse.reports import customers, estimates, orders, products, revenue, segments
-from tillhouse.sources.inputs import read_input, read_lines
+from tillhouse.sources.inputs import read_lines
 
 
 def fact_date_range_report(
     spark: SparkSession, data_dir: str, first_day: date = date(2019, 9, 1), last_day: date = date(2019, 9, 30)
 ) -> DataFrame:
     """Store the fact by day, then report daily revenue per country from the partitions of a date range."""
-    fact = Warehouse.in_work_folder(spark, "report").store(FACT, read_input(spark, data_dir, "prior_fact"))
-    return revenue.daily_by_country(fact, read_input(spark, data_dir, "prior_dim_country"), first_day, last_day)
+    warehouse = existing_warehouse(spark, data_dir)
+    fact = warehouse.store(FACT, warehouse.read(FACT))
+    return revenue.daily_by_country(fact, warehouse.read(DIM_COUNTRY), first_day, last_day)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year, quarter and month, per country and overall, with all subtotals in one table."""
-    star = (read_input(spark, data_dir, name) for name in ("prior_fact", "prior_dim_date", "prior_dim_country"))
-    return revenue.rollup(*star)
+    warehouse = existing_warehouse(spark, data_dir)
+    return revenue.rollup(warehouse.read(FACT), warehouse.read(DIM_DATE), warehouse.read(DIM_COUNTRY))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +78,13 @@ def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue and average behaviour of the published segments, per home country."""
-    fact, versions, dates = (read_input(spark, data_dir, n) for n in ("prior_fact", "prior_dim_customer", "prior_dim_date"))
+    fact, versions, dates = map(existing_warehouse(spark, data_dir).read, (FACT, DIM_CUSTOMER, DIM_DATE))
     return segments.by_home_country(rfm.segments(rfm.purchases(fact, versions, dates)), versions)
 
 
-def segment_migration(spark: SparkSession, data_dir: str, since: datetime = datetime(2020, 8, 1, tzinfo=UTC)) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2020, 8, 1, tzinfo=UTC)
+) -> DataFrame:
     """How customers have moved between segments since an earlier date."""
     return segments.migration(read_lines(spark, data_dir), since)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.lines import is_cancellation, known, sales
 from tillhouse.functions.money import line_revenue, to_cents
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import prefilter, union_all
 from tillhouse.operators.sequences import Sequences
+from tillhouse.session import materialize
 
 
 def invoice_summaries(lines: DataFrame) -> DataFrame:
@@ -32,8 +33,8 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     keys = ["customer_id", "stock_code"]
     columns = ["invoice", "stock_code", "customer_id", "invoice_date", "quantity"]
     matchable = known(*keys, "invoice_date")
-    cancelled = lines.where(is_cancellation()).select(columns)
-    sold = sales(lines).where(F.col("quantity") > 0).select(columns)
+    cancelled = materialize(lines.where(is_cancellation()).select(columns))
+    sold = prefilter(sales(lines).where(F.col("quantity") > 0).select(columns), cancelled.select(keys).distinct())
 
     events = sold.unionByName(cancelled).where(matchable).withColumn("cancels", is_cancellation())
     matched = (

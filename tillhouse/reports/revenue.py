@@ -12,6 +12,7 @@ from tillhouse.functions.lines import known, sales
 from tillhouse.functions.money import ratio, to_cents, total
 from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.plans.tables import INVOICE_DAY
+from tillhouse.session import materialize
 
 
 def daily_by_country(fact: DataFrame, countries: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -29,24 +30,35 @@ def daily_by_country(fact: DataFrame, countries: DataFrame, first_day: date, las
 def rollup(fact: DataFrame, dates: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue by month, quarter, year and in all; each per country and over all countries.
 
-    Grouping sets copy every input row eight times, so the lines are first summed per invoice.
+    Grouping sets copy every input row eight times. An invoice that lies in one day and country counts once at
+    every level, so such invoices are added up beforehand; only the few others are told apart at each level.
     """
     periods = ["year", "quarter", "month"]
     attributes = {
         "date_key": dates.where("is_current").select("date_key", *periods),
         "country_key": countries.where("is_current").select("country_key", "country_name"),
     }
-    invoices = fact.groupBy(*attributes, "invoice").agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+    parts = fact.groupBy(*attributes, "invoice").agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+    is_split = F.count("*").over(Window.partitionBy("invoice")) > 1
+    cells = materialize(
+        parts.withColumn("split_invoice", F.when(is_split, F.col("invoice")))
+        .groupBy(*attributes, "split_invoice")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").alias("revenue"),
+            F.count_if(F.isnull("split_invoice") & known("invoice")).alias("whole_invoices"),
+        )
+    )
     levels = [[*periods[:depth], *country] for depth in range(len(periods) + 1) for country in ([], ["country_name"])]
     time_level = F.coalesce(*[F.when(F.grouping(period) == 0, period) for period in reversed(periods)], F.lit("all"))
     return (
-        lookup_each(invoices, attributes)
+        lookup_each(cells, attributes)
         .groupingSets(levels, *periods, "country_name")
         .agg(
             time_level.alias("time_level"),
             (F.grouping("country_name") == 0).alias("by_country"),
             F.sum("lines").alias("lines"),
-            F.count_distinct("invoice").alias("invoices"),
+            (F.sum("whole_invoices") + F.count_distinct("split_invoice")).alias("invoices"),
             to_cents(F.sum("revenue")).alias("total_revenue"),
         )
         .select("time_level", "by_country", *periods, "country_name", "lines", "invoices", "total_revenue")
@@ -91,7 +103,8 @@ def rolling_by_country(lines: DataFrame) -> DataFrame:
     A purchase keeps its customer active until the next one or for 28 days, whichever is sooner. Adding 1 where
     such a spell starts and -1 where it ends turns the distinct count into a running sum.
     """
-    visits = sales(lines, "invoice_date").groupBy("country", "customer_id", "day").agg(total("revenue").alias("revenue"))
+    sold = sales(lines, "invoice_date")
+    visits = sold.groupBy("country", "customer_id", "day").agg(total("revenue").alias("revenue"))
     next_visit = F.lead("day").over(Window.partitionBy("country", "customer_id").orderBy("day"))
     counted = known("customer_id").cast("int")
     spell_starts = F.struct("day", "revenue", counted.alias("change"))
@@ -103,11 +116,12 @@ def rolling_by_country(lines: DataFrame) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"), F.sum("change").alias("change"))
     )
     so_far = Window.partitionBy("country").orderBy("day_number")
-    return days.withColumn("day_number", F.unix_date("day")).select(
+    trailing = days.withColumn("day_number", F.unix_date("day")).select(
         "country",
         F.col("day").alias("invoice_day"),
         to_cents("revenue").alias("day_revenue"),
         to_cents(F.sum("revenue").over(so_far.rangeBetween(-6, 0))).alias("revenue_7d"),
         to_cents(F.sum("revenue").over(so_far.rangeBetween(-27, 0))).alias("revenue_28d"),
         F.sum("change").over(so_far).alias("customers_28d"),
-    ).where(known("day_revenue"))
+    )
+    return trailing.where(known("day_revenue"))

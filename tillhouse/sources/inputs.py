@@ -15,11 +15,21 @@ INPUT_SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed invoice lines of all deliveries."""
     return read_input(spark, data_dir, "invoice_lines")
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of the raw CSV files."""
+    return read_input(spark, data_dir, "invoice_csv")

@@ -67,13 +67,18 @@ def check_lines(archive: DataFrame) -> DataFrame:
     data = archive.where((F.col("line_no") != 1) & F.col("raw_line").rlike(_HAS_CONTENT))
     # A generator keeps filters on the result from each parsing the line again.
     fields = data.select("*", F.inline(F.array(F.from_csv("raw_line", _FIELDS, _DIALECT))))
-    field_count = F.regexp_count(F.regexp_replace("raw_line", _QUOTED_FIELD, "$1"), F.lit(",")) + 1
     faults = F.concat_ws(
         ",",
         F.when(F.col("field_count") != len(LINE_COLUMNS), "field_count"),
         *[F.when(F.isnotnull(name) & parse(F.col(name)).isNull(), name) for name, parse in _PARSERS.items()],
     )
-    return _typed(fields.withColumn("field_count", field_count).withColumn("faults", faults))
+    return _typed(fields.withColumn("field_count", _count_fields(F.col("raw_line"))).withColumn("faults", faults))
+
+
+def _count_fields(line: Column) -> Column:
+    """One more than the commas outside quotes. Most lines have no quotes and skip the regular expression."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def _typed(fields: DataFrame) -> DataFrame:

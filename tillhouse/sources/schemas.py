@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +38,29 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns (as DDL), file layout and labels."""
+    """A table's name, columns (as DDL), file layout and labels.
+
+    ``cluster_by`` sorts rows across files, so that a filter skips whole files. ``sort_by`` sorts them within each
+    file only, which needs no shuffle and still lets a filter skip most pages.
+    """
 
     name: str
     ddl: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     labels: Mapping[str, str] = field(default_factory=dict, compare=False)
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The parsed columns."""
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names in their declared order."""
+        return self.schema.fieldNames()
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put columns in declared order and widen numbers. Any other difference is a :class:`SchemaMismatch`."""
         declared = self.schema

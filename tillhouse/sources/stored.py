@@ -14,13 +14,15 @@ one writer at a time.
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.skew import row_salt
 from tillhouse.session import set_unless_chosen, shuffle_partitions
+from tillhouse.sources import files
 from tillhouse.sources.schemas import TableSpec
 
-_FULL, _ADD = "full", "add"
+_FULL, _ADD, _INHERITED = "full", "add", "inherited"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_FULL}|{_ADD})(?:-([\w.-]+))?", re.ASCII)
 
 
@@ -36,12 +38,17 @@ class _Load(NamedTuple):
 
 
 class StoredTable:
-    """The table ``spec`` in the folder ``path``, on any file system that Spark can write to."""
+    """The table ``spec`` in the folder ``path``, on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    ``inherited`` is plain Parquet data that another system left. It is the table's content until a write
+    replaces it, so it need not be copied first, and it is never changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, inherited: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
+        self.inherited = inherited
         set_unless_chosen(
             spark,
             {
@@ -55,7 +62,7 @@ class StoredTable:
         )
 
     def exists(self) -> bool:
-        """Whether any write has succeeded."""
+        """Whether the table is inherited or any write has succeeded."""
         return bool(self._finished())
 
     def tags(self) -> list[str]:
@@ -64,12 +71,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Damaged or lost files are an error, whatever the session allows."""
-        folders = [load.folder for load in self._current()]
-        if not folders:
+        current = self._current()
+        if not current:
             raise UnreadableTable(f"No write of {self.spec.name} has succeeded in {self.path}.")
-        schema = self.spec.schema
-        reader = self.spark.read.options(basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        parts = []
+        if current[0].kind == _INHERITED:
+            parts.append(self._reader().parquet(current.pop(0).folder))
+        if current:
+            parts.append(self._reader().option("basePath", self.path).parquet(*(load.folder for load in current)))
+        return union_all(part.selectExpr(*self.spec.columns) for part in parts)
 
     def read_or_empty(self) -> DataFrame:
         """As :meth:`read`, but a table that was never written has no rows."""
@@ -89,21 +99,31 @@ class StoredTable:
 
         This is Spark's dynamic overwrite: it survives lost executors, but swaps partitions one by one.
         """
+        if not self.spec.partition_by:
+            raise ValueError(f"{self.spec.name} has no partitions.")
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.consolidate())
 
     def consolidate(self) -> str:
-        """Return the one folder that holds the table, first merging appended loads if there are any."""
-        if len(self._current()) != 1:
+        """Return the one folder that holds the table, first rewriting it if it is inherited or was appended to."""
+        current = self._current()
+        if len(current) != 1 or current[0].kind == _INHERITED:
             self.replace(self.read())
-        return self._current()[0].folder
+            current = self._current()
+        return current[0].folder
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and failed writes, which can be expired once nobody reads them."""
+        """The folders of replaced and failed writes.
+
+        Their Parquet files can be expired once nobody reads them. Keep the markers, which record finished loads.
+        """
         current = self._current()
         newest = current[-1].number if current else 0
         return [load.folder for load in self._started() if load not in current and load.number < newest]
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.spec.ddl).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         number = max((load.number for load in self._started()), default=0) + 1
         load = self._parse(f"load={number:06d}-{kind}" + (f"-{tag}" if tag else ""))
@@ -111,16 +131,17 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Lay rows out so that each task writes few files, and a hot day or key is shared by several tasks."""
-        rows = self.spec.conform(rows)
-        partitions = [self.spec.partition_by] if self.spec.partition_by else []
-        if self.spec.cluster_by:
-            order = [*partitions, *self.spec.cluster_by]
+        spec = self.spec
+        rows = spec.conform(rows)
+        partitions = [spec.partition_by] if spec.partition_by else []
+        if spec.cluster_by:
             # Many small partitions cost time per file, not per byte, so their tasks must not be merged.
             tasks = [shuffle_partitions(self.spark)] if partitions else []
-            rows = rows.repartitionByRange(*tasks, *order, row_salt(rows)).sortWithinPartitions(*order)
-        else:
+            rows = rows.repartitionByRange(*tasks, *partitions, *spec.cluster_by, row_salt(rows))
+        elif partitions:
             rows = rows.hint("rebalance", *partitions)
-        return rows.write.partitionBy(*partitions)
+        order = [*partitions, *spec.cluster_by, *spec.sort_by]
+        return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partitions)
 
     def _current(self) -> list[_Load]:
         finished = self._finished()
@@ -128,11 +149,12 @@ class StoredTable:
         return [load for load in finished if load.number >= base]
 
     def _finished(self) -> list[_Load]:
-        marked = {marker.getParent().getName() for marker in self._list("*/_SUCCESS")}
-        return [load for load in self._started() if load.folder.rpartition("/")[2] in marked]
+        marked = {marker.split("/")[-2] for marker in files.find(self.spark, self.path, "*/_SUCCESS")}
+        written = [load for load in self._started() if load.folder.split("/")[-1] in marked]
+        return [_Load(0, _INHERITED, "", self.inherited), *written] if self.inherited else written
 
     def _started(self) -> list[_Load]:
-        names = [entry.getName() for entry in self._list("*")]
+        names = [entry.split("/")[-1] for entry in files.find(self.spark, self.path, "*")]
         return sorted(self._parse(name) for name in names if not name.startswith((".", "_")))
 
     def _parse(self, name: str) -> _Load:
@@ -140,10 +162,3 @@ class StoredTable:
         if not match:
             raise UnreadableTable(f"{self.path}/{name} is not a load of {self.spec.name}.")
         return _Load(int(match[1]), match[2], match[3] or "", f"{self.path}/{name}")
-
-    def _list(self, pattern: str) -> list:
-        """Hadoop paths under the table. PySpark has no file listing of its own."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-        statuses = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob)
-        return [status.getPath() for status in statuses or ()]

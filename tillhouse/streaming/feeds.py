@@ -4,13 +4,15 @@ A replay backfills a new stream the way that scheduled runs would have: data lan
 stops, and the next run knows only what the last one saved.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import new_work_folder
+from tillhouse.session import concurrently, new_work_folder
+from tillhouse.sources import files
 from tillhouse.sources.invoice_csv import restore_files, stream_files
 from tillhouse.sources.schemas import DELIVERED_LINE
 
@@ -18,16 +20,17 @@ StartStream = Callable[[DataFrame], StreamingQuery]
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The typed lines of the Parquet files that land in ``folder``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(DELIVERED_LINE).options(**options).parquet(folder)
+    """The typed lines of the Parquet files that land in ``folder`` or below it."""
+    reader = spark.readStream.schema(DELIVERED_LINE).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def catch_up(arriving: DataFrame, *streams: StartStream) -> None:
     """Start the streams on the ``arriving`` rows, let them process all that has landed, and stop them."""
     running = []
     try:
-        running.extend(start(arriving) for start in streams)
+        for start in streams:
+            running.append(start(arriving))
         for query in running:
             query.processAllAvailable()
     finally:
@@ -36,20 +39,35 @@ def catch_up(arriving: DataFrame, *streams: StartStream) -> None:
 
 
 def replay_lines(lines: DataFrame, *streams: StartStream, runs: int = 3) -> None:
-    """Feed ``lines`` to the streams in delivery order, an equal span of whole deliveries per run."""
+    """Feed ``lines`` to the streams in delivery order, an equal span of whole deliveries per run.
+
+    Only the columns of ``lines`` are copied, so leave out those that the streams do not read.
+    """
     spark, delivered = lines.sparkSession, F.col("ingestion_time")
-    folder = new_work_folder(spark, "landing")
     [(first, last)] = lines.agg(F.unix_micros(F.min(delivered)), F.unix_micros(F.max(delivered))).fillna(0).collect()
     limits = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
-    for start, end in zip(limits, limits[1:]):
-        lines.where((delivered >= start) & (delivered < end)).write.mode("append").parquet(folder)
-        catch_up(stream_lines(spark, folder), *streams)
+    parts = [lines.where((delivered >= start) & (delivered < end)) for start, end in pairwise(limits)]
+    for landing in _land_in_turn(parts, _write_lines):
+        catch_up(stream_lines(spark, landing).select(lines.columns), *streams)
 
 
 def replay_files(archive: DataFrame, *streams: StartStream, runs: int = 3) -> None:
     """Feed archived CSV files to the streams, some whole files per run."""
-    spark = archive.sparkSession
-    folder = new_work_folder(spark, "landing")
-    for run in range(runs):
-        restore_files(archive.where(F.pmod(F.xxhash64("file_name"), runs) == run), folder)
-        catch_up(stream_files(spark, folder), *streams)
+    parts = [archive.where(F.pmod(F.xxhash64("file_name"), runs) == run) for run in range(runs)]
+    for landing in _land_in_turn(parts, restore_files):
+        catch_up(stream_files(archive.sparkSession, landing), *streams)
+
+
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    """Small row groups let many tasks share a file, so that a batch of few files still fills the cluster."""
+    lines.write.option("parquet.block.size", 2 * 1024 * 1024).parquet(folder)
+
+
+def _land_in_turn(parts: Sequence[DataFrame], write: Callable[[DataFrame, str], None]) -> Iterator[str]:
+    """Write all parts side by side, then move them one by one to a new landing folder, yielding it each time."""
+    spark = parts[0].sparkSession
+    root = new_work_folder(spark, "replay")
+    concurrently(spark, lambda run: write(parts[run], f"{root}/waiting-{run}"), range(len(parts)))
+    for run in range(len(parts)):
+        files.move(spark, f"{root}/waiting-{run}", f"{root}/landing/run-{run}")
+        yield f"{root}/landing"

@@ -4,75 +4,79 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.tables import DIM_COUNTRY, DIM_CUSTOMER, DIM_PRODUCT
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.inputs import read_input, read_lines
+from tillhouse.plans.tables import DIM_PRODUCT
+from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
+from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.streaming import loads, marts, matching
 from tillhouse.streaming.feeds import replay_files, replay_lines
 
+# What every stream of revenue reads.
+_SALE = ("invoice", "invoice_date", "quantity", "price", "ingestion_time")
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into bronze as they land, each exactly once."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_files(read_input(spark, data_dir, "invoice_csv"), partial(loads.ingest_files, warehouse))
+    warehouse = empty_warehouse(spark)
+    replay_files(read_archive(spark, data_dir), partial(loads.ingest_files, warehouse))
     return warehouse.table(loads.LIVE_BRONZE).read_or_empty()
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving lines into fact rows keyed by the existing dimensions, marking those with unknown members."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    dimensions = (DIM_CUSTOMER, DIM_PRODUCT, DIM_COUNTRY)
-    warehouse.store_all({spec: read_input(spark, data_dir, f"prior_{spec.name}") for spec in dimensions})
-    replay_lines(read_lines(spark, data_dir), partial(loads.append_facts, warehouse))
+    warehouse = existing_warehouse(spark, data_dir)
+    replay_lines(read_lines(spark, data_dir).drop("description"), partial(loads.append_facts, warehouse))
     return warehouse.read(loads.LIVE_FACT)
 
 
 def stream_scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products' description history up to date from a stream of deliveries."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_lines(read_lines(spark, data_dir), partial(loads.version_products, warehouse))
+    warehouse = empty_warehouse(spark)
+    lines = read_lines(spark, data_dir).select("stock_code", "description", "invoice_date", "ingestion_time")
+    replay_lines(lines, partial(loads.version_products, warehouse))
     return warehouse.read(DIM_PRODUCT)
 
 
 def stream_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue current, correcting old months when late lines arrive."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_lines(read_lines(spark, data_dir), partial(marts.track_months, warehouse))
-    return warehouse.read(marts.LIVE_MONTHS)
+    warehouse = empty_warehouse(spark)
+    replay_lines(read_lines(spark, data_dir).select(*_SALE), partial(marts.track_months, warehouse))
+    return warehouse.read(marts.LIVE_MONTHS).drop("batch")
 
 
 def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue per country current, closing each day after a week and setting later lines aside."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
+    warehouse = empty_warehouse(spark)
     streams = partial(marts.track_days, warehouse), partial(marts.set_aside_late_lines, warehouse)
     replay_lines(read_lines(spark, data_dir), *streams)
-    return warehouse.read(marts.LIVE_DAYS)
+    return warehouse.read(marts.LIVE_DAYS).drop("batch")
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Keep the list of the highest-revenue products current."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_lines(read_lines(spark, data_dir), partial(marts.track_top_products, warehouse, count=count))
+    warehouse = empty_warehouse(spark)
+    lines = read_lines(spark, data_dir).select(*_SALE, "stock_code")
+    replay_lines(lines, partial(marts.track_top_products, warehouse, count=count))
     return warehouse.read(marts.LIVE_TOP_PRODUCTS).orderBy("place")
 
 
 def stream_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's recency, frequency and spend current."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_lines(read_lines(spark, data_dir), partial(marts.track_customers, warehouse))
+    warehouse = empty_warehouse(spark)
+    replay_lines(read_lines(spark, data_dir).select(*_SALE, "customer_id"), partial(marts.track_customers, warehouse))
     return marts.customer_metrics(warehouse)
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated and re-sent lines from the stream, however long after the first they come."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
+    warehouse = empty_warehouse(spark)
     replay_lines(read_lines(spark, data_dir), partial(matching.drop_copies, warehouse))
     return warehouse.read(matching.DISTINCT_LINES).select(*LINE_COLUMNS)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on orders that the same customer cancels, wholly or partly, within a day."""
-    warehouse = Warehouse.in_work_folder(spark, "stream")
-    replay_lines(read_lines(spark, data_dir), partial(matching.alert_on_quick_cancellations, warehouse))
+    warehouse = empty_warehouse(spark)
+    lines = read_lines(spark, data_dir).drop("description", "price", "country")
+    replay_lines(lines, partial(matching.alert_on_quick_cancellations, warehouse))
     return warehouse.read(matching.QUICK_CANCELLATIONS)

@@ -16,16 +16,16 @@ from tillhouse.plans.tables import BRONZE, INVOICE_DAY
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.streaming.sinks import append_to, for_each_batch
+from tillhouse.streaming.sinks import append_to, batch_tag, for_each_batch
 
 LIVE_BRONZE = replace(BRONZE, name="live_bronze", ddl=f"{BRONZE.ddl}, file_name string", labels={})
-# Clustered rather than partitioned by day, or the late lines of every batch would leave a tiny file in each day.
+# Sorted rather than partitioned by day, or the late lines of every batch would leave a tiny file in each day.
 LIVE_FACT = TableSpec(
     "live_fact",
     "invoice string, stock_code string, customer_id bigint, country string, "
     "customer_key bigint, product_key bigint, country_key bigint, "
     f"quantity int, price decimal(18,4), revenue decimal(18,4), {INVOICE_DAY} date, unresolved boolean",
-    cluster_by=(INVOICE_DAY,),
+    sort_by=(INVOICE_DAY,),
 )
 
 _DIMENSION_OF = {"customer_id": CUSTOMER, "stock_code": PRODUCT, "country": COUNTRY}
@@ -51,20 +51,21 @@ def append_facts(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     keys = dict(concurrently(warehouse.spark, open_keys, _DIMENSION_OF))
     unresolved = F.greatest(*[known(column) & F.isnull(d.shape.key) for column, d in _DIMENSION_OF.items()])
 
-    def write(sold: DataFrame, tag: str) -> None:
-        table.append(lookup_each(sold, keys).withColumn("unresolved", unresolved), tag)
+    def write(sold: DataFrame, number: int) -> None:
+        table.append(lookup_each(sold, keys).withColumn("unresolved", unresolved), batch_tag(number))
 
     amounts = ["quantity", "price", F.col("revenue").cast(AMOUNT)]
-    return for_each_batch(sales(lines).select("invoice", *keys, *amounts, F.col("day").alias(INVOICE_DAY)), table, write)
+    sold_lines = sales(lines).select("invoice", *keys, *amounts, F.col("day").alias(INVOICE_DAY))
+    return for_each_batch(sold_lines, table, write)
 
 
 def version_products(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Start a product version whenever a delivery changes a description. Deliveries must come whole and in order."""
     table = warehouse.table(PRODUCT.table)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        if tag not in table.tags():
+    def write(batch: DataFrame, number: int) -> None:
+        if batch_tag(number) not in table.tags():
             seen = sightings(batch, "stock_code", "description")
-            table.replace(history.extend(table.read_or_empty(), seen, PRODUCT.shape), tag)
+            table.replace(history.extend(table.read_or_empty(), seen, PRODUCT.shape), batch_tag(number))
 
     return for_each_batch(lines.select("stock_code", "description", "invoice_date", "ingestion_time"), table, write)

@@ -10,20 +10,28 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import rfm
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.schemas import DELIVERED_LINE, TableSpec
-from tillhouse.streaming.sinks import append_to, for_each_batch, update_in
+from tillhouse.streaming.sinks import append_to, batch_tag, for_each_batch, newest, update_in
 
-LIVE_MONTHS = TableSpec("live_revenue_monthly", "year int, month int, lines bigint, total_revenue decimal(18,2)")
+LIVE_MONTHS = TableSpec(
+    "live_revenue_monthly", "year int, month int, lines bigint, total_revenue decimal(18,2), batch bigint"
+)
 LIVE_DAYS = TableSpec(
     "live_revenue_daily",
     "invoice_day date, country string, lines bigint, total_revenue decimal(18,2), "
-    "late_lines bigint, late_revenue decimal(18,2)",
+    "late_lines bigint, late_revenue decimal(18,2), batch bigint",
 )
 SET_ASIDE = TableSpec("late_and_undated_lines", DELIVERED_LINE)
 LIVE_TOP_PRODUCTS = TableSpec("live_top_products", "place int, stock_code string, total_revenue decimal(18,2)")
-LIVE_CUSTOMERS = TableSpec("live_customers", "customer_id bigint, last_day date, frequency bigint, monetary decimal(18,2)")
+LIVE_CUSTOMERS = TableSpec(
+    "live_customers", "customer_id bigint, last_day date, frequency bigint, monetary decimal(18,2), batch bigint"
+)
 
 # A day is closed to lines that are loaded more than this many days after it.
 OPEN_DAYS = 7
+# The lines of one huge invoice are thinned out in up to this many tasks before they meet in one.
+_INVOICE_PIECES = 256
+# Most batches only append the customers that they change; every so many, the table is rewritten.
+_BATCHES_PER_REWRITE = 20
 
 
 def track_months(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
@@ -59,11 +67,11 @@ def track_top_products(warehouse: Warehouse, lines: DataFrame, count: int = 10)
     """Keep ``LIVE_TOP_PRODUCTS`` current. Every product's total is state, since any of them can rise or fall."""
     table = warehouse.table(LIVE_TOP_PRODUCTS)
 
-    def write(best: DataFrame, tag: str) -> None:
+    def write(best: DataFrame, number: int) -> None:
         ranking = F.sort_array(F.collect_list(F.struct(-F.col("revenue"), "stock_code", "revenue")))
         listed = best.agg(ranking.alias("ranking")).select(F.posexplode("ranking").alias("at", "product"))
-        place, revenue = F.col("at") + 1, to_cents("product.revenue")
-        table.replace(listed.select(place.alias("place"), "product.stock_code", revenue.alias("total_revenue")), tag)
+        place, revenue = (F.col("at") + 1).alias("place"), to_cents("product.revenue").alias("total_revenue")
+        table.replace(listed.select(place, "product.stock_code", revenue), batch_tag(number))
 
     totals = sales(lines, "stock_code").groupBy("stock_code").agg(total("revenue").alias("revenue"))
     return for_each_batch(totals.orderBy(F.desc("revenue"), "stock_code").limit(count), table, write, "complete")
@@ -72,15 +80,27 @@ def track_top_products(warehouse: Warehouse, lines: DataFrame, count: int = 10)
 def track_customers(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CUSTOMERS`` current. An invoice counts when its first line arrives, and never again."""
     sold = sales(lines).select("customer_id", "invoice", "day", "revenue")
-    first_sightings = sold.select("customer_id", "invoice").dropDuplicates()
-    customers = union_all([sold.drop("invoice"), first_sightings]).groupBy("customer_id")
-    totals = customers.agg(
-        F.max("day").alias("last_day"), F.count("invoice").alias("frequency"), to_cents(F.sum("revenue")).alias("monetary")
+    first_sightings = (
+        sold.select("customer_id", "invoice", (F.spark_partition_id() % _INVOICE_PIECES).alias("piece"))
+        .dropDuplicates()
+        .drop("piece")
+        .dropDuplicates()
     )
-    return update_in(totals, warehouse.table(LIVE_CUSTOMERS), ["customer_id"])
+    totals = (
+        union_all([sold.drop("invoice"), first_sightings])
+        .groupBy("customer_id")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.count("invoice").alias("frequency"),
+            to_cents(F.sum("revenue")).alias("monetary"),
+        )
+    )
+    return update_in(totals, warehouse.table(LIVE_CUSTOMERS), ["customer_id"], _BATCHES_PER_REWRITE)
 
 
 def customer_metrics(warehouse: Warehouse) -> DataFrame:
-    """``LIVE_CUSTOMERS`` with recency, which is not stored because each new day changes it for everyone."""
-    customers = warehouse.read(LIVE_CUSTOMERS)
-    return customers.select("customer_id", "last_day", rfm.recency(customers), "frequency", "monetary")
+    """``LIVE_CUSTOMERS`` as it stands, with recency, which is not stored because each day changes it for everyone."""
+    stored = warehouse.read(LIVE_CUSTOMERS)
+    return newest(stored, ["customer_id"]).select(
+        "customer_id", "last_day", rfm.recency(stored), "frequency", "monetary"
+    )

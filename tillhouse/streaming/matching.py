@@ -4,29 +4,28 @@ Lines that belong together have the same or a neighbouring invoice day, whenever
 kept in tables laid out by day, not in executor state, and a batch reads only the days that it touches.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import month_of, utc_day
+from tillhouse.functions.dates import SECONDS_PER_DAY, month_of, utc_day
 from tillhouse.functions.lines import is_cancellation, is_sale, known
-from tillhouse.operators.joins import join_on, lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.pruning import distinct_dates, on_dates
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.schemas import LINE, LINE_COLUMNS, TableSpec
 from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming.sinks import for_each_batch
+from tillhouse.streaming.sinks import batch_tag, for_each_batch
 
-DISTINCT_LINES = TableSpec("distinct_lines", f"{LINE}, day date, month date", partition_by="month", cluster_by=("day",))
+DISTINCT_LINES = TableSpec("distinct_lines", f"{LINE}, day date, month date", partition_by="month", sort_by=("day",))
 ORDER_ACTIVITY = TableSpec(
     "order_activity",
     "customer_id bigint, stock_code string, invoice string, earliest timestamp, latest timestamp, day date, month date",
     partition_by="month",
-    cluster_by=("day",),
+    sort_by=("day",),
 )
 QUICK_CANCELLATIONS = TableSpec(
     "quick_cancellations", "customer_id bigint, stock_code string, sale_invoice string, cancel_invoice string"
@@ -37,9 +36,11 @@ def drop_copies(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Append each line to ``DISTINCT_LINES`` the first time that its eight values are seen."""
     table = warehouse.table(DISTINCT_LINES)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        seen = _read_days(table, distinct_dates(batch, utc_day("invoice_date")))
-        table.append(_with_day(join_on(batch.distinct(), seen, LINE_COLUMNS, "anti", match_nulls=True)), tag)
+    def write(batch: DataFrame, number: int) -> None:
+        new = _with_day(batch)
+        stored = _read_days(table, new, reach=0).withColumn("is_stored", F.lit(True))
+        copies = union_all([new, stored]).groupBy(DISTINCT_LINES.columns).agg(F.count("is_stored").alias("stored"))
+        table.append(copies.where(F.col("stored") == 0).drop("stored"), batch_tag(number))
 
     return for_each_batch(lines.select(*LINE_COLUMNS), table, write)
 
@@ -48,14 +49,13 @@ def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> Stre
     """Append to ``QUICK_CANCELLATIONS``, once, each sale that its customer cancels within 24 hours."""
     activity, alerts = warehouse.table(ORDER_ACTIVITY), warehouse.table(QUICK_CANCELLATIONS)
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         orders = _with_day(batch).groupBy("customer_id", "stock_code", "invoice", "day", "month")
         new = materialize(orders.agg(F.min("invoice_date").alias("earliest"), F.max("invoice_date").alias("latest")))
-        around = {day + timedelta(shift) for day in distinct_dates(new, "day") for shift in (-1, 0, 1)}
-        stored = _read_days(activity, around).withColumn("is_new", F.lit(False))
+        stored = _read_days(activity, new, reach=1).withColumn("is_new", F.lit(False))
         found = _quick_matches(stored.unionByName(new.withColumn("is_new", F.lit(True))))
-        alerts.append(found.join(alerts.read_or_empty(), found.columns, "anti"), tag)
-        activity.append(new, tag)
+        additions = {alerts: found.join(alerts.read_or_empty(), found.columns, "anti"), activity: new}
+        concurrently(warehouse.spark, lambda table: table.append(additions[table], batch_tag(number)), additions)
 
     columns = ["customer_id", "stock_code", "invoice", "invoice_date"]
     relevant = lines.where(known(*columns) & (is_cancellation() | (F.col("quantity") > 0)))
@@ -74,14 +74,14 @@ def _quick_matches(activity: DataFrame) -> DataFrame:
         F.struct("invoice", "earliest", "latest", "day", "is_new").alias("cancel"),
         F.explode(F.array("day", F.date_sub("day", 1))).alias("day"),
     )
-    follows_in_time = F.when(F.col("cancel.day") == F.col("day"), F.col("cancel.latest") >= F.col("earliest")).otherwise(
-        F.unix_micros("cancel.earliest") - F.unix_micros("latest") <= timedelta(hours=24) // timedelta(microseconds=1)
-    )
+    follows_on_same_day = F.col("cancel.latest") >= F.col("earliest")
+    follows_on_next_day = F.unix_micros("cancel.earliest") - F.unix_micros("latest") <= SECONDS_PER_DAY * 1_000_000
+    follows_in_time = F.when(F.col("cancel.day") == F.col("day"), follows_on_same_day).otherwise(follows_on_next_day)
     return (
         lookup(activity.where(is_sale()), cancellations, ["customer_id", "stock_code", "day"], "inner")
         .where(follows_in_time & (F.col("is_new") | F.col("cancel.is_new")))
         .select("customer_id", "stock_code", "invoice", "cancel.invoice")
-        .toDF(*QUICK_CANCELLATIONS.schema.names)
+        .toDF(*QUICK_CANCELLATIONS.columns)
         .distinct()
     )
 
@@ -90,6 +90,11 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("day", utc_day("invoice_date")).withColumn("month", month_of("day"))
 
 
-def _read_days(table: StoredTable, days: Collection[date | None]) -> DataFrame:
+def _read_days(table: StoredTable, batch: DataFrame, reach: int) -> DataFrame:
+    """The stored rows at most ``reach`` days away from a day of the batch. The null day is near itself only."""
+    if not table.exists():
+        return table.spec.empty(table.spark)
+    shifts = [timedelta(days) for days in range(-reach, reach + 1)]
+    days = {day and day + shift for day in distinct_dates(batch, "day") for shift in shifts}
     months = {day and day.replace(day=1) for day in days}
-    return table.read_or_empty().where(on_dates("month", months) & on_dates("day", days))
+    return table.read().where(on_dates("month", months) & on_dates("day", days))

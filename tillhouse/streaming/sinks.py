@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import join_on
-from tillhouse.session import materialize, set_unless_chosen
+from tillhouse.operators.ranking import first_per_group
+from tillhouse.session import set_unless_chosen
 from tillhouse.sources.stored import StoredTable
 
 # Set this to, say, "1 minute" to keep streams running. Otherwise each one stops when it has caught up.
@@ -21,10 +22,15 @@ _STATE_SETTINGS = {
 }
 
 
+def batch_tag(number: int) -> str:
+    """The tag of what one batch writes."""
+    return f"batch-{number}"
+
+
 def for_each_batch(
-    rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], None], mode: str = "append"
+    rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``write`` with each batch and a tag that is the same if the batch is run again.
+    """Call ``write`` with each batch and its number, which is the same if the batch is run again.
 
     Progress is saved inside the table's folder, so the two cannot be moved or reset apart from each other.
     """
@@ -35,22 +41,33 @@ def for_each_batch(
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.path}/_progress")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+        .foreachBatch(write)
         .start()
     )
 
 
 def append_to(rows: DataFrame, table: StoredTable) -> StreamingQuery:
     """Append every row to the table exactly once."""
-    return for_each_batch(rows, table, table.append)
+    return for_each_batch(rows, table, lambda batch, number: table.append(batch, batch_tag(number)))
+
 
+def update_in(totals: DataFrame, table: StoredTable, keys: Sequence[str], rewrite_every: int = 1) -> StreamingQuery:
+    """Store the rows of a streaming aggregate that each batch changes, with the number of that ``batch``.
 
-def update_in(totals: DataFrame, table: StoredTable, keys: Sequence[str]) -> StreamingQuery:
-    """Replace the rows of a streaming aggregate that each batch changes. They are totals, so a repeat is harmless."""
+    Every ``rewrite_every``-th batch leaves one row per key. Those in between only append their changes, which
+    spares a large table; read such a table through :func:`newest`. Rows are totals, so a repeat is harmless.
+    """
 
-    def write(changed: DataFrame, tag: str) -> None:
-        changed = materialize(changed)
-        unchanged = join_on(table.read_or_empty(), changed, keys, "anti", match_nulls=True)
-        table.replace(unchanged.unionByName(changed), tag)
+    def write(changed: DataFrame, number: int) -> None:
+        changed = changed.withColumn("batch", F.lit(number))
+        if number % rewrite_every:
+            table.append(changed)
+        else:
+            table.replace(newest(table.read().unionByName(changed), keys) if table.exists() else changed)
 
     return for_each_batch(totals, table, write, "update")
+
+
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest ``batch``."""
+    return first_per_group(rows, keys, [F.desc("batch")])
