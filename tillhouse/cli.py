@@ -1,22 +1,41 @@
-"""The command line: ``refresh`` a warehouse, ``list`` the ready-made jobs, or ``run`` one of them."""
+"""The command line: ``refresh`` a warehouse, ``stream`` into it, and ``list`` or ``run`` the ready-made jobs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
+from tillhouse.sources.invoice_csv import stream_files
+from tillhouse.streaming import loads, marts, matching
+from tillhouse.streaming.feeds import catch_up, stream_lines
+from tillhouse.streaming.sinks import TRIGGER_INTERVAL
 
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "mining", "models", "streaming")
 
+# Each stream's way to read the landing folder, and the queries that it starts.
+_STREAMS = {
+    "bronze": (stream_files, [loads.ingest_files]),
+    "facts": (stream_lines, [loads.append_facts]),
+    "product-history": (stream_lines, [loads.version_products]),
+    "months": (stream_lines, [marts.track_months]),
+    "days": (stream_lines, [marts.track_days, marts.set_aside_late_lines]),
+    "top-products": (stream_lines, [marts.track_top_products]),
+    "customers": (stream_lines, [marts.track_customers]),
+    "distinct-lines": (stream_lines, [matching.drop_copies]),
+    "quick-cancellations": (stream_lines, [matching.alert_on_quick_cancellations]),
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the packages' ``jobs`` modules, by name."""
@@ -31,8 +50,7 @@ def find_jobs() -> dict[str, Job]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so that the process exits with an error."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options.command(options)
@@ -42,18 +60,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    nightly = commands.add_parser("refresh", help="load CSV files into a warehouse and publish its tables")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    target.add_argument("--settings", help="a TOML file with names, labels and options")
+
+    nightly = commands.add_parser("refresh", parents=[target], help="load CSV files and publish all tables")
     nightly.add_argument("--input", required=True, help="a CSV file or a folder of them")
-    nightly.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     nightly.add_argument(
         "--load-time",
         type=datetime.fromisoformat,
         default=datetime.now(UTC).replace(microsecond=0),
         help="ISO time of the load, by default now; repeat that of a failed run to finish it",
     )
-    nightly.add_argument("--settings", help="a TOML file with names, labels and options")
     nightly.set_defaults(command=_refresh)
 
+    live = commands.add_parser("stream", parents=[target], help="bring a live table up to date from a landing folder")
+    live.add_argument("name", choices=_STREAMS)
+    live.add_argument("--input", required=True, help="the landing folder: CSV for bronze, otherwise typed Parquet")
+    live.add_argument("--every", help="keep running, with a batch every so often, such as '1 minute'")
+    live.set_defaults(command=_stream)
+
     commands.add_parser("list", help="describe the ready-made jobs").set_defaults(command=_list)
 
     single = commands.add_parser("run", help="run a ready-made job")
@@ -66,12 +92,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(options: argparse.Namespace) -> None:
+    refresh(_session(), options.input, options.warehouse, options.load_time, _settings(options.settings))
+
+
+def _stream(options: argparse.Namespace) -> None:
     spark = _session()
-    settings = None
-    if options.settings:
-        [(text,)] = spark.read.text(options.settings, wholetext=True).collect()
-        settings = Settings.from_toml(text)
-    refresh(spark, options.input, options.warehouse, options.load_time, settings)
+    warehouse = Warehouse(spark, options.warehouse, _settings(options.settings))
+    read, queries = _STREAMS[options.name]
+    arriving = read(spark, options.input)
+    if options.every:
+        spark.conf.set(TRIGGER_INTERVAL, options.every)
+        for start in queries:
+            start(warehouse, arriving)
+        spark.streams.awaitAnyTermination()
+    else:
+        catch_up(arriving, *[partial(start, warehouse) for start in queries])
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -97,7 +132,10 @@ def _parse_parameter(job: Job, assignment: str) -> tuple[str, object]:
     if name not in defaults:
         raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {list(defaults)}.")
     kind = type(defaults[name])
-    return name, getattr(kind, "fromisoformat", kind)(text)
+    try:
+        return name, getattr(kind, "fromisoformat", kind)(text)
+    except ValueError:
+        raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}.") from None
 
 
 def _defaults(job: Job) -> dict[str, object]:
@@ -105,5 +143,12 @@ def _defaults(job: Job) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
 
 
+def _settings(path: str | None) -> Settings:
+    """Spark reads the file, so that it can lie wherever the data does."""
+    if not path:
+        return Settings()
+    return Settings.from_toml("\n".join(row.value for row in _session().read.text(path, wholetext=True).collect()))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

@@ -20,6 +20,11 @@ def paying_customers(lines: DataFrame) -> DataFrame:
     return customers.where(F.col("monetary") > 0).select("customer_id", *_METRICS)
 
 
+def are_all_alike(customers: DataFrame) -> bool:
+    """Whether no two customers differ, in which case k-means cannot be trained."""
+    return len(customers.select(*_METRICS).distinct().take(2)) < 2
+
+
 def train(customers: DataFrame, path: str, clusters: int = 5) -> None:
     """Store the scaling and the cluster centres at a new ``path``."""
     scaling = StandardScaler(inputCol="logarithms", outputCol="point", withMean=True)

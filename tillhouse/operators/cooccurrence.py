@@ -135,19 +135,20 @@ def _pair_within(arrays: DataFrame) -> DataFrame:
 
 
 def _pair_in_blocks(large: DataFrame, block_size: int) -> DataFrame:
-    """Hash each basket's items into blocks, and pair every two blocks in a task of their own."""
+    """Hash each basket's items into blocks. Pair the items within each block, and every two blocks in some task."""
     hashed = large.withColumn("blocks", F.ceil(F.col("size") / block_size))
     blocks = _as_arrays(hashed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")), "blocks", "block")
-    copies = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    partners = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
     tiles = (
-        copies.withColumn("tile", F.sort_array(F.array("block", "partner")))
+        blocks.withColumn("partner", F.explode(partners))
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
         .repartition(shuffle_partitions(large.sparkSession), "basket", "tile")
         .groupBy("basket", "tile")
-        .agg(F.min_by("items", "block").alias("lower"), F.max_by("items", "block").alias("upper"))
+        .agg(F.collect_list("items").alias("sides"))
     )
-    pairs = tiles.withColumn("x", F.explode("lower")).withColumn("y", F.explode("upper"))
-    once = pairs.where((F.col("tile")[0] != F.col("tile")[1]) | (F.col("x") < F.col("y")))
-    return once.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
+    # A tile has only one side, and so no pairs, where no item fell into the other block.
+    pairs = tiles.withColumn("x", F.explode(F.get("sides", 0))).withColumn("y", F.explode(F.get("sides", 1)))
+    return _pair_within(blocks).union(pairs.select(F.least("x", "y"), F.greatest("x", "y")))
 
 
 def _count(pairs: DataFrame) -> DataFrame:

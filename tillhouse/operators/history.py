@@ -104,6 +104,13 @@ def current_keys(history: DataFrame, shape: Versioned) -> DataFrame:
     return history.where("is_current").groupBy(shape.member).agg(F.max(shape.key).alias(shape.key))
 
 
+def successors(history: DataFrame, shape: Versioned) -> DataFrame:
+    """The key of each closed version, with its member's open one as ``surviving_key``, if there is one."""
+    closed = history.where(~F.col("is_current")).select(shape.key, shape.member)
+    still_open = current_keys(history, shape).withColumnRenamed(shape.key, "surviving_key")
+    return lookup(closed, still_open, [shape.member], "inner", match_nulls=True).drop(shape.member)
+
+
 def as_of(history: DataFrame, shape: Versioned, when: datetime) -> DataFrame:
     """Each member's version at a past moment. Where versions overlap, the one that started last wins."""
     at = moment(when)

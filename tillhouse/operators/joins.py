@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillhouse.operators.skew import HotKeys, find_hot_keys, row_salt
-from tillhouse.session import BROADCAST_BYTES, concurrently, limit
+from tillhouse.session import BROADCAST_BYTES, concurrently, limit, materialize, shuffle_partitions
 
 _PIECE = "_piece"
 # Room for any fixed-width value, or for the offset and padding of a variable-width one.
@@ -86,6 +86,30 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1_000) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``right`` should be the smaller one.
+
+    Unless ``right`` can be broadcast, each key's matches are cut into a grid of tiles of about ``tile_rows`` rows
+    a side, which are joined in different tasks.
+    """
+    if fits_broadcast(right):
+        return join_on(left, F.broadcast(right), keys)
+    strips = F.ceil(F.count("*") / tile_rows)
+    widths = materialize(right.groupBy(*keys).agg(strips.alias("_width")))
+    left = materialize(lookup(left, widths, keys, "inner"))
+    grids = materialize(left.groupBy(*keys, "_width").agg(strips.alias("_height")))
+
+    def in_tiles(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        """Put each row in one strip of its key's grid, and copy it to every tile of that strip."""
+        placed = lookup(rows, grids, keys, "inner").withColumn(own_axis, F.pmod(row_salt(rows), own_axis))
+        copied = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+        # Tiles are small before the join and large after it, so their tasks must not be merged.
+        return copied.repartition(shuffle_partitions(rows.sparkSession), *keys, "_height", "_width")
+
+    lefts, rights = in_tiles(left.drop("_width"), "_height", "_width"), in_tiles(right, "_width", "_height")
+    return join_on(lefts, rights.hint("merge"), [*keys, "_height", "_width"]).drop("_height", "_width")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows whose values are not among the ``wanted`` ones, if those are few enough to broadcast.
 

@@ -214,6 +214,11 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_dimension(existing_warehouse(spark, data_dir), PRODUCT)
 
 
+def fact_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point fact rows that hold closed versions at the open ones, so that the marts can name their revenue again."""
+    return maintenance.repair_fact_keys(existing_warehouse(spark, data_dir))
+
+
 def revenue_by_home_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the country that each customer had on the day of the sale."""
     warehouse = existing_warehouse(spark, data_dir)

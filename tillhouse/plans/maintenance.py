@@ -11,10 +11,10 @@ from tillhouse.functions.money import to_cents
 from tillhouse.operators import history
 from tillhouse.operators.history import Versioned
 from tillhouse.operators.sequences import Sequences
-from tillhouse.plans.dimensions import Dimension
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.tables import FACT, INVOICE_DAY
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 
 
 def compact_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -39,6 +39,19 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return repaired
 
 
+def repair_fact_keys(warehouse: Warehouse) -> DataFrame:
+    """Store and return the fact with each closed key replaced by that of its member's open version.
+
+    The marts join open versions only, so they book the revenue on closed keys under no product, country or month.
+    """
+
+    def successors(dimension: Dimension) -> tuple[str, DataFrame]:
+        return dimension.shape.key, materialize(history.successors(warehouse.read(dimension.table), dimension.shape))
+
+    replacements = dict(concurrently(warehouse.spark, successors, DIMENSIONS))
+    return warehouse.store(FACT, history.repoint(warehouse.read(FACT), replacements))
+
+
 def with_fact_rows(versions: DataFrame, fact: DataFrame, key: str) -> DataFrame:
     """Add ``fact_rows``, the number of fact rows that hold each version's key."""
     uses = fact.groupBy(key).agg(F.count("*").alias("fact_rows"))

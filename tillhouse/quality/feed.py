@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tillhouse.functions.dates import format_utc
-from tillhouse.functions.lines import delay_days, is_cancellation, is_sale, known, sales
-from tillhouse.functions.money import AMOUNT, line_revenue, total
+from tillhouse.functions.dates import format_utc, utc_day
+from tillhouse.functions.lines import is_sale, known, sales
+from tillhouse.functions.money import AMOUNT, line_revenue, to_cents, total
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sequences import Sequences
 from tillhouse.plans.warehouse import Warehouse
@@ -59,22 +59,16 @@ def _profile_column(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def delivery_counts(lines: DataFrame, allowed_delay_days: int = 7) -> DataFrame:
-    """Per delivery, how many lines are cancelled, incomplete, odd or late. A line may count several times."""
-    findings = {
-        "cancelled": is_cancellation(),
-        "no_invoice": F.isnull("invoice"),
-        "no_product": F.isnull("stock_code"),
-        "no_customer": F.isnull("customer_id"),
-        "undated": F.isnull("invoice_date"),
-        "no_revenue": ~known("quantity", "price"),
-        "odd_sales": is_sale() & ((F.col("quantity") <= 0) | (F.col("price") <= 0)),
-        "late": delay_days() > allowed_delay_days,
-    }
-    return lines.groupBy("ingestion_time").agg(
-        F.count("*").alias("lines"),
-        *[F.count_if(condition).alias(name) for name, condition in findings.items()],
-        F.max(delay_days()).alias("max_delay_days"),
+def conflicting_invoices(lines: DataFrame) -> DataFrame:
+    """Invoices whose lines differ in what should be one value, named in ``conflicts``. Nulls differ from nothing."""
+    shared = {"day": utc_day("invoice_date"), "customer_id": F.col("customer_id"), "country": F.col("country")}
+    conflicts = F.concat_ws(",", *[F.when(F.min(value) != F.max(value), name) for name, value in shared.items()])
+    revenue = to_cents(total(line_revenue()))
+    return (
+        lines.where(known("invoice"))
+        .groupBy("invoice")
+        .agg(conflicts.alias("conflicts"), F.count("*").alias("lines"), revenue.alias("total_revenue"))
+        .where(F.col("conflicts") != "")
     )
 
 

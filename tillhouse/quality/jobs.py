@@ -10,7 +10,7 @@ from tillhouse.plans.marts import monthly_revenue
 from tillhouse.plans.silver import load_dimensions, load_fact, read_star
 from tillhouse.plans.tables import FACT, REVENUE_MONTHLY
 from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
-from tillhouse.quality import audits, feed
+from tillhouse.quality import audits, deliveries, feed
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.schemas import LINE_COLUMNS
@@ -30,7 +30,22 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_quality(spark: SparkSession, data_dir: str, allowed_delay_days: int = 7) -> DataFrame:
     """Count the incomplete, odd and late lines of each delivery, to spot a bad feed."""
-    return feed.delivery_counts(read_lines(spark, data_dir), allowed_delay_days)
+    return deliveries.findings_per_delivery(read_lines(spark, data_dir), allowed_delay_days)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days sales take to arrive, to decide when a day's figures can be called final."""
+    return deliveries.delays(read_lines(spark, data_dir))
+
+
+def invoice_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed, product by product, between the first and the last delivery of re-sent invoices."""
+    return deliveries.resend_changes(read_lines(spark, data_dir))
+
+
+def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find invoices whose lines disagree on day, customer or country, and so count twice in some reports."""
+    return feed.conflicting_invoices(read_lines(spark, data_dir))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

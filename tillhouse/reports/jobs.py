@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import rfm
+from tillhouse.plans.silver import read_star
 from tillhouse.plans.tables import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, FACT
 from tillhouse.plans.workspace import existing_warehouse
-from tillhouse.reports import customers, estimates, orders, products, revenue, segments
+from tillhouse.reports import customers, estimates, extract, orders, prices, products, revenue, segments
 from tillhouse.sources.inputs import read_lines
 
 
@@ -20,6 +21,12 @@ def fact_date_range_report(
     return revenue.daily_by_country(fact, warehouse.read(DIM_COUNTRY), first_day, last_day)
 
 
+def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the star schema as one flat table with segments, for dashboards that cannot join."""
+    warehouse = existing_warehouse(spark, data_dir)
+    return warehouse.store(extract.SALES_EXTRACT, extract.flatten(read_star(warehouse)))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year, quarter and month, per country and overall, with all subtotals in one table."""
     warehouse = existing_warehouse(spark, data_dir)
@@ -51,6 +58,16 @@ def product_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.net_revenue(read_lines(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's usual price over time, to see when and by how much it was repriced."""
+    return prices.price_periods(read_lines(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in revenue by gained and lost products, volume and price."""
+    return prices.monthly_bridge(read_lines(spark, data_dir))
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice with its customer, time, size and value."""
     return orders.invoice_summaries(read_lines(spark, data_dir))

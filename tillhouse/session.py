@@ -60,14 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or in_use or "").rstrip("/")
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import SECONDS_PER_DAY, month_of, utc_day
 from tillhouse.functions.lines import is_cancellation, is_sale, known
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import join_groups, union_all
 from tillhouse.operators.pruning import distinct_dates, on_dates
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, materialize
@@ -78,7 +78,7 @@ def _quick_matches(activity: DataFrame) -> DataFrame:
     follows_on_next_day = F.unix_micros("cancel.earliest") - F.unix_micros("latest") <= SECONDS_PER_DAY * 1_000_000
     follows_in_time = F.when(F.col("cancel.day") == F.col("day"), follows_on_same_day).otherwise(follows_on_next_day)
     return (
-        lookup(activity.where(is_sale()), cancellations, ["customer_id", "stock_code", "day"], "inner")
+        join_groups(activity.where(is_sale()), cancellations, ["customer_id", "stock_code", "day"])
         .where(follows_in_time & (F.col("is_new") | F.col("cancel.is_new")))
         .select("customer_id", "stock_code", "invoice", "cancel.invoice")
         .toDF(*QUICK_CANCELLATIONS.columns)
