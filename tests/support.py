@@ -2,18 +2,20 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.schemas import DELIVERED_LINE
 
@@ -128,6 +130,19 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as Spark explains it."""
+    with redirect_stdout(StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(table: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [size for _, size in listed(materialize(table).groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _plain(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"array<{_plain(kind.value_type)}>"
