@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import datasets
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import build_session
+from tillhouse.session import build_session, configured
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -109,22 +109,6 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder."""
     return set(Path(folder).rglob("*.parquet"))

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, frame, largest_share, plan_of
+from tests.support import assert_same_rows, frame, largest_share, plan_of
 from tillhouse.operators.joins import fits_broadcast, join_groups, lookup, prefilter
-from tillhouse.session import BROADCAST_BYTES
+from tillhouse.session import BROADCAST_BYTES, configured
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Stored tables, their layout and their publication."""
 
+import os
+import re
 from dataclasses import replace
 from datetime import date
 from itertools import pairwise
@@ -9,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, data_files, frame, rows_of
+from tests.support import data_files, frame, plan_of, rows_of
+from tillhouse.operators.pruning import on_dates_of
+from tillhouse.session import configured
 from tillhouse.sources import files
 from tillhouse.sources.schemas import SchemaMismatch, TableSpec
 from tillhouse.sources.serving import CatalogPublisher, ConnectorPublisher, ServedTable, describe
@@ -79,6 +83,18 @@ def test_inherited_data_is_read_in_place_and_never_changed(spark, tmp_path):
     assert str(old) not in table.superseded()
 
 
+def test_inherited_data_that_lacks_a_column_is_refused(spark, tmp_path):
+    things((1, MONDAY)).drop("day").write.parquet(str(tmp_path / "old"))
+    with pytest.raises(SchemaMismatch, match="lacks the columns .'day'."):
+        StoredTable(spark, str(tmp_path / "new"), SPEC, inherited=str(tmp_path / "old")).read()
+
+
+def test_a_filter_on_the_dates_of_new_rows_prunes_partitions(table):
+    pruned = table.read().where(on_dates_of(things((0, TUESDAY), (0, None), (0, date.min), (0, date.max)), "day"))
+    assert rows_of(pruned) == [(2, TUESDAY), (3, None)]
+    assert re.search("PartitionFilters: .*2021-02-02", plan_of(pruned))
+
+
 def test_foreign_data_is_not_mistaken_for_an_empty_table(spark, tmp_path):
     things((1, MONDAY)).write.parquet(str(tmp_path / "foreign"))
     with pytest.raises(UnreadableTable, match="is not a load"):
@@ -130,6 +146,11 @@ def test_publishing_again_replaces_rows_and_labels(spark, table):
     assert [served.name for served in spark.catalog.listTables("shop")] == ["things"]
 
 
+def test_a_table_under_a_relative_path_is_published_where_it_lies(spark, table):
+    CatalogPublisher().publish(StoredTable(spark, os.path.relpath(table.path), SPEC), "default", "nearby", {})
+    assert spark.table("nearby").count() == 3
+
+
 def test_a_table_that_owns_its_data_is_not_published_over(spark, table):
     things((1, MONDAY)).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -7,17 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_same_rows, configured, data_files, line, lines_frame, query, rows_of
+from tests.support import assert_same_rows, data_files, line, lines_frame, query, rows_of
 from tillhouse.cli import main
+from tillhouse.session import configured
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.specifications import specification
 from tillhouse.streaming import feeds, jobs, loads, marts, matching
-from tillhouse.streaming.sinks import TRIGGER_INTERVAL, newest, update_in
+from tillhouse.streaming.sinks import STATE_STORES, TRIGGER_INTERVAL, newest, update_in
 
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+    with configured(spark, {STATE_STORES: 2}):
         yield
 
 
@@ -130,6 +131,18 @@ def test_between_rewrites_a_batch_stores_only_the_rows_that_it_changes(warehouse
     assert rows_of(totals) == [(None, 2), (1, 3), (2, 1)]
 
 
+@pytest.mark.parametrize(("start", "stores"), [(marts.track_months, 4), (marts.track_top_products, 2)])
+def test_state_stores_do_not_follow_or_change_the_sessions_partitions(spark, warehouse, tmp_path, start, stores):
+    lines_frame([line()]).write.parquet(str(tmp_path / "landing"))
+    with configured(spark, {"spark.sql.shuffle.partitions": 5_000}):
+        running = start(warehouse, feeds.stream_lines(spark, str(tmp_path / "landing")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        running.awaitTermination()
+    [state] = running.lastProgress.stateOperators
+    assert state.numShufflePartitions == stores
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

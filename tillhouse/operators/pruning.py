@@ -1,18 +1,19 @@
 """Reading only the partitions of a stored table that a new load can affect."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> set[date | None]:
-    """The dates that occur, null included. The calendar bounds their number."""
-    return {value for (value,) in rows.select(day).distinct().collect()}
-
+def on_dates_of(rows: DataFrame, *columns: str) -> Column:
+    """True where each of the date ``columns`` has a value that it also has in ``rows``, null included.
 
-def on_dates(column: str, days: Collection[date | None]) -> Column:
-    """A filter of literals, which prunes partitions and row groups where a join would read them all."""
-    listed = F.col(column).isin([day for day in days if day is not None])
-    return listed | F.isnull(column) if None in days else listed
+    The dates are fetched, which the calendar bounds, and become literals. These prune partitions and row groups
+    where a join would read them all.
+    """
+    fetched = rows.select(*columns).distinct().select(*map(F.unix_date, columns)).collect()
+    condition = F.lit(True)
+    for position, column in enumerate(columns):
+        days = {row[position] for row in fetched}
+        listed = F.col(column).isin([F.date_from_unix_date(F.lit(day)) for day in days - {None}])
+        condition &= (listed | F.isnull(column)) if None in days else listed
+    return condition

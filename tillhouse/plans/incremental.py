@@ -9,8 +9,8 @@ from tillhouse.functions.dates import moment, month_of, utc_day
 from tillhouse.functions.lines import is_sale, known, sales
 from tillhouse.functions.money import AMOUNT, EXACT_SUM, to_cents, total
 from tillhouse.operators import history
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.pruning import distinct_dates, on_dates
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.pruning import on_dates_of
 from tillhouse.operators.ranking import next_key
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.silver import transactions
@@ -64,9 +64,7 @@ def reload_days(table: StoredTable, lines: DataFrame, since: datetime) -> None:
     """
     is_new = F.col("ingestion_time") >= moment(since)
     new = daily_sales(lines.where(is_new))
-    days = distinct_dates(new, INVOICE_DAY)
-    if days:
-        table.replace_partitions(table.read().where(on_dates(INVOICE_DAY, days) & ~is_new).unionByName(new))
+    table.replace_partitions(table.read().where(on_dates_of(new, INVOICE_DAY) & ~is_new).unionByName(new))
 
 
 def reloaded_days(stored_sales: DataFrame, since: datetime) -> DataFrame:
@@ -105,10 +103,9 @@ def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
     latest = merged.where("is_latest").select(LATEST_LINES.columns)
 
     months = merged.groupBy("load_month").agg(F.every("is_latest").alias("whole"), F.some("is_latest").alias("filled"))
-    shrinking = months.where(~F.col("whole")).collect()
-    touched = distinct_dates(deliveries, "load_month") | {month.load_month for month in shrinking}
-    if all(month.filled for month in shrinking):
-        table.replace_partitions(latest.where(on_dates("load_month", touched)))
+    shrinking = materialize(months.where(~F.col("whole")))
+    if shrinking.where(~F.col("filled")).isEmpty():
+        table.replace_partitions(latest.where(on_dates_of(union_all([deliveries, shrinking]), "load_month")))
     else:
         # A partition overwrite cannot empty a month, so in that rare case the whole table is replaced.
         table.replace(latest)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,9 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The older INT96 timestamps have no statistics, so filters on them skip no data.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # A load runs many short queries; these two cut the time spent on building and compiling them.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
@@ -36,11 +40,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply each setting unless the cluster or the caller has given it a value."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_unless_chosen(spark: SparkSession, key: str, value: object) -> None:
+    """Apply a setting unless the cluster or the caller has given it a value."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(value))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def limit(spark: SparkSession, key: str) -> int:

@@ -12,6 +12,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same to every reader."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not yet taken."""
     file_system, old = _resolve(spark, source)

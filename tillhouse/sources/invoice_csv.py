@@ -16,7 +16,8 @@ from tillhouse.sources.schemas import LINE_COLUMNS
 # The first line of every file. Its spelling varies between tills and is not checked.
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer_ID,Country"
 
-_FIELDS = ", ".join(f"{column} string" for column in LINE_COLUMNS)
+_COLUMN_OF_FIELD = dict(zip(HEADER.split(","), LINE_COLUMNS, strict=True))
+_FIELDS = ", ".join(f"{field} string" for field in _COLUMN_OF_FIELD)
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 _QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
@@ -66,7 +67,7 @@ def check_lines(archive: DataFrame) -> DataFrame:
     """
     data = archive.where((F.col("line_no") != 1) & F.col("raw_line").rlike(_HAS_CONTENT))
     # A generator keeps filters on the result from each parsing the line again.
-    fields = data.select("*", F.inline(F.array(F.from_csv("raw_line", _FIELDS, _DIALECT))))
+    fields = data.select("*", F.inline(F.array(F.from_csv("raw_line", _FIELDS, _DIALECT))).alias(*LINE_COLUMNS))
     faults = F.concat_ws(
         ",",
         F.when(F.col("field_count") != len(LINE_COLUMNS), "field_count"),
@@ -82,7 +83,8 @@ def _count_fields(line: Column) -> Column:
 
 
 def _typed(fields: DataFrame) -> DataFrame:
-    return fields.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
+    named = fields.withColumnsRenamed(_COLUMN_OF_FIELD)
+    return named.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
 
 
 def _file_name(uri: Column) -> Column:

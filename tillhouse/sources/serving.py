@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import SparkSession
 
+from tillhouse.sources import files
 from tillhouse.sources.stored import StoredTable
 
 # Spark reserves some property names, such as table_type and owner, so labels get a prefix.
@@ -39,12 +40,13 @@ class CatalogPublisher:
         properties[_CLUSTERING] = ",".join(spec.cluster_by)
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        location = files.qualified(spark, table.consolidate())
         pending = f"{_identifier(database)}.pending_{uuid.uuid4().hex}"
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
         spark.sql(
             f"CREATE TABLE {pending} ({spec.ddl}) USING parquet {partitioning} "
-            f"LOCATION {_literal(table.consolidate())} TBLPROPERTIES ({assignments})"
+            f"LOCATION {_literal(location)} TBLPROPERTIES ({assignments})"
         )
         if spec.partition_by:
             spark.catalog.recoverPartitions(pending)

@@ -20,7 +20,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.skew import row_salt
 from tillhouse.session import set_unless_chosen, shuffle_partitions
 from tillhouse.sources import files
-from tillhouse.sources.schemas import TableSpec
+from tillhouse.sources.schemas import SchemaMismatch, TableSpec
 
 _FULL, _ADD, _INHERITED = "full", "add", "inherited"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_FULL}|{_ADD})(?:-([\w.-]+))?", re.ASCII)
@@ -49,17 +49,9 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.spec = spec
         self.inherited = inherited
-        set_unless_chosen(
-            spark,
-            {
-                # The older INT96 timestamps have no statistics, so filters on them skip no data.
-                "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-                # List partition folders in one wave of tasks instead of one task per day.
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                    max(spark.sparkContext.defaultParallelism, 16)
-                ),
-            },
-        )
+        # List partition folders in one wave of tasks instead of one task per day.
+        listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
+        set_unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
 
     def exists(self) -> bool:
         """Whether the table is inherited or any write has succeeded."""
@@ -76,7 +68,7 @@ class StoredTable:
             raise UnreadableTable(f"No write of {self.spec.name} has succeeded in {self.path}.")
         parts = []
         if current[0].kind == _INHERITED:
-            parts.append(self._reader().parquet(current.pop(0).folder))
+            parts.append(self._read_inherited(current.pop(0).folder))
         if current:
             parts.append(self._reader().option("basePath", self.path).parquet(*(load.folder for load in current)))
         return union_all(part.selectExpr(*self.spec.columns) for part in parts)
@@ -113,9 +105,9 @@ class StoredTable:
         return current[0].folder
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and failed writes.
+        """The folders of replaced and failed writes, which can be expired once nobody reads them.
 
-        Their Parquet files can be expired once nobody reads them. Keep the markers, which record finished loads.
+        A load is forgotten with its folder, so keep those of loads that may still be run again.
         """
         current = self._current()
         newest = current[-1].number if current else 0
@@ -124,6 +116,13 @@ class StoredTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.spec.ddl).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
+    def _read_inherited(self, folder: str) -> DataFrame:
+        """Spark would fill in nulls for a column that the files lack, so their columns are checked first."""
+        missing = set(self.spec.columns) - {name.lower() for name in self.spark.read.parquet(folder).columns}
+        if missing:
+            raise SchemaMismatch(f"{folder} lacks the columns {sorted(missing)} of {self.spec.name}.")
+        return self._reader().parquet(folder)
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         number = max((load.number for load in self._started()), default=0) + 1
         load = self._parse(f"load={number:06d}-{kind}" + (f"-{tag}" if tag else ""))
@@ -149,8 +148,11 @@ class StoredTable:
         return [load for load in finished if load.number >= base]
 
     def _finished(self) -> list[_Load]:
-        marked = {marker.split("/")[-2] for marker in files.find(self.spark, self.path, "*/_SUCCESS")}
-        written = [load for load in self._started() if load.folder.split("/")[-1] in marked]
+        markers = files.find(self.spark, self.path, "load=*/_SUCCESS")
+        written = sorted(self._parse(marker.split("/")[-2]) for marker in markers)
+        if not written:
+            # This refuses a folder of other data, which must not pass for a table that is yet to be written.
+            self._started()
         return [_Load(0, _INHERITED, "", self.inherited), *written] if self.inherited else written
 
     def _started(self) -> list[_Load]:

@@ -28,6 +28,8 @@ LIVE_CUSTOMERS = TableSpec(
 
 # A day is closed to lines that are loaded more than this many days after it.
 OPEN_DAYS = 7
+# Totals per month, or per day and country, stay few however many lines there are.
+_CALENDAR_STORES = 4
 # The lines of one huge invoice are thinned out in up to this many tasks before they meet in one.
 _INVOICE_PIECES = 256
 # Most batches only append the customers that they change; every so many, the table is rewritten.
@@ -38,7 +40,7 @@ def track_months(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_MONTHS`` current. A late line corrects its month, however old that is."""
     months = sales(lines).groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
     totals = months.agg(F.count("*").alias("lines"), to_cents(F.sum("revenue")).alias("total_revenue"))
-    return update_in(totals, warehouse.table(LIVE_MONTHS), ["year", "month"])
+    return update_in(totals, warehouse.table(LIVE_MONTHS), ["year", "month"], state_stores=_CALENDAR_STORES)
 
 
 def track_days(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
@@ -54,7 +56,7 @@ def track_days(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
         F.count_if(late).alias("late_lines"),
         to_cents(total("revenue", where=late)).alias("late_revenue"),
     )
-    return update_in(totals, warehouse.table(LIVE_DAYS), ["invoice_day", "country"])
+    return update_in(totals, warehouse.table(LIVE_DAYS), ["invoice_day", "country"], state_stores=_CALENDAR_STORES)
 
 
 def set_aside_late_lines(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
@@ -95,7 +97,7 @@ def track_customers(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
             to_cents(F.sum("revenue")).alias("monetary"),
         )
     )
-    return update_in(totals, warehouse.table(LIVE_CUSTOMERS), ["customer_id"], _BATCHES_PER_REWRITE)
+    return update_in(totals, warehouse.table(LIVE_CUSTOMERS), ["customer_id"], rewrite_every=_BATCHES_PER_REWRITE)
 
 
 def customer_metrics(warehouse: Warehouse) -> DataFrame:

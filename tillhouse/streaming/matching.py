@@ -4,20 +4,17 @@ Lines that belong together have the same or a neighbouring invoice day, whenever
 kept in tables laid out by day, not in executor state, and a batch reads only the days that it touches.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import SECONDS_PER_DAY, month_of, utc_day
 from tillhouse.functions.lines import is_cancellation, is_sale, known
-from tillhouse.operators.joins import join_groups, union_all
-from tillhouse.operators.pruning import distinct_dates, on_dates
+from tillhouse.operators.joins import join_groups, prefilter
+from tillhouse.operators.pruning import on_dates_of
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.schemas import LINE, LINE_COLUMNS, TableSpec
-from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.sinks import batch_tag, for_each_batch
 
 DISTINCT_LINES = TableSpec("distinct_lines", f"{LINE}, day date, month date", partition_by="month", sort_by=("day",))
@@ -37,14 +34,23 @@ def drop_copies(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     table = warehouse.table(DISTINCT_LINES)
 
     def write(batch: DataFrame, number: int) -> None:
-        new = _with_day(batch)
-        stored = _read_days(table, new, reach=0).withColumn("is_stored", F.lit(True))
-        copies = union_all([new, stored]).groupBy(DISTINCT_LINES.columns).agg(F.count("is_stored").alias("stored"))
-        table.append(copies.where(F.col("stored") == 0).drop("stored"), batch_tag(number))
+        candidates = _with_day(batch).withColumn("is_new", F.lit(True))
+        if table.exists():
+            candidates = candidates.unionByName(_of_same_invoices(table.read(), candidates))
+        copies = candidates.groupBy(DISTINCT_LINES.columns).agg(F.every("is_new").alias("is_new"))
+        table.append(copies.where("is_new").drop("is_new"), batch_tag(number))
 
     return for_each_batch(lines.select(*LINE_COLUMNS), table, write)
 
 
+def _of_same_invoices(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """All stored lines that the batch may repeat. A few late lines should not put whole old days in a shuffle."""
+    invoice_hash = F.xxhash64("invoice").alias("invoice_hash")
+    invoices = materialize(batch.select("month", "day", invoice_hash).distinct())
+    same_days = stored.where(on_dates_of(invoices, "month", "day")).select("*", invoice_hash)
+    return prefilter(same_days, invoices.select("invoice_hash")).select(*stored.columns, F.lit(False).alias("is_new"))
+
+
 def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Append to ``QUICK_CANCELLATIONS``, once, each sale that its customer cancels within 24 hours."""
     activity, alerts = warehouse.table(ORDER_ACTIVITY), warehouse.table(QUICK_CANCELLATIONS)
@@ -52,9 +58,12 @@ def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> Stre
     def write(batch: DataFrame, number: int) -> None:
         orders = _with_day(batch).groupBy("customer_id", "stock_code", "invoice", "day", "month")
         new = materialize(orders.agg(F.min("invoice_date").alias("earliest"), F.max("invoice_date").alias("latest")))
-        stored = _read_days(activity, new, reach=1).withColumn("is_new", F.lit(False))
-        found = _quick_matches(stored.unionByName(new.withColumn("is_new", F.lit(True))))
-        additions = {alerts: found.join(alerts.read_or_empty(), found.columns, "anti"), activity: new}
+        within_a_day = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1))).alias("day")
+        nearby = new.select("day").distinct().select(within_a_day).withColumn("month", month_of("day"))
+        stored = activity.read_or_empty().where(on_dates_of(nearby, "month", "day")).withColumn("is_new", F.lit(False))
+        found = materialize(_quick_matches(stored.unionByName(new.withColumn("is_new", F.lit(True)))))
+        raised = prefilter(alerts.read_or_empty(), found)
+        additions = {alerts: found.join(raised, found.columns, "anti"), activity: new}
         concurrently(warehouse.spark, lambda table: table.append(additions[table], batch_tag(number)), additions)
 
     columns = ["customer_id", "stock_code", "invoice", "invoice_date"]
@@ -88,13 +97,3 @@ def _quick_matches(activity: DataFrame) -> DataFrame:
 
 def _with_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("day", utc_day("invoice_date")).withColumn("month", month_of("day"))
-
-
-def _read_days(table: StoredTable, batch: DataFrame, reach: int) -> DataFrame:
-    """The stored rows at most ``reach`` days away from a day of the batch. The null day is near itself only."""
-    if not table.exists():
-        return table.spec.empty(table.spark)
-    shifts = [timedelta(days) for days in range(-reach, reach + 1)]
-    days = {day and day + shift for day in distinct_dates(batch, "day") for shift in shifts}
-    months = {day and day.replace(day=1) for day in days}
-    return table.read().where(on_dates("month", months) & on_dates("day", days))

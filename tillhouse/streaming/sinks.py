@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.session import set_unless_chosen
+from tillhouse.session import configured
 from tillhouse.sources.stored import StoredTable
 
 # Set this to, say, "1 minute" to keep streams running. Otherwise each one stops when it has caught up.
 TRIGGER_INTERVAL = "spark.tillhouse.triggerInterval"
+# Over how many stores a stream's state is spread, fixed at its first start. Every batch opens and saves all of
+# them, so the default is one per core, not one per shuffle partition.
+STATE_STORES = "spark.tillhouse.stateStores"
 
-# Keep state on disk, where it can outgrow the executors' memory, and save only its changes.
-_STATE_SETTINGS = {
+# Unless the session says otherwise, keep state on disk, where it can outgrow memory, and save only its changes.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,22 +31,28 @@ def batch_tag(number: int) -> str:
 
 
 def for_each_batch(
-    rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    table: StoredTable,
+    write: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Call ``write`` with each batch and its number, which is the same if the batch is run again.
 
-    Progress is saved inside the table's folder, so the two cannot be moved or reset apart from each other.
+    Progress is saved inside the table's folder, so the two cannot be moved or reset apart from each other. An
+    aggregate, in ``update`` or ``complete`` mode, that is known to stay small can ask for few ``state_stores``.
     """
     spark = rows.sparkSession
-    set_unless_chosen(spark, _STATE_SETTINGS)
     interval = spark.conf.get(TRIGGER_INTERVAL, None)
-    return (
+    writer = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.path}/_progress")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(write)
-        .start()
     )
+    # A stream takes its own copy of the settings as it starts.
+    with configured(spark, {} if mode == "append" else _state_settings(spark, state_stores)):
+        return writer.start()
 
 
 def append_to(rows: DataFrame, table: StoredTable) -> StreamingQuery:
@@ -51,7 +60,9 @@ def append_to(rows: DataFrame, table: StoredTable) -> StreamingQuery:
     return for_each_batch(rows, table, lambda batch, number: table.append(batch, batch_tag(number)))
 
 
-def update_in(totals: DataFrame, table: StoredTable, keys: Sequence[str], rewrite_every: int = 1) -> StreamingQuery:
+def update_in(
+    totals: DataFrame, table: StoredTable, keys: Sequence[str], rewrite_every: int = 1, state_stores: int | None = None
+) -> StreamingQuery:
     """Store the rows of a streaming aggregate that each batch changes, with the number of that ``batch``.
 
     Every ``rewrite_every``-th batch leaves one row per key. Those in between only append their changes, which
@@ -65,9 +76,15 @@ def update_in(totals: DataFrame, table: StoredTable, keys: Sequence[str], rewrit
         else:
             table.replace(newest(table.read().unionByName(changed), keys) if table.exists() else changed)
 
-    return for_each_batch(totals, table, write, "update")
+    return for_each_batch(totals, table, write, "update", state_stores)
 
 
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the latest ``batch``."""
     return first_per_group(rows, keys, [F.desc("batch")])
+
+
+def _state_settings(spark: SparkSession, stores: int | None) -> dict[str, object]:
+    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    stores = stores or spark.conf.get(STATE_STORES, None) or spark.sparkContext.defaultParallelism
+    return {**chosen, "spark.sql.shuffle.partitions": stores}
