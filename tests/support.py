@@ -2,10 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -115,10 +113,8 @@ def data_files(folder: str | Path) -> set[Path]:
 
 
 def plan_of(table: DataFrame) -> str:
-    """The physical plan as Spark explains it."""
-    with redirect_stdout(StringIO()) as text:
-        table.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain("formatted")`` prints."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
 def largest_share(table: DataFrame) -> float:

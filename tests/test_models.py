@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, line, lines_frame, listed, query, rows_of
-from tillhouse.models import anomalies, clusters, jobs, recommendations
+from tillhouse.models import anomalies, clusters, forecast, jobs, recommendations
 from tillhouse.sources.inputs import input_path, read_lines
 from tillhouse.specifications import specification
 
@@ -88,9 +88,16 @@ def test_the_forecast_covers_every_country_and_day(spark, data_dir):
         GROUP BY country, day
         """,
     )
-    forecast = jobs.revenue_forecast(spark, data_dir).toArrow()
-    assert_same_rows(forecast.drop_columns("predicted_revenue"), expected)
-    assert np.isfinite(forecast["predicted_revenue"].to_numpy()).all()
+    predicted = jobs.revenue_forecast(spark, data_dir).toArrow()
+    assert_same_rows(predicted.drop_columns("predicted_revenue"), expected)
+    assert np.isfinite(predicted["predicted_revenue"].to_numpy()).all()
+
+
+def test_the_forecast_keeps_closed_weekdays_and_shrugs_off_a_spike():
+    past = [CUTOFF - timedelta(age) for age in range(1, 351)]
+    takings = [("France", day, "1000000" if day == past[30] else "100") for day in past if day.weekday() != 5]
+    predicted = forecast.forecast(frame("country string, day date, revenue decimal(38,4)", takings), CUTOFF, 7)
+    assert [revenue for *_, revenue in rows_of(predicted)] == pytest.approx([100] * 6 + [0], rel=0.05)
 
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, sample_data):

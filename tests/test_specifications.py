@@ -1,11 +1,12 @@
 """Every job that has an SQL specification returns exactly what that SQL does."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import tillhouse
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, plan_of, query
 from tillhouse.cli import find_jobs
 from tillhouse.specifications import specification
 
@@ -13,16 +14,33 @@ JOBS = find_jobs()
 SPECIFIED = sorted(JOBS.keys() & {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql")})
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all that a job checkpoints or writes on the way to its result."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    return plans
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_sample_data(spark, small_data, name):
     assert_same_rows(JOBS[name](spark, small_data), query(small_data, specification(name)))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_data_with_hot_keys_split_and_nothing_broadcast(spark, awkward_data, as_if_large, name):
+def test_on_awkward_data_as_if_it_were_large(spark, awkward_data, as_if_large, stored_plans, name):
     expected = query(awkward_data, specification(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
+    result = JOBS[name](spark, awkward_data)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*stored_plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -1,29 +1,20 @@
 """Which customers will buy nothing for a while: a logistic regression on how recently and how often they bought."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 
-from tillhouse.session import materialize
+from tillhouse.models.features import VISIT_FEATURES, as_vector, labelled
 
-_FEATURES = ("recency", "tenure", "visits", "visits_30d", "visits_90d", "missed_visits", "spend_per_visit")
+_FEATURES = (*VISIT_FEATURES, "spend_per_visit")
 
 
 def train(examples: DataFrame, path: str) -> None:
     """Fit the model to rows of :func:`tillhouse.models.features.customers_at` and store it at a new ``path``."""
-    observed = examples.select(_features(), F.col("churned").cast("double").alias("label"))
-    # Laplace smoothing: one blank example of each outcome keeps the fit defined when history shows only one.
-    blank = array_to_vector(F.lit([0.0] * len(_FEATURES))).alias("features")
-    prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double").alias("label"))
-    LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(materialize(observed.unionByName(prior))).save(path)
+    LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(labelled(examples, _FEATURES, "churned")).save(path)
 
 
 def score(customers: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``churn_probability``."""
-    scored = LogisticRegressionModel.load(path).transform(customers.select("*", _features()))
+    scored = LogisticRegressionModel.load(path).transform(customers.select("*", as_vector(_FEATURES)))
     return scored.select(*customers.columns, vector_to_array("probability")[1].alias("churn_probability"))
-
-
-def _features() -> Column:
-    return array_to_vector(F.array(*map(F.log1p, _FEATURES))).alias("features")

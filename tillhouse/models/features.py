@@ -1,14 +1,19 @@
 """Customer features at a cutoff day, and what the customers went on to do."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales
 from tillhouse.functions.money import total
 from tillhouse.session import materialize
 
+# When and how often a customer came. A visit is a day with a purchase.
+VISIT_FEATURES = ("recency", "tenure", "visits", "visits_30d", "visits_90d", "missed_visits")
+
 
 def purchase_days(lines: DataFrame) -> DataFrame:
     """The ``revenue`` of each ``customer_id`` and ``day``, materialized, so that the lines are read once."""
@@ -19,8 +24,8 @@ def purchase_days(lines: DataFrame) -> DataFrame:
 def customers_at(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """One row per customer who bought before ``cutoff``.
 
-    ``churned`` and ``future_revenue`` tell what happened in the ``horizon_days`` from the cutoff on. All other
-    columns are features, and use earlier days only.
+    ``churned``, ``future_visits`` and ``future_revenue`` tell what happened in the ``horizon_days`` from the
+    cutoff on. All other columns are features, and use earlier days only.
     """
     age = F.datediff(F.lit(cutoff), "day")
     past, future = age > 0, age.between(1 - horizon_days, 0)
@@ -32,8 +37,8 @@ def customers_at(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         F.count_if(age.between(1, 30)).alias("visits_30d"),
         F.count_if(age.between(1, 90)).alias("visits_90d"),
         total(spent, where=past).cast("double").alias("spend"),
-        total(spent, where=age.between(1, 90)).cast("double").alias("spend_90d"),
         (F.count_if(future) == 0).alias("churned"),
+        F.count_if(future).alias("future_visits"),
         total("revenue", where=future).alias("future_revenue"),
     )
     # A month is added to the tenure, or one purchase yesterday would look like a purchase every day.
@@ -46,3 +51,20 @@ def customers_at(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
 def training_examples(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """The customers one horizon before ``cutoff``: the latest moment whose outcomes are all known at the cutoff."""
     return customers_at(days.where(F.col("day") < cutoff), cutoff - timedelta(horizon_days), horizon_days)
+
+
+def as_vector(features: Sequence[str]) -> Column:
+    """The features on a logarithmic scale, as the column that Spark's models read."""
+    return array_to_vector(F.array(*map(F.log1p, features))).alias("features")
+
+
+def labelled(examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    """The ``features`` and ``label`` of each example, materialized for a model's passes over them.
+
+    As in Laplace smoothing, two blank examples labelled 0 and 1 keep a fit defined when history is too short to
+    show different outcomes.
+    """
+    observed = examples.select(as_vector(features), F.col(outcome).cast("double").alias("label"))
+    blank = array_to_vector(F.lit([0.0] * len(features)))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
+    return materialize(observed.union(prior))

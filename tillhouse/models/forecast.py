@@ -6,7 +6,7 @@ enough to show its own, since most countries sell on few days. Everything is lea
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales
@@ -20,6 +20,8 @@ _QUICK, _SLOW = 0.7, 0.9
 _SHARED_PATTERN_DAYS = 200
 # The share of the learned trend that is projected, and the steepest weekly change that is believed.
 _TREND_DAMPING, _STEEPEST_TREND = 0.5, 0.1
+# No day counts for more than this many times a busy one, which is busier than nine days in ten.
+_HIGHEST_SPIKE = 2
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -32,11 +34,11 @@ def forecast(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """The ``predicted_revenue`` of each country known before ``cutoff``, for each ``forecast_day`` from then on."""
     # Weeks are counted back from the cutoff, and weekday 0 is the cutoff's own.
     offset = F.datediff("day", F.lit(cutoff))
-    history = days.where(F.col("day") < cutoff).select(
+    history = _without_spikes(days.where(F.col("day") < cutoff)).select(
         "country",
         F.floor((-offset - 1) / _WEEK).alias("weeks_ago"),
         F.pmod(offset, _WEEK).alias("weekday"),
-        F.col("revenue").cast("double"),
+        "revenue",
     )
     [shared] = history.agg((F.max("weeks_ago") + 1).alias("weeks"), *_weighted_sums()).collect()
     quick_weight, quick_age = _weight_and_age(_QUICK, shared["weeks"] or 1)
@@ -56,6 +58,14 @@ def forecast(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     )
 
 
+def _without_spikes(days: DataFrame) -> DataFrame:
+    """Scale down days far above all others. A promotion or a keying error says little about the weeks ahead."""
+    turnover = F.sum(F.abs("revenue"))
+    [(busy_day,)] = days.groupBy("day").agg(turnover.alias("turnover")).agg(F.percentile("turnover", 0.9)).collect()
+    allowed_share = ratio(F.lit(busy_day) * _HIGHEST_SPIKE, turnover.over(Window.partitionBy("day")))
+    return days.withColumn("revenue", F.col("revenue") * F.least(allowed_share, F.lit(1.0)))
+
+
 def _weighted_sums() -> list[Column]:
     def faded(decay: float) -> Column:
         return F.col("revenue") * F.pow(F.lit(decay), "weeks_ago")

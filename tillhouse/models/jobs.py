@@ -39,7 +39,7 @@ def customer_value_prediction(
 ) -> DataFrame:
     """Predict each customer's spend in the days after a cutoff."""
     days, model = features.purchase_days(read_lines(spark, data_dir)), new_work_folder(spark, "value")
-    value.train(features.training_examples(days, cutoff, horizon_days), model)
+    value.train(features.training_examples(days, cutoff, horizon_days), model, horizon_days)
     scored = value.score(features.customers_at(days, cutoff, horizon_days), model)
     return scored.select("customer_id", to_cents("future_revenue").alias("actual_revenue"), "predicted_revenue")
 

@@ -1,43 +1,31 @@
-"""What each customer will spend: a weighted linear blend of several simple estimates from its own past."""
+"""What each customer will spend: the visits that a Poisson regression expects, times the spend per visit.
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+Learning visits rather than money keeps one large account or one huge order from deciding the fit.
+"""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.models.features import VISIT_FEATURES, as_vector, labelled
 
+# A customer's spend per visit starts out as this many visits of the average customer.
+_PRIOR_VISITS = 3
 
-def train(examples: DataFrame, path: str) -> None:
-    """Fit the model to rows of :func:`tillhouse.models.features.customers_at` and store it at a new ``path``.
 
-    Spend varies in proportion to its level, so examples are weighted by the inverse of that. Otherwise the
-    largest account alone would decide the fit.
-    """
-    label = F.greatest(F.col("future_revenue").cast("double"), F.lit(0.0))
-    observed = examples.select(_features(), label.alias("label"), (1 / (1 + _at_usual_pace())).alias("weight"))
-    # A faint prior that the estimates are right keeps the fit defined when history is too short for examples.
-    agreeing = array_to_vector(F.lit([1.0] * len(_estimates())))
-    prior = examples.sparkSession.range(1, numPartitions=1).select(agreeing, F.lit(1.0), F.lit(0.01))
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    regression.fit(materialize(observed.union(prior))).save(path)
+def train(examples: DataFrame, path: str, horizon_days: int) -> None:
+    """Fit the model to rows of :func:`tillhouse.models.features.customers_at` and store it at a new ``path``."""
+    regression = GeneralizedLinearRegression(family="poisson", predictionCol="expected_visits", regParam=1e-3, tol=1e-3)
+    visits = regression.fit(labelled(examples, VISIT_FEATURES, "future_visits"))
+    [(typical_spend,)] = examples.agg(F.zeroifnull(F.avg("spend_per_visit"))).collect()
+    per_visit = f"(spend + {_PRIOR_VISITS} * {typical_spend:.4f}) / (visits + {_PRIOR_VISITS})"
+    revenue = f"SELECT *, least(expected_visits, {horizon_days}) * {per_visit} AS predicted_revenue FROM __THIS__"
+    PipelineModel([visits, SQLTransformer(statement=revenue)]).save(path)
 
 
 def score(customers: DataFrame, path: str) -> DataFrame:
-    """Add the stored model's ``predicted_revenue``, which is never below 0."""
-    scored = LinearRegressionModel.load(path).transform(customers.select("*", _features()))
-    return scored.select(*customers.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_revenue"))
-
-
-def _at_usual_pace() -> Column:
-    return 90 * F.col("pace") * F.col("spend_per_visit")
-
-
-def _estimates() -> list[Column]:
-    still_buying = 1 / (1 + F.col("missed_visits"))
-    usual = _at_usual_pace()
-    return [usual, usual * still_buying, F.col("spend_90d"), F.col("spend_per_visit") * still_buying]
-
-
-def _features() -> Column:
-    return array_to_vector(F.array(_estimates())).alias("features")
+    """Add the stored model's ``predicted_revenue``."""
+    scored = PipelineModel.load(path).transform(customers.select("*", as_vector(VISIT_FEATURES)))
+    return scored.select(*customers.columns, "predicted_revenue")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import known
 from tillhouse.functions.money import to_cents
 from tillhouse.functions.segments import DOCUMENTED_RULES, PUBLISHED_RULES, SegmentRule, segment
-from tillhouse.operators.joins import lookup_each
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.ranking import with_equal_buckets
 from tillhouse.session import materialize
 
@@ -33,12 +33,15 @@ DOCUMENTED = Scoring(recent_scores_high=True, score_anonymous=False, rules=DOCUM
 
 
 def purchases(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows with the ``customer_id`` behind any customer version and the ``day`` of a current date."""
-    attributes = {
-        "date_key": dates.where("is_current").select("date_key", F.col("date").alias("day")),
-        "customer_key": customers.select("customer_key", "customer_id"),
-    }
-    return lookup_each(fact.select("invoice", "revenue", *attributes), attributes)
+    """The fact's revenue with the ``customer_id`` behind any customer version and the ``day`` of a current date."""
+    days = dates.where("is_current").select("date_key", F.col("date").alias("day"))
+    sold = lookup(fact.select("customer_key", "date_key", "invoice", "revenue"), days, ["date_key"]).drop("date_key")
+    ids = customers.select("customer_key", "customer_id")
+    by_customer = Lookup.measure(fact, ids, ["customer_key"])
+    if not by_customer.broadcast:
+        # The join has to shuffle, so let it move invoices rather than lines.
+        sold = sold.groupBy("customer_key", "invoice", "day").agg(F.sum("revenue").alias("revenue"))
+    return by_customer.join(sold, ids).select("customer_id", "invoice", "day", "revenue")
 
 
 def metrics(sold: DataFrame) -> DataFrame:
