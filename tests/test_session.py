@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillhouse.session import concurrently, materialize, new_work_folder, shared_folder
+from tillhouse.session import concurrently, materialize, materialize_pass, new_work_folder, shared_folder
 
 
 def cluster_session(checkpoint_dir):
@@ -34,6 +34,14 @@ def test_materialized_rows_are_read_from_a_reliable_checkpoint(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_size_estimates_do_not_build_up_over_the_passes_of_an_iteration(spark):
+    rows = spark.range(3)
+    for number in range(1, 12):
+        rows = materialize_pass(rows.join(rows.select("id"), "id"), number)
+    assert rows.count() == 3
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**30
+
+
 def test_actions_run_at_the_same_time_and_all_end_before_a_failure_is_raised(spark):
     all_started, ended = Barrier(3, timeout=30), []
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, lookup_each, union_all
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.session import concurrently, materialize, shuffle_partitions
+from tillhouse.session import concurrently, materialize, materialize_pass, shuffle_partitions
 
 _PAIR = ["item_a", "item_b"]
 # Every basket that an item skips costs each of its candidate pairs one probe. That pays only for a few baskets
@@ -102,13 +102,12 @@ def frequent_sets(baskets: Baskets) -> DataFrame:
         )
         if families.isEmpty():
             return union_all(levels)
-        remainders = materialize(
+        narrowed = (
             lookup(_extend_prefixes(remainders), families, ["prefix"], "inner")
             .withColumn("items", F.sort_array(F.array_intersect("items", "extensions")))
             .where(F.size("items") > 1)
-            .groupBy("prefix", "items")
-            .agg(weight)
         )
+        remainders = materialize_pass(narrowed.groupBy("prefix", "items").agg(weight), len(levels))
         grown = _extend_prefixes(remainders).withColumn("item", F.explode("items"))
         counts = grown.groupBy(F.array_append("prefix", F.col("item")).alias("items")).agg(weight)
         levels.append(materialize(counts.where(F.col("baskets") >= baskets.min_baskets)))

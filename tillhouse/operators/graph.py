@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, lookup, lookup_each
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_pass
 
 _STEPS_PER_TEST = 3
 _MOST_STEPS = 1000
@@ -20,14 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours draws the lowest hash, which shrinks any graph by a constant factor per pass, long chains
     included. The first pass goes by the nodes' own order, so a star around its smallest node is gone at once.
     """
-    edges = _distinct_edges(edges)
+    edges = materialize(_distinct_edges(edges))
     merges = []
     while not edges.isEmpty():
         lowest = F.min(F.least(_draw("node", len(merges)), _draw("other", len(merges))))
         leaders = materialize(_both_ways(edges).groupBy("node").agg(lowest["id"].alias("component")))
         merges.append(leaders)
         ends = lookup_each(edges, {"a": leaders.toDF("a", "merged_a"), "b": leaders.toDF("b", "merged_b")})
-        edges = _distinct_edges(ends.select("merged_a", "merged_b").toDF("a", "b"))
+        edges = materialize_pass(_distinct_edges(ends.select("merged_a", "merged_b").toDF("a", "b")), len(merges))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -57,7 +57,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
     for step, boost in enumerate(islice(_chebyshev_boosts(damping), _MOST_STEPS), start=1):
         received = by_node.join(arcs, state, "inner").groupBy(receiver).agg(plain_step.alias("plain"))
         overshoot = {"score": boost * F.col("plain") + (1 - boost) * F.col("former"), "former": F.col("score")}
-        state = materialize(by_node.join(received, state.drop("plain"), "inner").withColumns(overshoot))
+        state = materialize_pass(by_node.join(received, state.drop("plain"), "inner").withColumns(overshoot), step)
         if step % _STEPS_PER_TEST == 0 and _has_settled(state, damping, tolerance):
             return state.select("node", "neighbours", (F.col("plain") / nodes.count()).alias("score"))
     raise ArithmeticError(f"PageRank has not come within {tolerance} at a damping of {damping}.")
@@ -94,4 +94,4 @@ def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -19,6 +19,8 @@ BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
 _LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 20_000}
 
+_PASSES_PER_TABLE = 5
+
 
 def build_session(
     name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -100,6 +102,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
+    """:func:`materialize` the result of pass ``number``, counted from 1, of an iterative algorithm.
+
+    A checkpoint keeps Spark's estimate of its size. Joins multiply such estimates, pass after pass, until they have
+    millions of digits and planning stalls. So every few passes write a table instead, which has its true size.
+    """
+    if number % _PASSES_PER_TABLE:
+        return materialize(rows)
+    folder = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 
