@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import tillhouse
-from tests.support import assert_same_rows, plan_of, query
+from tests.support import assert_same_rows, listed, plan_of, query
 from tillhouse.cli import find_jobs
 from tillhouse.specifications import specification
 
@@ -43,6 +43,11 @@ def test_on_awkward_data_as_if_it_were_large(spark, awkward_data, as_if_large, s
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*stored_plans, plan_of(result)]))
 
 
+@pytest.mark.parametrize("name", ["revenue_monthly", "product_revenue_performance", "revenue_country"])
+def test_marts_come_in_their_report_order(spark, sample_data, either_size, name):
+    assert listed(JOBS[name](spark, sample_data)) == listed(query(sample_data, specification(name)))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_on_empty_tables(spark, no_data, name):
     result = JOBS[name](spark, no_data)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,6 +147,16 @@ def test_publishing_again_replaces_rows_and_labels(spark, table):
     assert [served.name for served in spark.catalog.listTables("shop")] == ["things"]
 
 
+def test_a_failed_publication_leaves_the_published_table_and_nothing_else(spark, table, monkeypatch):
+    CatalogPublisher().publish(table, "depot", "things", {})
+    table.replace(things())
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", Mock(side_effect=OSError("catalog down")))
+    with pytest.raises(OSError, match="catalog down"):
+        CatalogPublisher().publish(table, "depot", "things", {})
+    assert spark.table("depot.things").count() == 3
+    assert [served.name for served in spark.catalog.listTables("depot")] == ["things"]
+
+
 def test_a_table_under_a_relative_path_is_published_where_it_lies(spark, table):
     CatalogPublisher().publish(StoredTable(spark, os.path.relpath(table.path), SPEC), "default", "nearby", {})
     assert spark.table("nearby").count() == 3

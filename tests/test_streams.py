@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing, whatever the batches, the order of arrival and the crashes."""
 
+import os
 from functools import partial
 
 import pytest
@@ -157,12 +158,13 @@ def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
         running.stop()
 
 
-def test_the_command_line_loads_only_files_that_are_new(warehouse, tmp_path):
+def test_the_command_line_loads_only_new_files_however_old_their_time_stamps(warehouse, tmp_path):
     landing, stored = tmp_path / "landing", []
     landing.mkdir()
-    for name in ("till 1.csv", "till+2%.csv", None):
+    for name, modified in [("till 1.csv", 1_600_000_000), ("till+2%.csv", 1_500_000_000), (None, None)]:
         if name:
             (landing / name).write_text("header\n1,A,Mug,1,2021-02-03 11:27:00,2.50,7.0,France\n")
+            os.utime(landing / name, (modified, modified))
         main(["stream", "bronze", "--input", str(landing), "--warehouse", warehouse.root])
         stored.append(len(data_files(warehouse.root)))
     assert stored == [1, 2, 2]

@@ -23,17 +23,17 @@ Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "mining", "models", "streaming")
 
-# Each stream's way to read the landing folder, and the queries that it starts.
+# The queries that each stream starts.
 _STREAMS = {
-    "bronze": (stream_files, [loads.ingest_files]),
-    "facts": (stream_lines, [loads.append_facts]),
-    "product-history": (stream_lines, [loads.version_products]),
-    "months": (stream_lines, [marts.track_months]),
-    "days": (stream_lines, [marts.track_days, marts.set_aside_late_lines]),
-    "top-products": (stream_lines, [marts.track_top_products]),
-    "customers": (stream_lines, [marts.track_customers]),
-    "distinct-lines": (stream_lines, [matching.drop_copies]),
-    "quick-cancellations": (stream_lines, [matching.alert_on_quick_cancellations]),
+    "bronze": [loads.ingest_files],
+    "facts": [loads.append_facts],
+    "product-history": [loads.version_products],
+    "months": [marts.track_months],
+    "days": [marts.track_days, marts.set_aside_late_lines],
+    "top-products": [marts.track_top_products],
+    "customers": [marts.track_customers],
+    "distinct-lines": [matching.drop_copies],
+    "quick-cancellations": [matching.alert_on_quick_cancellations],
 }
 
 
@@ -98,15 +98,19 @@ def _refresh(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     warehouse = Warehouse(spark, options.warehouse, _settings(options.settings))
-    read, queries = _STREAMS[options.name]
-    arriving = read(spark, options.input)
+    streams = [partial(start, warehouse) for start in _STREAMS[options.name]]
+    if options.name == "bronze":
+        arriving = stream_files(spark, options.input, warehouse.settings.csv_options)
+    else:
+        arriving = stream_lines(spark, options.input)
+
     if options.every:
         spark.conf.set(TRIGGER_INTERVAL, options.every)
-        for start in queries:
-            start(warehouse, arriving)
+        for start in streams:
+            start(arriving)
         spark.streams.awaitAnyTermination()
     else:
-        catch_up(arriving, *[partial(start, warehouse) for start in queries])
+        catch_up(arriving, *streams)
 
 
 def _list(_options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Loads that touch only what new deliveries change. Each of them can safely be run twice."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -35,20 +36,27 @@ REVENUE_LEDGER = TableSpec(
 def append_to_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
     """Add the sales among ``lines`` to the fact. Only members without an open version get a new one."""
     fact, tag = warehouse.table(FACT), load_tag(load_time)
-    if tag in fact.tags():
-        return
+    if tag not in fact.tags():
+        add_unknown_members(warehouse, lines.where(is_sale()), load_time)
+        histories = [warehouse.read(dimension.table) for dimension in DIMENSIONS]
+        fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
+
+
+def add_unknown_members(
+    warehouse: Warehouse, lines: DataFrame, load_time: datetime, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> None:
+    """Append an open version for each member in ``lines`` that has none. No stored version changes."""
+    tag = load_tag(load_time)
 
-    def with_unknown_members(dimension: Dimension) -> DataFrame:
+    def add(dimension: Dimension) -> None:
         table, shape = warehouse.table(dimension.table), dimension.shape
         if tag not in table.tags():
             stored = table.read_or_empty()
-            members = dimension.members(lines.where(is_sale())).where(known(shape.member))
+            members = dimension.members(lines).where(known(shape.member))
             unknown = members.join(history.current_keys(stored, shape), shape.member, "anti")
             table.append(history.open_versions(unknown, shape, load_time, next_key(stored, shape.key)), tag)
-        return table.read()
 
-    histories = concurrently(warehouse.spark, with_unknown_members, DIMENSIONS)
-    fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
+    concurrently(warehouse.spark, add, dimensions)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# How streams watch a folder. By default they would ignore a file whose time stamp is a week behind the newest.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``; none if the folder does not exist."""

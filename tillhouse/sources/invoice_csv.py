@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_utc
 from tillhouse.functions.money import AMOUNT
+from tillhouse.sources.files import LANDING_OPTIONS
 from tillhouse.sources.schemas import LINE_COLUMNS
 
 # The first line of every file. Its spelling varies between tills and is not checked.
@@ -42,7 +43,8 @@ def read_files(spark: SparkSession, path: str, options: Mapping[str, str] | None
 
 def stream_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """As :func:`read_files`, but as a stream of the files that land in ``folder``, with their ``file_name``."""
-    fields = spark.readStream.schema(_FIELDS).options(**{**_FILE_OPTIONS, **(options or {})}).csv(folder)
+    reader = spark.readStream.schema(_FIELDS).options(**{**_FILE_OPTIONS, **LANDING_OPTIONS, **(options or {})})
+    fields = reader.csv(folder)
     return _typed(fields.withColumn("file_name", _file_name(F.col("_metadata.file_path"))))
 
 

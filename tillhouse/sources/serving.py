@@ -48,10 +48,14 @@ class CatalogPublisher:
             f"CREATE TABLE {pending} ({spec.ddl}) USING parquet {partitioning} "
             f"LOCATION {_literal(location)} TBLPROPERTIES ({assignments})"
         )
-        if spec.partition_by:
-            spark.catalog.recoverPartitions(pending)
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
+        try:
+            if spec.partition_by:
+                spark.catalog.recoverPartitions(pending)
+            spark.sql(f"DROP TABLE IF EXISTS {target}")
+            spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
+        except Exception:
+            spark.sql(f"DROP TABLE IF EXISTS {pending}")
+            raise
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ The optional tag at the end names the load, so that a restarted job can see what
 one writer at a time.
 """
 
+import logging
 import re
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from tillhouse.session import set_unless_chosen, shuffle_partitions
 from tillhouse.sources import files
 from tillhouse.sources.schemas import SchemaMismatch, TableSpec
 
+log = logging.getLogger(__name__)
+
 _FULL, _ADD, _INHERITED = "full", "add", "inherited"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_FULL}|{_ADD})(?:-([\w.-]+))?", re.ASCII)
 
@@ -127,6 +130,7 @@ class StoredTable:
         number = max((load.number for load in self._started()), default=0) + 1
         load = self._parse(f"load={number:06d}-{kind}" + (f"-{tag}" if tag else ""))
         self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(load.folder)
+        log.info("Stored %s", load.folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Lay rows out so that each task writes few files, and a hot day or key is shared by several tasks."""
@@ -134,8 +138,9 @@ class StoredTable:
         rows = spec.conform(rows)
         partitions = [spec.partition_by] if spec.partition_by else []
         if spec.cluster_by:
-            # Many small partitions cost time per file, not per byte, so their tasks must not be merged.
-            tasks = [shuffle_partitions(self.spark)] if partitions else []
+            # Small partitions cost time per file, not per byte, so tasks that all run at once are not merged.
+            at_once = shuffle_partitions(self.spark) <= self.spark.sparkContext.defaultParallelism
+            tasks = [shuffle_partitions(self.spark)] if partitions and at_once else []
             rows = rows.repartitionByRange(*tasks, *partitions, *spec.cluster_by, row_salt(rows))
         elif partitions:
             rows = rows.hint("rebalance", *partitions)

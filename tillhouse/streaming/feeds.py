@@ -21,7 +21,7 @@ StartStream = Callable[[DataFrame], StreamingQuery]
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed lines of the Parquet files that land in ``folder`` or below it."""
-    reader = spark.readStream.schema(DELIVERED_LINE).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(DELIVERED_LINE).options(**files.LANDING_OPTIONS)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -1,10 +1,13 @@
 """The streams as ready-made jobs: each replays a data folder, with restarts, and returns the final table."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.tables import DIM_PRODUCT
+from tillhouse.functions.lines import is_sale
+from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, PRODUCT
+from tillhouse.plans.incremental import add_unknown_members
 from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
 from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.schemas import LINE_COLUMNS
@@ -29,12 +32,21 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(loads.LIVE_FACT)
 
 
+def stream_fact_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fact, then load the members that it found missing and give the waiting rows their keys."""
+    warehouse, lines = existing_warehouse(spark, data_dir), read_lines(spark, data_dir)
+    replay_lines(lines.drop("description"), partial(loads.append_facts, warehouse))
+    add_unknown_members(warehouse, lines.where(is_sale()), datetime.now(UTC), (CUSTOMER, PRODUCT, COUNTRY))
+    loads.resolve_facts(warehouse)
+    return warehouse.read(loads.LIVE_FACT)
+
+
 def stream_scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products' description history up to date from a stream of deliveries."""
     warehouse = empty_warehouse(spark)
     lines = read_lines(spark, data_dir).select("stock_code", "description", "invoice_date", "ingestion_time")
     replay_lines(lines, partial(loads.version_products, warehouse))
-    return warehouse.read(DIM_PRODUCT)
+    return warehouse.read(PRODUCT.table)
 
 
 def stream_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

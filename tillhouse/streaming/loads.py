@@ -1,5 +1,6 @@
 """Streams that load the warehouse: bronze, the fact and the product history."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -41,24 +42,27 @@ def append_facts(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
 
     A line with a customer, product or country that has no open version is kept, and marked ``unresolved``.
     """
-    table = warehouse.table(LIVE_FACT)
-
-    def open_keys(column: str) -> tuple[str, DataFrame]:
-        dimension = _DIMENSION_OF[column]
-        members = history.current_keys(warehouse.read(dimension.table), dimension.shape)
-        return column, materialize(members.withColumnRenamed(dimension.shape.member, column))
-
-    keys = dict(concurrently(warehouse.spark, open_keys, _DIMENSION_OF))
-    unresolved = F.greatest(*[known(column) & F.isnull(d.shape.key) for column, d in _DIMENSION_OF.items()])
+    table, keys = warehouse.table(LIVE_FACT), _open_keys(warehouse)
 
     def write(sold: DataFrame, number: int) -> None:
-        table.append(lookup_each(sold, keys).withColumn("unresolved", unresolved), batch_tag(number))
+        table.append(_with_keys(sold, keys), batch_tag(number))
 
     amounts = ["quantity", "price", F.col("revenue").cast(AMOUNT)]
     sold_lines = sales(lines).select("invoice", *keys, *amounts, F.col("day").alias(INVOICE_DAY))
     return for_each_batch(sold_lines, table, write)
 
 
+def resolve_facts(warehouse: Warehouse) -> None:
+    """Look the ``unresolved`` rows of ``LIVE_FACT`` up again, after a load has brought new members.
+
+    Run it while the stream is stopped. It rewrites the table, which also merges the small files of the batches.
+    """
+    table = warehouse.table(LIVE_FACT)
+    facts = table.read()
+    waiting = facts.where("unresolved").drop(*[dimension.shape.key for dimension in _DIMENSION_OF.values()])
+    table.replace(facts.where(~F.col("unresolved")).unionByName(_with_keys(waiting, _open_keys(warehouse))))
+
+
 def version_products(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Start a product version whenever a delivery changes a description. Deliveries must come whole and in order."""
     table = warehouse.table(PRODUCT.table)
@@ -69,3 +73,19 @@ def version_products(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
             table.replace(history.extend(table.read_or_empty(), seen, PRODUCT.shape), batch_tag(number))
 
     return for_each_batch(lines.select("stock_code", "description", "invoice_date", "ingestion_time"), table, write)
+
+
+def _open_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """For each looked-up column of a line, its values that have an open version, with their keys."""
+
+    def members(column: str) -> tuple[str, DataFrame]:
+        dimension = _DIMENSION_OF[column]
+        keys = history.current_keys(warehouse.read(dimension.table), dimension.shape)
+        return column, materialize(keys.withColumnRenamed(dimension.shape.member, column))
+
+    return dict(concurrently(warehouse.spark, members, _DIMENSION_OF))
+
+
+def _with_keys(sold: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    missed = [known(column) & F.isnull(dimension.shape.key) for column, dimension in _DIMENSION_OF.items()]
+    return lookup_each(sold, keys).withColumn("unresolved", F.greatest(*missed))
