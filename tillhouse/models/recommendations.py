@@ -14,13 +14,13 @@ RECOMMENDATIONS = TableSpec("recommendations", "customer_id bigint, place int, s
 
 
 def recommend(
-    sold: DataFrame, count: int = 10, best_sellers: int = 25, min_baskets: int = 3, min_confidence: float = 0.05
+    sold: DataFrame, count: int = 10, best_sellers: int = 25, min_baskets: int = 3, min_share: float = 0.02
 ) -> DataFrame:
     """For each customer in ``sold``, ``count`` products that it has not bought and that are no best sellers.
 
     Products rank by the confidence of the rules that lead to them from the customer's purchases, then by their
-    number of buyers. Every product competes, also where no rule names it. A product has at most its mean basket
-    size over ``min_confidence`` rules, so the work grows in step with the purchases.
+    number of buyers. Every product competes, also where no rule names it. A rule must account for ``min_share`` of
+    its product's joint purchases, so even a product that is bought with everything has at most ``1 / min_share``.
     """
     bought = materialize(sold.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times")))
     # Products go by their place in popularity from here on; the best sellers take the places up to 0.
@@ -30,7 +30,7 @@ def recommend(
     owned = materialize(lookup(bought, catalogue, ["stock_code"], "inner").drop("stock_code"))
 
     items = lookup(sold.select(F.col("invoice").alias("basket"), "stock_code"), catalogue, ["stock_code"], "inner")
-    rules = _rules(materialize(items.drop("stock_code")), min_baskets, min_confidence)
+    rules = _rules(materialize(items.drop("stock_code")), min_baskets, min_share)
     suggested = lookup(owned, rules, ["item"], "inner").select(
         "customer_id",
         F.col("suggests").alias("item"),
@@ -48,16 +48,18 @@ def recommend(
     return lookup(best, catalogue, ["item"], "inner").select(RECOMMENDATIONS.columns)
 
 
-def _rules(items: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    """Both directions of each frequent pair: an ``item``, what it ``suggests``, and with what ``confidence``."""
+def _rules(items: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
+    """Each ``item``, what it ``suggests``, and with what ``confidence``. A frequent pair is tried both ways."""
 
     def rule(given: str, suggested: str, baskets_with_given: str) -> Column:
         confidence = ratio("baskets", baskets_with_given).alias("confidence")
-        return F.struct(F.col(given).alias("item"), F.col(suggested).alias("suggests"), confidence)
+        return F.struct(F.col(given).alias("item"), F.col(suggested).alias("suggests"), "baskets", confidence)
 
     both = F.array(rule("item_a", "item_b", "baskets_a"), rule("item_b", "item_a", "baskets_b"))
-    rules = pairs_with_totals(items, min_baskets).select(F.inline(both))
-    return rules.where(F.col("confidence") >= min_confidence)
+    rules = materialize(pairs_with_totals(items, min_baskets).select(F.inline(both)))
+    joint_purchases = rules.groupBy("item").agg(F.sum("baskets").alias("joint"))
+    strong = lookup(rules, joint_purchases, ["item"], "inner").where(ratio("baskets", "joint") >= min_share)
+    return materialize(strong.select("item", "suggests", "confidence"))
 
 
 def _most_popular(bought: DataFrame, owned: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, lookup_each, union_all
+from tillhouse.operators.joins import lookup, lookup_each, prefilter, union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import concurrently, materialize, materialize_pass, shuffle_partitions
 
@@ -33,13 +33,13 @@ class Baskets(NamedTuple):
 
 
 def gather_baskets(rows: DataFrame, min_baskets: int, block_size: int = 512) -> Baskets:
-    """Group (``basket``, ``item``) rows, which may repeat, leaving out the items that are too rare to matter."""
+    """Group (``basket``, ``item``) rows, which may repeat. Items that are too rare to matter may be left out."""
     if min_baskets < 1:
         raise ValueError("A frequent set is in at least one basket.")
-    rare = rows.groupBy("item").count().where(F.col("count") < min_baskets).select("item")
+    common = rows.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     long = rows.groupBy("basket").count().where(F.col("count") > block_size).select("basket")
-    rare, long = concurrently(rows.sparkSession, materialize, [rare, long])
-    rows, large = lookup(rows, rare, ["item"], "anti"), None
+    common, long = concurrently(rows.sparkSession, materialize, [common, long])
+    rows, large = prefilter(rows, common), None
     if not long.isEmpty():
         # Many rows need not be many items, so the long baskets are counted again without repeats.
         members = materialize(lookup(rows, long, ["basket"], "semi").distinct())

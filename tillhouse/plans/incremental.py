@@ -10,7 +10,7 @@ from tillhouse.functions.dates import moment, month_of, utc_day
 from tillhouse.functions.lines import is_sale, known, sales
 from tillhouse.functions.money import AMOUNT, EXACT_SUM, to_cents, total
 from tillhouse.operators import history
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, prefilter, union_all
 from tillhouse.operators.pruning import on_dates_of
 from tillhouse.operators.ranking import next_key
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
@@ -102,13 +102,14 @@ def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
     load_month = month_of(utc_day("ingestion_time")).alias("load_month")
     arrived = lines.select(*LINE_COLUMNS, "ingestion_time", load_month)
     if not table.exists():
-        table.replace(_with_is_latest(arrived).where("is_latest").select(LATEST_LINES.columns))
+        table.replace(_mark_latest(arrived, resent_invoices(arrived)).where("is_latest").drop("is_latest"))
         return
 
     deliveries = materialize(arrived.select("ingestion_time", "load_month").distinct())
     others = lookup(table.read(), deliveries.drop("load_month"), ["ingestion_time"], "anti")
-    merged = _with_is_latest(others.unionByName(arrived))
-    latest = merged.where("is_latest").select(LATEST_LINES.columns)
+    resent = resent_invoices(prefilter(others, arrived.select("invoice").distinct()).unionByName(arrived))
+    merged = _mark_latest(others.unionByName(arrived), resent)
+    latest = merged.where("is_latest").drop("is_latest")
 
     months = merged.groupBy("load_month").agg(F.every("is_latest").alias("whole"), F.some("is_latest").alias("filled"))
     shrinking = materialize(months.where(~F.col("whole")))
@@ -119,10 +120,10 @@ def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
         table.replace(latest)
 
 
-def _with_is_latest(lines: DataFrame) -> DataFrame:
+def _mark_latest(lines: DataFrame, resent: DataFrame) -> DataFrame:
     """Mark the lines that no later delivery replaces. Few invoices come twice, so only those are looked up."""
-    compared = lookup(lines, resent_invoices(lines).drop("first_sent"), ["invoice"])
-    return compared.withColumn("is_latest", F.isnull("last_sent") | (F.col("ingestion_time") == F.col("last_sent")))
+    is_latest = F.isnull("last_sent") | (F.col("ingestion_time") == F.col("last_sent"))
+    return lookup(lines, resent.drop("first_sent"), ["invoice"]).select(*lines.columns, is_latest.alias("is_latest"))
 
 
 def restate_monthly_revenue(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def resend_changes(lines: DataFrame) -> DataFrame:
         .when(~F.some(new), "removed")
         .when((old_units != new_units) | (revenue_change != 0), "changed")
     )
+    compared = lines.select("invoice", "stock_code", "quantity", "price", "ingestion_time")
     return (
-        lookup(lines, resent_invoices(lines), ["invoice"], "inner")
+        lookup(compared, resent_invoices(lines), ["invoice"], "inner")
         .where(old | new)
         .groupBy("invoice", "stock_code", "first_sent", "last_sent")
         .agg(
