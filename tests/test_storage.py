@@ -51,9 +51,9 @@ def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(table):
     failing = table.read().withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("disk full"))).otherwise(0))
     with pytest.raises(Exception, match="disk full"):
         StoredTable(table.spark, table.path, replace(SPEC, partition_by=None, cluster_by=())).replace(failing, "second")
-    assert (table.read().count(), table.tags()) == (3, [])
+    assert (table.read().count(), list(table.tags())) == (3, [])
     table.replace(things((4, MONDAY)), "second")
-    assert (rows_of(table.read()), table.tags()) == ([(4, MONDAY)], ["second"])
+    assert (rows_of(table.read()), list(table.tags())) == ([(4, MONDAY)], ["second"])
 
 
 def test_an_append_leaves_stored_files_alone_and_counts_once_per_tag(table):

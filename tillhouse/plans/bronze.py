@@ -21,7 +21,7 @@ def with_audit_columns(lines: DataFrame, ingestion_time: Column, source_system:
 def load_bronze(warehouse: Warehouse, input_path: str, load_time: datetime) -> None:
     """Replace bronze with the files at ``input_path``, unless this load already has, and publish it."""
     bronze, tag = warehouse.table(BRONZE), load_tag(load_time)
-    if tag not in bronze.tags():
+    if not bronze.has_load(tag):
         lines = read_files(warehouse.spark, input_path, warehouse.settings.csv_options)
         bronze.replace(with_audit_columns(lines, moment(load_time)), tag)
     warehouse.publish(BRONZE)

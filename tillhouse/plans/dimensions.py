@@ -80,7 +80,7 @@ DIMENSIONS = (CUSTOMER, PRODUCT, COUNTRY, DATE)
 def load_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame, load_time: datetime) -> None:
     """Create the dimension from ``lines``, or merge them into its history. A repeated load does nothing."""
     table, tag, shape = warehouse.table(dimension.table), load_tag(load_time), dimension.shape
-    if tag in table.tags():
+    if table.has_load(tag):
         return
     members = dimension.members(lines)
     if table.exists():

@@ -36,7 +36,7 @@ REVENUE_LEDGER = TableSpec(
 def append_to_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
     """Add the sales among ``lines`` to the fact. Only members without an open version get a new one."""
     fact, tag = warehouse.table(FACT), load_tag(load_time)
-    if tag not in fact.tags():
+    if not fact.has_load(tag):
         add_unknown_members(warehouse, lines.where(is_sale()), load_time)
         histories = [warehouse.read(dimension.table) for dimension in DIMENSIONS]
         fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
@@ -50,7 +50,7 @@ def add_unknown_members(
 
     def add(dimension: Dimension) -> None:
         table, shape = warehouse.table(dimension.table), dimension.shape
-        if tag not in table.tags():
+        if not table.has_load(tag):
             stored = table.read_or_empty()
             members = dimension.members(lines).where(known(shape.member))
             unknown = members.join(history.current_keys(stored, shape), shape.member, "anti")

@@ -71,7 +71,7 @@ def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime)
 def load_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
     """Replace the fact with ``lines``, keyed by the stored dimensions. A repeated load does nothing."""
     fact, tag = warehouse.table(FACT), load_tag(load_time)
-    if tag not in fact.tags():
+    if not fact.has_load(tag):
         fact.replace(transactions(lines, [warehouse.read(dimension.table) for dimension in DIMENSIONS]), tag)
 
 

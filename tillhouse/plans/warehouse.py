@@ -44,7 +44,7 @@ class Warehouse:
 
     def last_load(self, spec: TableSpec) -> str:
         """The tag of the latest load that has reached the table, or an empty text. Stream batches are no loads."""
-        return max((tag for tag in self.table(spec).tags() if tag[0].isdigit()), default="")
+        return next((tag for tag in self.table(spec).tags() if tag[0].isdigit()), "")
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""

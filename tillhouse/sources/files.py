@@ -1,18 +1,22 @@
 """Listing and moving on any file system that Spark can reach. PySpark has no calls of its own for these."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 # How streams watch a folder. By default they would ignore a file whose time stamp is a week behind the newest.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob ``pattern``; none if the folder does not exist."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if the folder does not exist."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -13,6 +13,7 @@ one writer at a time.
 
 import logging
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -58,11 +59,15 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table is inherited or any write has succeeded."""
-        return bool(self._finished())
+        return any(self._finished())
 
-    def tags(self) -> list[str]:
-        """The tags of all writes that succeeded, oldest first."""
-        return [load.tag for load in self._finished() if load.tag]
+    def has_load(self, tag: str) -> bool:
+        """Whether a write with this tag has succeeded."""
+        return any(load.tag == tag and self._succeeded(load) for load in self._started())
+
+    def tags(self) -> Iterator[str]:
+        """The tags of the writes that succeeded, newest first."""
+        return (load.tag for load in self._finished() if load.tag)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Damaged or lost files are an error, whatever the session allows."""
@@ -86,7 +91,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` without touching stored files. Nothing happens if ``tag`` has been written before."""
-        if tag not in self.tags():
+        if not (tag and self.has_load(tag)):
             self._write(rows, _ADD, tag)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -148,20 +153,25 @@ class StoredTable:
         return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partitions)
 
     def _current(self) -> list[_Load]:
-        finished = self._finished()
-        base = max((load.number for load in finished if load.kind == _FULL), default=0)
-        return [load for load in finished if load.number >= base]
-
-    def _finished(self) -> list[_Load]:
-        markers = files.find(self.spark, self.path, "load=*/_SUCCESS")
-        written = sorted(self._parse(marker.split("/")[-2]) for marker in markers)
-        if not written:
-            # This refuses a folder of other data, which must not pass for a table that is yet to be written.
-            self._started()
-        return [_Load(0, _INHERITED, "", self.inherited), *written] if self.inherited else written
+        """The latest whole content and what was appended since, oldest first."""
+        current = []
+        for load in self._finished():
+            current.append(load)
+            if load.kind != _ADD:
+                break
+        return current[::-1]
+
+    def _finished(self) -> Iterator[_Load]:
+        """Newest first, and lazily, as every load costs a call to the file system."""
+        yield from filter(self._succeeded, reversed(self._started()))
+        if self.inherited:
+            yield _Load(0, _INHERITED, "", self.inherited)
+
+    def _succeeded(self, load: _Load) -> bool:
+        return files.exists(self.spark, f"{load.folder}/_SUCCESS")
 
     def _started(self) -> list[_Load]:
-        names = [entry.split("/")[-1] for entry in files.find(self.spark, self.path, "*")]
+        names = files.names_in(self.spark, self.path)
         return sorted(self._parse(name) for name in names if not name.startswith((".", "_")))
 
     def _parse(self, name: str) -> _Load:

@@ -68,7 +68,7 @@ def version_products(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     table = warehouse.table(PRODUCT.table)
 
     def write(batch: DataFrame, number: int) -> None:
-        if batch_tag(number) not in table.tags():
+        if not table.has_load(batch_tag(number)):
             seen = sightings(batch, "stock_code", "description")
             table.replace(history.extend(table.read_or_empty(), seen, PRODUCT.shape), batch_tag(number))
 
