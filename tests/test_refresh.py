@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, at, data_files, rows_of
+from tests.support import assert_same_rows, at, data_files, line, lines_frame, rows_of
 from tillhouse.cli import main
 from tillhouse.plans import tables
+from tillhouse.plans.dimensions import CUSTOMER, load_dimension
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
 from tillhouse.plans.silver import UnfinishedLoad
 from tillhouse.sources.invoice_csv import read_files
 from tillhouse.sources.serving import describe
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, UnreadableTable
 
 FIRST_NIGHT, SECOND_NIGHT = at("2021-05-02"), at("2021-05-03")
 
@@ -119,6 +120,12 @@ def test_a_dimension_that_cannot_be_read_fails_the_load_instead_of_restarting_it
     assert not any(warehouse.table(spec).exists() for spec in (tables.DIM_CUSTOMER, tables.FACT, *tables.GOLD))
 
 
+def test_a_dimension_that_has_vanished_from_under_a_fact_is_not_started_anew(spark, warehouse):
+    warehouse.store(tables.FACT, tables.FACT.empty(spark))
+    with pytest.raises(UnreadableTable, match="keys must not start over"):
+        load_dimension(warehouse, CUSTOMER, lines_frame([line()]), FIRST_NIGHT)
+
+
 @pytest.mark.parametrize("blank", ["", "  ", None])
 def test_empty_paths_are_refused_before_anything_is_written(spark, sales_file, warehouse, blank):
     with pytest.raises(ValueError, match="input path is empty"):

@@ -99,15 +99,21 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_row
     left = materialize(lookup(left, widths, keys, "inner"))
     grids = materialize(left.groupBy(*keys, "_width").agg(strips.alias("_height")))
 
-    def in_tiles(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        """Put each row in one strip of its key's grid, and copy it to every tile of that strip."""
-        placed = lookup(rows, grids, keys, "inner").withColumn(own_axis, F.pmod(row_salt(rows), own_axis))
-        copied = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+    def one_of(size: str, rows: DataFrame) -> Column:
+        return F.pmod(row_salt(rows), size)
+
+    def each_of(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(size) - 1))
+
+    def in_tiles(rows: DataFrame, across: Column, down: Column) -> DataFrame:
+        placed = lookup(rows, grids, keys, "inner").withColumn("_across", across).withColumn("_down", down)
         # Tiles are small before the join and large after it, so their tasks must not be merged.
-        return copied.repartition(shuffle_partitions(rows.sparkSession), *keys, "_height", "_width")
+        return placed.drop("_width", "_height").repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    lefts, rights = in_tiles(left.drop("_width"), "_height", "_width"), in_tiles(right, "_width", "_height")
-    return join_on(lefts, rights.hint("merge"), [*keys, "_height", "_width"]).drop("_height", "_width")
+    tile, left = [*keys, "_across", "_down"], left.drop("_width")
+    lefts = in_tiles(left, across=each_of("_width"), down=one_of("_height", left))
+    rights = in_tiles(right, across=one_of("_width", right), down=each_of("_height"))
+    return join_on(lefts, rights.hint("merge"), tile).drop("_across", "_down")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

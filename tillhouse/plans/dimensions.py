@@ -18,6 +18,7 @@ from tillhouse.operators.ranking import first_per_group
 from tillhouse.plans import tables
 from tillhouse.plans.warehouse import Warehouse, load_tag
 from tillhouse.sources.schemas import TableSpec
+from tillhouse.sources.stored import UnreadableTable
 
 # The description of a product whose latest delivery names none.
 UNKNOWN_DESCRIPTION = "Unknown"
@@ -86,5 +87,7 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame,
     if table.exists():
         tracked = shape.attributes if warehouse.settings.changed_only else None
         table.replace(history.upsert(table.read(), members, shape, load_time, tracked), tag)
+    elif warehouse.table(tables.FACT).exists():
+        raise UnreadableTable(f"There is a fact, but no {table.spec.name} in {table.path}; keys must not start over.")
     else:
         table.replace(history.open_versions(members, shape, load_time), tag)

@@ -63,7 +63,10 @@ class StoredTable:
 
     def has_load(self, tag: str) -> bool:
         """Whether a write with this tag has succeeded."""
-        return any(load.tag == tag and self._succeeded(load) for load in self._started())
+        found = any(load.tag == tag and self._succeeded(load) for load in self._started())
+        if found:
+            log.info("%s already has the load %s", self.path, tag)
+        return found
 
     def tags(self) -> Iterator[str]:
         """The tags of the writes that succeeded, newest first."""

@@ -58,9 +58,7 @@ def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> Stre
     def write(batch: DataFrame, number: int) -> None:
         orders = _with_day(batch).groupBy("customer_id", "stock_code", "invoice", "day", "month")
         new = materialize(orders.agg(F.min("invoice_date").alias("earliest"), F.max("invoice_date").alias("latest")))
-        within_a_day = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1))).alias("day")
-        nearby = new.select("day").distinct().select(within_a_day).withColumn("month", month_of("day"))
-        stored = activity.read_or_empty().where(on_dates_of(nearby, "month", "day")).withColumn("is_new", F.lit(False))
+        stored = _within_a_day(activity.read_or_empty(), new).withColumn("is_new", F.lit(False))
         found = materialize(_quick_matches(stored.unionByName(new.withColumn("is_new", F.lit(True)))))
         raised = prefilter(alerts.read_or_empty(), found)
         additions = {alerts: found.join(raised, found.columns, "anti"), activity: new}
@@ -71,6 +69,13 @@ def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> Stre
     return for_each_batch(relevant.select(columns), alerts, write)
 
 
+def _within_a_day(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows on the batch's days and on the days before and after them."""
+    neighbours = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1))).alias("day")
+    days = batch.select("day").distinct().select(neighbours).withColumn("month", month_of("day"))
+    return stored.where(on_dates_of(days, "month", "day"))
+
+
 def _quick_matches(activity: DataFrame) -> DataFrame:
     """The distinct matches in which the sale or the cancellation is new.
 
