@@ -39,6 +39,13 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, rows, table):
         assert "Broadcast" not in plan_of(lookup(rows, table, ["key"]))
 
 
+def test_a_session_without_broadcasts_is_respected_unless_a_limit_is_set(spark, table):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not fits_broadcast(table)
+        with configured(spark, {BROADCAST_BYTES: 1_000}):
+            assert fits_broadcast(table)
+
+
 @pytest.mark.parametrize("wrap", [lambda text: text, F.array, F.struct, lambda text: F.create_map(F.lit(1), text)])
 def test_the_limit_counts_bytes_rather_than_rows(spark, wrap):
     def one_row(length):

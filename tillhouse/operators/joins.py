@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillhouse.operators.skew import HotKeys, find_hot_keys, row_salt
-from tillhouse.session import BROADCAST_BYTES, concurrently, limit, materialize, shuffle_partitions
+from tillhouse.session import broadcast_bytes, concurrently, materialize, shuffle_partitions
 
 _PIECE = "_piece"
 # Room for any fixed-width value, or for the offset and padding of a variable-width one.
@@ -125,13 +125,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` against the broadcast limit. Sessions that turn broadcasts off are respected."""
-    spark = table.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Measure ``table`` against the session's broadcast limit."""
+    limit = broadcast_bytes(table.sparkSession)
+    if limit <= 0:
         return False
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
     [(size,)] = table.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit(spark, BROADCAST_BYTES)
+    return (size or 0) <= limit
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

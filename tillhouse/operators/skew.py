@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import HOT_KEY_ROWS, limit, materialize, shuffle_partitions
+from tillhouse.session import hot_key_rows, materialize, shuffle_partitions
 
 SLICE = "_slice"
 ROW_IN_SLICE = "_row_in_slice"
@@ -47,7 +47,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Fewer than two keys per task can be that large, which bounds what is fetched.
     """
     spark = rows.sparkSession
-    smallest = limit(spark, HOT_KEY_ROWS)
+    smallest = hot_key_rows(spark)
     most_keys = 2 * shuffle_partitions(spark)
     rate = min(1.0, _SIGHTINGS / smallest)
     sizes = dict(

@@ -17,7 +17,6 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
 # A key with fewer rows than this is never worth splitting over several tasks.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
-_LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 20_000}
 
 _PASSES_PER_TABLE = 5
 
@@ -64,9 +63,15 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-def limit(spark: SparkSession, key: str) -> int:
-    """The session's value of ``BROADCAST_BYTES`` or ``HOT_KEY_ROWS``."""
-    return int(spark.conf.get(key, str(_LIMITS[key])))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES``. Unless it is set, that is 64 MiB, or 0 where Spark's own broadcasts are turned off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_BYTES, "0" if turned_off else str(64 * 1024 * 1024)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """``HOT_KEY_ROWS``, by default 20,000."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

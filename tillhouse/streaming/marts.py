@@ -10,7 +10,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import rfm
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.schemas import DELIVERED_LINE, TableSpec
-from tillhouse.streaming.sinks import append_to, batch_tag, for_each_batch, newest, update_in
+from tillhouse.streaming.sinks import batch_tag, for_each_batch, newest, update_in
 
 LIVE_MONTHS = TableSpec(
     "live_revenue_monthly", "year int, month int, lines bigint, total_revenue decimal(18,2), batch bigint"
@@ -61,8 +61,14 @@ def track_days(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
 
 def set_aside_late_lines(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Append the sold lines that are in no day's revenue, being late or undated, to ``SET_ASIDE``."""
+    table = warehouse.table(SET_ASIDE)
+
+    def write(batch: DataFrame, number: int) -> None:
+        # Few lines are late, so without rebalancing every input file would leave a tiny one.
+        table.append(batch.hint("rebalance"), batch_tag(number))
+
     missed = F.isnull("invoice_date") | (delay_days() > OPEN_DAYS)
-    return append_to(lines.where(is_sale() & missed), warehouse.table(SET_ASIDE))
+    return for_each_batch(lines.where(is_sale() & missed), table, write)
 
 
 def track_top_products(warehouse: Warehouse, lines: DataFrame, count: int = 10) -> StreamingQuery:
