@@ -4,7 +4,9 @@ WITH customers AS (
     FROM ${customer_purchases}
     GROUP BY customer_id
 ),
-since_joining AS (SELECT *, unnest(generate_series(joined, last, INTERVAL 1 MONTH))::DATE AS month_start FROM customers),
+since_joining AS (
+    SELECT *, unnest(generate_series(joined, last, INTERVAL 1 MONTH))::DATE AS month_start FROM customers
+),
 states AS (
     SELECT month_start, month_start = joined AS is_new, list_contains(months, month_start) AS is_active,
         list_contains(months, (month_start - INTERVAL 1 MONTH)::DATE) AS was_active
