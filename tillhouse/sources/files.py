@@ -34,6 +34,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be moved to {target}.")
 
 
+class OwnFolders:
+    """Makes folders and remembers them. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._made
+
+    def make(self, folder: str) -> str:
+        """Create ``folder``, which must not exist yet, and return it."""
+        file_system, location = _resolve(self._spark, folder)
+        if file_system.exists(location) or not file_system.mkdirs(location):
+            raise OSError(f"{folder} could not be made anew.")
+        self._made.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that :meth:`make` created, with its content. Any other path is a ``KeyError``."""
+        self._made.remove(folder)
+        file_system, location = _resolve(self._spark, folder)
+        file_system.delete(location, True)
+
+    def remove_all(self) -> None:
+        """Remove every folder that :meth:`make` created."""
+        for folder in sorted(self._made):
+            self.remove(folder)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
