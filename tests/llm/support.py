@@ -27,6 +27,10 @@ ODD_TEXTS = [
     "1234567890 12.5,3 a.b,c.,d .leading ,comma",
 ]
 
+# Names that the operators use for their results or on the way there.
+CLASHING = """address block component content fingerprint first held_out id kept kept_text label length n_tokens n_words
+    node offset piece predicted removed row score sequence_id start token_ids tokens _slice""".split()
+
 
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words, the frequent ones much more so than the rare."""

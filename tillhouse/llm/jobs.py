@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_bpe import BytePairCodec
+from tillhouse.llm.fingerprints import Chunker
 from tillhouse.llm.html_text import extract_main_text
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.language_model import score_documents
@@ -106,6 +107,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(1, 3).alias("held_out"), "score", "predicted")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of content-defined chunks of every document."""
+    return Chunker().fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's bytes and tokens, and mark those with more than ``limit`` tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
