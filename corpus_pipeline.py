@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of every passage of 100 bytes or more. A text that is cut to nothing goes."""
-    cut = RepeatFinder().remove(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("row")))
+    cut = RepeatFinder().remove(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     cut = cut.where((F.size("removed") == 0) | (F.length("kept_bytes") > 0))
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cut.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
