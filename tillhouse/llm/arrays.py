@@ -47,16 +47,21 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The distinct values in order of appearance, preceded by each value's number among them."""
-    encoded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()
+def factorize(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct byte strings in order of appearance, preceded by each one's number among them."""
+    encoded = values.dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For every integer, the number of distinct smaller ones."""
+    return np.unique(values, return_inverse=True)[1]
+
+
 def frequencies(values: np.ndarray) -> np.ndarray:
-    """For every value, how often it occurs among ``values``."""
-    codes, _ = factorize(values)
-    return np.bincount(codes)[codes]
+    """For every integer, how often it occurs among ``values``."""
+    ranks = dense_ranks(values)
+    return np.bincount(ranks)[ranks]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

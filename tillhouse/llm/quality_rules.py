@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_binaries, as_lists, factorize, frequencies, offsets_of, owners, sums
+from tillhouse.llm.arrays import as_binaries, as_lists, dense_ranks, factorize, frequencies, offsets_of, owners, sums
 from tillhouse.llm.boosting import Forest
 from tillhouse.llm.examples import fetch_examples
 from tillhouse.llm.texts import Texts, continues_character, is_blank, with_computed
@@ -126,7 +126,7 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
 
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Small numbers that are equal exactly where both of two small numbers are."""
-    return factorize(first << 32 | second)[0]
+    return dense_ranks(first << 32 | second)
 
 
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:

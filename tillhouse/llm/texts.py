@@ -19,6 +19,14 @@ from tillhouse.session import set_unless_chosen
 # Tasks work on about this much text at a time, however many rows that is. A longer text is a batch of its own.
 BATCH_BYTES = 2 * 1024 * 1024
 
+# Settings of the glibc and mimalloc allocators. With them a worker reuses the memory of one batch for the next,
+# instead of returning it to the system and faulting it in again.
+_ALLOCATOR_DEFAULTS = {
+    "MALLOC_MMAP_THRESHOLD_": 16 * BATCH_BYTES,
+    "MALLOC_TRIM_THRESHOLD_": 64 * BATCH_BYTES,
+    "MIMALLOC_PURGE_DELAY": 10_000,
+}
+
 
 class Words(NamedTuple):
     """The byte range of every word in a batch, and which words belong to which text."""
@@ -70,9 +78,11 @@ def continues_character(data: np.ndarray) -> np.ndarray:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound Arrow batches by bytes, and let the workers of a local session find this library wherever it lies."""
+    """Size Arrow batches and the workers' allocators, and let local workers find this library wherever it lies."""
     set_unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
+    for name, value in _ALLOCATOR_DEFAULTS.items():
+        context.environment.setdefault(name, str(value))
     search_path = [entry for entry in context.environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
     if context.master.startswith("local") and root not in search_path:
         context.environment["PYTHONPATH"] = os.pathsep.join([*search_path, root])
