@@ -3,9 +3,10 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, listed, query, rows_of
-from tillhouse.reports import jobs
+from tests.support import assert_same_rows, line, lines_frame, listed, query, rows_of
+from tillhouse.reports import estimates, jobs
 from tillhouse.specifications import specification
 
 
@@ -63,6 +64,18 @@ def test_frequent_products_are_all_found_and_no_rare_one_is(spark, data_dir):
         assert total_lines == lines
 
 
+@pytest.mark.parametrize(("min_share", "wanted"), [(0.02, 1), (0.0008, 41)])
+def test_the_sketch_is_sized_from_the_share_when_codes_outnumber_its_counters(spark, min_share, wanted):
+    # Of 100,000 lines, one code has 3,000, forty have 100 each, and every other line has a code of its own.
+    code = "CASE WHEN id % 100 < 3 THEN 'top' WHEN id % 100 < 7 THEN 'mid' || id % 1000 ELSE 'rare' || id END"
+    others = lines_frame([line()]).drop("stock_code").select(F.struct("*")).scalar().alias("line")
+    lines = spark.range(100_000).select(F.expr(code).alias("stock_code"), others).select("stock_code", "line.*")
+    found = listed(estimates.frequent_products(lines, min_share))
+    assert len(found) == wanted
+    for code, estimated_lines, _ in found:
+        assert estimated_lines == pytest.approx(3_000 if code == "top" else 100, abs=10_000 * min_share)
+
+
 def test_scores_follow_the_exact_metrics_and_lie_in_their_quintiles(spark, data_dir):
     metrics = exact(
         data_dir,

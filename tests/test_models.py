@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, line, lines_frame, listed, query, rows_of
+from tests.support import assert_same_rows, at, frame, largest_share, line, lines_frame, listed, query, rows_of
 from tillhouse.models import anomalies, clusters, forecast, jobs, recommendations
+from tillhouse.operators.joins import join_groups
 from tillhouse.sources.inputs import input_path, read_lines
 from tillhouse.specifications import specification
 
@@ -56,6 +57,12 @@ def test_stored_clusters_place_new_customers_beside_similar_ones(tmp_path):
     assert placed[0] == placed[1] == placed[4] != placed[2] == placed[3]
 
 
+def test_customers_who_are_all_alike_get_a_stored_model_of_one_cluster(tmp_path):
+    ddl, model = "customer_id bigint, recency int, frequency bigint, monetary decimal(18,2)", str(tmp_path / "model")
+    clusters.train(frame(ddl, [(1, 2, 3, "4"), (2, 2, 3, "4")]), model)
+    assert rows_of(clusters.assign(frame(ddl, [(9, 50, 1, "7")]), model).select("cluster")) == [(0,)]
+
+
 def test_churn_ranks_and_counts_the_customers_who_leave(spark, data_dir):
     predicted = jobs.churn_prediction(spark, data_dir).toArrow()
     assert_same_rows(predicted.drop_columns("churn_probability"), outcomes(data_dir).drop_columns("actual_revenue"))
@@ -138,6 +145,19 @@ def test_recommendations_beat_popularity(spark, sample_data):
     assert sum(bought for *_, bought in recommended) >= 1.3 * popular_hits
 
 
+def test_a_product_with_two_hundred_partners_keeps_all_its_rules_and_spreads_them(as_if_large):
+    partners = [f"P{number}" for number in range(200)]
+    joint = [line(f"{other}-{n}", code, customer_id=0) for other in partners for n in "123" for code in ("H", other)]
+    # Without its rules, the buyers of H would be offered the more popular product Q first.
+    alone = [line(f"{code}{buyer}", code, customer_id=buyer) for buyer, code in enumerate("HQQQ", start=1)]
+    recommended = recommendations.recommend(lines_frame(joint + alone), count=200, best_sellers=0)
+    assert {code for (code,) in listed(recommended.where("customer_id = 1").select("stock_code"))} == set(partners)
+
+    rules = recommendations.association_rules(lines_frame(joint).selectExpr("invoice basket", "stock_code item"), 3)
+    buyers = frame("customer_id bigint, item string", [(buyer, "H") for buyer in range(12_000)])
+    assert largest_share(join_groups(buyers, rules, ["item"]).select("customer_id")) < 0.5
+
+
 def test_customers_who_own_little_much_or_everything_get_all_that_is_left(as_if_large):
     draw, codes = random.Random(5), [f"P{number}" for number in range(14)]
     purchases = {(customer, code) for customer in range(1, 15) for code in draw.sample(codes, customer)}

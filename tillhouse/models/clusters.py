@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +20,19 @@ def paying_customers(lines: DataFrame) -> DataFrame:
     return customers.where(F.col("monetary") > 0).select("customer_id", *_METRICS)
 
 
-def are_all_alike(customers: DataFrame) -> bool:
-    """Whether no two customers differ, in which case k-means cannot be trained."""
-    return len(customers.select(*_METRICS).distinct().take(2)) < 2
-
-
 def train(customers: DataFrame, path: str, clusters: int = 5) -> None:
-    """Store the scaling and the cluster centres at a new ``path``."""
-    scaling = StandardScaler(inputCol="logarithms", outputCol="point", withMean=True)
-    grouping = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=1, maxIter=50, tol=0.005)
-    Pipeline(stages=[scaling, grouping]).fit(_with_logarithms(customers)).save(path)
+    """Store the scaling and the cluster centres at a new ``path``.
+
+    K-means needs two customers that differ. Without them the stored model has a single cluster.
+    """
+    if len(customers.select(*_METRICS).distinct().take(2)) < 2:
+        stages = [SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")]
+    else:
+        stages = [
+            StandardScaler(inputCol="logarithms", outputCol="point", withMean=True),
+            KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=1, maxIter=50, tol=0.005),
+        ]
+    Pipeline(stages=stages).fit(_with_logarithms(customers)).save(path)
 
 
 def assign(customers: DataFrame, path: str) -> DataFrame:

@@ -17,8 +17,6 @@ from tillhouse.sources.inputs import read_lines
 def rfm_clusters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Learn customer segments from recency, frequency and spend, instead of using fixed rules."""
     customers = materialize(clusters.paying_customers(read_lines(spark, data_dir)))
-    if clusters.are_all_alike(customers):
-        return customers.withColumn("cluster", F.lit(0))
     model = new_work_folder(spark, "clusters")
     clusters.train(customers, model, count)
     return clusters.assign(customers, model)

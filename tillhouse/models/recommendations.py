@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 from tillhouse.mining.baskets import pairs_with_totals
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import join_groups, lookup, union_all
 from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.session import materialize
 from tillhouse.sources.schemas import TableSpec
@@ -13,14 +13,12 @@ from tillhouse.sources.schemas import TableSpec
 RECOMMENDATIONS = TableSpec("recommendations", "customer_id bigint, place int, stock_code string")
 
 
-def recommend(
-    sold: DataFrame, count: int = 10, best_sellers: int = 25, min_baskets: int = 3, min_share: float = 0.02
-) -> DataFrame:
+def recommend(sold: DataFrame, count: int = 10, best_sellers: int = 25, min_baskets: int = 3) -> DataFrame:
     """For each customer in ``sold``, ``count`` products that it has not bought and that are no best sellers.
 
     Products rank by the confidence of the rules that lead to them from the customer's purchases, then by their
-    number of buyers. Every product competes, also where no rule names it. A rule must account for ``min_share`` of
-    its product's joint purchases, so even a product that is bought with everything has at most ``1 / min_share``.
+    number of buyers. Every product competes, also where no rule names it. Every frequent pair is a rule, and a
+    product with many buyers and many rules is joined in tiles.
     """
     bought = materialize(sold.groupBy("customer_id", "stock_code").agg(F.count("*").alias("times")))
     # Products go by their place in popularity from here on; the best sellers take the places up to 0.
@@ -30,8 +28,8 @@ def recommend(
     owned = materialize(lookup(bought, catalogue, ["stock_code"], "inner").drop("stock_code"))
 
     items = lookup(sold.select(F.col("invoice").alias("basket"), "stock_code"), catalogue, ["stock_code"], "inner")
-    rules = _rules(materialize(items.drop("stock_code")), min_baskets, min_share)
-    suggested = lookup(owned, rules, ["item"], "inner").select(
+    rules = association_rules(materialize(items.drop("stock_code")), min_baskets)
+    suggested = join_groups(owned, rules, ["item"]).select(
         "customer_id",
         F.col("suggests").alias("item"),
         # A decimal sums to the same value in any order, which keeps ties and so the ranking repeatable.
@@ -48,7 +46,7 @@ def recommend(
     return lookup(best, catalogue, ["item"], "inner").select(RECOMMENDATIONS.columns)
 
 
-def _rules(items: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
+def association_rules(items: DataFrame, min_baskets: int) -> DataFrame:
     """Each ``item``, what it ``suggests``, and with what ``confidence``. A frequent pair is tried both ways."""
 
     def rule(given: str, suggested: str, baskets_with_given: str) -> Column:
@@ -56,10 +54,7 @@ def _rules(items: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
         return F.struct(F.col(given).alias("item"), F.col(suggested).alias("suggests"), "baskets", confidence)
 
     both = F.array(rule("item_a", "item_b", "baskets_a"), rule("item_b", "item_a", "baskets_b"))
-    rules = materialize(pairs_with_totals(items, min_baskets).select(F.inline(both)))
-    joint_purchases = rules.groupBy("item").agg(F.sum("baskets").alias("joint"))
-    strong = lookup(rules, joint_purchases, ["item"], "inner").where(ratio("baskets", "joint") >= min_share)
-    return materialize(strong.select("item", "suggests", "confidence"))
+    return materialize(pairs_with_totals(items, min_baskets).select(F.inline(both)))
 
 
 def _most_popular(bought: DataFrame, owned: DataFrame, count: int) -> DataFrame:

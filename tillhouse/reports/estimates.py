@@ -1,5 +1,7 @@
 """Dashboard figures from sketches of fixed size, for when exact counting would shuffle too much."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tillhouse.plans import rfm
 _DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# With this many counters, a product's line count is off by about 0.02% of all lines at most.
-_TRACKED_PRODUCTS = 10_000
+# A product's line count is off by at most this many times the lines per counter.
+_COUNT_ERROR = 3.5
+# Spark's sketch takes no more counters than this.
+_MOST_COUNTERS = 1_000_000
 # The tasks' product sketches are merged in this many groups before they are merged into one.
 _MERGE_GROUPS = 256
 
@@ -46,25 +50,32 @@ def invoice_quantiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def frequent_products(lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """All products on more than ``min_share`` of the sold lines, and none more than ``tolerance`` below that."""
+def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """All products on more than ``min_share`` of the sold lines, and none on less than four fifths of that.
+
+    The sketch is sized from the share. A share that no sketch can guarantee is refused.
+    """
+    margin = min_share / 10
+    if margin * _MOST_COUNTERS < _COUNT_ERROR:
+        raise ValueError(f"A share of {min_share} is too small for a sketch; count exactly instead.")
+    counters = math.ceil(_COUNT_ERROR / margin)
     sketches = (
         sales(lines, "stock_code")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(stock_code, {_TRACKED_PRODUCTS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(stock_code, {counters})").alias("sketch"),
             F.count("*").alias("lines"),
         )
     )
     # Grouping by a constant gives no row without sales, where a plain aggregate fails on the empty sketch.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
-    tracked = F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})")
+    tracked = F.expr(f"approx_top_k_estimate(sketch, {counters})")
     top = F.inline(tracked).alias("stock_code", "estimated_lines")
-    threshold = F.col("total_lines") * (min_share - tolerance / 2)
+    threshold = F.col("total_lines") * (min_share - margin)
     return merged.select(top, "total_lines").where(F.col("estimated_lines") > threshold)
 
 
