@@ -60,9 +60,16 @@ def _profile_column(rows: DataFrame, column: str) -> DataFrame:
 
 
 def conflicting_invoices(lines: DataFrame) -> DataFrame:
-    """Invoices whose lines differ in what should be one value, named in ``conflicts``. Nulls differ from nothing."""
+    """Invoices whose lines differ in what should be one value, named in ``conflicts``.
+
+    Null differs from any value, since reports give it a group of its own.
+    """
+
+    def varies(value: Column) -> Column:
+        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+
     shared = {"day": utc_day("invoice_date"), "customer_id": F.col("customer_id"), "country": F.col("country")}
-    conflicts = F.concat_ws(",", *[F.when(F.min(value) != F.max(value), name) for name, value in shared.items()])
+    conflicts = F.concat_ws(",", *[F.when(varies(value), name) for name, value in shared.items()])
     revenue = to_cents(total(line_revenue()))
     return (
         lines.where(known("invoice"))

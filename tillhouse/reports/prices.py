@@ -1,25 +1,36 @@
-"""How prices move, and what that does to revenue. Only sales with a positive quantity and price count."""
+"""How prices move, and what that does to revenue."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.lines import known, sales
-from tillhouse.functions.money import ratio, to_cents, total
-from tillhouse.operators.ranking import first_per_group
+from tillhouse.functions.money import CENTS, ratio, to_cents, total
+from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import materialize
 
 
-def price_periods(lines: DataFrame) -> DataFrame:
+def price_periods(lines: DataFrame, min_invoices: int = 3) -> DataFrame:
     """One row for each period in which a product kept its usual price, with the ``price_change`` that began it.
 
-    A month's usual price is the one on most lines, ties to the higher, since discounts lie below the list price.
-    A period runs up to but not including ``until_month``; months without sales do not end it.
+    A price leads a month if it is on more invoices than any other; after a tie the standing price stays. It starts
+    a period only once ``min_invoices`` confirm it in the months that it leads in a row, so a mistyped or discounted
+    line starts none. A period runs up to but not including ``until_month``; months without sales do not end it.
     """
-    counts = _paid_sales(lines).groupBy("stock_code", "month", "price").count()
-    usual = first_per_group(counts, ["stock_code", "month"], [F.desc("count"), F.desc("price")])
+    paid = sales(lines, "invoice_date").where(_is_paid()).groupBy("stock_code", month_of("day").alias("month"), "price")
+    counts = paid.agg(F.count_distinct("invoice").alias("invoices"))
+    best_two = top_per_group(counts, ["stock_code", "month"], [F.desc("invoices"), "price"], 2)
+    runner_up = F.lead("invoices", default=0).over(Window.partitionBy("stock_code", "month").orderBy("place"))
+    leaders = best_two.withColumn("leads", (F.col("place") == 1) & (F.col("invoices") > runner_up)).where("leads")
+
     by_month = Window.partitionBy("stock_code").orderBy("month")
-    compared = usual.withColumn("previous_price", F.lag("price").over(by_month))
-    return compared.where(~F.col("price").eqNullSafe(F.col("previous_price"))).select(
+    previous, differs = F.lag("price").over(by_month), ~F.col("price").eqNullSafe(F.col("previous_price"))
+    in_runs = leaders.withColumn("previous_price", previous).withColumn("run", F.count_if(differs).over(by_month))
+    runs = in_runs.groupBy("stock_code", "run", "price").agg(
+        F.min("month").alias("month"), F.sum("invoices").alias("invoices")
+    )
+    confirmed = runs.where(F.col("invoices") >= min_invoices).withColumn("previous_price", previous)
+    return confirmed.where(differs).select(
         "stock_code",
         F.col("month").alias("from_month"),
         F.lead("month").over(by_month).alias("until_month"),
@@ -29,35 +40,35 @@ def price_periods(lines: DataFrame) -> DataFrame:
 
 
 def monthly_bridge(lines: DataFrame) -> DataFrame:
-    """For each month with sales, four effects that lead from the previous month's revenue to its own.
+    """Five effects that lead, to the cent, from the previous month's revenue of all dated sales to each month's own.
 
-    Products sold in only one of the two months are gained or lost. For the others, the change in units at the old
-    mean price, in whole cents per product, is the volume effect, and the rest is the price effect.
+    Products paid for in only one of the two months are gained or lost. For the others, the change in units at the
+    old mean price, in whole cents per product, is the volume effect. The change in corrections, refunds and lines
+    without a product is ``other_effect``, and the price effect is the rest. A month without sales has a row if the
+    month before it had any, up to the last month with sales.
     """
-    products = _paid_sales(lines).groupBy("stock_code", "month")
-    figures = products.agg(F.struct(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")).alias("now"))
-    earlier = figures.select("stock_code", F.add_months("month", 1).alias("month"), F.col("now").alias("before"))
-
-    def change(figure: str) -> Column:
-        return F.col("now")[figure] - F.col("before")[figure]
-
-    volume_cents = F.call_function("div", change("units") * F.col("before.revenue") * 100, F.col("before.units"))
-    volume_effect = volume_cents.cast("decimal(20,0)") / 100
-    return (
-        figures.join(earlier, ["stock_code", "month"], "full")
-        .groupBy(F.col("month").alias("month_start"))
-        .agg(
-            to_cents(total("before.revenue")).alias("previous_revenue"),
-            to_cents(total("now.revenue", where=F.isnull("before"))).alias("gained_products"),
-            to_cents(-total("before.revenue", where=F.isnull("now"))).alias("lost_products"),
-            to_cents(total(volume_effect)).alias("volume_effect"),
-            to_cents(total(change("revenue") - volume_effect)).alias("price_effect"),
-            to_cents(F.sum("now.revenue")).alias("total_revenue"),
-        )
-        .where(known("total_revenue"))
-    )
+    product = F.when(_is_paid(), F.col("stock_code")).alias("product")
+    months = sales(lines, "invoice_date").groupBy(product, month_of("day").alias("month_start"))
+    figures = materialize(months.agg(F.sum("quantity").alias("units"), total("revenue").alias("revenue")))
+    carried = figures.withColumn("month_start", F.add_months("month_start", 1))
+    carried = carried.where(F.col("month_start") <= figures.agg(F.max("month_start")).scalar())
+    both = figures.unionByName(carried.toDF("product", "month_start", "old_units", "old_revenue"), True)
+    products = both.groupBy("product", "month_start").agg(*(F.sum(name).alias(name) for name in both.columns[2:]))
+
+    more_units, is_product = F.col("units") - F.col("old_units"), known("product")
+    volume_cents = F.call_function("div", more_units * F.col("old_revenue") * 100, F.col("old_units"))
+    effects = {
+        "gained_products": total("revenue", where=is_product & F.isnull("old_revenue")),
+        "lost_products": -total("old_revenue", where=is_product & F.isnull("revenue")),
+        "volume_effect": total(volume_cents.cast("decimal(20,0)") / 100, where=is_product),
+        "other_effect": total("revenue", where=~is_product) - total("old_revenue", where=~is_product),
+    }
+    amounts = {"previous_revenue": total("old_revenue"), **effects, "total_revenue": total("revenue")}
+    bridge = products.groupBy("month_start").agg(*(to_cents(amount).alias(name) for name, amount in amounts.items()))
+    rest = F.col("total_revenue") - F.col("previous_revenue") - sum(map(F.col, effects))
+    price_effect = rest.cast(CENTS).alias("price_effect")
+    return bridge.select("month_start", "previous_revenue", *effects, price_effect, "total_revenue")
 
 
-def _paid_sales(lines: DataFrame) -> DataFrame:
-    sold = sales(lines, "stock_code", "invoice_date").where((F.col("quantity") > 0) & (F.col("price") > 0))
-    return sold.withColumn("month", month_of("day"))
+def _is_paid() -> Column:
+    return known("stock_code") & (F.col("quantity") > 0) & (F.col("price") > 0)
