@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import datasets
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, plan_of
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session, configured
 
@@ -38,19 +38,41 @@ def either_size(request, spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all that a job checkpoints or writes on the way to its result."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_data(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

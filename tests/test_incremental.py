@@ -1,10 +1,12 @@
 """Incremental loads touch only what they must, and can be repeated."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, at, data_files, line, lines_frame, rows_of
 from tillhouse.plans import incremental, maintenance, tables
-from tillhouse.plans.dimensions import PRODUCT
+from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.silver import read_star
 from tillhouse.plans.workspace import existing_warehouse
 from tillhouse.quality import audits
@@ -12,6 +14,7 @@ from tillhouse.sources.inputs import read_lines
 
 
 def untouched_partitions(before, table):
+    table.expire()
     return sorted({path.parent.name for path in before & data_files(table.path)})
 
 
@@ -47,20 +50,31 @@ MARCH = [line("2", "C"), line("2", "C"), line(None)]
 
 
 @pytest.mark.parametrize("loads", [[JANUARY + FEBRUARY, MARCH, MARCH], [MARCH, FEBRUARY, [], JANUARY]])
-def test_resent_invoices_end_the_same_in_any_order_and_may_empty_a_month(warehouse, loads):
+def test_resent_invoices_end_the_same_in_any_order_and_may_empty_a_day(warehouse, loads):
     table = warehouse.table(incremental.LATEST_LINES)
     for load in loads:
         incremental.merge_resent_invoices(table, lines_frame(load))
-    assert_same_rows(table.read().drop("load_month"), lines_frame(JANUARY + MARCH))
+    assert_same_rows(table.read().drop("load_day"), lines_frame(JANUARY + MARCH))
 
 
-def test_a_resend_rewrites_only_months_that_gain_or_lose_lines(warehouse):
+def test_a_resend_rewrites_only_days_that_gain_or_lose_lines(warehouse):
     table, other = warehouse.table(incremental.LATEST_LINES), [line("9", ingestion_time="2020-02-06")]
     incremental.merge_resent_invoices(table, lines_frame(JANUARY + FEBRUARY + other))
     before = data_files(table.path)
     incremental.merge_resent_invoices(table, lines_frame(MARCH))
-    assert_same_rows(table.read().drop("load_month"), lines_frame(JANUARY + other + MARCH))
-    assert untouched_partitions(before, table) == ["load_month=2020-01-01"]
+    assert_same_rows(table.read().drop("load_day"), lines_frame(JANUARY + other + MARCH))
+    assert untouched_partitions(before, table) == ["load_day=2020-01-05", "load_day=2020-02-06"]
+
+
+def test_a_resend_makes_one_narrow_pass_and_then_reads_only_the_affected_days(spark, warehouse, stored_plans):
+    table = warehouse.table(incremental.LATEST_LINES)
+    incremental.merge_resent_invoices(table, lines_frame(JANUARY + FEBRUARY))
+    stored_plans.clear()
+    incremental.merge_resent_invoices(table, lines_frame(MARCH))
+    narrow, rewrite = re.findall(r"\) Scan parquet.*?ReadSchema: \S+", "".join(stored_plans), re.DOTALL)
+    assert "ReadSchema: struct<invoice:string,ingestion_time:timestamp>" in narrow
+    days_read = re.findall(r"2020-\d\d-\d\d", rewrite.partition("PartitionFilters")[2])
+    assert sorted(days_read) == ["2020-02-05", "2020-03-02"]
 
 
 def test_the_mart_is_restated_from_new_deliveries_alone_and_rounded_once(warehouse):
@@ -71,18 +85,18 @@ def test_the_mart_is_restated_from_new_deliveries_alone_and_rounded_once(warehou
     assert warehouse.read(incremental.REVENUE_LEDGER).count() == 2
 
 
-def test_repairing_history_and_then_keys_leaves_no_revenue_on_closed_versions(spark, awkward_data):
+def test_repairing_keys_leaves_no_revenue_on_closed_versions(spark, awkward_data):
     warehouse = existing_warehouse(spark, awkward_data)
 
-    def rows_by_status():
-        audit = audits.key_statuses(warehouse.read(tables.FACT), warehouse.read(PRODUCT.table), PRODUCT)
+    def rows_by_status(dimension):
+        audit = audits.key_statuses(warehouse.read(tables.FACT), warehouse.read(dimension.table), dimension)
         return dict(rows_of(audit.select("status", "fact_rows")))
 
-    before = rows_by_status()
-    maintenance.repair_dimension(warehouse, PRODUCT)
+    statuses = list(map(rows_by_status, DIMENSIONS))
     maintenance.repair_fact_keys(warehouse)
-    assert before["closed"] > 0
-    assert rows_by_status() == {**before, "closed": 0, "current": before["current"] + before["closed"]}
+    for dimension, before in zip(DIMENSIONS, statuses, strict=True):
+        assert before["closed"] > 0
+        assert rows_by_status(dimension) == {**before, "closed": 0, "current": before["current"] + before["closed"]}
 
 
 def test_reconciliation_notices_a_lost_line_and_a_wrong_mart(spark, awkward_data, warehouse):

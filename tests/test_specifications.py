@@ -14,21 +14,6 @@ JOBS = find_jobs()
 SPECIFIED = sorted(JOBS.keys() & {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql")})
 
 
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The plans of all that a job checkpoints or writes on the way to its result."""
-    plans, frames = [], type(spark.range(0))
-    checkpoint, write = frames.checkpoint, frames.write.fget
-
-    def noted(rows):
-        plans.append(plan_of(rows))
-        return rows
-
-    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(noted(rows)))
-    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
-    return plans
-
-
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_sample_data(spark, small_data, name):
     assert_same_rows(JOBS[name](spark, small_data), query(small_data, specification(name)))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import shutil
 from dataclasses import replace
 from datetime import date
 from itertools import pairwise
@@ -19,6 +20,7 @@ from tillhouse.sources import files
 from tillhouse.sources.schemas import SchemaMismatch, TableSpec
 from tillhouse.sources.serving import CatalogPublisher, ConnectorPublisher, ServedTable, describe
 from tillhouse.sources.stored import StoredTable, UnreadableTable
+from tillhouse.streaming.sinks import append_batch
 
 SPEC = TableSpec("things", "id bigint, day date", partition_by="day", cluster_by=("id",))
 MONDAY, TUESDAY = date(2021, 2, 1), date(2021, 2, 2)
@@ -69,7 +71,58 @@ def test_replacing_partitions_touches_no_other_day(table):
     before = data_files(table.path)
     table.replace_partitions(things((5, TUESDAY), (6, None)))
     assert rows_of(table.read()) == [(1, MONDAY), (5, TUESDAY), (6, None)]
+    assert table.expire() == []
     assert [path.parent.name for path in before & data_files(table.path)] == ["day=2021-02-01"]
+    table.replace_partitions(things(), cleared=[MONDAY, None])
+    assert rows_of(table.read()) == [(5, TUESDAY)]
+
+
+@pytest.mark.parametrize("lost", [1, 3])
+def test_lost_files_are_an_error(table, lost):
+    for path in sorted(data_files(table.path))[:lost]:
+        path.unlink()
+    with pytest.raises(UnreadableTable, match=f"stored as 3 files, but .* has {3 - lost}"):
+        table.read()
+
+
+def test_only_what_this_run_wrote_is_expired(spark, table, tmp_path):
+    shutil.copytree(table.path, tmp_path / "earlier")
+    earlier = StoredTable(spark, str(tmp_path / "earlier"), SPEC)
+    for number in (4, 5):
+        earlier.replace(things((number, MONDAY)))
+    assert [Path(folder).name for folder in earlier.expire()] == ["load=000001-full"]
+    assert sorted(os.listdir(earlier.path)) == ["load=000001-full", "load=000003-full"]
+    with pytest.raises(PermissionError):
+        files.folders_of_run(spark).remove(earlier.path)
+
+
+def test_many_batches_leave_few_loads_and_a_repeated_one_counts_once(spark, tmp_path):
+    table, folders = StoredTable(spark, str(tmp_path / "log"), TableSpec("log", "id bigint")), []
+    for number in range(66):
+        for _ in range(2):
+            append_batch(table, spark.range(number, number + 1, numPartitions=1), number)
+        folders.append(len(os.listdir(table.path)))
+    assert (max(folders), folders[-1]) == (14, 3)
+    assert rows_of(table.read()) == [(number,) for number in range(66)]
+
+
+def test_recent_rows_come_from_the_last_append_that_had_any(table):
+    assert table.read_recent().count() == 3
+    table.append(things((4, MONDAY)))
+    table.append(things())
+    assert rows_of(table.read_recent()) == [(4, MONDAY)]
+    table.gather_partitions()
+    table.expire()
+    assert rows_of(table.read_recent()) == [(1, MONDAY), (4, MONDAY)]
+
+
+def test_formats_are_passed_on_and_a_table_format_is_not_read_as_plain_files(spark, tmp_path):
+    things((1, MONDAY)).write.orc(str(tmp_path / "old"))
+    table = StoredTable(spark, str(tmp_path / "new"), SPEC, str(tmp_path / "old"), "json", inherited_format="orc")
+    assert rows_of(spark.read.json(table.consolidate())) == rows_of(table.read()) == [(1, MONDAY)]
+    (tmp_path / "old/_delta_log").mkdir()
+    with pytest.raises(UnreadableTable, match="is a delta table, not parquet"):
+        StoredTable(spark, str(tmp_path / "other"), SPEC, inherited=str(tmp_path / "old")).read()
 
 
 def test_inherited_data_is_read_in_place_and_never_changed(spark, tmp_path):
@@ -111,7 +164,7 @@ def test_a_damaged_file_is_an_error_even_if_the_session_ignores_such_files(spark
         table.read().collect()
 
 
-def test_a_hot_day_is_stored_as_sorted_files_whose_ranges_do_not_overlap(spark, table):
+def test_a_hot_day_is_stored_as_sorted_files_whose_ranges_do_not_overlap(spark, table, as_if_large):
     table.replace(spark.range(4_000).select((F.hash("id") % 1000).alias("id"), F.lit(MONDAY).alias("day")))
     contents = sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in data_files(table.consolidate()))
     assert len(contents) > 4
@@ -157,6 +210,42 @@ def test_a_failed_publication_leaves_the_published_table_and_nothing_else(spark,
     assert [served.name for served in spark.catalog.listTables("depot")] == ["things"]
 
 
+def test_a_failed_rename_leaves_the_published_table(spark, table, monkeypatch):
+    CatalogPublisher().publish(table, "yard", "things", {})
+    table.replace(things())
+    run = spark.sql
+
+    def fail_to_rename_the_new_entry(statement):
+        if re.match(r"ALTER TABLE \S+pending_[0-9a-f]+ RENAME", statement):
+            raise OSError("catalog down")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", fail_to_rename_the_new_entry)
+    with pytest.raises(OSError, match="catalog down"):
+        CatalogPublisher().publish(table, "yard", "things", {})
+    assert spark.table("yard.things").count() == 3
+    assert [served.name for served in spark.catalog.listTables("yard")] == ["things"]
+
+
+def test_publishing_after_an_append_rewrites_only_the_days_that_it_added_to(spark, table):
+    table.append(things((4, None), (5, date(2021, 2, 3))))
+    before = data_files(table.path)
+    for _ in range(2):
+        CatalogPublisher().publish(table, "store", "things", {})
+    assert {path.parent.name for path in data_files(table.path) - before} == {"day=__HIVE_DEFAULT_PARTITION__"}
+    table.expire()
+    assert rows_of(spark.table("store.things")) == rows_of(table.read())
+    assert rows_of(spark.table("store.things").where("day IS NULL")) == [(3, None), (4, None)]
+
+
+def test_a_connector_gets_the_layout():
+    stored = Mock()
+    stored.spec = SPEC
+    ConnectorPublisher("outside", partition_option="by", cluster_option="order").publish(stored, "shop", "things", {})
+    saved = {"format": "outside", "mode": "overwrite", "table": "shop.things", "by": "day", "order": "id"}
+    stored.read().write.save.assert_called_once_with(**saved)
+
+
 def test_a_table_under_a_relative_path_is_published_where_it_lies(spark, table):
     CatalogPublisher().publish(StoredTable(spark, os.path.relpath(table.path), SPEC), "default", "nearby", {})
     assert spark.table("nearby").count() == 3

@@ -49,11 +49,13 @@ def upsert(
     shape: Versioned,
     load_time: datetime,
     tracked: Sequence[str] | None = None,
+    lowest_key: int = 1,
 ) -> DataFrame:
     """Close the open versions of the loaded ``members`` and add a new one for each.
 
     Members that are not loaded stay as they are, and a null member matches stored null members. With
-    ``tracked``, a member is left alone if it has exactly one open version and that agrees in those columns.
+    ``tracked``, a member is left alone if it has exactly one open version and that agrees in those columns. New
+    keys count on from the stored ones, and from ``lowest_key`` at least.
     """
     members = materialize(members)
     repeated = members.groupBy(shape.member).count().where(F.col("count") > 1).take(1)
@@ -61,7 +63,7 @@ def upsert(
         raise ValueError(f"{shape.member} {repeated[0][0]!r} is loaded more than once.")
     if tracked is not None:
         members = join_on(members, _settled(history, shape), [shape.member, *tracked], "anti", match_nulls=True)
-    added = open_versions(members, shape, load_time, next_key(history, shape.key))
+    added = open_versions(members, shape, load_time, max(next_key(history, shape.key), lowest_key))
 
     loaded = added.select(shape.member, F.lit(True).alias("_loaded"))
     formerly_open = lookup(history.where("is_current"), loaded, [shape.member], match_nulls=True).withColumns(
@@ -104,6 +106,12 @@ def current_keys(history: DataFrame, shape: Versioned) -> DataFrame:
     return history.where("is_current").groupBy(shape.member).agg(F.max(shape.key).alias(shape.key))
 
 
+def unlike_current(members: DataFrame, history: DataFrame, shape: Versioned) -> DataFrame:
+    """The ``members`` that have no open version, or whose attributes differ from that with the largest key."""
+    current = first_per_group(history.where("is_current"), [shape.member], [F.desc(shape.key)])
+    return join_on(members, current, [shape.member, *shape.attributes], "anti", match_nulls=True)
+
+
 def successors(history: DataFrame, shape: Versioned) -> DataFrame:
     """The key of each closed version, with its member's open one as ``surviving_key``, if there is one."""
     closed = history.where(~F.col("is_current")).select(shape.key, shape.member)

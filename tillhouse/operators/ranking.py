@@ -1,12 +1,20 @@
 """Row numbers, equal-sized buckets and top rows, without sending a table or a group to one task."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.skew import ROW_IN_SLICE, SLICE, sort_into_slices
+from tillhouse.session import hot_key_rows, shuffle_partitions
+
+# Ranges are hashed to tasks and may collide, so there are several per task.
+_RANGES_PER_TASK = 4
+# Range limits are drawn from a sample that has this many rows of the smallest key that can be hot.
+_SIGHTINGS = 100
 
 
 def top_per_group(
@@ -41,6 +49,37 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return sliced.select((F.col(ROW_IN_SLICE) + shift).alias(name), *rows.columns)
 
 
+def number_by_source(rows: DataFrame, source: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """As :func:`number_rows`, for costly ``rows`` that correspond one to one to a cheap, unchanging ``source``.
+
+    Both have the ``order`` columns. Range limits and sizes are taken from ``source`` and become literals, so
+    ``rows`` are computed once, are not stored, and get the same numbers in every attempt. Limits cannot split rows
+    that tie, so if those would swamp a task, :func:`number_rows` does the work.
+    """
+    spark, key = rows.sparkSession, F.struct(*order)
+    tasks, hot = shuffle_partitions(spark), hot_key_rows(spark)
+    sample = source.select(*order).sample(min(1.0, _SIGHTINGS / hot), seed=0).hint("rebalance")
+    ranges = sample.repartitionByRange(_RANGES_PER_TASK * tasks, *order).groupBy(F.spark_partition_id())
+    firsts = [first for _, first in sorted(ranges.agg(F.to_json(F.min(key))).collect())]
+    limits = F.from_json(F.lit(f"[{','.join(firsts)}]"), f"array<{sample.schema.simpleString()}>")
+
+    def in_ranges(table: DataFrame) -> DataFrame:
+        """Add the number of limits at or below each row, by binary search."""
+        table = table.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(firsts).bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            table = table.withColumn(SLICE, F.when(key >= F.get(limits, further - 1), further).otherwise(F.col(SLICE)))
+        return table
+
+    sizes = dict(in_ranges(source).groupBy(SLICE).count().collect())
+    if max(sizes.values(), default=0) > max(hot, 2 * sum(sizes.values()) / tasks):
+        return number_rows(rows, order, name, start)
+    before = list(accumulate((sizes.get(index, 0) for index in range(len(firsts))), initial=start - 1))
+    in_range = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    number = F.from_json(F.lit(json.dumps(before)), "array<bigint>")[F.col(SLICE)] + in_range
+    return in_ranges(rows).select(number.alias(name), *rows.columns)
+
+
 def next_key(rows: DataFrame, key: str) -> int:
     """The first unused value of a surrogate key: the largest plus 1, or 1 for an empty table."""
     [(largest, missing)] = rows.agg(F.max(key), F.count_if(F.isnull(key))).collect()

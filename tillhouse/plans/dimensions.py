@@ -83,11 +83,17 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame,
     table, tag, shape = warehouse.table(dimension.table), load_tag(load_time), dimension.shape
     if table.has_load(tag):
         return
-    members = dimension.members(lines)
+    members, stored = dimension.members(lines), stored_history(warehouse, dimension)
     if table.exists():
         tracked = shape.attributes if warehouse.settings.changed_only else None
-        table.replace(history.upsert(table.read(), members, shape, load_time, tracked), tag)
-    elif warehouse.table(tables.FACT).exists():
-        raise UnreadableTable(f"There is a fact, but no {table.spec.name} in {table.path}; keys must not start over.")
+        table.replace(history.upsert(stored, members, shape, load_time, tracked), tag)
     else:
         table.replace(history.open_versions(members, shape, load_time), tag)
+
+
+def stored_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The dimension's versions, or none before its first load. It is an error if it has vanished from under a fact."""
+    table = warehouse.table(dimension.table)
+    if not table.exists() and warehouse.table(tables.FACT).exists():
+        raise UnreadableTable(f"There is a fact, but no {table.spec.name} in {table.path}; keys must not start over.")
+    return table.read_or_empty()

@@ -1,20 +1,31 @@
 """Gold: three revenue marts and the customer segments, recomputed in full from the star schema."""
 
+from pyspark.sql import DataFrame
+
 from tillhouse.plans import marts, rfm, tables
-from tillhouse.plans.silver import read_star
+from tillhouse.plans.silver import Star, read_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
 
 
 def load_gold(warehouse: Warehouse) -> None:
-    """Replace the four marts, side by side, and publish them once all are stored."""
-    star = read_star(warehouse)
-    scoring = rfm.DOCUMENTED if warehouse.settings.documented_segments else rfm.PUBLISHED
+    """Replace the four marts, and publish them once all are stored."""
+    store_marts(warehouse, read_star(warehouse))
+    warehouse.publish(*tables.GOLD)
+
+
+def store_marts(warehouse: Warehouse, star: Star) -> None:
+    """Replace the four marts, side by side."""
     builders = {
         tables.REVENUE_MONTHLY: lambda: marts.monthly_revenue(star.fact, star.dates),
         tables.TOP_PRODUCTS: lambda: marts.top_products(star.fact, star.products),
         tables.REVENUE_COUNTRY: lambda: marts.country_revenue(star.fact, star.countries),
-        tables.RFM_ANALYSIS: lambda: rfm.segments(rfm.purchases(star.fact, star.customers, star.dates), scoring),
+        tables.RFM_ANALYSIS: lambda: customer_segments(warehouse, star.fact, star.customers, star.dates),
     }
     concurrently(warehouse.spark, lambda spec: warehouse.table(spec).replace(builders[spec]()), builders)
-    warehouse.publish(*builders)
+
+
+def customer_segments(warehouse: Warehouse, fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """The segments, scored as the warehouse's settings say."""
+    scoring = rfm.DOCUMENTED if warehouse.settings.documented_segments else rfm.PUBLISHED
+    return rfm.segments(rfm.purchases(fact, customers, dates), scoring)

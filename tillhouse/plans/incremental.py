@@ -10,10 +10,10 @@ from tillhouse.functions.dates import moment, month_of, utc_day
 from tillhouse.functions.lines import is_sale, known, sales
 from tillhouse.functions.money import AMOUNT, EXACT_SUM, to_cents, total
 from tillhouse.operators import history
-from tillhouse.operators.joins import lookup, prefilter, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.pruning import on_dates_of
 from tillhouse.operators.ranking import next_key
-from tillhouse.plans.dimensions import DIMENSIONS, Dimension
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension, stored_history
 from tillhouse.plans.silver import transactions
 from tillhouse.plans.tables import FACT, INVOICE_DAY, REVENUE_MONTHLY
 from tillhouse.plans.warehouse import Warehouse, load_tag
@@ -27,7 +27,7 @@ DAILY_SALES = TableSpec(
     f"revenue decimal(18,4), ingestion_time timestamp, {INVOICE_DAY} date",
     partition_by=INVOICE_DAY,
 )
-LATEST_LINES = TableSpec("latest_lines", f"{DELIVERED_LINE}, load_month date", partition_by="load_month")
+LATEST_LINES = TableSpec("latest_lines", f"{DELIVERED_LINE}, load_day date", partition_by="load_day")
 REVENUE_LEDGER = TableSpec(
     "revenue_ledger", f"invoice_month date, ingestion_time timestamp, lines bigint, revenue {EXACT_SUM}"
 )
@@ -35,11 +35,15 @@ REVENUE_LEDGER = TableSpec(
 
 def append_to_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
     """Add the sales among ``lines`` to the fact. Only members without an open version get a new one."""
-    fact, tag = warehouse.table(FACT), load_tag(load_time)
-    if not fact.has_load(tag):
+    if not warehouse.table(FACT).has_load(load_tag(load_time)):
         add_unknown_members(warehouse, lines.where(is_sale()), load_time)
-        histories = [warehouse.read(dimension.table) for dimension in DIMENSIONS]
-        fact.append(transactions(lines, histories, next_key(fact.read_or_empty(), "transaction_key")), tag)
+        append_sales(warehouse, lines, load_time)
+
+
+def append_sales(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
+    """Append the sales with the dimensions' open keys. They are numbered on from the last append, the highest."""
+    fact, histories = warehouse.table(FACT), [warehouse.read(dimension.table) for dimension in DIMENSIONS]
+    fact.append(transactions(lines, histories, next_key(fact.read_recent(), "transaction_key")), load_tag(load_time))
 
 
 def add_unknown_members(
@@ -51,7 +55,7 @@ def add_unknown_members(
     def add(dimension: Dimension) -> None:
         table, shape = warehouse.table(dimension.table), dimension.shape
         if not table.has_load(tag):
-            stored = table.read_or_empty()
+            stored = stored_history(warehouse, dimension)
             members = dimension.members(lines).where(known(shape.member))
             unknown = members.join(history.current_keys(stored, shape), shape.member, "anti")
             table.append(history.open_versions(unknown, shape, load_time, next_key(stored, shape.key)), tag)
@@ -96,34 +100,30 @@ def resent_invoices(lines: DataFrame) -> DataFrame:
 def merge_resent_invoices(table: StoredTable, lines: DataFrame) -> None:
     """Merge whole deliveries into a ``LATEST_LINES`` table, which holds each invoice as it was last sent.
 
-    A delivery that is merged again replaces itself, so lines without an invoice are kept exactly once. Only
-    load months that gain or lose lines are rewritten.
+    A delivery that is merged again replaces itself, so lines without an invoice are kept exactly once. One pass
+    over the stored invoice numbers and load times finds the load days that lose lines. Only those, and the days of
+    the deliveries, are read in full and rewritten.
     """
-    load_month = month_of(utc_day("ingestion_time")).alias("load_month")
-    arrived = lines.select(*LINE_COLUMNS, "ingestion_time", load_month)
+    arrived = lines.select(*LINE_COLUMNS, "ingestion_time", utc_day("ingestion_time").alias("load_day"))
     if not table.exists():
-        table.replace(_mark_latest(arrived, resent_invoices(arrived)).where("is_latest").drop("is_latest"))
+        table.replace(_latest(arrived, resent_invoices(arrived)))
         return
 
-    deliveries = materialize(arrived.select("ingestion_time", "load_month").distinct())
-    others = lookup(table.read(), deliveries.drop("load_month"), ["ingestion_time"], "anti")
-    resent = resent_invoices(prefilter(others, arrived.select("invoice").distinct()).unionByName(arrived))
-    merged = _mark_latest(others.unionByName(arrived), resent)
-    latest = merged.where("is_latest").drop("is_latest")
-
-    months = merged.groupBy("load_month").agg(F.every("is_latest").alias("whole"), F.some("is_latest").alias("filled"))
-    shrinking = materialize(months.where(~F.col("whole")))
-    if shrinking.where(~F.col("filled")).isEmpty():
-        table.replace_partitions(latest.where(on_dates_of(union_all([deliveries, shrinking]), "load_month")))
-    else:
-        # A partition overwrite cannot empty a month, so in that rare case the whole table is replaced.
-        table.replace(latest)
+    sending = ["invoice", "ingestion_time", "load_day"]
+    new = materialize(arrived.select(sending).distinct())
+    others = lookup(table.read(), new.select("ingestion_time").distinct(), ["ingestion_time"], "anti")
+    earlier = materialize(lookup(others.select(sending), new.select("invoice"), ["invoice"], "semi").distinct())
+    resent = resent_invoices(earlier.unionByName(new))
+    replaced = earlier.join(resent, "invoice").where(F.col("ingestion_time") < F.col("last_sent"))
+    days = materialize(union_all([new, replaced]).select("load_day").distinct())
+    merged = others.where(on_dates_of(days, "load_day")).unionByName(arrived)
+    table.replace_partitions(_latest(merged, resent), cleared=[row.load_day for row in days.collect()])
 
 
-def _mark_latest(lines: DataFrame, resent: DataFrame) -> DataFrame:
-    """Mark the lines that no later delivery replaces. Few invoices come twice, so only those are looked up."""
+def _latest(lines: DataFrame, resent: DataFrame) -> DataFrame:
+    """The lines that no later delivery replaces. Few invoices come twice, so only those are looked up."""
     is_latest = F.isnull("last_sent") | (F.col("ingestion_time") == F.col("last_sent"))
-    return lookup(lines, resent.drop("first_sent"), ["invoice"]).select(*lines.columns, is_latest.alias("is_latest"))
+    return lookup(lines, resent.drop("first_sent"), ["invoice"]).where(is_latest).select(lines.columns)
 
 
 def restate_monthly_revenue(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

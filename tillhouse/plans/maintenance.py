@@ -43,10 +43,12 @@ def repair_fact_keys(warehouse: Warehouse) -> DataFrame:
     """Store and return the fact with each closed key replaced by that of its member's open version.
 
     The marts join open versions only, so they book the revenue on closed keys under no product, country or month.
+    The histories are repaired first, which gives every member exactly one open version; so no closed key is left.
     """
 
     def successors(dimension: Dimension) -> tuple[str, DataFrame]:
-        return dimension.shape.key, materialize(history.successors(warehouse.read(dimension.table), dimension.shape))
+        repaired = repair_dimension(warehouse, dimension)
+        return dimension.shape.key, materialize(history.successors(repaired, dimension.shape))
 
     replacements = dict(concurrently(warehouse.spark, successors, DIMENSIONS))
     return warehouse.store(FACT, history.repoint(warehouse.read(FACT), replacements))

@@ -9,8 +9,8 @@ from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.settings import Settings
 from tillhouse.plans.silver import load_silver
-from tillhouse.plans.tables import BRONZE, SILVER
-from tillhouse.plans.warehouse import Warehouse, load_tag
+from tillhouse.plans.tables import BRONZE
+from tillhouse.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +27,7 @@ def refresh(
     if not (input_path or "").strip():
         raise ValueError("The input path is empty.")
     warehouse = Warehouse(spark, warehouse_path, settings or Settings())
-    newest = max(map(warehouse.last_load, (BRONZE, *SILVER)))
-    if newest > load_tag(load_time):
-        raise ValueError(f"The warehouse already holds the later load {newest}; history only moves forward.")
+    warehouse.refuse_earlier_than_stored(load_time)
 
     log.info("Loading %s into %s as of %s", input_path, warehouse_path, load_time.isoformat())
     load_bronze(warehouse, input_path, load_time)

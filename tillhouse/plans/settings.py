@@ -15,7 +15,8 @@ class Settings:
     """Departures from the defaults in :mod:`tillhouse.plans.tables`.
 
     ``databases`` is keyed by layer. ``names``, ``folders``, ``labels`` and ``inherited`` are keyed by a table's
-    default name; ``inherited`` gives the Parquet data of an earlier system with which a table starts.
+    default name; ``inherited`` gives the data of an earlier system with which a table starts. That is read with
+    the Spark data source ``inherited_format``, and the warehouse's own files are in ``storage_format``.
     ``changed_only`` gives new versions only to new or changed members, instead of to every loaded one.
     ``documented_segments`` scores customers by :data:`tillhouse.plans.rfm.DOCUMENTED`.
     """
@@ -25,6 +26,8 @@ class Settings:
     folders: Mapping[str, str] = field(default_factory=dict)
     labels: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     inherited: Mapping[str, str] = field(default_factory=dict)
+    inherited_format: str = "parquet"
+    storage_format: str = "parquet"
     csv_options: Mapping[str, str] = field(default_factory=dict)
     publisher: Publisher = field(default_factory=CatalogPublisher)
     changed_only: bool = False

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import sales
 from tillhouse.functions.money import AMOUNT
 from tillhouse.operators.history import current_keys
-from tillhouse.operators.joins import lookup_each
-from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.joins import lookup, lookup_each
+from tillhouse.operators.ranking import first_per_group, number_by_source
 from tillhouse.plans.dimensions import DIMENSIONS, load_dimension
 from tillhouse.plans.tables import FACT, INVOICE_DAY, SILVER
 from tillhouse.plans.warehouse import Warehouse, load_tag
@@ -31,6 +31,16 @@ class Star(NamedTuple):
     dates: DataFrame
     fact: DataFrame
 
+    def across_versions(self) -> "Star":
+        """The star as the marts must see it if old sales keep their keys: every version counts as open.
+
+        A product's versions all take its latest description, so that a renamed product stays one.
+        """
+        latest = first_per_group(self.products, ["stock_code"], [F.desc("is_current"), F.desc("product_key")])
+        products = lookup(self.products.drop("description"), latest.select("stock_code", "description"), ["stock_code"])
+        histories = self.customers, products, self.countries, self.dates
+        return Star(*(versions.withColumn("is_current", F.lit(True)) for versions in histories), self.fact)
+
 
 def read_star(warehouse: Warehouse) -> Star:
     """The stored star schema. It is refused half loaded, when the fact would point at closed versions."""
@@ -42,7 +52,7 @@ def read_star(warehouse: Warehouse) -> Star:
 
 
 def transactions(lines: DataFrame, histories: Sequence[DataFrame], first_key: int = 1) -> DataFrame:
-    """One fact row per sold line, numbered from ``first_key`` by invoice, then by its keys and amounts.
+    """One fact row per sold line, numbered from ``first_key`` by invoice, then by its other values.
 
     ``histories`` are the four dimensions in the order of ``DIMENSIONS``. A line takes the key of the open
     version of each of its values, and a null key where the value is null or unknown.
@@ -58,9 +68,9 @@ def transactions(lines: DataFrame, histories: Sequence[DataFrame], first_key: in
         F.col("revenue").cast(AMOUNT),
     )
     keys = {d.shape.member: current_keys(versions, d.shape) for d, versions in zip(DIMENSIONS, histories, strict=True)}
-    keyed = lookup_each(sold, keys).withColumn(INVOICE_DAY, F.col("date")).drop(*keys)
-    order = ["invoice", *(dimension.shape.key for dimension in DIMENSIONS), "quantity", "price"]
-    return FACT.conform(number_rows(keyed, order, "transaction_key", first_key))
+    order = ["invoice", *keys, "quantity", "price"]
+    numbered = number_by_source(lookup_each(sold, keys), sold, order, "transaction_key", first_key)
+    return FACT.conform(numbered.withColumn(INVOICE_DAY, F.col("date")).drop(*keys))
 
 
 def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:

@@ -19,7 +19,7 @@ keys AS (
 FROM prior_fact
 UNION ALL
 SELECT (SELECT coalesce(max(transaction_key), 0) FROM prior_fact) + row_number() OVER (
-        ORDER BY invoice, c.key NULLS FIRST, p.key NULLS FIRST, n.key NULLS FIRST, d.key NULLS FIRST,
+        ORDER BY invoice, customer_id NULLS FIRST, stock_code NULLS FIRST, country NULLS FIRST, day NULLS FIRST,
             quantity NULLS FIRST, price NULLS FIRST
     ),
     c.key, p.key, n.key, d.key, invoice, quantity, price, revenue::DECIMAL(18, 4), day

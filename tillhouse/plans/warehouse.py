@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import as_utc
 from tillhouse.plans.settings import Settings
+from tillhouse.plans.tables import BRONZE, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.stored import StoredTable
@@ -35,8 +36,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """The stored table, whether or not it has been written yet."""
-        path = f"{self.root.rstrip('/')}/{self.settings.folder_of(spec)}"
-        return StoredTable(self.spark, path, spec, self.settings.inherited.get(spec.name))
+        settings = self.settings
+        path, inherited = f"{self.root.rstrip('/')}/{settings.folder_of(spec)}", settings.inherited.get(spec.name)
+        return StoredTable(self.spark, path, spec, inherited, settings.storage_format, settings.inherited_format)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows."""
@@ -46,6 +48,12 @@ class Warehouse:
         """The tag of the latest load that has reached the table, or an empty text. Stream batches are no loads."""
         return next((tag for tag in self.table(spec).tags() if tag[0].isdigit()), "")
 
+    def refuse_earlier_than_stored(self, load_time: datetime, *further: TableSpec) -> None:
+        """Raise if bronze, silver or one of the ``further`` tables already has a later load."""
+        newest = max(map(self.last_load, (BRONZE, *SILVER, *further)))
+        if newest > load_tag(load_time):
+            raise ValueError(f"The warehouse already holds the later load {newest}; history only moves forward.")
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         table = self.table(spec)

@@ -20,9 +20,9 @@ _PRIOR_TABLES = {
 }
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, settings: Settings | None = None) -> Warehouse:
     """A warehouse without any table."""
-    return Warehouse(spark, new_work_folder(spark, "warehouse"))
+    return Warehouse(spark, new_work_folder(spark, "warehouse"), settings or Settings())
 
 
 def existing_warehouse(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Warehouse:

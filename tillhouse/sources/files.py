@@ -1,6 +1,8 @@
-"""Listing and moving on any file system that Spark can reach. PySpark has no calls of its own for these."""
+"""Listing, moving and removing on any file system that Spark can reach. PySpark has no calls of its own for these."""
 
-from pyspark.sql import SparkSession
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
 
 # How streams watch a folder. By default they would ignore a file whose time stamp is a week behind the newest.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -19,6 +21,39 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def listing(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``path`` and ``length`` of the data files under ``folders``. Executors list them, and none is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+
+
+def read_by(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if it exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same to every reader."""
     file_system, location = _resolve(spark, path)
@@ -42,7 +77,8 @@ class OwnFolders:
         self._made: set[str] = set()
 
     def __contains__(self, folder: str) -> bool:
-        return folder in self._made
+        parent, _, name = folder.rpartition("/")
+        return folder in self._made or parent in self._made and name != ".."
 
     def make(self, folder: str) -> str:
         """Create ``folder``, which must not exist yet, and return it."""
@@ -53,15 +89,18 @@ class OwnFolders:
         return folder
 
     def remove(self, folder: str) -> None:
-        """Remove a folder that :meth:`make` created, with its content. Any other path is a ``KeyError``."""
-        self._made.remove(folder)
+        """Remove a folder that :meth:`make` created, or one written into it. Any other path is refused."""
+        if folder not in self:
+            raise PermissionError(f"{folder} was not made by this run.")
+        self._made.discard(folder)
         file_system, location = _resolve(self._spark, folder)
         file_system.delete(location, True)
 
-    def remove_all(self) -> None:
-        """Remove every folder that :meth:`make` created."""
-        for folder in sorted(self._made):
-            self.remove(folder)
+
+@cache
+def folders_of_run(spark: SparkSession) -> OwnFolders:
+    """The folders that stored tables have made in this session."""
+    return OwnFolders(spark)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:

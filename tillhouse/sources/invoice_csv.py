@@ -4,7 +4,7 @@ Fields are read as text and typed afterwards. Spark's own typed CSV read would t
 the customer id ``13085.0``, and accept times in other formats.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,16 @@ _PARSERS = {
 }
 
 
-def read_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None, only: Sequence[str] | None = None
+) -> DataFrame:
     """The typed lines of a file or a folder of files. ``options`` go to Spark's CSV reader.
 
-    No line is lost: missing, empty and unreadable fields are null, and extra fields are dropped.
+    No line is lost: missing, empty and unreadable fields are null, and extra fields are dropped. If ``only`` lists
+    the URIs of some files, the others are not opened.
     """
-    return _typed(spark.read.schema(_FIELDS).options(**{**_FILE_OPTIONS, **(options or {})}).csv(path))
+    fields = spark.read.schema(_FIELDS).options(**{**_FILE_OPTIONS, **(options or {})}).csv(path)
+    return _typed(fields if only is None else fields.where(F.col("_metadata.file_path").isin(list(only))))
 
 
 def stream_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:

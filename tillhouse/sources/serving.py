@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import SparkSession
 
 from tillhouse.sources import files
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import NULL_PARTITION, StoredTable
 
 # Spark reserves some property names, such as table_type and owner, so labels get a prefix.
 _LABEL_PREFIX = "label."
@@ -25,8 +25,9 @@ class Publisher(Protocol):
 class CatalogPublisher:
     """Serves tables from the session's catalog.
 
-    Stored files already have the serving layout, so the catalog is pointed at them and no row is copied. The
-    new entry is completed under another name first; a failure until then leaves the published table as it was.
+    Stored files already have the serving layout, so the catalog is pointed at them. It takes one folder per
+    partition, so only the partitions that an append has added to are rewritten. The new entry is completed under
+    another name first, and any failure leaves the published table as it was.
     """
 
     def publish(self, table: StoredTable, database: str, name: str, labels: Mapping[str, str]) -> None:
@@ -40,19 +41,22 @@ class CatalogPublisher:
         properties[_CLUSTERING] = ",".join(spec.cluster_by)
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-        location = files.qualified(spark, table.consolidate())
+        folders = table.gather_partitions() if spec.partition_by else {}
+        in_one_load = not folders or table.is_consolidated()
+        location = files.qualified(spark, table.consolidate() if in_one_load else table.path)
         pending = f"{_identifier(database)}.pending_{uuid.uuid4().hex}"
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
         spark.sql(
-            f"CREATE TABLE {pending} ({spec.ddl}) USING parquet {partitioning} "
+            f"CREATE TABLE {pending} ({spec.ddl}) USING {_identifier(table.storage_format)} {partitioning} "
             f"LOCATION {_literal(location)} TBLPROPERTIES ({assignments})"
         )
         try:
-            if spec.partition_by:
+            if not in_one_load:
+                _add_partitions(spark, pending, spec.partition_by, folders)
+            elif spec.partition_by:
                 spark.catalog.recoverPartitions(pending)
-            spark.sql(f"DROP TABLE IF EXISTS {target}")
-            spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
+            _swap_in(spark, pending, target)
         except Exception:
             spark.sql(f"DROP TABLE IF EXISTS {pending}")
             raise
@@ -63,19 +67,26 @@ class ConnectorPublisher:
     """Serves tables from an outside system, by overwriting them through a Spark data source.
 
     ``table_option`` receives ``database.name``. ``labels_option``, if the connector has one, receives the
-    labels as ``key:value`` pairs joined by commas.
+    labels as ``key:value`` pairs joined by commas. Likewise ``partition_option`` receives a table's partition
+    column, and ``cluster_option`` its cluster columns joined by commas.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     table_option: str = "table"
     labels_option: str | None = None
+    partition_option: str | None = None
+    cluster_option: str | None = None
 
     def publish(self, table: StoredTable, database: str, name: str, labels: Mapping[str, str]) -> None:
         """Make the table's current rows the whole content of ``database.name``."""
-        options = {**self.options, self.table_option: f"{database}.{name}"}
-        if labels and self.labels_option:
-            options[self.labels_option] = ",".join(map(":".join, labels.items()))
+        described = {
+            self.table_option: f"{database}.{name}",
+            self.labels_option: ",".join(map(":".join, labels.items())),
+            self.partition_option: table.spec.partition_by,
+            self.cluster_option: ",".join(table.spec.cluster_by),
+        }
+        options = {**self.options, **{option: value for option, value in described.items() if option and value}}
         table.read().write.save(format=self.format, mode="overwrite", **options)
 
 
@@ -102,6 +113,36 @@ def describe(spark: SparkSession, name: str) -> ServedTable:
     )
 
 
+def storage_format(spark: SparkSession, name: str) -> str:
+    """The format in which the catalog reads a published table."""
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return next(row.data_type for row in details if row.col_name == "Provider")
+
+
+def _add_partitions(spark: SparkSession, name: str, column: str, folders: Mapping[str, str]) -> None:
+    partitions = (
+        f"PARTITION ({column} = {'NULL' if value == NULL_PARTITION else _literal(value)}) "
+        f"LOCATION {_literal(files.qualified(spark, folder))}"
+        for value, folder in folders.items()
+    )
+    spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+
+
+def _swap_in(spark: SparkSession, pending: str, target: str) -> None:
+    """Give ``pending`` the name ``target``. The entry that had it steps aside, and comes back if that fails."""
+    if not spark.catalog.tableExists(target):
+        spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
+        return
+    former = f"{pending}_former"
+    spark.sql(f"ALTER TABLE {target} RENAME TO {former}")
+    try:
+        spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {former} RENAME TO {target}")
+        raise
+    spark.sql(f"DROP TABLE {former}")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,22 +1,27 @@
-"""Parquet tables that can be replaced while they are being read, and that a failed write leaves whole.
+"""Tables that can be changed while they are being read, and that a failed write leaves whole.
 
-Overwriting a Parquet folder deletes it first, which loses the table if the job fails or reads that folder. So
-each write goes to a new subfolder, and counts once Spark has put its ``_SUCCESS`` marker there::
+Overwriting a folder deletes it first, which loses the table if the job fails or reads that folder. So each write
+goes to a new subfolder, and counts once Spark has put its ``_SUCCESS`` marker there::
 
-    dim_customer/load=000001-full-20210502T000000Z/     superseded
-    dim_customer/load=000002-full-20210503T000000Z/     the table ...
-    dim_customer/load=000003-add-20210504T000000Z/      ... and rows appended to it
+    fact/load=000001-full-20210502T000000Z/     superseded
+    fact/load=000002-full-20210503T000000Z/     the table ...
+    fact/load=000003-add-20210504T000000Z/      ... rows appended to it ...
+    fact/load=000004-part/                      ... and some of its days, written anew
 
-The optional tag at the end names the load, so that a restarted job can see what is already done. A table has
-one writer at a time.
+A load of the kind ``from000003`` stands for all the appended loads from that number on. The optional tag at the end
+names the load, so that a restarted job can see what is already done. A table has one writer at a time.
 """
 
+import json
 import logging
+import math
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.skew import row_salt
@@ -26,12 +31,19 @@ from tillhouse.sources.schemas import SchemaMismatch, TableSpec
 
 log = logging.getLogger(__name__)
 
-_FULL, _ADD, _INHERITED = "full", "add", "inherited"
-_LOAD_FOLDER = re.compile(rf"load=(\d+)-({_FULL}|{_ADD})(?:-([\w.-]+))?", re.ASCII)
+_FULL, _ADD, _PART, _MERGED, _INHERITED = "full", "add", "part", "from", "inherited"
+_LOAD_FOLDER = re.compile(rf"load=(\d+)-({_FULL}|{_ADD}|{_PART}|{_MERGED}(\d+))(?:-([\w.-]+))?", re.ASCII)
+# Beside its marker, a load notes how many files each of its partitions has, so that a loss is noticed.
+_FILE_COUNTS = "_FILE_COUNTS"
+# How Spark names the partition of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Folders by which table formats betray themselves. Read as plain files, their removed rows would come back.
+_FORMAT_OF_LOG = {"_delta_log": "delta", ".hoodie": "hudi"}
+_LOADS_PER_MERGE = 8
 
 
 class UnreadableTable(RuntimeError):
-    """A table is missing, or its folder holds something other than loads."""
+    """A table is missing, has lost files, or its folder holds something else than expected."""
 
 
 class _Load(NamedTuple):
@@ -39,27 +51,47 @@ class _Load(NamedTuple):
     kind: str
     tag: str
     folder: str
+    first: int
+
+
+class _Piece(NamedTuple):
+    """The files that one load has in one partition, whose value is given as text."""
+
+    load: _Load
+    partition: str
+    folder: str
+    n_files: int
 
 
 class StoredTable:
-    """The table ``spec`` in the folder ``path``, on any file system that Spark can write to.
+    """The table ``spec`` in the folder ``path``, in one of Spark's file formats, on any file system that it reaches.
 
-    ``inherited`` is plain Parquet data that another system left. It is the table's content until a write
+    ``inherited`` is data in ``inherited_format`` that another system left. It is the table's content until a write
     replaces it, so it need not be copied first, and it is never changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, inherited: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        inherited: str | None = None,
+        storage_format: str = "parquet",
+        inherited_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
         self.inherited = inherited
+        self.storage_format = storage_format
+        self.inherited_format = inherited_format
         # List partition folders in one wave of tasks instead of one task per day.
         listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
         set_unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
 
     def exists(self) -> bool:
         """Whether the table is inherited or any write has succeeded."""
-        return any(self._finished())
+        return bool(self.inherited) or any(map(self._succeeded, reversed(self._started())))
 
     def has_load(self, tag: str) -> bool:
         """Whether a write with this tag has succeeded."""
@@ -70,78 +102,158 @@ class StoredTable:
 
     def tags(self) -> Iterator[str]:
         """The tags of the writes that succeeded, newest first."""
-        return (load.tag for load in self._finished() if load.tag)
+        return (load.tag for load in reversed(self._started()) if load.tag and self._succeeded(load))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Damaged or lost files are an error, whatever the session allows."""
         current = self._current()
         if not current:
             raise UnreadableTable(f"No write of {self.spec.name} has succeeded in {self.path}.")
-        parts = []
-        if current[0].kind == _INHERITED:
-            parts.append(self._read_inherited(current.pop(0).folder))
-        if current:
-            parts.append(self._reader().option("basePath", self.path).parquet(*(load.folder for load in current)))
-        return union_all(part.selectExpr(*self.spec.columns) for part in parts)
+        if current[0].kind != _INHERITED:
+            return self._read(self._pieces(current))
+        appended = [self._read(self._pieces(current[1:]))] if current[1:] else []
+        return union_all([self._read_inherited(), *appended])
 
     def read_or_empty(self) -> DataFrame:
         """As :meth:`read`, but a table that was never written has no rows."""
         return self.read() if self.exists() else self.spec.empty(self.spark)
 
+    def read_recent(self) -> DataFrame:
+        """Rows that include those of the newest append that had any, without reading the loads before it."""
+        current = self._current()
+        for at, load in reversed(list(enumerate(current))):
+            if load.kind == _ADD and any(self._file_counts(load).values()):
+                return self._read(self._pieces(current[at:]))
+        return self.read_or_empty()
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, _FULL, tag)
+        self._write(self._laid_out(rows), _FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` without touching stored files. Nothing happens if ``tag`` has been written before."""
         if not (tag and self.has_load(tag)):
-            self._write(rows, _ADD, tag)
+            self._write(self._laid_out(rows), _ADD, tag)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, in place, and leave all other files untouched.
+    def replace_partitions(self, rows: DataFrame, cleared: Iterable[object] = ()) -> None:
+        """Replace, all at once, the partitions in which ``rows`` fall, and leave all other files untouched.
 
-        This is Spark's dynamic overwrite: it survives lost executors, but swaps partitions one by one.
+        The partitions whose values are in ``cleared`` are emptied even if they get no rows.
         """
         if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} has no partitions.")
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.consolidate())
+        self._own_pieces()
+        names = {NULL_PARTITION if value is None else str(value) for value in cleared}
+        self._write(self._laid_out(rows), _PART, cleared=names)
 
-    def consolidate(self) -> str:
-        """Return the one folder that holds the table, first rewriting it if it is inherited or was appended to."""
+    def is_consolidated(self) -> bool:
+        """Whether the table is the content of a single load."""
         current = self._current()
-        if len(current) != 1 or current[0].kind == _INHERITED:
+        return len(current) == 1 and current[0].kind != _INHERITED
+
+    def consolidate(self) -> str:
+        """Return the one folder that holds the table, first rewriting it if it is inherited or has several."""
+        if not self.is_consolidated():
             self.replace(self.read())
-            current = self._current()
-        return current[0].folder
+        return self._current()[0].folder
+
+    def gather_partitions(self) -> dict[str, str]:
+        """The one folder of each partition, first rewriting those partitions, and no others, that have several."""
+        pieces = self._own_pieces()
+        loads = Counter(piece.partition for piece in pieces)
+        if scattered := [piece for piece in pieces if loads[piece.partition] > 1]:
+            self.replace_partitions(self._read(scattered))
+            pieces = self._own_pieces()
+        return {piece.partition: piece.folder for piece in pieces}
+
+    def partition_folders(self) -> list[str]:
+        """The folders that hold the table's files now."""
+        return [piece.folder for piece in self._own_pieces()]
+
+    def rewrite_partitions(self, n_files: Mapping[str, int]) -> None:
+        """Write the given partitions anew, each as at most so many files, without changing a row."""
+        rows = self._read([piece for piece in self._own_pieces() if piece.partition in n_files])
+        partition = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        file = F.pmod(row_salt(rows), F.from_json(F.lit(json.dumps(n_files)), "map<string, int>")[partition])
+        self._write(rows.repartition(shuffle_partitions(self.spark), self.spec.partition_by, file), _PART)
+
+    def merge_appends(self) -> None:
+        """Merge the newest appended loads whenever eight stand for about equally many appends.
+
+        After every append, this keeps the number of loads, and how often a row is rewritten, logarithmic.
+        """
+        while len(newest := self._current()[-_LOADS_PER_MERGE:]) == _LOADS_PER_MERGE:
+            tiers = [int(math.log(load.number - load.first + 1, _LOADS_PER_MERGE)) for load in newest]
+            if tiers[0] > tiers[-1] or any(load.kind != _ADD for load in newest):
+                return
+            rows = self._laid_out(self._read(self._pieces(newest)), rebalance=True)
+            self._write(rows, f"{_MERGED}{newest[0].first:06d}", newest[-1].tag)
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and failed writes, which can be expired once nobody reads them.
+        """The folders of replaced loads and partitions and of failed writes, which can go once nobody reads them.
 
         A load is forgotten with its folder, so keep those of loads that may still be run again.
         """
-        current = self._current()
-        newest = current[-1].number if current else 0
-        return [load.folder for load in self._started() if load not in current and load.number < newest]
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.spec.ddl).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-
-    def _read_inherited(self, folder: str) -> DataFrame:
-        """Spark would fill in nulls for a column that the files lack, so their columns are checked first."""
-        missing = set(self.spec.columns) - {name.lower() for name in self.spark.read.parquet(folder).columns}
+        current = [load for load in self._current() if load.kind != _INHERITED]
+        newest, live = current[-1].number if current else 0, set(self._pieces(current))
+        replaced = [piece.folder for load in current for piece in self._pieces([load]) if piece not in live]
+        loads = [load.folder for load in self._started() if load not in current and load.number < newest]
+        return loads + [folder for folder in replaced if files.exists(self.spark, folder)]
+
+    def expire(self) -> list[str]:
+        """Remove the :meth:`superseded` folders that this run wrote, and return the others, which it leaves alone."""
+        own, others = files.folders_of_run(self.spark), []
+        for folder in self.superseded():
+            if folder in own:
+                own.remove(folder)
+            else:
+                others.append(folder)
+        return others
+
+    def _reader(self, storage_format: str) -> DataFrameReader:
+        return self.spark.read.format(storage_format).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+    def _read(self, pieces: Sequence[_Piece]) -> DataFrame:
+        if not pieces:
+            return self.spec.empty(self.spark)
+        by_load, folders = defaultdict(list), []
+        for piece in pieces:
+            by_load[piece.load].append(piece.folder)
+        for load, own in by_load.items():
+            folders += [load.folder] if len(own) == len(self._pieces([load])) else own
+        rows = self._reader(self.storage_format).schema(self.spec.ddl).option("basePath", self.path).load(folders)
+        written, found = sum(piece.n_files for piece in pieces), len(files.read_by(rows))
+        if found != written:
+            raise UnreadableTable(f"{self.spec.name} was stored as {written} files, but {self.path} has {found}.")
+        return rows.selectExpr(*self.spec.columns)
+
+    def _read_inherited(self) -> DataFrame:
+        """Spark would fill in nulls for a column that the files lack, so their own schema is read and checked."""
+        for name, actual in _FORMAT_OF_LOG.items():
+            if actual != self.inherited_format and files.exists(self.spark, f"{self.inherited}/{name}"):
+                raise UnreadableTable(f"{self.inherited} is a {actual} table, not {self.inherited_format}.")
+        rows = self._reader(self.inherited_format).load(self.inherited)
+        missing = set(self.spec.columns) - {name.lower() for name in rows.columns}
         if missing:
-            raise SchemaMismatch(f"{folder} lacks the columns {sorted(missing)} of {self.spec.name}.")
-        return self._reader().parquet(folder)
+            raise SchemaMismatch(f"{self.inherited} lacks the columns {sorted(missing)} of {self.spec.name}.")
+        return rows.to(self.spec.schema)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str = "", cleared: Iterable[str] = ()) -> None:
         number = max((load.number for load in self._started()), default=0) + 1
         load = self._parse(f"load={number:06d}-{kind}" + (f"-{tag}" if tag else ""))
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(load.folder)
+        for partition in ("", *cleared):
+            files.folders_of_run(self.spark).make(self._folder_of(load, partition))
+        partitions = [self.spec.partition_by] if self.spec.partition_by else []
+        order = [*partitions, *self.spec.cluster_by, *self.spec.sort_by]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
+            load.folder, self.storage_format, mode="append", partitionBy=partitions
+        )
+        files.write_text(self.spark, f"{load.folder}/{_FILE_COUNTS}", json.dumps(self._count_files(load)))
         log.info("Stored %s", load.folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Lay rows out so that each task writes few files, and a hot day or key is shared by several tasks."""
+    def _laid_out(self, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+        """Deal rows out so that each task writes few files, and a hot day or key is shared by several tasks."""
         spec = self.spec
         rows = spec.conform(rows)
         partitions = [spec.partition_by] if spec.partition_by else []
@@ -149,27 +261,49 @@ class StoredTable:
             # Small partitions cost time per file, not per byte, so tasks that all run at once are not merged.
             at_once = shuffle_partitions(self.spark) <= self.spark.sparkContext.defaultParallelism
             tasks = [shuffle_partitions(self.spark)] if partitions and at_once else []
-            rows = rows.repartitionByRange(*tasks, *partitions, *spec.cluster_by, row_salt(rows))
-        elif partitions:
-            rows = rows.hint("rebalance", *partitions)
-        order = [*partitions, *spec.cluster_by, *spec.sort_by]
-        return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partitions)
+            return rows.repartitionByRange(*tasks, *partitions, *spec.cluster_by, row_salt(rows))
+        return rows.hint("rebalance", *partitions) if partitions or rebalance else rows
+
+    def _own_pieces(self) -> list[_Piece]:
+        """The current pieces, after copying inherited data in."""
+        if any(load.kind == _INHERITED for load in self._current()):
+            self.consolidate()
+        return self._pieces(self._current())
+
+    def _pieces(self, loads: Iterable[_Load]) -> list[_Piece]:
+        """The pieces of successive loads that have files and that none of those loads replaces."""
+        pieces = []
+        for load in loads:
+            counts = self._file_counts(load)
+            if load.kind == _PART:
+                pieces = [piece for piece in pieces if piece.partition not in counts]
+            pieces += [_Piece(load, name, self._folder_of(load, name), n) for name, n in counts.items() if n]
+        return pieces
+
+    def _folder_of(self, load: _Load, partition: str) -> str:
+        return f"{load.folder}/{self.spec.partition_by}={partition}" if partition else load.folder
+
+    def _file_counts(self, load: _Load) -> dict[str, int]:
+        note = files.read_text(self.spark, f"{load.folder}/{_FILE_COUNTS}")
+        return json.loads(note) if note else self._count_files(load)
+
+    def _count_files(self, load: _Load) -> dict[str, int]:
+        found = files.read_by(files.listing(self.spark, [load.folder]))
+        if not self.spec.partition_by:
+            return {"": len(found)}
+        counts = Counter(path.split("/")[-2] for path in found)
+        return {name.partition("=")[2]: counts[name] for name in files.names_in(self.spark, load.folder) if "=" in name}
 
     def _current(self) -> list[_Load]:
-        """The latest whole content and what was appended since, oldest first."""
+        """The latest whole content and the changes since, oldest first. No superseded load is looked into."""
         current = []
-        for load in self._finished():
-            current.append(load)
-            if load.kind != _ADD:
-                break
+        for load in reversed(self._started()):
+            if (not current or load.number < current[-1].first) and self._succeeded(load):
+                current.append(load)
+        if self.inherited and not any(load.kind == _FULL for load in current):
+            current.append(_Load(0, _INHERITED, "", self.inherited, first=0))
         return current[::-1]
 
-    def _finished(self) -> Iterator[_Load]:
-        """Newest first, and lazily, as every load costs a call to the file system."""
-        yield from filter(self._succeeded, reversed(self._started()))
-        if self.inherited:
-            yield _Load(0, _INHERITED, "", self.inherited)
-
     def _succeeded(self, load: _Load) -> bool:
         return files.exists(self.spark, f"{load.folder}/_SUCCESS")
 
@@ -181,4 +315,6 @@ class StoredTable:
         match = _LOAD_FOLDER.fullmatch(name)
         if not match:
             raise UnreadableTable(f"{self.path}/{name} is not a load of {self.spec.name}.")
-        return _Load(int(match[1]), match[2], match[3] or "", f"{self.path}/{name}")
+        number, kind, merged_from, tag = match.groups()
+        first = 0 if kind == _FULL else int(merged_from or number)
+        return _Load(int(number), _ADD if merged_from else kind, tag or "", f"{self.path}/{name}", first)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.session import configured
+from tillhouse.session import configured, shuffle_partitions
 from tillhouse.sources.stored import StoredTable
 
 # Set this to, say, "1 minute" to keep streams running. Otherwise each one stops when it has caught up.
 TRIGGER_INTERVAL = "spark.tillhouse.triggerInterval"
-# Over how many stores a stream's state is spread, fixed at its first start. Every batch opens and saves all of
-# them, so the default is one per core, not one per shuffle partition.
+# Over how many stores a growing state is spread, fixed at a stream's first start. By default there is one per
+# shuffle partition, which is sized for the data and not for the executors that happen to be present.
 STATE_STORES = "spark.tillhouse.stateStores"
 
 # Unless the session says otherwise, keep state on disk, where it can outgrow memory, and save only its changes.
@@ -57,16 +57,36 @@ def for_each_batch(
 
 def append_to(rows: DataFrame, table: StoredTable) -> StreamingQuery:
     """Append every row to the table exactly once."""
-    return for_each_batch(rows, table, lambda batch, number: table.append(batch, batch_tag(number)))
+    return for_each_batch(rows, table, lambda batch, number: append_batch(table, batch, number))
+
+
+def append_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+    """Append a batch's rows once, and keep the table's loads few, so that a batch costs the same at any age."""
+    table.append(rows, batch_tag(number))
+    # What an earlier batch has superseded goes now, which has left its readers the time of one batch.
+    table.expire()
+    table.merge_appends()
+
+
+def replace_in_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+    """Replace the table, and expire the copies that this run wrote before the one that is being replaced."""
+    table.expire()
+    table.replace(rows, batch_tag(number))
 
 
 def update_in(
-    totals: DataFrame, table: StoredTable, keys: Sequence[str], rewrite_every: int = 1, state_stores: int | None = None
+    totals: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    rewrite_every: int = 1,
+    state_stores: int | None = None,
+    then: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Store the rows of a streaming aggregate that each batch changes, with the number of that ``batch``.
 
     Every ``rewrite_every``-th batch leaves one row per key. Those in between only append their changes, which
     spares a large table; read such a table through :func:`newest`. Rows are totals, so a repeat is harmless.
+    ``then`` is called with the number of each batch once it is stored.
     """
 
     def write(changed: DataFrame, number: int) -> None:
@@ -74,7 +94,9 @@ def update_in(
         if number % rewrite_every:
             table.append(changed)
         else:
-            table.replace(newest(table.read().unionByName(changed), keys) if table.exists() else changed)
+            replace_in_batch(table, newest(table.read_or_empty().unionByName(changed), keys), number)
+        if then:
+            then(number)
 
     return for_each_batch(totals, table, write, "update", state_stores)
 
@@ -86,5 +108,5 @@ def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _state_settings(spark: SparkSession, stores: int | None) -> dict[str, object]:
     chosen = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    stores = stores or spark.conf.get(STATE_STORES, None) or spark.sparkContext.defaultParallelism
+    stores = stores or spark.conf.get(STATE_STORES, None) or shuffle_partitions(spark)
     return {**chosen, "spark.sql.shuffle.partitions": stores}
