@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_same_rows, data_files, line, lines_frame, query, rows_of
+from tests.support import assert_same_rows, at, data_files, line, lines_frame, query, rows_of
 from tillhouse.cli import main
+from tillhouse.plans import tables
+from tillhouse.plans.incremental import add_unknown_members
 from tillhouse.session import configured
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.specifications import specification
@@ -103,7 +105,7 @@ def test_a_product_can_fall_out_of_the_top_and_return(warehouse, deliver):
     leaders = []
     for code, quantity in [("A", 5), ("B", 6), ("B", -2)]:
         deliver([line("1", code, quantity=quantity)], partial(marts.track_top_products, warehouse, count=1))
-        leaders += rows_of(warehouse.read(marts.LIVE_TOP_PRODUCTS))
+        leaders += rows_of(warehouse.read(marts.LIVE_TOP_PRODUCTS).drop("revenue"))
     assert leaders == [(1, "A", 5), (1, "B", 6), (1, "A", 5)]
 
 
@@ -132,18 +134,52 @@ def test_between_rewrites_a_batch_stores_only_the_rows_that_it_changes(warehouse
     assert rows_of(totals) == [(None, 2), (1, 3), (2, 1)]
 
 
-@pytest.mark.parametrize(("start", "stores"), [(marts.track_months, 4), (marts.track_top_products, 2)])
-def test_state_stores_do_not_follow_or_change_the_sessions_partitions(spark, warehouse, tmp_path, start, stores):
+@pytest.mark.parametrize(("start", "stores"), [(marts.track_months, 4), (marts.track_top_products, 11)])
+def test_state_that_grows_follows_the_sessions_partitions(spark, warehouse, tmp_path, start, stores):
     lines_frame([line()]).write.parquet(str(tmp_path / "landing"))
-    with configured(spark, {"spark.sql.shuffle.partitions": 5_000}):
+    spark.conf.unset(STATE_STORES)
+    with configured(spark, {"spark.sql.shuffle.partitions": 11}):
         running = start(warehouse, feeds.stream_lines(spark, str(tmp_path / "landing")))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
         running.awaitTermination()
     [state] = running.lastProgress.stateOperators
     assert state.numShufflePartitions == stores
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
 
 
+def test_state_has_one_row_per_customer_and_one_per_invoice_of_each(spark, warehouse, tmp_path):
+    rows = [line(str(number % 5), customer_id=number % 2 or None, quantity=number) for number in range(200)]
+    lines_frame(rows).repartition(6).write.parquet(str(tmp_path / "landing"))
+    running = marts.track_customers(warehouse, feeds.stream_lines(spark, str(tmp_path / "landing")))
+    running.awaitTermination()
+    assert sorted(state.numRowsTotal for state in running.lastProgress.stateOperators) == [2, 10]
+
+
+def test_product_history_is_written_only_on_a_change_and_old_copies_expire(warehouse, deliver):
+    for day, description in enumerate(["Mug", "Mug", "Cup", "Jug"], start=2):
+        rows = [line(description=description, ingestion_time=f"2020-03-0{day}")]
+        deliver(rows, partial(loads.version_products, warehouse))
+    table = warehouse.table(tables.DIM_PRODUCT)
+    assert sorted(name for name in os.listdir(table.path) if "=" in name) == [
+        "load=000002-full-batch-2",
+        "load=000003-full-batch-3",
+    ]
+    assert rows_of(table.read().select("product_key", "description")) == [(1, "Mug"), (2, "Cup"), (3, "Jug")]
+
+
+def test_resolving_rewrites_only_the_waiting_rows(warehouse, deliver):
+    add_unknown_members(warehouse, lines_frame([line("1", "A")]), at("2020-03-01"))
+    deliver([line("1", "A"), line("2", "B"), line("3", "C")], partial(loads.append_facts, warehouse))
+    table = warehouse.table(loads.LIVE_FACT)
+    before = data_files(table.path)
+    for day, code in [(2, "B"), (3, "C")]:
+        add_unknown_members(warehouse, lines_frame([line("4", code)]), at(f"2020-03-0{day}"))
+        loads.resolve_facts(warehouse)
+    table.expire()
+    assert rows_of(table.read().select("product_key", "unresolved")) == [(1, False), (2, False), (3, False)]
+    assert [path.parent.name for path in before & data_files(table.path)] == ["resolution=arrival"]
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -29,7 +29,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving lines into fact rows keyed by the existing dimensions, marking those with unknown members."""
     warehouse = existing_warehouse(spark, data_dir)
     replay_lines(read_lines(spark, data_dir).drop("description"), partial(loads.append_facts, warehouse))
-    return warehouse.read(loads.LIVE_FACT)
+    return warehouse.read(loads.LIVE_FACT).drop("resolution")
 
 
 def stream_fact_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def stream_fact_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_lines(lines.drop("description"), partial(loads.append_facts, warehouse))
     add_unknown_members(warehouse, lines.where(is_sale()), datetime.now(UTC), (CUSTOMER, PRODUCT, COUNTRY))
     loads.resolve_facts(warehouse)
-    return warehouse.read(loads.LIVE_FACT)
+    return warehouse.read(loads.LIVE_FACT).drop("resolution")
 
 
 def stream_scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_top_products(spark: SparkSession, data_dir: str, count: int = 10) ->
     warehouse = empty_warehouse(spark)
     lines = read_lines(spark, data_dir).select(*_SALE, "stock_code")
     replay_lines(lines, partial(marts.track_top_products, warehouse, count=count))
-    return warehouse.read(marts.LIVE_TOP_PRODUCTS).orderBy("place")
+    return warehouse.read(marts.LIVE_TOP_PRODUCTS).drop("revenue").orderBy("place")
 
 
 def stream_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams that load the warehouse: bronze, the fact and the product history."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -17,15 +18,18 @@ from tillhouse.plans.tables import BRONZE, INVOICE_DAY
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.schemas import TableSpec
-from tillhouse.streaming.sinks import append_to, batch_tag, for_each_batch
+from tillhouse.streaming.sinks import append_batch, append_to, batch_tag, for_each_batch, replace_in_batch
 
 LIVE_BRONZE = replace(BRONZE, name="live_bronze", ddl=f"{BRONZE.ddl}, file_name string", labels={})
 # Sorted rather than partitioned by day, or the late lines of every batch would leave a tiny file in each day.
+# The ``resolution`` names the step that found a row's keys, and is null while the row waits for them.
 LIVE_FACT = TableSpec(
     "live_fact",
     "invoice string, stock_code string, customer_id bigint, country string, "
     "customer_key bigint, product_key bigint, country_key bigint, "
-    f"quantity int, price decimal(18,4), revenue decimal(18,4), {INVOICE_DAY} date, unresolved boolean",
+    f"quantity int, price decimal(18,4), revenue decimal(18,4), {INVOICE_DAY} date, unresolved boolean, "
+    "resolution string",
+    partition_by="resolution",
     sort_by=(INVOICE_DAY,),
 )
 
@@ -45,7 +49,7 @@ def append_facts(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     table, keys = warehouse.table(LIVE_FACT), _open_keys(warehouse)
 
     def write(sold: DataFrame, number: int) -> None:
-        table.append(_with_keys(sold, keys), batch_tag(number))
+        append_batch(table, _with_keys(sold, keys, "arrival"), number)
 
     amounts = ["quantity", "price", F.col("revenue").cast(AMOUNT)]
     sold_lines = sales(lines).select("invoice", *keys, *amounts, F.col("day").alias(INVOICE_DAY))
@@ -55,22 +59,26 @@ def append_facts(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
 def resolve_facts(warehouse: Warehouse) -> None:
     """Look the ``unresolved`` rows of ``LIVE_FACT`` up again, after a load has brought new members.
 
-    Run it while the stream is stopped. It rewrites the table, which also merges the small files of the batches.
+    Run it while the stream is stopped. Only the partition of the waiting rows is read and rewritten.
     """
     table = warehouse.table(LIVE_FACT)
-    facts = table.read()
-    waiting = facts.where("unresolved").drop(*[dimension.shape.key for dimension in _DIMENSION_OF.values()])
-    table.replace(facts.where(~F.col("unresolved")).unionByName(_with_keys(waiting, _open_keys(warehouse))))
+    waiting = table.read().where(F.isnull("resolution")).drop(*[d.shape.key for d in _DIMENSION_OF.values()])
+    table.replace_partitions(_with_keys(waiting, _open_keys(warehouse), uuid.uuid4().hex), cleared=[None])
 
 
 def version_products(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
-    """Start a product version whenever a delivery changes a description. Deliveries must come whole and in order."""
+    """Start a product version whenever a delivery changes a description. Deliveries must come whole and in order.
+
+    A batch that changes no description writes nothing.
+    """
     table = warehouse.table(PRODUCT.table)
 
     def write(batch: DataFrame, number: int) -> None:
-        if not table.has_load(batch_tag(number)):
-            seen = sightings(batch, "stock_code", "description")
-            table.replace(history.extend(table.read_or_empty(), seen, PRODUCT.shape), batch_tag(number))
+        if table.has_load(batch_tag(number)):
+            return
+        stored, seen = table.read_or_empty(), materialize(sightings(batch, "stock_code", "description"))
+        if not (table.exists() and history.unlike_current(seen, stored, PRODUCT.shape).isEmpty()):
+            replace_in_batch(table, history.extend(stored, seen, PRODUCT.shape), number)
 
     return for_each_batch(lines.select("stock_code", "description", "invoice_date", "ingestion_time"), table, write)
 
@@ -86,6 +94,7 @@ def _open_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(concurrently(warehouse.spark, members, _DIMENSION_OF))
 
 
-def _with_keys(sold: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+def _with_keys(sold: DataFrame, keys: Mapping[str, DataFrame], resolution: str) -> DataFrame:
     missed = [known(column) & F.isnull(dimension.shape.key) for column, dimension in _DIMENSION_OF.items()]
-    return lookup_each(sold, keys).withColumn("unresolved", F.greatest(*missed))
+    keyed = lookup_each(sold, keys).withColumn("unresolved", F.greatest(*missed))
+    return keyed.withColumn("resolution", F.when(~F.col("unresolved"), resolution))

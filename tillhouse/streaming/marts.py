@@ -1,16 +1,19 @@
 """Streams that keep marts current. State holds unrounded sums, so rounding never builds up over batches."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.lines import delay_days, is_sale, sales
-from tillhouse.functions.money import to_cents, total
+from tillhouse.functions.money import EXACT_SUM, to_cents, total
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import rfm
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.schemas import DELIVERED_LINE, TableSpec
-from tillhouse.streaming.sinks import batch_tag, for_each_batch, newest, update_in
+from tillhouse.streaming.sinks import append_batch, for_each_batch, newest, replace_in_batch, update_in
 
 LIVE_MONTHS = TableSpec(
     "live_revenue_monthly", "year int, month int, lines bigint, total_revenue decimal(18,2), batch bigint"
@@ -21,7 +24,10 @@ LIVE_DAYS = TableSpec(
     "late_lines bigint, late_revenue decimal(18,2), batch bigint",
 )
 SET_ASIDE = TableSpec("late_and_undated_lines", DELIVERED_LINE)
-LIVE_TOP_PRODUCTS = TableSpec("live_top_products", "place int, stock_code string, total_revenue decimal(18,2)")
+LIVE_PRODUCTS = TableSpec("live_products", f"stock_code string, revenue {EXACT_SUM}, batch bigint")
+LIVE_TOP_PRODUCTS = TableSpec(
+    "live_top_products", f"place int, stock_code string, total_revenue decimal(18,2), revenue {EXACT_SUM}"
+)
 LIVE_CUSTOMERS = TableSpec(
     "live_customers", "customer_id bigint, last_day date, frequency bigint, monetary decimal(18,2), batch bigint"
 )
@@ -30,9 +36,7 @@ LIVE_CUSTOMERS = TableSpec(
 OPEN_DAYS = 7
 # Totals per month, or per day and country, stay few however many lines there are.
 _CALENDAR_STORES = 4
-# The lines of one huge invoice are thinned out in up to this many tasks before they meet in one.
-_INVOICE_PIECES = 256
-# Most batches only append the customers that they change; every so many, the table is rewritten.
+# Most batches only append the totals that they change; every so many, the table is rewritten.
 _BATCHES_PER_REWRITE = 20
 
 
@@ -65,35 +69,50 @@ def set_aside_late_lines(warehouse: Warehouse, lines: DataFrame) -> StreamingQue
 
     def write(batch: DataFrame, number: int) -> None:
         # Few lines are late, so without rebalancing every input file would leave a tiny one.
-        table.append(batch.hint("rebalance"), batch_tag(number))
+        append_batch(table, batch.hint("rebalance"), number)
 
     missed = F.isnull("invoice_date") | (delay_days() > OPEN_DAYS)
     return for_each_batch(lines.where(is_sale() & missed), table, write)
 
 
 def track_top_products(warehouse: Warehouse, lines: DataFrame, count: int = 10) -> StreamingQuery:
-    """Keep ``LIVE_TOP_PRODUCTS`` current. Every product's total is state, since any of them can rise or fall."""
-    table = warehouse.table(LIVE_TOP_PRODUCTS)
+    """Keep ``LIVE_PRODUCTS`` and ``LIVE_TOP_PRODUCTS`` current.
 
-    def write(best: DataFrame, number: int) -> None:
+    A batch emits only the totals that it changes, and ranks them with the standing leaders. Only when a leader has
+    fallen can an unchanged product move up, and then all stored totals are ranked.
+    """
+    products, top = warehouse.table(LIVE_PRODUCTS), warehouse.table(LIVE_TOP_PRODUCTS)
+
+    def contenders(number: int) -> DataFrame:
+        stored, leaders = products.read(), top.read_or_empty().select("stock_code", "revenue")
+        changed = stored.where(F.col("batch") == number)
+        compared = changed.join(F.broadcast(leaders.toDF("stock_code", "before")), "stock_code")
+        if leaders.count() < count or not compared.where(F.col("revenue") < F.col("before")).isEmpty():
+            return stored
+        return union_all([changed, leaders])
+
+    def rank(number: int) -> None:
+        best = newest(contenders(number), ["stock_code"]).orderBy(F.desc("revenue"), "stock_code").limit(count)
         ranking = F.sort_array(F.collect_list(F.struct(-F.col("revenue"), "stock_code", "revenue")))
         listed = best.agg(ranking.alias("ranking")).select(F.posexplode("ranking").alias("at", "product"))
-        place, revenue = (F.col("at") + 1).alias("place"), to_cents("product.revenue").alias("total_revenue")
-        table.replace(listed.select(place, "product.stock_code", revenue), batch_tag(number))
+        place, in_cents = (F.col("at") + 1).alias("place"), to_cents("product.revenue").alias("total_revenue")
+        replace_in_batch(top, listed.select(place, "product.stock_code", in_cents, "product.revenue"), number)
 
     totals = sales(lines, "stock_code").groupBy("stock_code").agg(total("revenue").alias("revenue"))
-    return for_each_batch(totals.orderBy(F.desc("revenue"), "stock_code").limit(count), table, write, "complete")
+    return update_in(totals, products, ["stock_code"], rewrite_every=_BATCHES_PER_REWRITE, then=rank)
 
 
 def track_customers(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CUSTOMERS`` current. An invoice counts when its first line arrives, and never again."""
+
+    # A stream's deduplication has no step before its shuffle, where a huge invoice's lines would meet in one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     sold = sales(lines).select("customer_id", "invoice", "day", "revenue")
-    first_sightings = (
-        sold.select("customer_id", "invoice", (F.spark_partition_id() % _INVOICE_PIECES).alias("piece"))
-        .dropDuplicates()
-        .drop("piece")
-        .dropDuplicates()
-    )
+    invoices = sold.select("customer_id", "invoice")
+    first_sightings = invoices.mapInArrow(thin_out, invoices.schema).dropDuplicates()
     totals = (
         union_all([sold.drop("invoice"), first_sightings])
         .groupBy("customer_id")

@@ -15,7 +15,7 @@ from tillhouse.operators.pruning import on_dates_of
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.schemas import LINE, LINE_COLUMNS, TableSpec
-from tillhouse.streaming.sinks import batch_tag, for_each_batch
+from tillhouse.streaming.sinks import append_batch, for_each_batch
 
 DISTINCT_LINES = TableSpec("distinct_lines", f"{LINE}, day date, month date", partition_by="month", sort_by=("day",))
 ORDER_ACTIVITY = TableSpec(
@@ -25,7 +25,9 @@ ORDER_ACTIVITY = TableSpec(
     sort_by=("day",),
 )
 QUICK_CANCELLATIONS = TableSpec(
-    "quick_cancellations", "customer_id bigint, stock_code string, sale_invoice string, cancel_invoice string"
+    "quick_cancellations",
+    "customer_id bigint, stock_code string, sale_invoice string, cancel_invoice string",
+    sort_by=("cancel_invoice",),
 )
 
 
@@ -38,7 +40,7 @@ def drop_copies(warehouse: Warehouse, lines: DataFrame) -> StreamingQuery:
         if table.exists():
             candidates = candidates.unionByName(_of_same_invoices(table.read(), candidates))
         copies = candidates.groupBy(DISTINCT_LINES.columns).agg(F.every("is_new").alias("is_new"))
-        table.append(copies.where("is_new").drop("is_new"), batch_tag(number))
+        append_batch(table, copies.where("is_new").drop("is_new"), number)
 
     return for_each_batch(lines.select(*LINE_COLUMNS), table, write)
 
@@ -60,9 +62,11 @@ def alert_on_quick_cancellations(warehouse: Warehouse, lines: DataFrame) -> Stre
         new = materialize(orders.agg(F.min("invoice_date").alias("earliest"), F.max("invoice_date").alias("latest")))
         stored = _within_a_day(activity.read_or_empty(), new).withColumn("is_new", F.lit(False))
         found = materialize(_quick_matches(stored.unionByName(new.withColumn("is_new", F.lit(True)))))
-        raised = prefilter(alerts.read_or_empty(), found)
+        # Two invoices can match on several days, so old alerts are skipped by their invoice number, not by day.
+        lowest, highest = found.agg(F.min("cancel_invoice"), F.max("cancel_invoice")).first()
+        raised = prefilter(alerts.read_or_empty().where(F.col("cancel_invoice").between(lowest, highest)), found)
         additions = {alerts: found.join(raised, found.columns, "anti"), activity: new}
-        concurrently(warehouse.spark, lambda table: table.append(additions[table], batch_tag(number)), additions)
+        concurrently(warehouse.spark, lambda table: append_batch(table, additions[table], number), additions)
 
     columns = ["customer_id", "stock_code", "invoice", "invoice_date"]
     relevant = lines.where(known(*columns) & (is_cancellation() | (F.col("quantity") > 0)))
