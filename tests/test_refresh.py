@@ -3,13 +3,14 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, at, data_files, line, lines_frame, rows_of
 from tillhouse.cli import main
-from tillhouse.plans import tables
+from tillhouse.plans import nightly, tables
 from tillhouse.plans.dimensions import CUSTOMER, load_dimension
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.refresh import refresh
@@ -126,6 +127,48 @@ def test_a_dimension_that_has_vanished_from_under_a_fact_is_not_started_anew(spa
         load_dimension(warehouse, CUSTOMER, lines_frame([line()]), FIRST_NIGHT)
 
 
+@pytest.mark.parametrize("lost", [slice(1), slice(None)], ids=["one", "all"])
+def test_a_dimension_that_has_lost_files_fails_the_load(warehouse, as_if_large, lost):
+    lines = lines_frame([line(customer_id=number, country=f"Land {number}") for number in range(10, 20)])
+    load_dimension(warehouse, CUSTOMER, lines, FIRST_NIGHT)
+    assert len(data_files(warehouse.root)) > 1
+    for path in sorted(data_files(warehouse.root))[lost]:
+        path.unlink()
+    with pytest.raises(UnreadableTable, match="was stored as"):
+        load_dimension(warehouse, CUSTOMER, lines_frame([line(customer_id=99)]), SECOND_NIGHT)
+
+
+def test_a_dimension_that_was_stored_empty_starts_at_one(warehouse):
+    load_dimension(warehouse, CUSTOMER, lines_frame([]), FIRST_NIGHT)
+    load_dimension(warehouse, CUSTOMER, lines_frame([line(customer_id=99)]), SECOND_NIGHT)
+    assert rows_of(warehouse.read(tables.DIM_CUSTOMER).select("customer_key", "customer_id")) == [(1, 99)]
+
+
+def test_incremental_runs_load_each_file_once_and_finish_a_failed_run(warehouse, tmp_path, monkeypatch, caplog):
+    header, *rows = SALES.splitlines(keepends=True)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "till 1.csv").write_text(header + "".join(rows[:4]))
+    paths = ["--input", str(landing), "--warehouse", warehouse.root]
+    main(["refresh", "--incremental", *paths, "--load-time", FIRST_NIGHT.isoformat()])
+    assert "names end with this run" in caplog.text
+    first_sales = data_files(warehouse.table(tables.FACT).path)
+
+    (landing / "till+2%.csv").write_text(header + "".join(rows[4:]).replace("Blue mug", "Navy mug"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(nightly, "append_sales", Mock(side_effect=OSError("disk full")))
+        nightly.refresh_incrementally(warehouse, str(landing), SECOND_NIGHT)
+    assert served_counts(warehouse) == [4, 2, 2, 2, 2, 4]
+
+    renamed = [("A1", "Navy mug", 27.5) if row[0] == "A1" else row for row in MARTS[tables.TOP_PRODUCTS]]
+    for night in ("2021-05-04", "2021-05-05"):
+        nightly.refresh_incrementally(warehouse, str(landing), at(night))
+        assert served_counts(warehouse) == [11, 6, 5, 3, 9, 9]
+        assert served_marts(warehouse) == {**MARTS, tables.TOP_PRODUCTS: renamed}
+    warehouse.table(tables.FACT).expire()
+    assert first_sales < data_files(warehouse.root)
+
+
 @pytest.mark.parametrize("blank", ["", "  ", None])
 def test_empty_paths_are_refused_before_anything_is_written(spark, sales_file, warehouse, blank):
     with pytest.raises(ValueError, match="input path is empty"):

@@ -10,15 +10,19 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.nightly import refresh_incrementally
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.invoice_csv import stream_files
+from tillhouse.sources.serving import CatalogPublisher
 from tillhouse.streaming import loads, marts, matching
 from tillhouse.streaming.feeds import catch_up, stream_lines
 from tillhouse.streaming.sinks import TRIGGER_INTERVAL
 
+log = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "mining", "models", "streaming")
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(UTC).replace(microsecond=0),
         help="ISO time of the load, by default now; repeat that of a failed run to finish it",
     )
+    nightly.add_argument("--incremental", action="store_true", help="add only new files, and keep earlier sales")
     nightly.set_defaults(command=_refresh)
 
     live = commands.add_parser("stream", parents=[target], help="bring a live table up to date from a landing folder")
@@ -92,7 +97,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    refresh(_session(), options.input, options.warehouse, options.load_time, _settings(options.settings))
+    spark, settings = _session(), _settings(options.settings)
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and isinstance(settings.publisher, CatalogPublisher):
+        log.warning("The catalog is in memory: the tables are stored for good, but their names end with this run.")
+    if options.incremental:
+        refresh_incrementally(Warehouse(spark, options.warehouse, settings), options.input, options.load_time)
+    else:
+        refresh(spark, options.input, options.warehouse, options.load_time, settings)
 
 
 def _stream(options: argparse.Namespace) -> None:

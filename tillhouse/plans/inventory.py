@@ -22,15 +22,13 @@ _REVENUE_COLUMN = {
 }
 
 
-def mart_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows of the four stored marts together, each with its ``mart`` and its revenue as ``amount``."""
+def mart_rows(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """The rows of the four stored marts together: their ``mart``, the ``columns``, and revenue as ``amount``."""
 
     def rows(spec: TableSpec) -> DataFrame:
         return warehouse.read(spec).withColumns({"mart": F.lit(spec.name), "amount": F.col(_REVENUE_COLUMN[spec])})
 
-    return union_all(map(rows, tables.GOLD)).select(
-        "mart", "year", "month", "stock_code", "description", "country_name", "customer_id", "segment", "amount"
-    )
+    return union_all(map(rows, tables.GOLD)).select("mart", *columns, "amount")
 
 
 def dimension_versions(warehouse: Warehouse) -> DataFrame:

@@ -4,19 +4,22 @@ Each job works in a new warehouse under the cluster's shared folder and never ch
 ``prior_*`` input tables are the warehouse that earlier loads left.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import moment, month_of, utc_day
 from tillhouse.functions.lines import sales
-from tillhouse.functions.money import to_cents
+from tillhouse.functions.money import line_revenue, to_cents
 from tillhouse.operators import history
-from tillhouse.plans import incremental, inventory, maintenance, marts, rfm, tables
-from tillhouse.plans.bronze import load_bronze
+from tillhouse.operators.joins import join_on
+from tillhouse.plans import compaction, incremental, inventory, maintenance, marts, migration, retention, rfm, tables
+from tillhouse.plans.bronze import load_bronze, with_audit_columns
 from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, DATE, PRODUCT, Dimension, load_dimension, sightings
 from tillhouse.plans.gold import load_gold
+from tillhouse.plans.nightly import refresh_incrementally
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
 from tillhouse.plans.silver import load_dimensions, load_fact, load_silver
@@ -31,6 +34,8 @@ from tillhouse.sources.schemas import TableSpec
 LINES_LOADED_AT = datetime(2021, 2, 2, tzinfo=UTC)
 FILES_LOADED_AT = datetime(2021, 5, 2, tzinfo=UTC)
 
+_MART_KEYS = ("year", "month", "stock_code")
+
 
 # Whole layers
 
@@ -53,7 +58,7 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the four marts from the existing star schema, and list their rows together."""
     warehouse = existing_warehouse(spark, data_dir)
     load_gold(warehouse)
-    return inventory.mart_rows(warehouse)
+    return inventory.mart_rows(warehouse, *_MART_KEYS, "description", "country_name", "customer_id", "segment")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
@@ -77,6 +82,15 @@ def full_refresh_restart(spark: SparkSession, data_dir: str, load_time: datetime
     return inventory.dimension_versions(refresh(spark, files, interrupted.root, load_time, interrupted.settings))
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, load_time: datetime = FILES_LOADED_AT) -> DataFrame:
+    """Add the raw files to the existing warehouse as they land over two nights; list the marts of all its sales."""
+    warehouse, landing = existing_warehouse(spark, data_dir), new_work_folder(spark, "files")
+    for night in range(2):
+        restore_files(read_archive(spark, data_dir).where(F.pmod(F.xxhash64("file_name"), 2) == night), landing)
+        refresh_incrementally(warehouse, landing, load_time + timedelta(days=night))
+    return inventory.mart_rows(warehouse, *_MART_KEYS, "country_name", "customer_id", "recency", "frequency", "segment")
+
+
 def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the existing star schema, publish it again over that, and describe what is served."""
     warehouse = existing_warehouse(spark, data_dir)
@@ -215,7 +229,7 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point fact rows that hold closed versions at the open ones, so that the marts can name their revenue again."""
+    """Mend the histories and point every fact row at an open version, so that the marts can name its revenue."""
     return maintenance.repair_fact_keys(existing_warehouse(spark, data_dir))
 
 
@@ -254,7 +268,7 @@ def invoice_resend_merge(
     table = empty_warehouse(spark).table(incremental.LATEST_LINES)
     incremental.merge_resent_invoices(table, lines.where(~is_new))
     incremental.merge_resent_invoices(table, lines.where(is_new))
-    return table.read().drop("load_month")
+    return table.read().drop("load_day")
 
 
 def revenue_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +277,60 @@ def revenue_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental.restatements(ledger)
 
 
+# Housekeeping
+
+
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Append the lines to bronze month by month, merge its small files, and report on each day before and after."""
+    warehouse, loaded = empty_warehouse(spark), F.col("ingestion_time")
+    bronze, load_month = warehouse.table(tables.BRONZE), month_of(utc_day(loaded))
+    lines = with_audit_columns(read_lines(spark, data_dir), loaded)
+    months = sorted(month for (month,) in lines.select(load_month).distinct().collect())
+    for start, end in zip_longest(months, months[1:]):
+        bronze.append(lines.where((loaded >= moment(start)) & (loaded < moment(end) if end else F.lit(True))))
+
+    def file_counts(name: str) -> DataFrame:
+        return compaction.partition_sizes(bronze).select(tables.INVOICE_DAY, F.col("files").alias(name))
+
+    before = file_counts("files_before")
+    compaction.compact(warehouse, tables.BRONZE, target_bytes)
+    days = bronze.read_or_empty().groupBy(tables.INVOICE_DAY).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct(load_month).alias("loads"),
+        to_cents(F.sum(line_revenue())).alias("total_amount"),
+    )
+    for counts in (before, file_counts("files_after")):
+        days = join_on(days, counts, [tables.INVOICE_DAY], match_nulls=True)
+    return days
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, active_since: date = date(2020, 2, 1)) -> DataFrame:
+    """Erase long-inactive customers from a copy of the warehouse, and list what it then holds on each customer."""
+    given, warehouse = existing_warehouse(spark, data_dir), empty_warehouse(spark)
+    bronze = with_audit_columns(read_lines(spark, data_dir), F.col("ingestion_time"))
+    star = {spec: given.read(spec) for spec in (tables.FACT, tables.DIM_CUSTOMER, tables.DIM_DATE)}
+    warehouse.store_all({tables.BRONZE: bronze, **star})
+    retention.erase_inactive_customers(warehouse, active_since)
+    return retention.customer_footprints(warehouse)
+
+
+def warehouse_migration(
+    spark: SparkSession, data_dir: str, source_format: str = "parquet", target_format: str = "orc"
+) -> DataFrame:
+    """Copy the existing star schema to a new location and format, verify it, and describe what is served there."""
+    source = existing_warehouse(spark, data_dir, Settings(inherited_format=source_format))
+    target = empty_warehouse(spark, Settings(storage_format=target_format))
+    differences = migration.migrate(source, target)
+    # A later session knows only the location and its format, and serves the same files again.
+    reopened = Warehouse(spark, target.root, Settings(storage_format=target_format))
+    for spec in tables.SILVER:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": target.served_name(spec)})
+    reopened.publish(*tables.SILVER)
+    return migration.served_copy(reopened, differences)
+
+
 def _raw_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived CSV files."""
     folder = new_work_folder(spark, "files")

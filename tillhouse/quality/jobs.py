@@ -10,7 +10,7 @@ from tillhouse.plans.marts import monthly_revenue
 from tillhouse.plans.silver import load_dimensions, load_fact, read_star
 from tillhouse.plans.tables import FACT, REVENUE_MONTHLY
 from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
-from tillhouse.quality import audits, deliveries, feed
+from tillhouse.quality import audits, deliveries, feed, spelling
 from tillhouse.session import concurrently
 from tillhouse.sources.inputs import read_archive, read_lines
 from tillhouse.sources.schemas import LINE_COLUMNS
@@ -23,6 +23,11 @@ def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(feed.QUARANTINE)
 
 
+def line_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unify codes, descriptions and countries that differ only in case, padding or Unicode form."""
+    return spelling.standardise(empty_warehouse(spark), read_lines(spark, data_dir))
+
+
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and most frequent value of each source column."""
     return feed.profile(read_lines(spark, data_dir), LINE_COLUMNS)
