@@ -106,7 +106,7 @@ def language_scores(texts, held_out, order):
         for bucket, ratios in events.items():
             weight = 0.5
             for _ in range(200):
-                expected = sum(times * weight * ratio / (weight * ratio + 1 - weight) for ratio, times in ratios.items())
+                expected = sum(k * weight * ratio / (weight * ratio + 1 - weight) for ratio, k in ratios.items())
                 weight = (expected + 0.5) / (ratios.total() + 1)
             weights[n, bucket] = weight
 

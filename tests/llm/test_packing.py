@@ -53,7 +53,8 @@ def test_sequences_give_back_every_piece():
 def test_a_plan_uses_exactly_the_histogram(seed):
     random = np.random.default_rng(seed)
     capacity = int(random.integers(1, 80))
-    histogram = random.integers(0, 10 ** int(random.integers(1, 12)), capacity + 1) * (random.random(capacity + 1) < 0.6)
+    histogram = random.integers(0, 10 ** int(random.integers(1, 12)), capacity + 1)
+    histogram *= random.random(capacity + 1) < 0.6
     histogram[0], used = 0, Counter()
     for pieces, repeats in plan_patterns(histogram):
         assert repeats > 0 and sum(length * copies for length, copies in pieces) <= capacity

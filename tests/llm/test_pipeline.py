@@ -42,7 +42,8 @@ def test_stages_keep_all_columns_and_one_of_repeated_rows(spark, data_dir):
         assert docs.dtypes == types
     expected = {**SURVIVORS, None: prose(300, 30_000)}
     assert docs.count() == len(expected)
-    assert set(listed(docs)) == {(at, text, *["mine"] * len(CLASHING), len(text), None) for at, text in expected.items()}
+    mine = ["mine"] * len(CLASHING)
+    assert set(listed(docs)) == {(at, text, *mine, len(text), None) for at, text in expected.items()}
 
 
 def test_the_classifier_stage_decides_by_itself(spark, data_dir):

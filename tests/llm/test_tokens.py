@@ -120,7 +120,9 @@ def test_the_jobs_on_sample_data(spark, small_data, ranked):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    trips = by_id(jobs.token_round_trips(spark, small_data), "n_tokens", "ids_sha256", "decoded_sha256", "chars_covered")
-    assert trips == [(len(own), digest(" ".join(map(str, own))), digest(text), len(text)) for text, own in zip(texts, ids)]
+    trips = jobs.token_round_trips(spark, small_data)
+    assert by_id(trips, "n_tokens", "ids_sha256", "decoded_sha256", "chars_covered") == [
+        (len(own), digest(" ".join(map(str, own))), digest(text), len(text)) for text, own in zip(texts, ids)
+    ]
     counts = by_id(jobs.token_counts(spark, small_data), "n_bytes", "n_tokens", "over_limit")
     assert counts == [(len(text.encode()), len(own), len(own) > 1024) for text, own in zip(texts, ids)]

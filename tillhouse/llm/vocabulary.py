@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_binaries, factorize, from_binaries, offsets_of
+from tillhouse.llm.arrays import as_binaries, factorize, from_binaries
 from tillhouse.llm.texts import Texts
 
 # How byte-level vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
