@@ -27,7 +27,7 @@ def test_against_brute_force(small_blocks, order):
 def test_expectation_maximisation_finds_the_weights_of_a_mixture():
     higher, lower = np.array([0.7, 0.3, 0.0]), np.array([0.2, 0.3, 0.5])
     tokens = np.array([1e6 * (weight * higher + (1 - weight) * lower) for weight in (0.15, 0.8)])
-    assert fit_weights(tokens, higher / lower) == pytest.approx([0.15, 0.8], abs=1e-4)
+    assert fit_weights(tokens, np.array([higher / lower] * 2)) == pytest.approx([0.15, 0.8], abs=1e-4)
 
 
 def test_word_order_counts_in_held_out_texts():

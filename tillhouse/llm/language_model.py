@@ -41,9 +41,10 @@ _START, _END = np.uint64(1), np.uint64(2)
 
 # Context frequencies are bucketed by their number of binary digits.
 _BUCKETS = 64
-# EM needs of a token only the ratio of the two estimates that are mixed. Its log2 is tallied on this grid.
-_STEPS_PER_OCTAVE, _OCTAVES = 32, 48
-_RATIOS = np.exp2(np.arange(-_OCTAVES * _STEPS_PER_OCTAVE, _OCTAVES * _STEPS_PER_OCTAVE + 1) / _STEPS_PER_OCTAVE)
+# EM needs of a token only the ratio of the two estimates that are mixed. Tokens are pooled by its log2 on this grid,
+# and each pool counts with its mean ratio.
+_STEPS_PER_OCTAVE, _OCTAVES = 8, 64
+_POOLS = 2 * _OCTAVES * _STEPS_PER_OCTAVE + 1
 _EM_STEPS, _EM_TOLERANCE = 1000, 1e-9
 
 _SCORES = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -80,7 +81,7 @@ def score_documents(
 
         model = _Model(train_docs or 0, train_tokens or 0, vocabulary, weights=[])
         for _ in orders:
-            model.weights.append(fit_weights(_ratio_histogram(counted, model)))
+            model.weights.append(fit_weights(*_ratio_histogram(counted, model)))
 
         schema = StructType([StructField("id", id_type), *StructType.fromDDL(_SCORES)])
         scores = materialize(counted.mapInArrow(partial(_score, model, arrow_schema(schema)), schema))
@@ -88,14 +89,14 @@ def score_documents(
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", doc_id)
 
 
-def fit_weights(histogram: np.ndarray, ratios: np.ndarray = _RATIOS) -> np.ndarray:
+def fit_weights(histogram: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Expectation-maximisation of the higher-order estimate's weight in each bucket.
 
-    ``histogram[bucket, i]`` counts the held-out tokens to which the higher order gives ``ratios[i]`` times the
-    probability that the lower does. Half a token of prior on either side keeps weights away from 0 and 1.
+    ``histogram[bucket, i]`` counts the held-out tokens to which the higher order gives ``ratios[bucket, i]`` times
+    the probability that the lower does. Half a token of prior on either side keeps weights away from 0 and 1.
     """
-    bucket, step = np.nonzero(histogram)
-    tokens, ratio, in_bucket = histogram[bucket, step], ratios[step], histogram.sum(1)
+    bucket, pool = np.nonzero(histogram)
+    tokens, ratio, in_bucket = histogram[bucket, pool], ratios[bucket, pool], histogram.sum(1)
     weights = np.full(len(histogram), 0.5)
     for _ in range(_EM_STEPS):
         higher = weights[bucket] * ratio
@@ -187,27 +188,30 @@ def _each_block(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Toke
     return (_TokenCounts(batch.slice(row, 1), order) for batch in batches for row in range(len(batch)))
 
 
-def _ratio_histogram(counted: DataFrame, model: _Model) -> np.ndarray:
+def _ratio_histogram(counted: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
     """The input of :func:`fit_weights` for the next order, from every token of every training document."""
-    schema, cells = "cell int, n_tokens long", _BUCKETS * len(_RATIOS)
+    schema, cells = "cell int, tokens double, ratios double", _BUCKETS * _POOLS
     layout = arrow_schema(schema)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = np.zeros(cells, np.int64)
+        pooled = np.zeros((2, cells))
         for block in _each_block(batches, len(model.weights) + 1):
             elsewhere = list(map(np.subtract, block.counts("in_corpus"), block.counts("in_text")))
             training = np.repeat(~block.held_out, block.lengths)
             estimates = model.estimates(block, elsewhere, deleted=True)
             *lower, (estimate, bucket) = [(estimate[training], bucket[training]) for estimate, bucket in estimates]
-            octaves = np.log2(np.clip(estimate / model.mixed(lower), _RATIOS[0], _RATIOS[-1])) + _OCTAVES
-            cell = bucket * len(_RATIOS) + np.rint(octaves * _STEPS_PER_OCTAVE).astype(np.int64)
-            tokens += np.bincount(cell, minlength=cells)
-        yield from table_of([np.flatnonzero(tokens), tokens[tokens > 0]], layout).to_batches()
-
-    summed = counted.mapInArrow(tally, schema).groupBy("cell").sum("n_tokens").toArrow()
-    histogram = np.zeros(cells)
-    histogram[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    return histogram.reshape(_BUCKETS, -1)
+            ratio = estimate / model.mixed(lower)
+            octaves = np.log2(np.clip(ratio, 2.0**-_OCTAVES, 2.0**_OCTAVES)) + _OCTAVES
+            cell = bucket * _POOLS + (octaves * _STEPS_PER_OCTAVE).astype(np.int64)
+            pooled += np.bincount(cell, minlength=cells), np.bincount(cell, ratio, cells)
+        used = np.flatnonzero(pooled[0])
+        yield from table_of([used, pooled[0, used], pooled[1, used]], layout).to_batches()
+
+    summed = counted.mapInArrow(tally, schema).groupBy("cell").sum("tokens", "ratios").toArrow()
+    cell, tokens, ratios = (column.to_numpy() for column in summed.columns)
+    histogram, mean_ratios = np.zeros((2, _BUCKETS, _POOLS))
+    histogram.flat[cell], mean_ratios.flat[cell] = tokens, ratios / tokens
+    return histogram, mean_ratios
 
 
 def _score(model: _Model, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
