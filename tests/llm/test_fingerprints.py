@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support import frame, listed
+from tests.support import frame, listed, plan_of
 from tillhouse.llm.arrays import mix
 from tillhouse.llm.fingerprints import Chunker, containment, spelled
 from tillhouse.llm.texts import Texts
@@ -46,6 +46,11 @@ def test_containment_is_the_shared_share_wherever_it_lies():
     assert contained(pairs) == pytest.approx([1, 1, 1, 0.5, 0], abs=0.06)
 
 
+def test_several_fingerprints_of_a_row_share_one_python_worker():
+    rows = Chunker().fingerprint(Chunker().fingerprint(frame("a string, b string", [("x", "y")]), "a", "c"), "b", "d")
+    assert plan_of(rows.select(containment("c", "d"))).count(") ArrowEvalPython") == 1
+
+
 def test_containment_of_empty_texts():
     assert contained([("", None), ("", "a"), ("a", None), ("a", "a")]) == [1, 0, 0, 1]
 

@@ -1,7 +1,7 @@
 """Batches of texts as flat bytes, and the way that functions of such batches become Spark columns."""
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -99,10 +99,9 @@ def with_computed(
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = zip(compute(batch), fields, strict=True)
-            yield pa.StructArray.from_arrays([typed(column, field.type) for column, field in columns], fields=fields)
+    def per_batch(batch: pa.Array) -> pa.Array:
+        columns = [typed(column, field.type) for column, field in zip(compute(batch), fields, strict=True)]
+        return pa.StructArray.from_arrays(columns, fields=fields)
 
     result = F.arrow_udf(per_batch, result_type)(source)
     return rows.withColumns({field.name: result[field.name] for field in fields})
