@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import documents, prose
 from tests.support import listed
+from tillhouse.llm import arrays
 from tillhouse.llm.arrays import as_lists, as_varints, from_varints, hash_spans, offsets_of
 from tillhouse.llm.blocks import Corpus, Tally, scratch_space, totals_of
 
@@ -32,6 +33,13 @@ def test_spans_hash_alike_exactly_if_they_are_equal(spans):
     assert len(set(zip(spans * 2, hashes, strict=True))) == len(set(hashes)) == len(set(spans))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 5), min_size=1))
+def test_ranks_and_byte_planes_are_exact_for_any_integers(values):
+    assert arrays.dense_ranks(np.array(values, np.uint64)).tolist() == [sorted(set(values)).index(v) for v in values]
+    assert arrays.from_byte_planes(arrays.as_byte_planes(np.array(values)), len(values)).tolist() == values
+
+
 def test_totals_return_to_their_words_and_a_hot_word_travels_once_per_block(spark, small_blocks):
     texts = [prose(seed, 100) + " hot" * 50 for seed in range(60)]
 

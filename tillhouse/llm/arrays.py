@@ -53,14 +53,28 @@ def factorize(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
-def dense_ranks(values: np.ndarray) -> np.ndarray:
-    """For every integer, the number of distinct smaller ones."""
-    return np.unique(values, return_inverse=True)[1]
+def dense_ranks(hashes: np.ndarray) -> np.ndarray:
+    """For every 64-bit hash, the number of distinct smaller ones."""
+    # Sorting values is several times faster than sorting indexes, so each index takes the place of the lowest bits.
+    # That gives the right order unless two hashes differ in those bits alone.
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    ordered = hashes[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        return np.unique(hashes, return_inverse=True)[1]
+    ranks = np.zeros(len(hashes), np.int64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
+def numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0, without gaps, that are equal exactly where the integers ``values`` are."""
+    return dense_ranks(values.astype(np.uint64) * GOLDEN)
 
 
 def frequencies(values: np.ndarray) -> np.ndarray:
     """For every integer, how often it occurs among ``values``."""
-    ranks = dense_ranks(values)
+    ranks = numbered(values)
     return np.bincount(ranks)[ranks]
 
 
@@ -137,3 +151,18 @@ def from_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         step += 1
         unfinished = unfinished[data[last[unfinished] - step] > 127]
     return counts
+
+
+def as_byte_planes(counts: np.ndarray) -> bytes:
+    """Non-negative integers as all their lowest bytes, then all the next ones, as far as any has them."""
+    shifts = range(0, int(counts.max(initial=0)).bit_length(), 8)
+    return b"".join((counts >> shift).astype(np.uint8).tobytes() for shift in shifts)
+
+
+def from_byte_planes(planes: bytes, length: int) -> np.ndarray:
+    """The ``length`` integers that :func:`as_byte_planes` was given."""
+    counts = np.zeros(length, np.int64)
+    for plane in np.frombuffer(planes, np.uint8).reshape(-1, length)[::-1]:
+        counts <<= 8
+        counts |= plane
+    return counts

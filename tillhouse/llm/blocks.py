@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import as_binaries, as_varints, dense_ranks, from_binaries, from_varints, runs
+from tillhouse.llm.arrays import as_binaries, as_varints, dense_ranks, from_binaries, from_varints, numbered, runs
 from tillhouse.llm.texts import BATCH_BYTES, Texts, prepare_workers, typed
 from tillhouse.session import configured, new_work_folder, shuffle_partitions
 from tillhouse.sources.files import OwnFolders
@@ -144,7 +144,7 @@ class Corpus:
 
         def add_up(received: pa.Table) -> pa.Table:
             keys, offsets = from_binaries(received["keys"], np.uint64)
-            codes = dense_ranks(keys)
+            codes = numbered(keys)
             totals = np.bincount(codes, from_varints(received["counts"])).astype(np.int64)
             n_keys = np.zeros(len(received), np.int64)
             n_keys[0] = np.count_nonzero(totals)

@@ -22,10 +22,10 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillhouse.llm.arrays import (
     GOLDEN,
+    as_byte_planes,
     as_lists,
-    as_varints,
     frequencies,
-    from_varints,
+    from_byte_planes,
     mix,
     offsets_of,
     owners,
@@ -121,17 +121,17 @@ class _TokenCounts:
         self._row, self._order = row, order
 
     def counts(self, column: str) -> list[np.ndarray]:
-        return [from_varints(self._row[column].flatten().slice(n, 1)) for n in range(self._order)]
+        return [from_byte_planes(self._row[column][0][n].as_py(), self.offsets[-1]) for n in range(self._order)]
 
     @staticmethod
     def columns(order: int, block: Block, totals: pa.Table) -> list:
         grams, offsets = _grams(block.texts, order)
-        held_out, lengths, whole = block.rows["held_out"].to_numpy(), np.diff(offsets), offsets[[0, -1]]
+        held_out, lengths = block.rows["held_out"].to_numpy(), np.diff(offsets)
         text_marks = owners(offsets).astype(np.uint64)
         in_corpus = [totals_of(keys, totals.filter(pc.equal(totals["n"], n))) for n, keys in enumerate(grams, 1)]
         in_text = [frequencies(keys + text_marks) for keys in grams]
         per_text = [block.rows["id"].combine_chunks(), held_out, lengths]
-        per_order = [pa.concat_arrays([as_varints(counts, whole) for counts in kind]) for kind in (in_corpus, in_text)]
+        per_order = [pa.array(map(as_byte_planes, kind), pa.binary()) for kind in (in_corpus, in_text)]
         as_one_row = [as_lists(values, np.array([0, len(values)])) for values in per_text + per_order]
         return [*as_one_row[:3], [np.sum(~held_out)], [lengths[~held_out].sum()], *as_one_row[3:]]
 

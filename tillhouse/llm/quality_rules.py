@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_binaries, as_lists, dense_ranks, factorize, frequencies, offsets_of, owners, sums
+from tillhouse.llm.arrays import as_binaries, as_lists, factorize, frequencies, numbered, offsets_of, owners, sums
 from tillhouse.llm.boosting import Forest
 from tillhouse.llm.examples import fetch_examples
 from tillhouse.llm.texts import Texts, continues_character, is_blank, with_computed
@@ -107,10 +107,10 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
         counts[name] = sums(np.frombuffer(marks, bool), spelling[offsets])
 
     text_of = owners(offsets)
-    words = _numbered(text_of, factorize(as_binaries(letters, spelling))[0])
+    words = numbered(text_of << 32 | factorize(as_binaries(letters, spelling))[0])
     counts["n_echoed_words"] = sums(words[:-1] == words[1:], offsets)
     # Words are numbered per text, so a window that crosses into the next text is unique.
-    repeated = np.flatnonzero(frequencies(_numbered(words[:-2], words[1:-1]) << 32 | words[2:]) > 1)
+    repeated = np.flatnonzero(frequencies(numbered(words[:-2] << 32 | words[1:-1]) << 32 | words[2:]) > 1)
     covered = np.zeros(len(words), bool)
     covered[repeated[:, None] + np.arange(3)] = True
     counts["n_repeat_words"] = sums(covered, offsets)
@@ -124,10 +124,5 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     return counts
 
 
-def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal exactly where both of two small numbers are."""
-    return dense_ranks(first << 32 | second)
-
-
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole, _ in _FEATURES])
