@@ -39,6 +39,8 @@ _FILE_COUNTS = "_FILE_COUNTS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Folders by which table formats betray themselves. Read as plain files, their removed rows would come back.
 _FORMAT_OF_LOG = {"_delta_log": "delta", ".hoodie": "hudi"}
+# These are read with the declared schema, which takes times without a zone as UTC. Other sources refuse a schema.
+_FILE_FORMATS = ("parquet", "orc")
 _LOADS_PER_MERGE = 8
 
 
@@ -85,6 +87,7 @@ class StoredTable:
         self.inherited = inherited
         self.storage_format = storage_format
         self.inherited_format = inherited_format
+        self._noted: dict[_Load, dict[str, int]] = {}
         # List partition folders in one wave of tasks instead of one task per day.
         listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
         set_unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
@@ -236,6 +239,8 @@ class StoredTable:
         missing = set(self.spec.columns) - {name.lower() for name in rows.columns}
         if missing:
             raise SchemaMismatch(f"{self.inherited} lacks the columns {sorted(missing)} of {self.spec.name}.")
+        if self.inherited_format in _FILE_FORMATS:
+            rows = self._reader(self.inherited_format).schema(self.spec.ddl).load(self.inherited)
         return rows.to(self.spec.schema)
 
     def _write(self, rows: DataFrame, kind: str, tag: str = "", cleared: Iterable[str] = ()) -> None:
@@ -284,8 +289,10 @@ class StoredTable:
         return f"{load.folder}/{self.spec.partition_by}={partition}" if partition else load.folder
 
     def _file_counts(self, load: _Load) -> dict[str, int]:
-        note = files.read_text(self.spark, f"{load.folder}/{_FILE_COUNTS}")
-        return json.loads(note) if note else self._count_files(load)
+        if load not in self._noted:
+            note = files.read_text(self.spark, f"{load.folder}/{_FILE_COUNTS}")
+            self._noted[load] = json.loads(note) if note else self._count_files(load)
+        return self._noted[load]
 
     def _count_files(self, load: _Load) -> dict[str, int]:
         found = files.read_by(files.listing(self.spark, [load.folder]))
