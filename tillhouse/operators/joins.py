@@ -49,9 +49,12 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Self:
         """Look at both sides once. The result can be reused for as long as they keep their size."""
-        if fits_broadcast(table):
-            return cls(keys, broadcast=True, hot=None)
-        return cls(keys, broadcast=False, hot=find_hot_keys(rows, keys))
+        return cls.choose(rows, keys, fits_broadcast(table))
+
+    @classmethod
+    def choose(cls, rows: DataFrame, keys: Sequence[str], broadcast: bool) -> Self:
+        """The way for a table that has already been measured."""
+        return cls(keys, broadcast, hot=None if broadcast else find_hot_keys(rows, keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left", match_nulls: bool = False) -> DataFrame:
         """``how`` is ``left``, ``inner``, ``semi`` or ``anti``: other joins would show the table's copies."""
@@ -79,7 +82,8 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All are measured against the original rows, so that no join runs again to prepare the next.
     """
-    ways = concurrently(rows.sparkSession, lambda key: Lookup.measure(rows, tables[key], [key]), tables)
+    small = dict(zip(tables, _fit_broadcast(list(tables.values())), strict=True))
+    ways = concurrently(rows.sparkSession, lambda key: Lookup.choose(rows, [key], small[key]), tables)
     joined = rows
     for way, table in zip(ways, tables.values(), strict=True):
         joined = way.join(joined, table)
@@ -126,12 +130,20 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the session's broadcast limit."""
-    limit = broadcast_bytes(table.sparkSession)
+    return _fit_broadcast([table])[0]
+
+
+def _fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
+    """Measure several tables in one query."""
+    limit = broadcast_bytes(tables[0].sparkSession)
     if limit <= 0:
-        return False
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    [(size,)] = table.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+        return [False] * len(tables)
+    row_bytes = union_all(
+        table.select(sum(_bytes(F.col(field.name), field.dataType) for field in table.schema).alias(f"table_{at}"))
+        for at, table in enumerate(tables)
+    )
+    [sizes] = row_bytes.agg(*map(F.sum, row_bytes.columns)).collect()
+    return [(size or 0) <= limit for size in sizes]
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

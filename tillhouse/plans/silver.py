@@ -7,15 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import midnight, utc_day
 from tillhouse.functions.lines import sales
 from tillhouse.functions.money import AMOUNT
 from tillhouse.operators.history import current_keys
 from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.operators.ranking import first_per_group, number_by_source
-from tillhouse.plans.dimensions import DIMENSIONS, load_dimension
+from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, DATE, DIMENSIONS, PRODUCT, Dimension, load_dimension
 from tillhouse.plans.tables import FACT, INVOICE_DAY, SILVER
 from tillhouse.plans.warehouse import Warehouse, load_tag
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 
 
 class UnfinishedLoad(RuntimeError):
@@ -74,8 +75,14 @@ def transactions(lines: DataFrame, histories: Sequence[DataFrame], first_key: in
 
 
 def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
-    """Merge ``lines`` into the four dimensions, side by side."""
-    concurrently(warehouse.spark, lambda dimension: load_dimension(warehouse, dimension, lines, load_time), DIMENSIONS)
+    """Merge ``lines`` into the four dimensions, side by side. Countries and days are few, so they share one scan."""
+    few = lines.select("country", midnight(utc_day("invoice_date")).alias("invoice_date")).distinct()
+
+    def load(group: Sequence[Dimension]) -> None:
+        source = materialize(few) if COUNTRY in group else lines
+        concurrently(warehouse.spark, lambda dimension: load_dimension(warehouse, dimension, source, load_time), group)
+
+    concurrently(warehouse.spark, load, [[CUSTOMER], [PRODUCT], [COUNTRY, DATE]])
 
 
 def load_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
