@@ -1,6 +1,7 @@
 """The sketch join finds exactly the components that comparing all pairs does."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -41,6 +42,16 @@ def test_large_groups_are_cut_into_strips_without_losing_links(small_blocks, as_
     assert found == brute_force.components(texts)
 
 
+def test_pairs_are_all_links_between_different_sets(small_blocks):
+    texts = varied_copies()
+    sets = list(map(brute_force.shingles, texts))
+    names = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    different = combinations([at for at, name in enumerate(names) if at == name and sets[at]], 2)
+    pairs, membership = JaccardJoin(strip_shingles=800).pairs(documents(texts))
+    assert rows_of(pairs) == [(a, b) for a, b in different if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert rows_of(membership) == list(enumerate(names))
+
+
 @pytest.mark.parametrize("percent", [30, 75, 90])
 def test_no_filter_loses_a_pair_at_the_threshold(percent):
     draw, threshold = np.random.default_rng(percent), Threshold(percent)

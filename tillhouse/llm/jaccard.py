@@ -9,11 +9,13 @@
 4. Strips of one neighbourhood are compared only where they still hold different components. So a large group of
    near copies costs linear work, plus that of comparing its outliers with it.
 
-No link is lost to chance, apart from collisions of 64-bit shingle hashes, and no list of pairs is ever made.
+No link is lost to chance, apart from collisions of 64-bit shingle hashes. Components need no list of pairs.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ from tillhouse.llm.blocks import (
 )
 from tillhouse.llm.sketches import SketchedSets, Threshold, shingle_sets
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.session import materialize, shuffle_partitions
 
 _SKETCHED = "address long, n_shingles long, digest_a long, digest_b long, segments array<long>, shingles binary"
@@ -45,6 +47,15 @@ _LINKS = "a long, b long"
 _COST_PER_SET = 200
 
 
+class _Candidates(NamedTuple):
+    """All ``rows``; a ``node`` for each set that may have a partner; the neighbourhoods' ``members``; their sets."""
+
+    rows: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles, with A-Z in lower case, are ``percent`` alike or more.
@@ -83,8 +94,37 @@ class JaccardJoin:
 
         return corpus.map_with(to_block(kept, "address"), pick, docs.schema)
 
+    def pairs(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+        """Every link between different sets, and which documents have which set.
+
+        A set goes by the smallest id that has it. The first table has each link once, as ``id_a`` and ``id_b``; it
+        grows with the square of a group of near copies, which :meth:`components` avoids. The second gives each
+        ``doc_id`` its ``set_id``.
+        """
+        with scratch_space(docs.sparkSession) as scratch:
+            found = self._candidates(Corpus.store(docs.select(doc_id, text), text, scratch.store), doc_id, scratch)
+            members = self._in_strips(found.members, ["leader"], scratch)
+            tiles = _in_tiles(members, F.col("strip"), F.lit(0), F.col("strips") - 1)
+            links = scratch.store(self._link_tiles(tiles, found.sets, _all_links).distinct())
+
+            rows = scratch.store(lookup(found.rows, found.classes, _SET))
+            names = scratch.store(rows.dropna(subset=["node"]).groupBy("node").agg(F.min("id").alias("set_id")))
+            named = lookup_each(links, {"a": names.toDF("a", "id_a"), "b": names.toDF("b", "id_b")})
+            ends = F.array_sort(F.array("id_a", "id_b"))
+            in_order = named.select(ends[0].alias("id_a"), ends[1].alias("id_b"))
+            membership = lookup(rows, names, ["node"]).select("id", F.coalesce("set_id", "id"))
+            return materialize(in_order), materialize(membership.toDF(doc_id, "set_id"))
+
     def _members(self, corpus: Corpus, doc_id: str, scratch: Scratch) -> DataFrame:
         """Every row's ``id``, ``address``, set digest, ``n_copies`` and an arbitrary ``component`` label."""
+        found = self._candidates(corpus, doc_id, scratch)
+        labels = self._connect(found.members, found.sets, scratch)
+        labelled = lookup(found.rows, lookup(found.classes, labels, ["node"]), _SET)
+        component = F.coalesce("component", "node", "address").alias("component")
+        n_copies = F.coalesce("n_copies", F.lit(1)).alias("n_copies")
+        return materialize(labelled.select("id", "address", *_SET, n_copies, component))
+
+    def _candidates(self, corpus: Corpus, doc_id: str, scratch: Scratch) -> _Candidates:
         threshold = Threshold(self.percent)
         totals = scratch.store(
             corpus.totals(lambda block: Tally.of(threshold.segments(*shingle_sets(block.texts, self.width)).keys))
@@ -93,17 +133,11 @@ class JaccardJoin:
         sketched = scratch.store(corpus.map_with(totals, partial(self._sketch, doc_id), schema))
         scratch.discard(totals)
 
-        matched = sketched.where(F.size("segments") > 0)
-        classes = matched.groupBy(*_SET).agg(F.min("address").alias("node"), F.count("*").alias("n_copies"))
-        classes = scratch.store(classes)
-        by_node = matched.withColumnRenamed("address", "node")
-        distinct = lookup(by_node.select("node", "n_shingles", "segments"), classes.select("node"), ["node"], "semi")
-        labels = self._connect(_neighbourhoods(distinct, scratch), by_node.select("node", "shingles"), scratch)
-
-        labelled = lookup(sketched.drop("segments", "shingles"), lookup(classes, labels, ["node"]), _SET)
-        component = F.coalesce("component", "node", "address").alias("component")
-        n_copies = F.coalesce("n_copies", F.lit(1)).alias("n_copies")
-        return materialize(labelled.select("id", "address", *_SET, n_copies, component))
+        matched = sketched.where(F.size("segments") > 0).withColumnRenamed("address", "node")
+        classes = scratch.store(matched.groupBy(*_SET).agg(F.min("node").alias("node"), F.count("*").alias("n_copies")))
+        distinct = lookup(matched.select("node", "n_shingles", "segments"), classes.select("node"), ["node"], "semi")
+        rows, sets = sketched.drop("segments", "shingles"), matched.select("node", "shingles")
+        return _Candidates(rows, classes, _neighbourhoods(distinct, scratch), sets)
 
     def _sketch(self, doc_id: str, block: Block, totals: pa.Table) -> list:
         shingles, offsets = shingle_sets(block.texts, self.width)
@@ -127,14 +161,15 @@ class JaccardJoin:
         leaders = members.select("leader", "strip", F.col("leader").alias("node"))
         tiles = members.select("leader", "strip", "node").union(leaders).distinct()
         tiles = tiles.withColumns({"other": F.col("strip"), "component": F.col("node"), "probes": F.lit(True)})
-        links = scratch.store(self._link_tiles(tiles, sets))
+        links = scratch.store(self._link_tiles(tiles, sets, _spanning_links))
         labels = connected_components(links)
 
         divided = members.where(F.col("strips") > 1).select("leader", "node", "n_shingles")
         if divided.isEmpty():
             return labels
         divided = lookup(divided, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))
-        bridges = scratch.store(self._link_tiles(self._across_strips(scratch.store(divided), scratch), sets))
+        tiles = self._across_strips(scratch.store(divided), scratch)
+        bridges = scratch.store(self._link_tiles(tiles, sets, _spanning_links))
         if bridges.isEmpty():
             return labels
         return connected_components(labels.toDF("a", "b").union(bridges))
@@ -162,19 +197,21 @@ class JaccardJoin:
         placed = lookup(members, scratch.store(grids.dropna()), ["leader"], "inner")
         # The main component's strips count down from -1. An outlier strip meets itself and all strips below it.
         own = F.when(outlier, F.col("strip")).otherwise(-1 - F.col("strip"))
-        lowest = F.when(outlier, -F.col("width")).otherwise(0)
-        met = placed.withColumn("met", F.explode(F.sequence(lowest, F.col("height") - 1)))
-        tile = F.greatest(own, "met").alias("strip"), F.least(own, "met").alias("other")
-        return met.select("leader", *tile, "node", "component", (own >= F.col("met")).alias("probes"))
+        return _in_tiles(placed, own, F.when(outlier, -F.col("width")).otherwise(0), F.col("height") - 1, "component")
 
-    def _link_tiles(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links between components that connect each tile as far as its similar sets do."""
+    def _link_tiles(self, tiles: DataFrame, sets: DataFrame, find_links: Callable) -> DataFrame:
+        """The ends ``a`` and ``b`` of the links that ``find_links`` finds in each tile and its sketched sets."""
         tile = ["leader", "strip", "other"]
         filled = tiles.join(sets.hint("merge"), "node")
         # Tiles are costly for their size, so their tasks must not be merged.
         spread = filled.repartition(shuffle_partitions(tiles.sparkSession), *tile)
-        link = partial(_spanning_links, Threshold(self.percent), arrow_schema(_LINKS))
-        return spread.groupBy(*tile).applyInArrow(lambda rows: link(rows), _LINKS)
+        threshold, layout = Threshold(self.percent), arrow_schema(_LINKS)
+
+        def link(rows: pa.Table) -> pa.Table:
+            sketched = SketchedSets(*from_binaries(rows["shingles"], np.uint64), threshold)
+            return table_of(find_links(rows, sketched), layout)
+
+        return spread.groupBy(*tile).applyInArrow(link, _LINKS)
 
 
 def _neighbourhoods(distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -185,12 +222,32 @@ def _neighbourhoods(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(lookup(postings, leaders, ["segment"], "inner").drop("segment").distinct())
 
 
-def _spanning_links(threshold: Threshold, layout: pa.Schema, tile: pa.Table) -> pa.Table:
-    sets = SketchedSets(*from_binaries(tile["shingles"], np.uint64), threshold)
-    before, probes = tile["component"].to_numpy(), tile["probes"].to_numpy()
-    components, within_one_strip = before.copy(), tile["strip"][0] == tile["other"][0]
-    for one in np.flatnonzero(probes):
-        others = np.arange(one) if within_one_strip else np.flatnonzero(~probes)
+def _in_tiles(members: DataFrame, own: Column, lowest: Column, highest: Column, *kept: str) -> DataFrame:
+    """Copy each member to the tiles where its ``own`` strip meets the given ones. The higher strip ``probes``."""
+    met = members.withColumn("met", F.explode(F.sequence(lowest, highest)))
+    tile = F.greatest(own, "met").alias("strip"), F.least(own, "met").alias("other")
+    return met.select("leader", *tile, "node", (own >= F.col("met")).alias("probes"), *kept)
+
+
+def _comparisons(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probing row of a tile, with the rows that it is to be compared with."""
+    probes, within_one_strip = tile["probes"].to_numpy(), tile["strip"][0] == tile["other"][0]
+    probed = np.flatnonzero(~probes)
+    return ((one, np.arange(one) if within_one_strip else probed) for one in np.flatnonzero(probes))
+
+
+def _all_links(tile: pa.Table, sets: SketchedSets) -> list[np.ndarray]:
+    candidates = ((one, other) for one, others in _comparisons(tile) for other in sets.candidates(one, others))
+    ends = np.array([pair for pair in candidates if sets.similar(*pair)], np.int64).reshape(-1, 2)
+    nodes = tile["node"].to_numpy()[ends]
+    return [nodes.min(1), nodes.max(1)]
+
+
+def _spanning_links(tile: pa.Table, sets: SketchedSets) -> list[np.ndarray]:
+    """Just enough links between the tile's components to connect them as far as all links would."""
+    before = tile["component"].to_numpy()
+    components = before.copy()
+    for one, others in _comparisons(tile):
         others = sets.candidates(one, others[components[others] != components[one]])
         while len(others):
             other, others = others[0], others[1:]
@@ -199,4 +256,4 @@ def _spanning_links(threshold: Threshold, layout: pa.Schema, tile: pa.Table) ->
                 components[components == high] = low
                 others = others[components[others] != low]
     merged = components != before
-    return table_of([components[merged], before[merged]], layout)
+    return [components[merged], before[merged]]
