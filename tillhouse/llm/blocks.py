@@ -22,11 +22,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import as_binaries, as_varints, dense_ranks, from_binaries, from_varints, numbered, runs
 from tillhouse.llm.texts import BATCH_BYTES, Texts, prepare_workers, typed
-from tillhouse.session import configured, new_work_folder, shuffle_partitions
+from tillhouse.session import BROADCAST_BYTES, broadcast_bytes, configured, new_work_folder, shuffle_partitions
 from tillhouse.sources.files import OwnFolders
 
 # An address is 63 bits: the input partition, the block within it, and a row or byte within the block.
 _BLOCK_BITS, _PLACE_BITS = 12, 30
+# An operator makes many lookups in a row, and their broadcasts linger until they are collected, so they stay small.
+_LARGEST_BROADCAST = 8 * 1024 * 1024
 
 
 class Scratch:
@@ -61,8 +63,12 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A :class:`Scratch` that is emptied on leaving. Meanwhile every step frees its shuffle files as it ends."""
     prepare_workers(spark)
     scratch = Scratch(spark)
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+        BROADCAST_BYTES: min(broadcast_bytes(spark), _LARGEST_BROADCAST),
+    }
     try:
-        with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        with configured(spark, settings):
             yield scratch
     finally:
         scratch.discard()
