@@ -15,7 +15,8 @@ traces (customer_id, kind, revenue) AS (
     UNION ALL SELECT NULL, NULL, NULL
 )
 SELECT active.customer_id, count(*) FILTER (kind = 'line') AS bronze_lines,
-    count(*) FILTER (kind = 'version') AS versions, count(*) FILTER (kind = 'fact') AS fact_rows,
+    count(*) FILTER (kind = 'version' AND active.customer_id IS NOT NULL) AS versions,
+    count(*) FILTER (kind = 'fact') AS fact_rows,
     round(coalesce(sum(revenue), 0), 2)::DECIMAL(18, 2) AS fact_revenue
 FROM traces
 LEFT JOIN active ON traces.customer_id = active.customer_id
