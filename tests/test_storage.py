@@ -75,6 +75,10 @@ def test_replacing_partitions_touches_no_other_day(table):
     assert [path.parent.name for path in before & data_files(table.path)] == ["day=2021-02-01"]
     table.replace_partitions(things(), cleared=[MONDAY, None])
     assert rows_of(table.read()) == [(5, TUESDAY)]
+    # A job may stop after a write has succeeded but before it has noted the files.
+    for note in Path(table.path).rglob("_FILE_COUNTS"):
+        note.unlink()
+    assert rows_of(StoredTable(table.spark, table.path, SPEC).read()) == [(5, TUESDAY)]
 
 
 @pytest.mark.parametrize("lost", [1, 3])

@@ -65,10 +65,11 @@ def number_by_source(rows: DataFrame, source: DataFrame, order: Sequence[str], n
 
     def in_ranges(table: DataFrame) -> DataFrame:
         """Add the number of limits at or below each row, by binary search."""
-        table = table.withColumn(SLICE, F.lit(0))
+        table = table.withColumns({SLICE: F.lit(0), "_key": key})
         for bit in reversed(range(len(firsts).bit_length())):
             further = F.col(SLICE) + (1 << bit)
-            table = table.withColumn(SLICE, F.when(key >= F.get(limits, further - 1), further).otherwise(F.col(SLICE)))
+            reaches = F.col("_key") >= F.get(limits, further - 1)
+            table = table.withColumn(SLICE, F.when(reaches, further).otherwise(F.col(SLICE)))
         return table
 
     sizes = dict(in_ranges(source).groupBy(SLICE).count().collect())

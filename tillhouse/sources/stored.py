@@ -254,7 +254,7 @@ class StoredTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
             load.folder, self.storage_format, mode="append", partitionBy=partitions
         )
-        files.write_text(self.spark, f"{load.folder}/{_FILE_COUNTS}", json.dumps(self._count_files(load)))
+        files.write_text(self.spark, f"{load.folder}/{_FILE_COUNTS}", json.dumps(self._count_files(load, cleared)))
         log.info("Stored %s", load.folder)
 
     def _laid_out(self, rows: DataFrame, rebalance: bool = False) -> DataFrame:
@@ -294,12 +294,14 @@ class StoredTable:
             self._noted[load] = json.loads(note) if note else self._count_files(load)
         return self._noted[load]
 
-    def _count_files(self, load: _Load) -> dict[str, int]:
+    def _count_files(self, load: _Load, cleared: Iterable[str] | None = None) -> dict[str, int]:
+        """The files in each partition. Unless they are given, the ``cleared`` ones are known by their empty folders."""
         found = files.read_by(files.listing(self.spark, [load.folder]))
         if not self.spec.partition_by:
             return {"": len(found)}
-        counts = Counter(path.split("/")[-2] for path in found)
-        return {name.partition("=")[2]: counts[name] for name in files.names_in(self.spark, load.folder) if "=" in name}
+        if cleared is None:
+            cleared = [name.partition("=")[2] for name in files.names_in(self.spark, load.folder) if "=" in name]
+        return dict.fromkeys(cleared, 0) | Counter(path.split("/")[-2].partition("=")[2] for path in found)
 
     def _current(self) -> list[_Load]:
         """The latest whole content and the changes since, oldest first. No superseded load is looked into."""
