@@ -22,8 +22,9 @@ BLOCKS = ["The title", words(1, 90), "Short.", "A heading", words(2, 120), "Firs
 ARTICLE = "<h1>{}</h1><p>{}</p><p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{words(n, 3)}</a></li>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f'<div><div><a href="/u">Reader {n}</a></div><p>{words(10 + n, 40)}</p></div>' for n in range(9))
+REPLIES = "".join(f"<article><p>{words(20 + n, 90)}</p></article>" for n in range(3))
 SMALL_PRINT = words(4, 25)
-SCRAPS = "<p> </p> <li> <td> <tr> </div> <div> <nav> <h1> <a> <main> <svg> <![x <!-- < &# a".split()
+SCRAPS = "<p> </p> <li> <td> <tr> </div> <div> <nav> <h1> <a> <main> <article> <h2>Comments <svg> <![x <!-- < &# a".split()
 
 PAGES = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style><script>let a = "<p>x</p>";</script></head>
@@ -39,6 +40,14 @@ PAGES = {
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}<tr><td>{words(6, 6)}</table>",
     "flat": f"<body>{LINKS}{ARTICLE}{LINKS}<div>{words(6, 6)}</div></body>",
     "in_one_form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{SMALL_PRINT}</footer></form>",
+    "nested_replies": f"<article>{ARTICLE}<section><h2>3 Comments</h2>{REPLIES}</section>{REPLIES}</article>",
+    "captioned_remarks": f"{LINKS}<div>{ARTICLE}<div><h3>Comments</h3>{REMARKS}</div></div>",
+    "long_sidebar": f'{LINKS}<div class="a">{ARTICLE}</div><div class="b"><h3>About</h3><p>{words(7, 400)}</p></div>',
+    "site_name_as_title": f"""<div class="a"><h1>Site</h1><p>{words(8, 6)}</p></div>{LINKS}
+        <div class="b">{ARTICLE.replace("h1>", "h2>")}</div>""",
+    "post_header": f'{LINKS}<div><div class="post-header">{ARTICLE.replace("</h1>", "</h1></div><div>")}</div></div>',
+    "labelled": f"""<article>{ARTICLE}<div aria-hidden="true">{SMALL_PRINT}</div>
+        <div aria-label="Advertisement">{SMALL_PRINT}</div></article>""",
 }
 
 
@@ -47,6 +56,29 @@ def test_the_whole_article_and_nothing_else(style):
     assert main_text(PAGES[style]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        ("<main><article>", f"</article><section>{REPLIES}</section></main>"),
+        ("<main><article>", f"</article><div>{REMARKS}</div></main>"),
+        (f'{LINKS}<div class="a">', f'</div><div class="b">{REMARKS}</div><div class="c"><p>{SMALL_PRINT}</p></div>'),
+    ],
+    ids=["replies", "remarks", "unnamed"],
+)
+def test_a_short_article_wins_over_longer_comments(before, after):
+    assert main_text(f"{before}<h1>Title</h1><p>{words(1, 14)}</p>{after}") == f"Title\n{words(1, 14)}"
+
+
+def test_an_article_goes_on_after_an_advert():
+    parts = f'<div class="a"><p>{words(1, 130)}</p></div><div class="ad">Buy</div><div class="b"><p>{words(2, 160)}'
+    assert main_text(f"{LINKS}<div><h1>Title</h1>{parts}").split("\n") == ["Title", words(1, 130), words(2, 160)]
+
+
+def test_a_heading_about_comments_within_the_prose_stays():
+    page = f"<article><h1>Syntax</h1><p>{words(1, 40)}<h2>Comments</h2><p>{words(2, 40)}</article>"
+    assert main_text(page).split("\n") == ["Syntax", words(1, 40), "Comments", words(2, 40)]
+
+
 def test_sections_of_one_shape_and_their_title_belong_together():
     sections = "".join(f'<div class="part"><h2>Part {n}</h2><p>{words(n, 80)}</p></div>' for n in range(3))
     expected = ["Title", *(block for n in range(3) for block in (f"Part {n}", words(n, 80)))]

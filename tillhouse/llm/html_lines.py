@@ -23,8 +23,14 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply search share sidebar social sponsor sponsored
     subscribe widget""".split()
 )
-# Class names such as "has-sidebar" or "tag-social" describe the content rather than the element.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Whole captions with which a page announces furniture to its readers.
+FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisements?|sponsored(?: content| links)?",
+    re.IGNORECASE,
+)
+# Class names such as "has-sidebar", "tag-social" or "post-header" speak of the content rather than of furniture.
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]*[Hh]eader\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -122,6 +128,8 @@ class _LineParser(HTMLParser):
             block.end = len(self.lines)
 
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
+        if values.get("aria-hidden") == "true" or FURNITURE_CAPTION.fullmatch(values.get("aria-label", "")):
+            return True
         signs = {tag} & _FURNITURE
         if values and tag != "main" and not (self._open["pre"] or self._open["code"]):
             names = " ".join(values.get(name, "") for name in ("class", "role", *["id"] * (tag not in HEADINGS)))

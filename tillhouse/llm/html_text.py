@@ -3,24 +3,28 @@
 Each line of a page gets the ratio of its text to its tags; text in links or in marked page furniture counts for
 nothing. The ratios are smoothed, and clustering them in two gives the threshold above which a line is dense. Dense
 lines locate the content, and the region is then widened to the elements that hold them, so that headings and short
-paragraphs are not lost.
+paragraphs are not lost. The prose under a title counts extra, which tells a short article from a long sidebar.
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.html_lines import HEADINGS, PROSE, Block, Line, parse_lines
+from tillhouse.llm.html_lines import FURNITURE_CAPTION, HEADINGS, PROSE, Block, Line, parse_lines
 from tillhouse.llm.texts import with_computed
 
+_SUBHEADINGS = HEADINGS - {"h1"}
 _RADIUS = 3
 _GAUSSIAN = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
 _CLUSTERING_STEPS = 20
 # A title may stand this many lines above the content, with a date or an author in between.
 _TITLE_REACH = 3
+# Prose that directly follows a title outweighs this many times as much dense text elsewhere.
+_LEAD_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -74,13 +78,33 @@ def _eligible(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.n
         holds_most = before[block.end] - before[block.first] > before[-1] / 2
         return holds_most and has_title(block) and block.tag != "header"
 
-    eligible = ~_within([block for block in blocks if block.is_furniture and not wraps_page(block)], len(lines))
+    furniture = [block for block in blocks if block.is_furniture] + _captioned_as_furniture(lines)
+    eligible = ~_within([block for block in furniture if not wraps_page(block)], len(lines))
+    in_titled = _in_titled_articles(lines, eligible)
+    if any(lines[at].block.tag == "p" for at in np.flatnonzero(in_titled)):
+        return in_titled
     articles = [block for block in blocks if block.article is block]
     declared = eligible & _within(articles, len(lines))
     credible = chars[declared].sum() > (0 if any(map(has_title, articles)) else chars[eligible].sum() / 4)
     return declared if credible else eligible
 
 
+def _captioned_as_furniture(lines: list[Line]) -> list[Block]:
+    """The elements that open with a subheading such as "3 comments"."""
+    return [
+        line.block.layout
+        for at, line in enumerate(lines)
+        if line.block.layout.first == at and line.block.tag in _SUBHEADINGS and FURNITURE_CAPTION.fullmatch(line.text)
+    ]
+
+
+def _in_titled_articles(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
+    """The own lines of articles with a title. Untitled ones, beside or inside those, are comments or teasers."""
+    holders = {line.block.article for line in compress(lines, eligible) if line.block.tag == "h1"}
+    titled = {block for block in holders if block and block.tag == "article"}
+    return eligible & np.array([line.block.article in titled for line in lines], bool)
+
+
 def _within(blocks: list[Block], n_lines: int) -> np.ndarray:
     depth = np.zeros(n_lines + 1, int)
     for block in blocks:
@@ -90,26 +114,52 @@ def _within(blocks: list[Block], n_lines: int) -> np.ndarray:
 
 
 def _content_region(lines: list[Line], dense: list[int], eligible: np.ndarray) -> list[int]:
-    """The lines of the element with the most dense text, of dense elements of its shape, and of its title."""
+    """The lines of the element with the most dense text, of dense elements that continue it, and of its title."""
+    leads = _leads(lines, eligible)
+    weighed = sorted(leads.union(dense))
     weights: Counter[Block] = Counter()
-    for at in dense:
-        weights[_holder(lines[at].block)] += len(lines[at].text)
+    for at in weighed:
+        weights[_holder(lines[at].block)] += len(lines[at].text) * (_LEAD_WEIGHT if at in leads else 1)
     [(best, _)] = weights.most_common(1)
     if best.parent is None:
         # No element sets the content apart, so it reaches as far as the prose around the dense lines.
-        own = [at for at in dense if _holder(lines[at].block) is best]
+        own = [at for at in weighed if _holder(lines[at].block) is best]
         first, end = own[0], own[-1] + 1
         while first > 0 and eligible[first - 1] and _is_prose(lines[first - 1], best):
             first -= 1
         while end < len(lines) and eligible[end] and _is_prose(lines[end], best):
             end += 1
     else:
-        alike = [block for block in weights if block.shape == best.shape]
-        first, end = min(block.first for block in alike), max(block.end for block in alike)
+        holders = {_holder(lines[at].block) for at in dense}
+        parts = [best, *(block for block in holders if _continues(block, best, lines, weights))]
+        first, end = min(block.first for block in parts), max(block.end for block in parts)
     titles = [at for at in range(max(first - _TITLE_REACH, 0), end) if lines[at].block.tag == "h1"]
     return [at for at in titles[-1:] if at < first] + list(range(first, end))
 
 
+def _leads(lines: list[Line], eligible: np.ndarray) -> set[int]:
+    """The paragraphs that follow a title in its own element, up to the first line that is not prose."""
+    leads, titled = set(), None
+    for at, line in compress(enumerate(lines), eligible):
+        if line.block.tag == "h1":
+            titled = line.block.layout
+        elif not _is_prose(line, titled):
+            titled = None
+        elif line.block.tag not in HEADINGS:
+            leads.add(at)
+    return leads
+
+
+def _continues(block: Block, best: Block, lines: list[Line], weights: Counter[Block]) -> bool:
+    """Whether ``block`` has the shape of ``best``, or is a like amount of plain paragraphs under the same title."""
+    if block.shape == best.shape:
+        return True
+    opening = lines[best.parent.first].block
+    under_one_title = opening.tag == "h1" and opening.layout is block.parent is best.parent
+    comparable = under_one_title and 2 * weights[block] >= weights[best]
+    return comparable and all(line.block.tag == "p" for line in lines[block.first : block.end])
+
+
 def _holder(block: Block) -> Block:
     """The element that a line's block is one paragraph of."""
     if block.article and block.article.tag == "article":
@@ -120,7 +170,7 @@ def _holder(block: Block) -> Block:
     return block.parent.layout if block.parent and is_one_line else block
 
 
-def _is_prose(line: Line, holder: Block) -> bool:
+def _is_prose(line: Line, holder: Block | None) -> bool:
     return line.block.tag in PROSE and line.block.layout is holder and not _is_link(line)
 
 
