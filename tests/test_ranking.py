@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, largest_share, rows_of
-from tillhouse.operators.ranking import next_key, number_by_source, number_rows, with_equal_buckets
+from tillhouse.operators.ranking import Numbering, next_key, number_rows, with_equal_buckets
 from tillhouse.operators.sequences import Sequences
 from tillhouse.operators.skew import find_hot_keys, sort_into_slices
 
@@ -36,16 +36,16 @@ def test_numbers_have_no_gaps_and_follow_the_order(either_size, count):
 @pytest.mark.parametrize("count", [0, 1, 200])
 def test_numbers_from_the_sources_limits_are_the_same(either_size, count):
     rows, order = tied_rows(count), ["period", "value", "id"]
-    assert_same_rows(number_by_source(rows, rows, order, "number", 7), number_rows(rows, order, "number", 7))
+    assert_same_rows(Numbering.measure(rows, order).apply(rows, "number", 7), number_rows(rows, order, "number", 7))
 
 
 def test_numbering_by_source_stores_nothing_and_spreads_a_hot_key(spark, as_if_large, stored_plans):
     rows = one_third_hot(spark)
-    numbered = number_by_source(rows, rows, ["key", "id"], "number")
+    numbered = Numbering.measure(rows, ["key", "id"]).apply(rows, "number")
     assert stored_plans == []
     assert rows_of(numbered.select("number")) == [(number,) for number in range(1, 6_001)]
     assert largest_share(numbered.where("key = 0")) < 0.5
-    assert largest_share(number_by_source(rows, rows, ["key"], "number").where("key = 0")) < 0.5
+    assert largest_share(Numbering.measure(rows, ["key"]).apply(rows, "number").where("key = 0")) < 0.5
 
 
 def test_exact_copies_each_get_their_own_number(spark, as_if_large):

@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,36 +51,39 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return sliced.select((F.col(ROW_IN_SLICE) + shift).alias(name), *rows.columns)
 
 
-def number_by_source(rows: DataFrame, source: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """As :func:`number_rows`, for costly ``rows`` that correspond one to one to a cheap, unchanging ``source``.
+@dataclass(frozen=True)
+class Numbering:
+    """As :func:`number_rows`, for costly rows that correspond one to one to a cheap, unchanging source.
 
-    Both have the ``order`` columns. Range limits and sizes are taken from ``source`` and become literals, so
-    ``rows`` are computed once, are not stored, and get the same numbers in every attempt. Limits cannot split rows
-    that tie, so if those would swamp a task, :func:`number_rows` does the work.
+    Both have the ``order`` columns. The ``limits`` and ``sizes`` of ranges are taken from the source and become
+    literals, so the rows are computed once, are not stored, and get the same numbers in every attempt.
     """
-    spark, key = rows.sparkSession, F.struct(*order)
-    tasks, hot = shuffle_partitions(spark), hot_key_rows(spark)
-    sample = source.select(*order).sample(min(1.0, _SIGHTINGS / hot), seed=0).hint("rebalance")
-    ranges = sample.repartitionByRange(_RANGES_PER_TASK * tasks, *order).groupBy(F.spark_partition_id())
-    firsts = [first for _, first in sorted(ranges.agg(F.to_json(F.min(key))).collect())]
-    limits = F.from_json(F.lit(f"[{','.join(firsts)}]"), f"array<{sample.schema.simpleString()}>")
-
-    def in_ranges(table: DataFrame) -> DataFrame:
-        """Add the number of limits at or below each row, by binary search."""
-        table = table.withColumns({SLICE: F.lit(0), "_key": key})
-        for bit in reversed(range(len(firsts).bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reaches = F.col("_key") >= F.get(limits, further - 1)
-            table = table.withColumn(SLICE, F.when(reaches, further).otherwise(F.col(SLICE)))
-        return table
-
-    sizes = dict(in_ranges(source).groupBy(SLICE).count().collect())
-    if max(sizes.values(), default=0) > max(hot, 2 * sum(sizes.values()) / tasks):
-        return number_rows(rows, order, name, start)
-    before = list(accumulate((sizes.get(index, 0) for index in range(len(firsts))), initial=start - 1))
-    in_range = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    number = F.from_json(F.lit(json.dumps(before)), "array<bigint>")[F.col(SLICE)] + in_range
-    return in_ranges(rows).select(number.alias(name), *rows.columns)
+
+    order: Sequence[str]
+    limits: Column
+    sizes: Sequence[int]
+
+    @classmethod
+    def measure(cls, source: DataFrame, order: Sequence[str]) -> Self:
+        """Cut ``source`` into a few ranges per task and count them. The rows to be numbered need not exist yet."""
+        spark = source.sparkSession
+        sample = source.select(*order).sample(min(1.0, _SIGHTINGS / hot_key_rows(spark)), seed=0).hint("rebalance")
+        ranges = sample.repartitionByRange(_RANGES_PER_TASK * shuffle_partitions(spark), *order)
+        lowest = ranges.groupBy(F.spark_partition_id()).agg(F.to_json(F.min(F.struct(*order))))
+        firsts = [first for _, first in sorted(lowest.collect())]
+        limits = F.from_json(F.lit(f"[{','.join(firsts)}]"), f"array<{sample.schema.simpleString()}>")
+        sizes = dict(_in_ranges(source, order, limits, len(firsts)).groupBy(SLICE).count().collect())
+        return cls(order, limits, [sizes.get(index, 0) for index in range(len(firsts) + 1)])
+
+    def apply(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Add ``name``. Limits cannot split ties, so if those would swamp a task, :func:`number_rows` does the work."""
+        spark = rows.sparkSession
+        if max(self.sizes) > max(hot_key_rows(spark), 2 * sum(self.sizes) / shuffle_partitions(spark)):
+            return number_rows(rows, self.order, name, start)
+        before = list(accumulate(self.sizes[:-1], initial=start - 1))
+        in_range = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order))
+        number = F.from_json(F.lit(json.dumps(before)), "array<bigint>")[F.col(SLICE)] + in_range
+        return _in_ranges(rows, self.order, self.limits, len(self.sizes) - 1).select(number.alias(name), *rows.columns)
 
 
 def next_key(rows: DataFrame, key: str) -> int:
@@ -116,6 +121,16 @@ def with_equal_buckets(
     return placed.withColumn("_bucket", bucket).groupBy(*rows.columns).agg(*scores)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], limits: Column, n_limits: int) -> DataFrame:
+    """Add ``SLICE``, the number of limits at or below each row, by binary search."""
+    rows = rows.withColumns({SLICE: F.lit(0), "_key": F.struct(*order)})
+    for bit in reversed(range(n_limits.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        reaches = F.col("_key") >= F.get(limits, further - 1)
+        rows = rows.withColumn(SLICE, F.when(reaches, further).otherwise(F.col(SLICE)))
+    return rows
+
+
 def _bucket(index: Column, size: Column, buckets: int) -> Column:
     """The bucket, from 1, of the row at 0-based ``index``. The first ``size % buckets`` get one row more."""
     small, larger_buckets = _quotient(size, F.lit(buckets)), size % buckets

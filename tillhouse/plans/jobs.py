@@ -22,7 +22,7 @@ from tillhouse.plans.gold import load_gold
 from tillhouse.plans.nightly import refresh_incrementally
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
-from tillhouse.plans.silver import load_dimensions, load_fact, load_silver
+from tillhouse.plans.silver import load_silver, load_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
 from tillhouse.session import materialize, new_work_folder
@@ -127,8 +127,7 @@ def dim_date(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOA
 def fact_transaction(spark: SparkSession, data_dir: str, load_time: datetime = LINES_LOADED_AT) -> DataFrame:
     """Create the four dimensions and the fact: every sold line with its keys, revenue and running number."""
     warehouse, lines = empty_warehouse(spark), read_lines(spark, data_dir)
-    load_dimensions(warehouse, lines, load_time)
-    load_fact(warehouse, lines, load_time)
+    load_star(warehouse, lines, load_time)
     return warehouse.read(tables.FACT)
 
 

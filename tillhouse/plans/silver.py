@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,12 +14,14 @@ from tillhouse.functions.lines import sales
 from tillhouse.functions.money import AMOUNT
 from tillhouse.operators.history import current_keys
 from tillhouse.operators.joins import lookup, lookup_each
-from tillhouse.operators.ranking import first_per_group, number_by_source
+from tillhouse.operators.ranking import Numbering, first_per_group
 from tillhouse.plans.dimensions import COUNTRY, CUSTOMER, DATE, DIMENSIONS, PRODUCT, Dimension, load_dimension
 from tillhouse.plans.tables import FACT, INVOICE_DAY, SILVER
 from tillhouse.plans.warehouse import Warehouse, load_tag
 from tillhouse.session import concurrently, materialize
 
+_FACT_ORDER = ("invoice", *(dimension.shape.member for dimension in DIMENSIONS), "quantity", "price")
+
 
 class UnfinishedLoad(RuntimeError):
     """A load has versioned some dimensions but has not yet rebuilt the fact that points at them."""
@@ -58,20 +62,8 @@ def transactions(lines: DataFrame, histories: Sequence[DataFrame], first_key: in
     ``histories`` are the four dimensions in the order of ``DIMENSIONS``. A line takes the key of the open
     version of each of its values, and a null key where the value is null or unknown.
     """
-    sold = sales(lines).select(
-        "invoice",
-        "quantity",
-        "price",
-        "customer_id",
-        "stock_code",
-        F.col("country").alias("country_name"),
-        F.col("day").alias("date"),
-        F.col("revenue").cast(AMOUNT),
-    )
-    keys = {d.shape.member: current_keys(versions, d.shape) for d, versions in zip(DIMENSIONS, histories, strict=True)}
-    order = ["invoice", *keys, "quantity", "price"]
-    numbered = number_by_source(lookup_each(sold, keys), sold, order, "transaction_key", first_key)
-    return FACT.conform(numbered.withColumn(INVOICE_DAY, F.col("date")).drop(*keys))
+    sold = _sold(lines)
+    return _as_fact(sold, histories, Numbering.measure(sold, _FACT_ORDER), first_key)
 
 
 def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
@@ -85,15 +77,40 @@ def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime)
     concurrently(warehouse.spark, load, [[CUSTOMER], [PRODUCT], [COUNTRY, DATE]])
 
 
-def load_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
-    """Replace the fact with ``lines``, keyed by the stored dimensions. A repeated load does nothing."""
-    fact, tag = warehouse.table(FACT), load_tag(load_time)
-    if not fact.has_load(tag):
-        fact.replace(transactions(lines, [warehouse.read(dimension.table) for dimension in DIMENSIONS]), tag)
+def load_star(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
+    """Version the dimensions, then replace the fact with ``lines``. A repeated load does only what is left to do.
+
+    The fact's order depends on no surrogate key, so it is measured while the dimensions load.
+    """
+    fact, tag, sold = warehouse.table(FACT), load_tag(load_time), _sold(lines)
+    if fact.has_load(tag):
+        return
+    steps = partial(load_dimensions, warehouse, lines, load_time), partial(Numbering.measure, sold, _FACT_ORDER)
+    _, numbering = concurrently(warehouse.spark, call, steps)
+    fact.replace(_as_fact(sold, [warehouse.read(dimension.table) for dimension in DIMENSIONS], numbering), tag)
 
 
 def load_silver(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
     """Version the dimensions, rebuild the fact and, once all five are stored, publish them."""
-    load_dimensions(warehouse, lines, load_time)
-    load_fact(warehouse, lines, load_time)
+    load_star(warehouse, lines, load_time)
     warehouse.publish(*SILVER)
+
+
+def _sold(lines: DataFrame) -> DataFrame:
+    """The sold lines, with their members named as in the dimensions."""
+    return sales(lines).select(
+        "invoice",
+        "quantity",
+        "price",
+        "customer_id",
+        "stock_code",
+        F.col("country").alias("country_name"),
+        F.col("day").alias("date"),
+        F.col("revenue").cast(AMOUNT),
+    )
+
+
+def _as_fact(sold: DataFrame, histories: Sequence[DataFrame], numbering: Numbering, first_key: int = 1) -> DataFrame:
+    keys = {d.shape.member: current_keys(versions, d.shape) for d, versions in zip(DIMENSIONS, histories, strict=True)}
+    numbered = numbering.apply(lookup_each(sold, keys), "transaction_key", first_key)
+    return FACT.conform(numbered.withColumn(INVOICE_DAY, F.col("date")).drop(*keys))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.marts import monthly_revenue
-from tillhouse.plans.silver import load_dimensions, load_fact, read_star
+from tillhouse.plans.silver import load_star, read_star
 from tillhouse.plans.tables import FACT, REVENUE_MONTHLY
 from tillhouse.plans.workspace import empty_warehouse, existing_warehouse
 from tillhouse.quality import audits, deliveries, feed, spelling
@@ -84,7 +84,6 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact and the monthly mart, then account for every line and its money, month by month."""
     warehouse, lines = empty_warehouse(spark), read_lines(spark, data_dir)
     load_time = datetime.now(UTC)
-    load_dimensions(warehouse, lines, load_time)
-    load_fact(warehouse, lines, load_time)
+    load_star(warehouse, lines, load_time)
     star = read_star(warehouse)
     return audits.reconcile(lines, star.fact, warehouse.store(REVENUE_MONTHLY, monthly_revenue(star.fact, star.dates)))
