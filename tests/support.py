@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
-from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.schemas import DELIVERED_LINE
 
 # Under these settings a few rows are handled like billions: no table is small and no tasks are merged.
@@ -99,11 +98,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def query(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the input tables of a data folder."""
+    """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return pa.table(database.sql(sql))
 
 
