@@ -37,6 +37,12 @@ def n_sequences(patterns):
     return sum(pattern.repeats for pattern in patterns)
 
 
+@pytest.mark.parametrize("count", [5_000, 100_000])
+def test_long_pieces_keep_their_short_partners(count):
+    histogram = np.bincount(np.random.default_rng(0).integers(1, 2049, count), minlength=2049)
+    assert n_sequences(plan_patterns(histogram)) <= n_sequences(pack_residuals(histogram.tolist()))
+
+
 def test_sequences_give_back_every_piece():
     texts = [*ODD_TEXTS, "cat " * 63, "cat " * 64, *(prose(seed, 3 * seed) for seed in range(40))]
     packed = pack_pieces(cut_into_pieces(documents(texts), tokenizer_file("word_bpe_49k.json"), 64), 64)

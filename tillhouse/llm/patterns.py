@@ -22,29 +22,21 @@ class Pattern(NamedTuple):
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that use exactly ``histogram[n]`` pieces of each length n. The last index is the sequence length.
 
-    Repeat counts of full patterns are fitted and rounded, as far as there are pieces for them; the longest pieces
-    choose first. What is left over is packed by best fit.
+    Patterns of three pieces can use up the short pieces that long ones need as partners. So patterns of at most two
+    are fitted as well, and the plan with fewer sequences is taken.
     """
-    triples, fitted = fit_repeats(histogram)
-    left, patterns = histogram.tolist(), []
-    for at in np.lexsort((-fitted, -triples[:, 0])):
-        pieces = Counter(filter(None, triples[at].tolist()))
-        repeats = min(round(fitted[at]), *(left[length] // copies for length, copies in pieces.items()))
-        if repeats:
-            patterns.append(Pattern(tuple(pieces.items()), repeats))
-            for length, copies in pieces.items():
-                left[length] -= copies * repeats
-    return patterns + pack_residuals(left)
+    plans = (_plan_at_depth(histogram, depth) for depth in (3, 2))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
-def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Full patterns of up to three lengths, with the repeat counts >= 0 whose lengths come closest to ``histogram``.
+def fit_repeats(histogram: np.ndarray, depth: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Full patterns of up to ``depth`` <= 3 lengths, with the repeat counts >= 0 that come closest to ``histogram``.
 
     Few of the capacity²/12 patterns are needed. So each pass admits, for every longest length, the pattern that
     most reduces the squared error, then descends on the admitted ones and drops those that end at zero.
     """
     capacity = len(histogram) - 1
-    triples = _full_patterns(histogram > 0)
+    triples = _full_patterns(histogram > 0, depth)
     repeats = np.zeros(len(triples))
     for _ in range(_PRICING_PASSES):
         active = np.flatnonzero(repeats)
@@ -77,8 +69,22 @@ def pack_residuals(histogram: list[int]) -> list[Pattern]:
     return [pattern for patterns in by_room.values() for pattern in patterns if pattern.pieces]
 
 
-def _full_patterns(present: np.ndarray) -> np.ndarray:
-    """All descending triples of ``present`` lengths that add up to the capacity, with 0 for no piece."""
+def _plan_at_depth(histogram: np.ndarray, depth: int) -> list[Pattern]:
+    """Round the fitted repeats as far as there are pieces for them, longest first, and pack the rest by best fit."""
+    triples, fitted = fit_repeats(histogram, depth)
+    left, patterns = histogram.tolist(), []
+    for at in np.lexsort((-fitted, -triples[:, 0])):
+        pieces = Counter(filter(None, triples[at].tolist()))
+        repeats = min(round(fitted[at]), *(left[length] // copies for length, copies in pieces.items()))
+        if repeats:
+            patterns.append(Pattern(tuple(pieces.items()), repeats))
+            for length, copies in pieces.items():
+                left[length] -= copies * repeats
+    return patterns + pack_residuals(left)
+
+
+def _full_patterns(present: np.ndarray, depth: int) -> np.ndarray:
+    """All descending triples of up to ``depth`` ``present`` lengths that fill a sequence, with 0 for no piece."""
     capacity, usable = len(present) - 1, np.concatenate([[True], present[1:]])
     triples = [np.empty((0, 3), np.int64)]
     for first in np.flatnonzero(present):
@@ -86,7 +92,8 @@ def _full_patterns(present: np.ndarray) -> np.ndarray:
         second = np.arange(-(-rest // 2), min(first, rest) + 1)
         second = second[usable[second] & usable[rest - second]]
         triples.append(np.column_stack([np.full(len(second), first), second, rest - second]))
-    return np.asfortranarray(np.concatenate(triples))
+    triples = np.concatenate(triples)
+    return np.asfortranarray(triples[np.count_nonzero(triples, axis=1) <= depth])
 
 
 def _descend(triples: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
