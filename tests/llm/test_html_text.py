@@ -24,7 +24,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{words(n, 3)}</a></li>' for n in r
 REMARKS = "".join(f'<div><div><a href="/u">Reader {n}</a></div><p>{words(10 + n, 40)}</p></div>' for n in range(9))
 REPLIES = "".join(f"<article><p>{words(20 + n, 90)}</p></article>" for n in range(3))
 SMALL_PRINT = words(4, 25)
-SCRAPS = "<p> </p> <li> <td> <tr> </div> <div> <nav> <h1> <a> <main> <article> <h2>Comments <svg> <![x <!-- < &# a".split()
+SCRAPS = """<p> </p> <li> <td> <tr> </div> <div> <nav> <h1> <a> <main> <article> <h2>Comments <svg>
+    <![x <!-- < &# a""".split()
 
 PAGES = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style><script>let a = "<p>x</p>";</script></head>
