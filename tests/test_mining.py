@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, listed, query, rows_of
+from tests.support import frame, largest_share, listed, query, rows_of
 from tillhouse.mining.jobs import product_centrality
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets, gather_baskets, item_counts
-from tillhouse.operators.graph import connected_components, page_rank
+from tillhouse.operators.graph import _held_by_node, connected_components, page_rank
 from tillhouse.specifications import specification
 
 
@@ -83,6 +83,24 @@ def test_page_rank_of_a_heavy_hub_a_path_and_a_lone_pair(as_if_large):
     assert rows_of(page_rank(frame("a int, b int, weight bigint", links))) == solve_page_rank(links)
 
 
+def test_page_rank_never_broadcasts_its_scores_and_leaves_nothing_cached(spark, stored_plans):
+    links = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 3, 9)]
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert rows_of(page_rank(frame("a int, b int, weight bigint", links))) == solve_page_rank(links)
+    assert any("Join" in plan for plan in stored_plans)
+    assert not any("Broadcast" in plan for plan in stored_plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_arcs_of_a_hub_span_tasks_and_each_is_joined_once(as_if_large):
+    arcs = [arc for leaf in range(1, 401) for arc in [(0, leaf), (leaf, 0)]]
+    scores = frame("node int, score int", [(node, -node) for node in range(401)])
+    with _held_by_node(frame("node int, other int", arcs), partitions=8) as along_arcs:
+        joined = along_arcs(scores).select("node", "other", "score")
+        assert rows_of(joined) == sorted((node, other, -node) for node, other in arcs)
+        assert largest_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_product_centrality_solves_its_equations(spark, request, data):
     data_dir = request.getfixturevalue(data)

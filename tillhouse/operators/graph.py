@@ -1,12 +1,14 @@
 """Connected components and PageRank of undirected graphs, given as rows of two ends ``a`` and ``b``."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Lookup, lookup, lookup_each
+from tillhouse.operators.joins import lookup, lookup_each
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.session import materialize, materialize_pass
 
 _STEPS_PER_TEST = 3
@@ -41,28 +43,49 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
 
     ``links`` has each link once, with a positive ``weight``. Every score ends within a share ``tolerance`` of its
     true value. Undirected links allow Chebyshev acceleration, which needs about a third of the steps of power
-    iteration.
+    iteration. Scores are never broadcast, as that would collect all of them in one process at every step.
     """
-    # With each node's incoming arcs side by side, most sums are complete before the shuffle. A hub's span tasks.
-    arcs = _both_ways(materialize(links), "weight")
-    arcs = materialize(arcs.repartitionByRange("other", "node").sortWithinPartitions("other"))
+    links = materialize(links.select("a", "b", "weight").repartition("a", "b"))
+    arcs = _both_ways(links, "weight")
     receiver = F.col("other").alias("node")
     nodes = materialize(arcs.groupBy(receiver).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
 
     # Scores average 1 while they are iterated. An undamped walk would end in proportion to strength.
     guess = (1 - damping) + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     state = materialize(nodes.withColumn("score", guess).withColumn("former", F.col("score")))
-    by_node = Lookup.measure(arcs, state, ["node"])
-    plain_step = (1 - damping) + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    for step, boost in enumerate(islice(_chebyshev_boosts(damping), _MOST_STEPS), start=1):
-        received = by_node.join(arcs, state, "inner").groupBy(receiver).agg(plain_step.alias("plain"))
-        overshoot = {"score": boost * F.col("plain") + (1 - boost) * F.col("former"), "former": F.col("score")}
-        state = materialize_pass(by_node.join(received, state.drop("plain"), "inner").withColumns(overshoot), step)
-        if step % _STEPS_PER_TEST == 0 and _has_settled(state, damping, tolerance):
-            return state.select("node", "neighbours", (F.col("plain") / nodes.count()).alias("score"))
+    share = (F.col("score") / F.col("strength")).alias("share")
+    plain_step = (1 - damping) + damping * F.sum(F.col("share") * F.col("weight"))
+    with _held_by_node(arcs, links.rdd.getNumPartitions()) as along_arcs:
+        for step, boost in enumerate(islice(_chebyshev_boosts(damping), _MOST_STEPS), start=1):
+            received = along_arcs(state.select("node", share)).groupBy(receiver).agg(plain_step.alias("plain"))
+            stepped = received.join(state.drop("plain").hint("merge"), "node")
+            overshoot = {"score": boost * F.col("plain") + (1 - boost) * F.col("former"), "former": F.col("score")}
+            state = materialize_pass(stepped.withColumns(overshoot), step)
+            if step % _STEPS_PER_TEST == 0 and _has_settled(state, damping, tolerance):
+                return state.select("node", "neighbours", (F.col("plain") / nodes.count()).alias("score"))
     raise ArithmeticError(f"PageRank has not come within {tolerance} at a damping of {damping}.")
 
 
+@contextmanager
+def _held_by_node(arcs: DataFrame, partitions: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a table of one row per ``node`` to ``arcs``, for use again and again.
+
+    The arcs are shuffled, sorted and cached once, so each join moves only the table. A hub's arcs are cut into
+    pieces that span tasks, and its row is copied to each piece.
+    """
+    hubs = find_hot_keys(arcs, ["node"])
+    pieces, keys = hubs.pieces() if hubs else F.lit(1), ["node", "piece"]
+    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    cut = arcs.withColumn("piece", F.pmod(F.xxhash64("other"), pieces).cast("int"))
+    # A join keeps a cache's layout only once the cache is filled, and only if it has several partitions.
+    held = cut.repartition(max(partitions, 2), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        held.count()
+        yield lambda table: held.join(table.withColumn("piece", each_piece).hint("merge"), keys)
+    finally:
+        held.unpersist()
+
+
 def _has_settled(state: DataFrame, damping: float, tolerance: float) -> bool:
     """Whether the step from ``former`` to ``plain`` is small enough to bound every score's relative error.
 
