@@ -1,5 +1,7 @@
 """The nightly run on a file small enough to work out by hand, with reruns, failures and settings."""
 
+import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,14 +10,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, at, data_files, line, lines_frame, rows_of
+from tests.support import assert_same_rows, at, data_files, frame, line, lines_frame, plan_of, rows_of
 from tillhouse.cli import main
-from tillhouse.plans import nightly, tables
+from tillhouse.plans import marts, nightly, tables
 from tillhouse.plans.dimensions import CUSTOMER, load_dimension
-from tillhouse.plans.gold import load_gold
+from tillhouse.plans.gold import customer_segments, load_gold, store_marts
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.settings import Settings
-from tillhouse.plans.silver import UnfinishedLoad
+from tillhouse.plans.silver import UnfinishedLoad, read_star
+from tillhouse.plans.workspace import existing_warehouse
 from tillhouse.sources.invoice_csv import read_files
 from tillhouse.sources.serving import describe
 from tillhouse.sources.stored import StoredTable, UnreadableTable
@@ -169,6 +172,35 @@ def test_incremental_runs_load_each_file_once_and_finish_a_failed_run(warehouse,
     assert first_sales < data_files(warehouse.root)
 
 
+def test_the_steps_of_an_incremental_run_share_their_scans(spark, sales_file, warehouse, stored_plans, monkeypatch):
+    # An old sale without a product or day, whose customer key is in no dimension.
+    old_sale = frame(tables.FACT.ddl, [(40, 70, None, None, None, "1", 1, "2", "2", None)])
+    warehouse.store_all({spec: old_sale if spec == tables.FACT else spec.empty(spark) for spec in tables.SILVER})
+    collect = type(old_sale).collect
+    monkeypatch.setattr(type(old_sale), "collect", lambda rows: stored_plans.append(plan_of(rows)) or collect(rows))
+    nightly.refresh_incrementally(warehouse, sales_file, FIRST_NIGHT)
+
+    scans = Counter(re.findall(r"Location: .*?/(\w+)/load=", "".join(stored_plans)))
+    # For unused keys, by invoice, by product, and to gather the undated sales for publishing.
+    assert scans["fact_transaction"] == 4
+    # For customers, for products, for countries and days, and three to number the sales.
+    assert scans["bronze"] == 6
+    assert rows_of(warehouse.read(tables.FACT).select("transaction_key")) == [(key,) for key in range(40, 50)]
+    assert rows_of(warehouse.read(tables.DIM_CUSTOMER).select("customer_key")) == [(key,) for key in range(71, 77)]
+    assert rows_of(warehouse.read(tables.DIM_PRODUCT).select("product_key")) == [(key,) for key in range(1, 5)]
+
+
+def test_marts_from_invoice_totals_equal_those_from_lines_with_nulls_and_copies(spark, awkward_data, either_size):
+    warehouse = existing_warehouse(spark, awkward_data)
+    star = read_star(warehouse)
+    fact = star.fact.union(star.fact)
+    store_marts(warehouse, star._replace(fact=fact))
+    segments = customer_segments(warehouse, fact, star.customers, star.dates)
+    assert_same_rows(warehouse.read(tables.RFM_ANALYSIS), segments)
+    assert_same_rows(warehouse.read(tables.REVENUE_MONTHLY), marts.monthly_revenue(fact, star.dates))
+    assert_same_rows(warehouse.read(tables.REVENUE_COUNTRY), marts.country_revenue(fact, star.countries))
+
+
 @pytest.mark.parametrize("blank", ["", "  ", None])
 def test_empty_paths_are_refused_before_anything_is_written(spark, sales_file, warehouse, blank):
     with pytest.raises(ValueError, match="input path is empty"):

@@ -88,10 +88,16 @@ class Numbering:
 
 def next_key(rows: DataFrame, key: str) -> int:
     """The first unused value of a surrogate key: the largest plus 1, or 1 for an empty table."""
-    [(largest, missing)] = rows.agg(F.max(key), F.count_if(F.isnull(key))).collect()
+    return next_keys(rows, key)[key]
+
+
+def next_keys(rows: DataFrame, key: str, foreign_keys: Sequence[str] = ()) -> dict[str, int]:
+    """The :func:`next_key` of the table's own ``key`` and, from the same scan, of its nullable ``foreign_keys``."""
+    keys = [key, *foreign_keys]
+    [(missing, *largest)] = rows.agg(F.count_if(F.isnull(key)), *map(F.max, keys)).collect()
     if missing:
         raise ValueError(f"{missing} stored rows have no {key}; new keys could collide with lost ones.")
-    return 1 if largest is None else largest + 1
+    return {name: 1 if value is None else value + 1 for name, value in zip(keys, largest, strict=True)}
 
 
 def with_equal_buckets(

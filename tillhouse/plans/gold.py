@@ -1,11 +1,13 @@
 """Gold: three revenue marts and the customer segments, recomputed in full from the star schema."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import marts, rfm, tables
 from tillhouse.plans.silver import Star, read_star
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 
 
 def load_gold(warehouse: Warehouse) -> None:
@@ -15,17 +17,26 @@ def load_gold(warehouse: Warehouse) -> None:
 
 
 def store_marts(warehouse: Warehouse, star: Star) -> None:
-    """Replace the four marts, side by side."""
-    builders = {
-        tables.REVENUE_MONTHLY: lambda: marts.monthly_revenue(star.fact, star.dates),
-        tables.TOP_PRODUCTS: lambda: marts.top_products(star.fact, star.products),
-        tables.REVENUE_COUNTRY: lambda: marts.country_revenue(star.fact, star.countries),
-        tables.RFM_ANALYSIS: lambda: customer_segments(warehouse, star.fact, star.customers, star.dates),
-    }
-    concurrently(warehouse.spark, lambda spec: warehouse.table(spec).replace(builders[spec]()), builders)
-
-
-def customer_segments(warehouse: Warehouse, fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """The segments, scored as the warehouse's settings say."""
+    """Replace the four marts, side by side. The three that need no product share one scan of the fact."""
+
+    def from_lines() -> None:
+        warehouse.table(tables.TOP_PRODUCTS).replace(marts.top_products(star.fact, star.products))
+
+    def from_invoices() -> None:
+        totals = materialize(marts.invoice_revenue(star.fact))
+        builders = {
+            tables.REVENUE_MONTHLY: lambda: marts.monthly_revenue(totals, star.dates),
+            tables.REVENUE_COUNTRY: lambda: marts.country_revenue(totals, star.countries),
+            tables.RFM_ANALYSIS: lambda: customer_segments(warehouse, totals, star.customers, star.dates, summed=True),
+        }
+        concurrently(warehouse.spark, lambda spec: warehouse.table(spec).replace(builders[spec]()), builders)
+
+    concurrently(warehouse.spark, call, [from_lines, from_invoices])
+
+
+def customer_segments(
+    warehouse: Warehouse, fact: DataFrame, customers: DataFrame, dates: DataFrame, summed: bool = False
+) -> DataFrame:
+    """The segments, scored as the warehouse's settings say. ``summed`` is as in :func:`rfm.purchases`."""
     scoring = rfm.DOCUMENTED if warehouse.settings.documented_segments else rfm.PUBLISHED
-    return rfm.segments(rfm.purchases(fact, customers, dates), scoring)
+    return rfm.segments(rfm.purchases(fact, customers, dates, summed), scoring)

@@ -40,10 +40,15 @@ def append_to_fact(warehouse: Warehouse, lines: DataFrame, load_time: datetime)
         append_sales(warehouse, lines, load_time)
 
 
-def append_sales(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
-    """Append the sales with the dimensions' open keys. They are numbered on from the last append, the highest."""
+def append_sales(warehouse: Warehouse, lines: DataFrame, load_time: datetime, first_key: int | None = None) -> None:
+    """Append the sales with the dimensions' open keys. They are numbered on from the last append, the highest.
+
+    A caller that has already found the fact's next key passes it as ``first_key``, which spares a scan.
+    """
     fact, histories = warehouse.table(FACT), [warehouse.read(dimension.table) for dimension in DIMENSIONS]
-    fact.append(transactions(lines, histories, next_key(fact.read_recent(), "transaction_key")), load_tag(load_time))
+    if first_key is None:
+        first_key = next_key(fact.read_recent(), "transaction_key")
+    fact.append(transactions(lines, histories, first_key), load_tag(load_time))
 
 
 def add_unknown_members(

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents
 
 
+def invoice_revenue(fact: DataFrame) -> DataFrame:
+    """The fact summed over its products: the unrounded ``revenue`` of each invoice, under its other three keys."""
+    return fact.groupBy("invoice", "customer_key", "country_key", "date_key").agg(F.sum("revenue").alias("revenue"))
+
+
 def revenue_by(fact: DataFrame, versions: DataFrame, key: str, *attributes: str) -> DataFrame:
     """The unrounded ``revenue`` for each combination of a dimension's current ``attributes``."""
     per_key = fact.groupBy(key).agg(F.sum("revenue").alias("revenue"))

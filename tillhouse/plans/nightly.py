@@ -1,5 +1,6 @@
 """The incremental nightly run: only newly landed files are loaded, and earlier sales stay."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.operators import history
+from tillhouse.operators.ranking import next_keys
 from tillhouse.plans.bronze import with_audit_columns
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension, stored_history
 from tillhouse.plans.gold import store_marts
 from tillhouse.plans.incremental import append_sales
-from tillhouse.plans.silver import read_star
+from tillhouse.plans.silver import for_each_dimension, read_star
 from tillhouse.plans.tables import BRONZE, FACT, LOAD_ORDER
 from tillhouse.plans.warehouse import Warehouse, load_tag
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import materialize
 from tillhouse.sources import files
 from tillhouse.sources.invoice_csv import read_files
 from tillhouse.sources.schemas import TableSpec
@@ -51,20 +53,20 @@ def _load_claimed_files(warehouse: Warehouse, landing: str, load_time: datetime)
     bronze.append(with_audit_columns(lines, moment(load_time)), load_tag(load_time))
 
     lines = bronze.read_recent().where(of_this_load)
-    _version_changes(warehouse, lines, load_time)
-    append_sales(warehouse, lines, load_time)
+    foreign_keys = [dimension.shape.key for dimension in DIMENSIONS]
+    unused = next_keys(warehouse.table(FACT).read_or_empty(), "transaction_key", foreign_keys)
+    _version_changes(warehouse, lines, load_time, unused)
+    append_sales(warehouse, lines, load_time, unused["transaction_key"])
 
 
-def _version_changes(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
+def _version_changes(warehouse: Warehouse, lines: DataFrame, load_time: datetime, unused: Mapping[str, int]) -> None:
     """Add versions for new and changed members, under keys that no old sale holds, not even by mistake."""
-    keys = [dimension.shape.key for dimension in DIMENSIONS]
-    held = warehouse.table(FACT).read_or_empty().agg(*(F.max(key).alias(key) for key in keys)).fillna(0).first()
 
-    def version(dimension: Dimension) -> None:
+    def version(dimension: Dimension, source: DataFrame) -> None:
         table, shape, tag = warehouse.table(dimension.table), dimension.shape, load_tag(load_time)
         if not table.has_load(tag):
             stored = stored_history(warehouse, dimension)
-            changed = history.unlike_current(dimension.members(lines), stored, shape)
-            table.replace(history.upsert(stored, changed, shape, load_time, lowest_key=held[shape.key] + 1), tag)
+            changed = history.unlike_current(dimension.members(source), stored, shape)
+            table.replace(history.upsert(stored, changed, shape, load_time, lowest_key=unused[shape.key]), tag)
 
-    concurrently(warehouse.spark, version, DIMENSIONS)
+    for_each_dimension(lines, version)

@@ -32,13 +32,16 @@ PUBLISHED = Scoring(recent_scores_high=False, score_anonymous=True, rules=PUBLIS
 DOCUMENTED = Scoring(recent_scores_high=True, score_anonymous=False, rules=DOCUMENTED_RULES)
 
 
-def purchases(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """The fact's revenue with the ``customer_id`` behind any customer version and the ``day`` of a current date."""
+def purchases(fact: DataFrame, customers: DataFrame, dates: DataFrame, summed: bool = False) -> DataFrame:
+    """The fact's revenue with the ``customer_id`` behind any customer version and the ``day`` of a current date.
+
+    ``summed`` says that the lines of each invoice have already been added up.
+    """
     days = dates.where("is_current").select("date_key", F.col("date").alias("day"))
     sold = lookup(fact.select("customer_key", "date_key", "invoice", "revenue"), days, ["date_key"]).drop("date_key")
     ids = customers.select("customer_key", "customer_id")
     by_customer = Lookup.measure(fact, ids, ["customer_key"])
-    if not by_customer.broadcast:
+    if not (by_customer.broadcast or summed):
         # The join has to shuffle, so let it move invoices rather than lines.
         sold = sold.groupBy("customer_key", "invoice", "day").agg(F.sum("revenue").alias("revenue"))
     return by_customer.join(sold, ids).select("customer_id", "invoice", "day", "revenue")

@@ -1,6 +1,6 @@
 """Silver: the star schema. Dimensions keep their history; the fact is rebuilt from the lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from operator import call
@@ -42,7 +42,8 @@ class Star(NamedTuple):
         A product's versions all take its latest description, so that a renamed product stays one.
         """
         latest = first_per_group(self.products, ["stock_code"], [F.desc("is_current"), F.desc("product_key")])
-        products = lookup(self.products.drop("description"), latest.select("stock_code", "description"), ["stock_code"])
+        descriptions = materialize(latest.select("stock_code", "description"))
+        products = lookup(self.products.drop("description"), descriptions, ["stock_code"])
         histories = self.customers, products, self.countries, self.dates
         return Star(*(versions.withColumn("is_current", F.lit(True)) for versions in histories), self.fact)
 
@@ -66,15 +67,23 @@ def transactions(lines: DataFrame, histories: Sequence[DataFrame], first_key: in
     return _as_fact(sold, histories, Numbering.measure(sold, _FACT_ORDER), first_key)
 
 
-def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
-    """Merge ``lines`` into the four dimensions, side by side. Countries and days are few, so they share one scan."""
+def for_each_dimension(lines: DataFrame, action: Callable[[Dimension, DataFrame], None]) -> None:
+    """Call ``action`` on the four dimensions side by side, each with lines in which it finds all its members.
+
+    Countries and days are few, so they share one scan.
+    """
     few = lines.select("country", midnight(utc_day("invoice_date")).alias("invoice_date")).distinct()
 
-    def load(group: Sequence[Dimension]) -> None:
+    def run(group: Sequence[Dimension]) -> None:
         source = materialize(few) if COUNTRY in group else lines
-        concurrently(warehouse.spark, lambda dimension: load_dimension(warehouse, dimension, source, load_time), group)
+        concurrently(lines.sparkSession, lambda dimension: action(dimension, source), group)
 
-    concurrently(warehouse.spark, load, [[CUSTOMER], [PRODUCT], [COUNTRY, DATE]])
+    concurrently(lines.sparkSession, run, [[CUSTOMER], [PRODUCT], [COUNTRY, DATE]])
+
+
+def load_dimensions(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
+    """Merge ``lines`` into the four dimensions, side by side."""
+    for_each_dimension(lines, lambda dimension, source: load_dimension(warehouse, dimension, source, load_time))
 
 
 def load_star(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
@@ -112,5 +121,7 @@ def _sold(lines: DataFrame) -> DataFrame:
 
 def _as_fact(sold: DataFrame, histories: Sequence[DataFrame], numbering: Numbering, first_key: int = 1) -> DataFrame:
     keys = {d.shape.member: current_keys(versions, d.shape) for d, versions in zip(DIMENSIONS, histories, strict=True)}
+    # The keys are measured and then joined; each history is read and grouped once for both.
+    keys = dict(zip(keys, concurrently(sold.sparkSession, materialize, keys.values()), strict=True))
     numbered = numbering.apply(lookup_each(sold, keys), "transaction_key", first_key)
     return FACT.conform(numbered.withColumn(INVOICE_DAY, F.col("date")).drop(*keys))
