@@ -1,6 +1,7 @@
 """Basket counts and graph measures against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -8,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, largest_share, listed, query, rows_of
+from tests.support import frame, largest_share, line, lines_frame, listed, plan_of, query, rows_of
+from tillhouse.mining.baskets import bought_together
 from tillhouse.mining.jobs import product_centrality
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets, gather_baskets, item_counts
 from tillhouse.operators.graph import _held_by_node, connected_components, page_rank
@@ -68,6 +70,44 @@ def test_a_basket_of_every_item_counts_without_its_five_billion_pairs_being_list
     assert rows_of(found) == [(item, item + 1, 2) for item in range(0, 100_000, 2)]
 
 
+def test_pairs_are_counted_only_after_their_shuffle():
+    found = frequent_pairs(gather_baskets(as_rows(draw_baskets([4] * 20, items=8)), min_baskets=2))
+    steps = re.findall(r"(HashAggregate|Generate|Exchange) \(", plan_of(found))
+    assert steps == ["HashAggregate", "HashAggregate", "Generate", "Exchange", "Generate"]
+
+
+def test_the_tasks_that_count_follow_the_pairs_and_not_the_rows(spark):
+    def tasks(basket_size):
+        rows = spark.range(100_000).toDF("item").withColumn("basket", F.floor(F.col("item") / basket_size))
+        plan = plan_of(frequent_pairs(gather_baskets(rows, min_baskets=1)))
+        return int(re.search(r"hashpartitioning\(item_a.*?, (\d+)\)", plan)[1])
+
+    cores = spark.sparkContext.defaultParallelism
+    assert (tasks(2), tasks(500)) == (cores, max(cores, 100))
+
+
+def test_pairs_of_an_item_in_every_basket_are_split_over_tasks_and_add_up(as_if_large):
+    baskets = [[-1, *basket] for basket in draw_baskets([0] + [2] * 60 + [7] * 4 + [18] * 3, items=24)]
+    gathered = gather_baskets(as_rows(baskets), min_baskets=1, block_size=3)
+    assert re.search(r"hashpartitioning\(item_a#\d+, pmod", plan_of(frequent_pairs(gathered)))
+    found = frequent_pairs(gathered._replace(min_baskets=3))
+    assert rows_of(found) == sorted((*pair, count) for pair, count in count_sets(baskets, [2], 3).items())
+
+
+def test_a_null_item_in_a_large_basket_pairs_with_nothing(as_if_large):
+    baskets = [[None, 2 * number, 2 * number + 1] for number in range(12)]
+    found = frequent_pairs(gather_baskets(as_rows(baskets), min_baskets=1, block_size=1))
+    assert rows_of(found) == [(a, b, 1) for _, a, b in baskets]
+
+
+def test_null_and_repeated_lines_make_no_pairs_and_lone_products_count_as_baskets(either_size):
+    sold = [("1", "A"), ("1", "A"), ("1", ""), ("1", None), ("2", "A"), ("2", ""), ("3", "A"), ("4", "B"), ("5", None)]
+    unsold = [(invoice, code) for invoice in (None, "C6") for code in ("A", "")]
+    lines = lines_frame([line(*row) for row in sold + unsold])
+    assert rows_of(bought_together(lines, min_baskets=1)) == [("", "A", 2, 2, 3, 1.0, 4 / 3)]
+    assert rows_of(bought_together(lines.where("invoice > '2'"), min_baskets=1)) == []
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(either_size):
     chain = random.Random(0).sample(range(60), 60)
     star = [(150, leaf) for leaf in range(100, 140)]

Count product_pairs in tasks sized by their pairs

Symptom: A task of product_pairs held 319 MB on 4 M lines, so it spilled as soon as memory was tight.
Evidence: Seven tasks, sized by the bytes of their baskets, each counted all their pairs in one hash table before the shuffle and still sent on 14.0 M rows; twelve tasks then held those again, at up to 101 MB.
Fix: Shuffle each product's lists of partners and count the pairs afterwards, in a number of tasks that follows the number of pairs. A very common product is split over several tasks. Bundles, centrality and recommendations count their pairs the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 792 s, shuffle 3.36 -> 3.01 GB, spill 1.60 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 821 -> 436 MB; at 6 GB of input CPU 4239 -> 3358 s, shuffle 23.96 -> 20.61 GB, spill 11.18 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 2584 -> 638 MB; with hot keys, at 1 GB of input CPU 929 -> 743 s, shuffle 3.36 -> 3.02 GB, spill 1.60 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 821 -> 436 MB.

@@ -3,6 +3,7 @@
 No basket is cut short or left out. The work is kept down by pruning only what provably cannot be frequent.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, lookup_each, prefilter, union_all
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.skew import HotKeys, find_hot_keys, row_salt
 from tillhouse.session import concurrently, materialize, materialize_pass, shuffle_partitions
 
 _PAIR = ["item_a", "item_b"]
@@ -17,6 +19,10 @@ _PAIR = ["item_a", "item_b"]
 # per item, and only for giant ones, of more than this many blocks.
 _MOST_SKIPPED = 8
 _GIANT_BLOCKS = 4
+# A task holds about 200 bytes for each distinct pair that it counts, so this many take about 50 MB.
+_PAIRS_PER_TASK = 250_000
+# With more tasks than this for each shuffle partition, shuffle blocks get too many and too small.
+_MOST_TASKS_PER_PARTITION = 64
 
 
 class Baskets(NamedTuple):
@@ -67,14 +73,19 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
     the skipped ones. A few giant baskets are thus never paired at all.
     """
     met, large, is_frequent = _pair_within(baskets.ordinary), baskets.large, F.col("baskets") >= baskets.min_baskets
+    sizes = baskets.ordinary.select(F.size("items").alias("size"))
+    # No item has more than a sliver of a large basket's pairs, so only the ordinary ones can make it hot.
+    hot = find_hot_keys(met, ["item_a"])
     if large is None:
-        return _count(met).where(is_frequent)
+        return _count_by_item(met, _counting_tasks(sizes), hot).where(is_frequent)
 
     giant = large.where(F.col("size") > _GIANT_BLOCKS * baskets.block_size)
     skipped = top_per_group(giant, ["item"], [F.desc("size"), "basket"], min(baskets.min_baskets - 1, _MOST_SKIPPED))
     skipped = materialize(skipped.select("basket", "item"))
     remaining = large.join(skipped, ["basket", "item"], "anti")
-    counts = _count(met.unionByName(_pair_in_blocks(remaining, baskets.block_size)))
+    sizes = sizes.union(remaining.groupBy("basket").count().select("count"))
+    met = met.unionByName(_pair_in_blocks(remaining, baskets.block_size))
+    counts = _count_by_item(met, _counting_tasks(sizes), hot)
     return (counts if skipped.isEmpty() else _add_skipped(counts, skipped, baskets)).where(is_frequent)
 
 
@@ -129,8 +140,9 @@ def _extend_prefixes(remainders: DataFrame) -> DataFrame:
 
 
 def _pair_within(arrays: DataFrame) -> DataFrame:
+    """Each ``item_a`` but an array's last, with the items after it as its ``partners``."""
     firsts = arrays.select("items", F.posexplode("items").alias("at", "item_a"))
-    return firsts.select("item_a", F.explode(_items_after("at")).alias("item_b"))
+    return firsts.where(F.col("at") + 1 < F.size("items")).select("item_a", _items_after("at").alias("partners"))
 
 
 def _pair_in_blocks(large: DataFrame, block_size: int) -> DataFrame:
@@ -145,9 +157,37 @@ def _pair_in_blocks(large: DataFrame, block_size: int) -> DataFrame:
         .groupBy("basket", "tile")
         .agg(F.collect_list("items").alias("sides"))
     )
+    sides = tiles.select("sides", F.posexplode("sides").alias("side", "items"))
     # A tile has only one side, and so no pairs, where no item fell into the other block.
-    pairs = tiles.withColumn("x", F.explode(F.get("sides", 0))).withColumn("y", F.explode(F.get("sides", 1)))
-    return _pair_within(blocks).union(pairs.select(F.least("x", "y"), F.greatest("x", "y")))
+    facing = sides.withColumn("opposite", F.get("sides", 1 - F.col("side"))).withColumn("item_a", F.explode("items"))
+    partners = F.filter("opposite", lambda item: item > F.col("item_a")).alias("partners")
+    across = facing.where(F.col("item_a") < F.try_element_at("opposite", F.lit(-1))).select("item_a", partners)
+    return _pair_within(blocks).union(across)
+
+
+def _counting_tasks(sizes: DataFrame) -> int:
+    """How many tasks share the pairs of baskets of these sizes. Bytes are no guide, as pairs grow with the square."""
+    spark, size = sizes.sparkSession, F.col("size").cast("double")
+    [(pairs,)] = sizes.agg(F.sum(size * (size - 1) / 2)).collect()
+    wanted = max(math.ceil((pairs or 0) / _PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return min(wanted, _MOST_TASKS_PER_PARTITION * shuffle_partitions(spark))
+
+
+def _count_by_item(met: DataFrame, tasks: int, hot: HotKeys) -> DataFrame:
+    """Count the pairs of each ``item_a`` and its lists of ``partners``, which are unpacked only after the shuffle.
+
+    Counting them beside their baskets would make each task hold every distinct pair of those baskets, which can be
+    hundreds for each item. The lists of a ``hot`` item are counted in several tasks and then added up.
+    """
+
+    def count(lists: DataFrame, *piece: Column) -> DataFrame:
+        # No list is empty. Plain explode would test for that, and build each list again to do so.
+        dealt = lists.repartition(tasks, "item_a", *piece)
+        return _count(dealt.select("item_a", F.explode_outer("partners").alias("item_b")))
+
+    if not hot:
+        return count(met)
+    return count(met.where(~hot.is_hot())).union(count(met.where(hot.is_hot()), F.pmod(row_salt(met), hot.pieces())))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
